@@ -1,0 +1,193 @@
+"""Job outputs that can be replaced safely while others read them.
+
+Spark writes every change to a new folder, and a small JSON file then names the folders that make up the new
+version. Publishing that file is the commit: a job that stops earlier has changed nothing, and earlier versions
+stay readable. Nothing is ever deleted; ``superseded_folders`` tells housekeeping what may go.
+
+    <root>/versions/0000000001.json
+    <root>/data/write=<id>/<partition column>=<value>/part-*.parquet
+"""
+
+import json
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from priceloom.sources.files import Folder
+
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+class Batch(NamedTuple):
+    """Identifies a write, so that repeating it has no effect. A writer's numbers must increase."""
+
+    writer: str
+    number: int = 0
+
+
+@dataclass
+class _Version:
+    number: int = -1
+    schema: dict = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A stored table with atomic appends and replacements. One application writes it at a time."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
+        self.spark = spark
+        self.root = root
+        self.partition_by = partition_by
+        self._format = file_format
+        self._options = {"maxRecordsPerFile": str(MAX_ROWS_PER_FILE), **(options or {})}
+        self._data = f"{root}/data"
+        self._versions = Folder(spark, f"{root}/versions")
+        self._commit_lock = threading.Lock()
+
+    def versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._versions.names()]
+
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest, with the schema that it had then."""
+        state = self._load(version)
+        if state.number < 0:
+            raise FileNotFoundError(f"nothing has been committed to {self.root}")
+        schema = StructType.fromJson(state.schema)
+        if not state.folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
+        return reader.load([f"{self._data}/{folder}" for folder in state.folders]).select(*schema.names)
+
+    def folders(self) -> list[str]:
+        """The plain data folders of the latest version, for tools that read files directly."""
+        return [f"{self._data}/{folder}" for folder in self._load().folders]
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only earlier versions need."""
+        named = {f"{self._data}/{folder}" for n in self.versions() for folder in self._load(n).folders}
+        return sorted(named.difference(self.folders()))
+
+    def partitions(self) -> list[str]:
+        """The sorted partition values that hold rows, as text."""
+        return sorted({_partition_value(folder) for folder in self._load().folders})
+
+    def has_applied(self, batch: Batch) -> bool:
+        return self._load().batches.get(batch.writer, -1) >= batch.number
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless they belong to a ``batch`` that the table already holds."""
+        if batch is None or not self.has_applied(batch):
+            self._commit(self._widened(rows.schema), self._write(rows), batch=batch)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        self._commit(rows.schema, self._write(rows), keeps=lambda folder: False)
+        return self.read()
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Make ``rows`` the content of the named partitions; one that gets no rows ends up empty."""
+        keeps = self._outside(values)
+        schema = self._widened(rows.schema)
+        written = self._write(rows.hint("rebalance", self.partition_by))
+        if strays := [_partition_value(folder) for folder in written if keeps(folder)]:
+            raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
+        self._commit(schema, written, keeps)
+
+    def drop_partitions(self, values: Iterable[object]) -> None:
+        self._commit(self.read().schema, [], self._outside(values))
+
+    def add_column(self, name: str, data_type: str) -> None:
+        """Add a nullable column without touching a data file; existing rows read it as null."""
+        self._commit(self._widened(StructType.fromDDL(f"`{name}` {data_type}")), [])
+
+    def _outside(self, values: Iterable[object]) -> Callable[[str], bool]:
+        if not self.partition_by:
+            raise ValueError(f"{self.root} was opened without a partition column")
+        named = {str(value) for value in values}
+        return lambda folder: _partition_value(folder) not in named
+
+    def _widened(self, incoming: StructType) -> StructType:
+        """The stored schema plus the new columns of ``incoming``. A column cannot change its type."""
+        fields = {f.name: f for f in StructType.fromJson(self._load().schema or {"fields": []})}
+        for column in incoming:
+            stored = fields.setdefault(column.name, column)
+            if stored.simpleString() != column.simpleString():
+                raise TypeError(f"{self.root} holds {stored.simpleString()}, not {column.simpleString()}")
+        return StructType(list(fields.values()))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = f"write=w{uuid.uuid4().hex}"
+        location = f"{self._data}/{folder}"
+        rows.write.save(location, self._format, partitionBy=self.partition_by, **self._options)
+        if self.partition_by:
+            return [f"{folder}/{name}" for name in Folder(self.spark, location).names()]
+        return [folder]
+
+    def _commit(
+        self,
+        schema: StructType,
+        written: list[str],
+        keeps: Callable[[str], bool] = lambda folder: True,
+        batch: Batch | None = None,
+    ) -> None:
+        with self._commit_lock:
+            last = self._load()
+            folders = [*filter(keeps, last.folders), *written]
+            batches = last.batches | ({batch.writer: batch.number} if batch else {})
+            state = _Version(last.number + 1, schema.jsonValue(), folders, batches)
+            self._versions.publish_text(_file_name(state.number), json.dumps(asdict(state)))
+
+    def _load(self, version: int | None = None) -> _Version:
+        number = max(self.versions(), default=-1) if version is None else version
+        return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number >= 0 else _Version()
+
+
+class MergedTable:
+    """A keyed table whose upserts cost as much as the batch, not as much as the table.
+
+    ``combine`` reduces rows to one per key, keeps their schema, and may be applied in any grouping: a sum, an
+    extreme, the newest row. Each batch is stored reduced, and reading reduces across batches. Once more than
+    ``max_pending`` have piled up, they are folded into one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame], max_pending: int = 16
+    ):
+        self.stored = VersionedTable(spark, root)
+        self._combine = combine
+        self._max_pending = max_pending
+
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.stored.append(self._combine(rows), batch)
+        if len(self.stored.folders()) > self._max_pending:
+            self.stored.replace(self.read())
+
+    def read(self) -> DataFrame:
+        return self._combine(self.stored.read())
+
+
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
