@@ -1,5 +1,7 @@
 """Calendar keys and time arithmetic. Times without a zone are UTC."""
 
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -20,6 +22,14 @@ def within(time: Column, start: date | datetime, end: date | datetime) -> Column
     return (time >= moment(start)) & (time < moment(end))
 
 
+def on_days(time: Column, days: Sequence[date]) -> Column:
+    """Whether a time or date falls on one of ``days``. The enclosing range lets scans skip other files."""
+    if not days:
+        return F.lit(False)
+    first, *others, end = (F.lit(day.isoformat()).cast("date") for day in [*sorted(days), max(days) + timedelta(days=1)])
+    return (time >= first) & (time < end) & time.cast("date").isin(first, *others)
+
+
 def iso_instant(text: Column) -> Column:
     """The instant of a ``YYYY-MM-DDTHH:MM:SSZ`` text; null for other shapes and for times that do not exist."""
     return F.when(matches(text, f"(?!0000){ISO_INSTANT}"), text.try_cast("timestamp"))
@@ -61,3 +71,9 @@ def window_start(time: Column, length: timedelta) -> Column:
 def days_between(first: date, last: date) -> list[date]:
     """Every day from ``first`` through ``last``."""
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
+def months_before(time: datetime, months: int) -> datetime:
+    """The same day and time ``months`` earlier, or that month's last day if it is shorter."""
+    year, month_index = divmod(time.year * 12 + time.month - 1 - months, 12)
+    return time.replace(year, month_index + 1, min(time.day, monthrange(year, month_index + 1)[1]))

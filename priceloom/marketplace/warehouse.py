@@ -1,7 +1,5 @@
 """The stored models of the event log: normalized tables for operations and a star schema for analysis."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +7,11 @@ from priceloom.functions.times import epoch_micros, month_key, quarter_key
 from priceloom.marketplace import events as log
 from priceloom.operators.history import asof_join
 from priceloom.session import concurrently
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.versioned import VersionedTable, replace_tables
 
 
 def load_relational(events: DataFrame, root: str) -> dict[str, DataFrame]:
     """Rebuild the five normalized tables under ``root`` and return them by name, as stored."""
-    spark = events.sparkSession
     tables = {
         "shops": log.current_shops(events),
         "products": log.current_products(events),
@@ -22,8 +19,7 @@ def load_relational(events: DataFrame, root: str) -> dict[str, DataFrame]:
         "observations": log.observations(events),
         "trackings": log.trackings(events),
     }
-    writes = [partial(VersionedTable(spark, f"{root}/{name}").replace, rows) for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, writes), strict=True))
+    return replace_tables(root, tables)
 
 
 class StarSchema:

@@ -1,0 +1,117 @@
+"""Replaying a rule whose every decision depends on its earlier decisions for the same key.
+
+No window function can express such a rule, so tasks walk their sorted rows in Python, holding only the rule's
+small state. A hot key is cut into slices, which need the state that the slice before them ends with. All slices
+are first replayed from an empty state and then from the states so found. Rules like rate limits forget their past
+after a pause, so that usually settles it; any slices that are still unsettled are then handed on one by one.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from priceloom.functions.times import epoch_micros
+from priceloom.operators.joins import join_null_safe
+from priceloom.operators.series import Series
+from priceloom.operators.slicing import SLICE
+from priceloom.sources.scratch import stage
+from priceloom.sources.tables import literal_rows
+
+State = tuple[int, ...]
+
+SPECULATIVE_PASSES = 2
+
+
+class Rule(Protocol):
+    """A state machine over event times in microseconds. A key starts with the empty state."""
+
+    outcome_schema: str
+    burst: int
+    """The number of events at one instant beyond which further ones leave the state as it is."""
+
+    def step(self, state: State, now: int) -> tuple[State, tuple]:
+        """The state after an event at ``now``, and that event's outcome."""
+
+
+def replay(events: DataFrame, keys: Sequence[str], time: str, event_id: str, rule: Rule) -> DataFrame:
+    """Apply ``rule`` to each key's events in (``time``, ``event_id``) order; return id, keys and outcome."""
+    order = ["_at", event_id]
+    series = Series.of(events.select(event_id, *keys, epoch_micros(F.col(time)).alias("_at")), keys, order)
+    rows, entry = series.sliced_rows, F.array().cast("array<bigint>")
+    if series.is_sliced:
+        # One row per slice, and the number of slices is tied to the number of shuffle partitions.
+        rows = join_null_safe(rows, F.broadcast(_entry_states(series, rule)), series.slice_keys, "left")
+        entry = F.coalesce("_entry", entry)
+    is_first = F.row_number().over(Window.partitionBy(*series.slice_keys).orderBy(*order)) == 1
+    walked = rows.withColumn("_entry", F.when(is_first, entry)).sortWithinPartitions(*series.slice_keys, *order)
+
+    kept = [event_id, *keys]
+    outcome_fields = StructType.fromDDL(rule.outcome_schema)
+    outcome_type = pa.struct(to_arrow_schema(outcome_fields))
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state: State = ()
+        for batch in batches:
+            outcomes = []
+            for now, start in zip(batch["_at"].to_numpy().tolist(), batch["_entry"].to_pylist(), strict=True):
+                state, outcome = rule.step(state if start is None else tuple(start), now)
+                outcomes.append(outcome)
+            columns = [*batch.select(kept).columns, *pa.array(outcomes, outcome_type).flatten()]
+            yield pa.record_batch(columns, [*kept, *outcome_type.names])
+
+    schema = StructType([*(events.schema[name] for name in kept), *outcome_fields])
+    return walked.select(*kept, "_at", "_entry").mapInArrow(decide, schema)
+
+
+def _entry_states(series: Series, rule: Rule) -> DataFrame:
+    """The ``_entry`` state of every slice of the hot keys."""
+    spark = series.sliced_rows.sparkSession
+    hot = series.sliced_rows.where(F.col(SLICE).isNotNull())
+    slices = stage(
+        hot.select(*series.slice_keys)
+        .distinct()
+        .withColumn("_id", F.row_number().over(Window.orderBy(*series.slice_keys)))
+        .withColumn("_is_followed", F.lead(SLICE).over(Window.partitionBy(*series.keys).orderBy(SLICE)).isNotNull())
+    )
+    # Only distinct instants matter for the state, and the clock bounds those however busy the key is.
+    instants = stage(
+        join_null_safe(hot, F.broadcast(slices), series.slice_keys)
+        .groupBy("_id", "_at")
+        .agg(F.least(F.count("*"), F.lit(rule.burst)).alias("_events"))
+        .repartition("_id"),
+        partition_by="_id",
+    )
+
+    followed = {number for (number,) in slices.where("_is_followed").select("_id").collect()}
+    entries: dict[int, State] = {}
+    unsettled = set(followed)
+    for passes in count():
+        if not unsettled:
+            break
+        due = {number for number in unsettled if passes < SPECULATIVE_PASSES or number - 1 not in unsettled}
+        exits = _exit_states(instants, {number: entries.get(number, ()) for number in due}, rule)
+        changed = {number + 1: state for number, state in exits.items() if entries.get(number + 1, ()) != state}
+        entries |= changed
+        unsettled = (unsettled - due) | (followed & changed.keys())
+    states = literal_rows(spark, entries.items(), "_id int, _entry array<bigint>")
+    return slices.join(states, "_id").select(*series.slice_keys, "_entry")
+
+
+def _exit_states(instants: DataFrame, entries: Mapping[int, State], rule: Rule) -> dict[int, State]:
+    """Replay the given slices side by side, each from its entry state."""
+
+    def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        state = entries[key[0].as_py()]
+        rows = rows.sort_by("_at")
+        for now in rows["_at"].to_numpy().repeat(rows["_events"].to_numpy()):
+            state, _ = rule.step(state, int(now))
+        return pa.table({"_id": [key[0]], "_exit": pa.array([state], pa.list_(pa.int64()))})
+
+    chosen = instants.where(F.col("_id").isin(list(entries))).groupBy("_id")
+    return {number: tuple(state) for number, state in chosen.applyInArrow(run, "_id int, _exit array<bigint>").collect()}

@@ -38,15 +38,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
-        pending = self._new_path(self._path, f"_pending-{uuid.uuid4().hex}")
-        target = self._new_path(self._path, name)
-        stream = self._system.create(pending, False)
+        pending = f"_pending-{uuid.uuid4().hex}"
+        stream = self._system.create(self._new_path(self._path, pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(pending, target):
-            raise FileExistsError(f"{self.location}/{name} was published by another writer")
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise FileExistsError(f"cannot publish {self.location}/{new_name}")
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, for the lifetime of this application."""

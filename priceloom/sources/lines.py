@@ -1,7 +1,5 @@
 """Text files as tables of lines, and back."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,17 @@ from priceloom.sources.scratch import scratch_folder, stage
 LINE_SEPARATOR = "\n"
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], name_pattern: str = "*") -> DataFrame:
-    """Every ``line`` of the matching files verbatim, empty ones included, with its ``file_name``."""
-    reader = spark.read.schema("line string").option("pathGlobFilter", name_pattern)
-    return reader.text(paths, lineSep=LINE_SEPARATOR).withColumn("file_name", F.col("_metadata.file_path"))
+def read_lines(spark: SparkSession, location: str, partitions: str | None = None) -> DataFrame:
+    """Every ``line`` of the files in a folder or glob, verbatim and empty ones included, with its ``file_name``.
+
+    ``partitions`` declares the columns that sub-folder names carry, like ``dt date``.
+    """
+    reader = spark.read.schema(f"line string, {partitions}" if partitions else "line string")
+    return reader.text(location, lineSep=LINE_SEPARATOR).withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def read_numbered_lines(
-    spark: SparkSession, paths: str | Sequence[str], name_pattern: str = "*", across_files: bool = False
+    spark: SparkSession, location: str, partitions: str | None = None, across_files: bool = False
 ) -> DataFrame:
     """Like ``read_lines``, with ``line_no`` counting from 0 in each file, or through all files in name order.
 
@@ -27,7 +28,7 @@ def read_numbered_lines(
     file is neither sorted nor read by a single task.
     """
     lines = stage(
-        read_lines(spark, paths, name_pattern).withColumns(
+        read_lines(spark, location, partitions).withColumns(
             {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
         )
     )

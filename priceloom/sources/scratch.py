@@ -28,12 +28,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of that table.
 
     This cuts the lineage, lets several consumers share the work, and gives the optimizer the true size.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)

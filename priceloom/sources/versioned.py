@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from priceloom.session import concurrently
 from priceloom.sources.files import Folder
-
-MAX_ROWS_PER_FILE = 5_000_000
+from priceloom.sources.formats import PARQUET, FileFormat
+from priceloom.sources.layout import few_files_per
 
 
 class Batch(NamedTuple):
@@ -44,18 +46,12 @@ class VersionedTable:
     """A stored table with atomic appends and replacements. One application writes it at a time."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, root: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
     ):
         self.spark = spark
         self.root = root
         self.partition_by = partition_by
         self._format = file_format
-        self._options = {"maxRecordsPerFile": str(MAX_ROWS_PER_FILE), **(options or {})}
         self._data = f"{root}/data"
         self._versions = Folder(spark, f"{root}/versions")
         self._commit_lock = threading.Lock()
@@ -72,10 +68,8 @@ class VersionedTable:
         if state.number < 0:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         schema = StructType.fromJson(state.schema)
-        if not state.folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
-        return reader.load([f"{self._data}/{folder}" for folder in state.folders]).select(*schema.names)
+        folders = [f"{self._data}/{folder}" for folder in state.folders]
+        return self._format.read(self.spark, folders, schema, basePath=self._data).select(*schema.names)
 
     def folders(self) -> list[str]:
         """The plain data folders of the latest version, for tools that read files directly."""
@@ -96,28 +90,30 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they belong to a ``batch`` that the table already holds."""
         if batch is None or not self.has_applied(batch):
-            self._commit(self._widened(rows.schema), self._write(rows), batch=batch)
+            self._commit(rows.schema, self._write(rows), batch=batch)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows.schema, self._write(rows), keeps=lambda folder: False)
+        self._commit(rows.schema, self._write(rows), keeps=None)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Make ``rows`` the content of the named partitions; one that gets no rows ends up empty."""
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object], rebalance: bool = True) -> None:
+        """Make ``rows`` the content of the named partitions; one that gets no rows ends up empty.
+
+        Turn ``rebalance`` off if the rows are already arranged as they should lie in files.
+        """
         keeps = self._outside(values)
-        schema = self._widened(rows.schema)
-        written = self._write(rows.hint("rebalance", self.partition_by))
+        written = self._write(few_files_per(rows, self.partition_by) if rebalance else rows)
         if strays := [_partition_value(folder) for folder in written if keeps(folder)]:
             raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
-        self._commit(schema, written, keeps)
+        self._commit(rows.schema, written, keeps)
 
     def drop_partitions(self, values: Iterable[object]) -> None:
-        self._commit(self.read().schema, [], self._outside(values))
+        self._commit(StructType(), [], self._outside(values))
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a nullable column without touching a data file; existing rows read it as null."""
-        self._commit(self._widened(StructType.fromDDL(f"`{name}` {data_type}")), [])
+        self._commit(StructType.fromDDL(f"`{name}` {data_type}"), [])
 
     def _outside(self, values: Iterable[object]) -> Callable[[str], bool]:
         if not self.partition_by:
@@ -125,19 +121,10 @@ class VersionedTable:
         named = {str(value) for value in values}
         return lambda folder: _partition_value(folder) not in named
 
-    def _widened(self, incoming: StructType) -> StructType:
-        """The stored schema plus the new columns of ``incoming``. A column cannot change its type."""
-        fields = {f.name: f for f in StructType.fromJson(self._load().schema or {"fields": []})}
-        for column in incoming:
-            stored = fields.setdefault(column.name, column)
-            if stored.simpleString() != column.simpleString():
-                raise TypeError(f"{self.root} holds {stored.simpleString()}, not {column.simpleString()}")
-        return StructType(list(fields.values()))
-
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex}"
         location = f"{self._data}/{folder}"
-        rows.write.save(location, self._format, partitionBy=self.partition_by, **self._options)
+        self._format.write(rows, location, self.partition_by)
         if self.partition_by:
             return [f"{folder}/{name}" for name in Folder(self.spark, location).names()]
         return [folder]
@@ -146,12 +133,16 @@ class VersionedTable:
         self,
         schema: StructType,
         written: list[str],
-        keeps: Callable[[str], bool] = lambda folder: True,
+        keeps: Callable[[str], bool] | None = lambda folder: True,
         batch: Batch | None = None,
     ) -> None:
+        """Publish ``written`` with the earlier folders that ``keeps`` accepts; None starts the table afresh."""
         with self._commit_lock:
             last = self._load()
-            folders = [*filter(keeps, last.folders), *written]
+            folders = written
+            if keeps and last.schema:
+                folders = [*filter(keeps, last.folders), *written]
+                schema = _widened(StructType.fromJson(last.schema), schema)
             batches = last.batches | ({batch.writer: batch.number} if batch else {})
             state = _Version(last.number + 1, schema.jsonValue(), folders, batches)
             self._versions.publish_text(_file_name(state.number), json.dumps(asdict(state)))
@@ -185,6 +176,24 @@ class MergedTable:
         return self._combine(self.stored.read())
 
 
+def replace_tables(root: str, tables: Mapping[str, DataFrame], file_format: FileFormat = PARQUET) -> dict[str, DataFrame]:
+    """Replace the named tables under ``root``, side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    targets = (VersionedTable(spark, f"{root}/{name}", file_format=file_format) for name in tables)
+    writes = [partial(target.replace, rows) for target, rows in zip(targets, tables.values(), strict=True)]
+    return dict(zip(tables, concurrently(spark, writes), strict=True))
+
+
+def _widened(stored: StructType, incoming: StructType) -> StructType:
+    """The stored schema plus the new columns of the incoming one. A column cannot change its type."""
+    columns = {column.name: column for column in stored}
+    for column in incoming:
+        known = columns.setdefault(column.name, column)
+        if known.simpleString() != column.simpleString():
+            raise TypeError(f"the table holds {known.simpleString()}, not {column.simpleString()}")
+    return StructType(list(columns.values()))
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
