@@ -11,7 +11,7 @@ from priceloom.operators.parsing import evaluate_once
 from priceloom.operators.series import Series
 from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.layout import sorted_across_files
-from priceloom.sources.lines import read_numbered_lines
+from priceloom.sources.lines import number_lines, read_lines
 
 PAGE_ORDER = ["created_at", "product_id"]
 EXPORT_SCHEMA = (
@@ -73,7 +73,7 @@ def export_catalog(products: DataFrame, target: str, category_id: int | None = N
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """An export's rows with the ``position``, from 1, at which each one stands in the files."""
-    lines = read_numbered_lines(spark, location, across_files=True)
+    lines = number_lines(read_lines(spark, location), within=[])
     rows = evaluate_once(lines, row=F.from_json("line", EXPORT_SCHEMA)).select("line_no", "row.*")
     return rows.select("id", (F.col("line_no") + 1).alias("position"), *rows.columns[2:])
 

@@ -56,3 +56,19 @@ def fetch_metrics(fetches: DataFrame) -> DataFrame:
         .groupBy("crawl_day", "kind", "metric", "label")
         .agg(F.sum("value").alias("value"))
     )
+
+
+def catalog_coverage(fetches: DataFrame, products: DataFrame) -> DataFrame:
+    """Per crawl day: the catalog products that were reached, tried in vain or left out, and ids that it lacks."""
+    attempts = (
+        with_crawl_day(fetches.where(F.col("product_id").isNotNull()))
+        .groupBy(*PRODUCT_DAY)
+        .agg((F.count_if(F.col("http_status") == HTTP_OK) > 0).alias("is_reached"))
+        .join(products.select("product_id", F.lit(True).alias("is_listed")), "product_id", "left")
+    )
+    return attempts.groupBy("crawl_day").agg(
+        F.count_if(F.col("is_listed") & F.col("is_reached")).alias("reached"),
+        F.count_if(F.col("is_listed") & ~F.col("is_reached")).alias("failed"),
+        (products.agg(F.count("*")).scalar() - F.count("is_listed")).alias("not_tried"),
+        F.count_if(F.col("is_listed").isNull()).alias("unknown"),
+    )

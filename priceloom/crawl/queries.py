@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from priceloom.crawl import listings, quality
 from priceloom.crawl.changes import FingerprintIndex
 from priceloom.crawl.extraction import FIELD_PLACES, with_page_fields
-from priceloom.crawl.fetches import PRODUCT_DAY, fetch_metrics, successful
+from priceloom.crawl.fetches import PRODUCT_DAY, catalog_coverage, fetch_metrics, successful
 from priceloom.crawl.frontier import trial_url_filter
 from priceloom.crawl.policies import RateAndQuota, RecentlySeen, SlidingLog, replay_fetches
 from priceloom.operators.batches import distinct_days
@@ -66,6 +66,11 @@ def crawl_fetch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_metrics(_fetches(spark, data_dir))
 
 
+def crawl_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalog each day's crawl reached, and how many of its ids the catalog does not know."""
+    return catalog_coverage(_fetches(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
 def rate_limit_and_quota_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's fate if a source allowed 10 requests in 2 seconds and 15 in 20 seconds."""
     policy = RateAndQuota(10, timedelta(seconds=2), 15, timedelta(seconds=20))

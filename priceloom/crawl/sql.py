@@ -116,6 +116,14 @@ UNION ALL
 SELECT crawl_day, kind, 'latency_sum_ms', '', CAST(coalesce(sum(latency_ms), 0) AS BIGINT) FROM fetches GROUP BY ALL
 """
 
+CRAWL_CATALOG_COVERAGE_SQL = """
+SELECT CAST(fetched_at AS DATE) AS crawl_day, count(DISTINCT p.product_id) FILTER (http_status = 200) AS reached,
+       count(DISTINCT p.product_id) - reached AS failed,
+       (SELECT count(*) FROM products) - count(DISTINCT p.product_id) AS not_tried,
+       count(DISTINCT f.product_id) - count(DISTINCT p.product_id) AS unknown
+FROM page_fetches f LEFT JOIN products p ON f.product_id = p.product_id WHERE f.product_id IS NOT NULL GROUP BY 1
+"""
+
 LISTING_CATEGORY_TIERS_SQL = f"""
 WITH {_ENTRIES}
 SELECT e.category, count(*) AS listing_count, avg(e.price_cents / 100) AS avg_price_usd,

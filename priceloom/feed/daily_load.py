@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from priceloom.feed.core import category_prices, passing_records, upsert_core, with_quarantine_reason
 from priceloom.feed.drift import watch_schema, with_deviations
 from priceloom.feed.staging import QUARANTINE_COLUMNS, STAGING_COLUMNS, quarantine_alerts
-from priceloom.feed.store import FeedStore, feed_days, lines_of
+from priceloom.feed.store import FeedStore, lines_of
 from priceloom.feed.validation import check_contract, parse_lines
 from priceloom.session import concurrently
 from priceloom.sources.scratch import stage
@@ -37,12 +37,9 @@ def load_days(store: FeedStore, lines: DataFrame, days: Sequence[date]) -> None:
         store.table(COMPLETED).replace_partitions(totals, days)
 
 
-def recover(store: FeedStore, lines: DataFrame) -> list[date]:
-    """Load just the input days that were never loaded or whose last load stopped midway, and return them."""
-    days = store.missing_days(COMPLETED, feed_days(lines))
-    if days:
-        load_days(store, lines, days)
-    return days
+def unfinished_days(store: FeedStore, days: Sequence[date]) -> list[date]:
+    """Those of ``days`` that were never loaded or whose last load stopped midway: all that a recovery has to load."""
+    return store.missing_days(COMPLETED, days)
 
 
 def _route(store: FeedStore, judged: DataFrame, days: Sequence[date]) -> None:

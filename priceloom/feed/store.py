@@ -1,4 +1,4 @@
-"""The feed's stored tables, and the bookkeeping that every run shares."""
+"""The feed's files and stored tables, and the bookkeeping that every run shares."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from priceloom.functions.times import on_days
 from priceloom.operators.batches import distinct_days
 from priceloom.session import concurrently
+from priceloom.sources.files import Folder
+from priceloom.sources.lines import number_lines, read_lines
 from priceloom.sources.tables import literal_rows
 from priceloom.sources.versioned import VersionedTable
 
@@ -21,6 +23,22 @@ class MissingDayError(LookupError):
     """A day that was asked for has no input."""
 
 
+class RawFeed:
+    """The feed as it lands: JSON-lines files in one folder per day, named like ``dt=2025-06-01``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def days(self) -> list[date]:
+        names = Folder(self.spark, self.root).names()
+        return [date.fromisoformat(name.removeprefix("dt=")) for name in names if name.startswith("dt=")]
+
+    def lines(self, days: Sequence[date]) -> DataFrame:
+        """The lines of those of ``days`` that exist, numbered through each day's files in name order."""
+        return number_lines(read_lines(self.spark, self.root, partitions="dt date").where(is_on(days)), ["dt"])
+
+
 class FeedStore:
     """The tables under one root folder. All but the two logs of runs are partitioned by ``dt``."""
 

@@ -1,26 +1,32 @@
-"""Arithmetic on embedding vectors of a known length, in double precision.
-
-Sums are written out term by term, which Spark compiles; its array lambdas would be interpreted.
-"""
-
-import operator
-from functools import reduce
+"""Embedding vectors, as Spark expressions and as matrices inside tasks. Arithmetic is in double precision."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longer vectors would make the generated code too large to compile.
-MAX_UNROLLED_LENGTH = 64
+from priceloom.functions.rules import is_finite
+
+
+def is_usable(vector: Column, length: int) -> Column:
+    """Whether the vector has ``length`` finite, non-null values that are not all zero."""
+    reach = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # Looking for a value that is not there gives null, not false, exactly if an element is null.
+    has_no_nulls = ~F.array_contains(vector, F.lit(float("inf")).cast("float"))
+    return (F.size(vector) == length) & has_no_nulls & is_finite(reach) & (reach > 0)
+
+
+def cosine(left: Column, right: Column) -> Column:
+    return _dot(left, right) / F.sqrt(_dot(left, left) * _dot(right, right))
 
 
-def dot(left: Column, right: Column, length: int) -> Column:
-    if length > MAX_UNROLLED_LENGTH:
-        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return reduce(operator.add, (F.get(left, n).cast("double") * F.get(right, n) for n in range(length)))
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more usable vectors as the rows of a matrix, scaled to length 1."""
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def usable_norm(vector: Column, length: int) -> Column:
-    """The Euclidean length; null unless the vector has ``length`` finite values that are not all zero."""
-    norm = F.nanvl(F.sqrt(dot(vector, vector, length)), F.lit(0.0))
-    return F.when(F.size(vector) == length, F.nullif(F.nullif(norm, F.lit(0.0)), F.lit(float("inf"))))
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

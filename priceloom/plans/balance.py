@@ -1,0 +1,31 @@
+"""How evenly a shuffle on some key would load its partitions, and what salting would gain."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def shuffle_balance(rows: DataFrame, keys: Sequence[str], row_id: str, salts: Sequence[int], partitions: int) -> DataFrame:
+    """For each candidate key and number of salts: the fullest of ``partitions`` hash partitions against the mean.
+
+    One salt is the plain shuffle. All candidates are measured in one scan that shuffles only counts.
+    """
+    placements = (
+        F.struct(
+            F.lit(key).alias("key_name"),
+            F.lit(count).alias("salts"),
+            F.pmod(
+                F.hash(key, F.pmod(F.xxhash64(row_id), F.lit(count))) if count > 1 else F.hash(key), F.lit(partitions)
+            ).alias("partition"),
+        )
+        for key in keys
+        for count in salts
+    )
+    loads = rows.select(F.inline(F.array(*placements))).groupBy("key_name", "salts", "partition").count()
+    return loads.groupBy("key_name", "salts").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("used_partitions"),
+        F.max("count").alias("max_partition_rows"),
+        (F.max("count") / F.sum("count") * partitions).alias("skew_ratio"),
+    )

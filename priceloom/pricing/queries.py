@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.batches import arrival_batches
+from priceloom.plans.balance import shuffle_balance
 from priceloom.pricing import keys, movements, reports
-from priceloom.pricing.snapshots import valid_snapshots
+from priceloom.pricing.snapshots import PAIR, valid_snapshots
 from priceloom.pricing.storage import PriceHistory, SnapshotStore
 from priceloom.sources.scratch import scratch_folder
 from priceloom.sources.tables import read_table, read_tables
@@ -48,6 +49,11 @@ def latest_snapshot_by_tier_and_currency(spark: SparkSession, data_dir: str) ->
     return reports.current_prices(*read_tables(spark, data_dir, "price_snapshots", "scrape_sources"))
 
 
+def last_known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent price of every product at any source, looking past scrapes that found none."""
+    return reports.last_prices(read_table(spark, data_dir, "price_snapshots"))
+
+
 def category_region_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures by category, region and tier, with all subtotals."""
     return reports.price_cube(*read_tables(spark, data_dir, "price_snapshots", "scrape_sources"))
@@ -98,6 +104,12 @@ def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.heaviest_values(read_table(spark, data_dir, "price_snapshots"), limit=10)
 
 
+def shuffle_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly 64 partitions would be loaded by a shuffle on product or source, plain and salted."""
+    snapshots = read_table(spark, data_dir, "price_snapshots")
+    return shuffle_balance(snapshots, PAIR, "snapshot_id", salts=(1, 8, 64), partitions=64)
+
+
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and product-source pairs per week and overall, from stored sketches."""
     sketches = VersionedTable(spark, scratch_folder(spark, "coverage-sketches"))

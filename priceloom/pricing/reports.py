@@ -156,6 +156,12 @@ def current_prices(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def last_prices(snapshots: DataFrame) -> DataFrame:
+    """Each product's latest snapshot that has a price."""
+    priced = snapshots.where(F.col("price").isNotNull()).select(*PAIR, *CAPTURE_ORDER, "price", "currency")
+    return latest_per_key(priced, ["product_id"], CAPTURE_ORDER).drop("snapshot_id")
+
+
 def price_cube(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     """Counts and mean prices by category, region and tier with every subtotal, told apart by ``total_level``.
 

@@ -90,6 +90,11 @@ FROM latest JOIN scrape_sources o USING (source_id)
 GROUP BY tier, o.currency
 """
 
+LAST_KNOWN_PRICES_SQL = """
+SELECT product_id, source_id, captured_at, price, currency FROM price_snapshots WHERE price IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY captured_at DESC, snapshot_id DESC) = 1
+"""
+
 CATEGORY_REGION_PRICE_CUBE_SQL = """
 SELECT CAST(grouping(category, region, tier) AS INT) AS total_level, category, region, tier,
        count(*) AS snapshot_count, count(*) FILTER (in_stock) AS in_stock_count, sum(price) AS price_sum,

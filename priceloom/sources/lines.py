@@ -19,23 +19,18 @@ def read_lines(spark: SparkSession, location: str, partitions: str | None = None
     return reader.text(location, lineSep=LINE_SEPARATOR).withColumn("file_name", F.col("_metadata.file_path"))
 
 
-def read_numbered_lines(
-    spark: SparkSession, location: str, partitions: str | None = None, across_files: bool = False
-) -> DataFrame:
-    """Like ``read_lines``, with ``line_no`` counting from 0 in each file, or through all files in name order.
+def number_lines(lines: DataFrame, within: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Add to the result of ``read_lines`` a ``line_no`` that counts from 0 through each group's files in name order.
 
     Lines are numbered inside their input split and shifted by the sizes of the splits before it, so a huge
     file is neither sorted nor read by a single task.
     """
-    lines = stage(
-        read_lines(spark, location, partitions).withColumns(
-            {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
+    lines = stage(lines.withColumns(places))
     split = ["file_name", "_split"]
     sizes = stage(lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last")))
     shifts = (
-        Series.of(sizes, [] if across_files else ["file_name"], split)
+        Series.of(sizes, within, split)
         .with_running_sum(_end=F.col("_lines"))
         .rows.select(*split, (F.col("_end") - 1 - F.col("_last")).alias("_shift"))
     )
