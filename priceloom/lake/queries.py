@@ -32,10 +32,10 @@ def dump_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the deduplicated, enriched lake, as stored."""
-    return _silver_lake(spark, data_dir).select(
-        *("month", "product_id", "source_id", "category_id", "captured_at", "title", "price", "currency"),
-        *("in_stock", "http_status", "region", "tier", "vertical"),
-    )
+    # A folder name cannot tell an empty month from a missing one; the capture time can.
+    month = F.coalesce("month", "captured_at").alias("month")
+    offer = ["product_id", "source_id", "category_id", "captured_at", "title", "price", "currency", "in_stock"]
+    return _silver_lake(spark, data_dir).select(month, *offer, "http_status", "region", "tier", "vertical")
 
 
 def lake_month_delta_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def number_lines(lines: DataFrame, within: Sequence[str] = ("file_name",)) -> Da
     places = {"_split": F.col("_metadata.file_block_start"), "_serial": F.monotonically_increasing_id()}
     lines = stage(lines.withColumns(places))
     split = ["file_name", "_split"]
-    sizes = stage(lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last")))
+    per_split = lines.groupBy(*dict.fromkeys([*within, *split]))
+    sizes = stage(per_split.agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last")))
     shifts = (
         Series.of(sizes, within, split)
         .with_running_sum(_end=F.col("_lines"))
