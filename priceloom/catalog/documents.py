@@ -1,30 +1,42 @@
 """Queries on product documents: saved filters, title search and summaries."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from priceloom.functions.json_values import as_string
 from priceloom.functions.money import ratio, total
 from priceloom.functions.text import ascii_lower
 from priceloom.operators.joins import join_null_safe
-from priceloom.operators.parsing import evaluate_once, with_json_object
+from priceloom.operators.parsing import evaluate_once, with_record
 from priceloom.operators.ranking import top_per_group
 from priceloom.sources.scratch import stage
 
 RATINGS = range(1, 6)
 
 
-def has_attribute(key: str, value: str) -> Column:
-    """For ``filter_matches``: whether the top-level ``key`` of a product's sparse attributes is this string."""
-    return as_string(F.col("attributes")[key]) == value
+@dataclass(frozen=True)
+class SavedFilter:
+    """The strings that top-level ``attributes`` of a product must hold, and a ``condition`` on its other columns."""
 
+    attributes: Mapping[str, str] = field(default_factory=dict)
+    condition: Column | bool = True
 
-def filter_matches(products: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
+    def matches(self, attributes: Column) -> Column:
+        return reduce(and_, (attributes[key] == value for key, value in self.attributes.items()), F.lit(self.condition))
+
+
+def filter_matches(products: DataFrame, filters: Mapping[str, SavedFilter]) -> DataFrame:
     """One row per saved filter and product that matches it, all filters in one scan."""
-    parsed = with_json_object(products, F.col("attrs"), "attributes")
-    return parsed.select(_names_that_hold(filters).alias("filter_name"), "product_id", "title", "price")
+    keys = sorted({key for saved in filters.values() for key in saved.attributes})
+    schema = StructType([StructField(key, StringType()) for key in keys])
+    parsed = with_record(products, "attrs", schema.toDDL()) if keys else products
+    conditions = {name: saved.matches(F.col("record")) for name, saved in filters.items()}
+    return parsed.select(_names_that_hold(conditions).alias("filter_name"), "product_id", "title", "price")
 
 
 def search_titles(products: DataFrame, terms: Sequence[str], limit: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.catalog import documents, paging
-from priceloom.catalog.documents import has_attribute
+from priceloom.catalog.documents import SavedFilter
 from priceloom.catalog.tree import tree_rollup
 from priceloom.catalog.updates import refresh_prices
 from priceloom.sources.scratch import scratch_folder
@@ -24,10 +24,10 @@ def catalog_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that match each of four saved filters on attributes, tags and plain fields."""
     on_sale = F.col("in_stock") & F.array_contains("tags", "sale")
     filters = {
-        "black": has_attribute("color", "black"),
-        "green_steel": has_attribute("color", "green") & has_attribute("material", "steel"),
-        "bamboo_under_150": has_attribute("material", "bamboo") & (F.col("price") < 150),
-        "electronics_on_sale": on_sale & (F.col("category") == "electronics"),
+        "black": SavedFilter({"color": "black"}),
+        "green_steel": SavedFilter({"color": "green", "material": "steel"}),
+        "bamboo_under_150": SavedFilter({"material": "bamboo"}, F.col("price") < 150),
+        "electronics_on_sale": SavedFilter(condition=on_sale & (F.col("category") == "electronics")),
     }
     return documents.filter_matches(read_table(spark, data_dir, "products"), filters)
 

@@ -3,28 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import as_boolean, as_integer, as_string, member
 from priceloom.functions.money import PRICE
-from priceloom.operators.parsing import evaluate_once, json_objects
+from priceloom.operators.parsing import only_records
 
 POSITION = ["log_partition", "log_offset"]
 CHANGE_ORDER = ["log_offset", "log_partition"]
 SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
 
+# Older messages lack discount_pct. It and the price are binary decimals in base64.
+IMAGE_TYPE = (
+    "struct<product_id bigint, seller string, price string, currency string, in_stock boolean, discount_pct string>"
+)
+ENVELOPE_SCHEMA = f"op string, ts_ms bigint, before {IMAGE_TYPE}, after {IMAGE_TYPE}"
+
 _BASE64 = r"\A(?=.)(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:
     """The ``op``, ``ts_ms`` and typed ``before`` and ``after`` images of each change; tombstones are skipped."""
-    envelope = F.col("record")
-    typed = evaluate_once(json_objects(messages, F.col("envelope")), op=as_string(envelope["op"]))
-    return typed.where(F.col("op").isin(SNAPSHOT, INSERT, UPDATE, DELETE)).select(
-        *POSITION,
-        "offer_id",
-        "op",
-        as_integer(envelope["ts_ms"]).alias("ts_ms"),
-        _offer(envelope["before"]).alias("before"),
-        _offer(envelope["after"]).alias("after"),
+    images = (_offer(F.col("record")[image]).alias(image) for image in ("before", "after"))
+    return (
+        only_records(messages, "envelope", ENVELOPE_SCHEMA)
+        .where(F.col("record.op").isin(SNAPSHOT, INSERT, UPDATE, DELETE))
+        .select(*POSITION, "offer_id", "record.op", "record.ts_ms", *images)
     )
 
 
@@ -38,12 +39,12 @@ def hundredths(text: Column, data_type: str) -> Column:
 
 
 def _offer(image: Column) -> Column:
-    """A row image with all known columns; those that an older message lacks are null."""
+    """A row image with its decimals decoded; all values are null if the message has no such image."""
     return F.struct(
-        as_integer(member(image, "product_id")).alias("product_id"),
-        as_string(member(image, "seller")).alias("seller"),
-        hundredths(as_string(member(image, "price")), PRICE).alias("price"),
-        as_string(member(image, "currency")).alias("currency"),
-        as_boolean(member(image, "in_stock")).alias("in_stock"),
-        hundredths(as_string(member(image, "discount_pct")), "decimal(5,2)").alias("discount_pct"),
+        image["product_id"].alias("product_id"),
+        image["seller"].alias("seller"),
+        hundredths(image["price"], PRICE).alias("price"),
+        image["currency"].alias("currency"),
+        image["in_stock"].alias("in_stock"),
+        hundredths(image["discount_pct"], "decimal(5,2)").alias("discount_pct"),
     )

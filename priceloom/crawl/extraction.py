@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions import html
+from priceloom.functions.binding import let
+from priceloom.functions.json_records import parse_object
 from priceloom.functions.json_values import as_string, member
 from priceloom.functions.money import PRICE
 from priceloom.functions.text import non_blank, plain_decimal
-from priceloom.operators.parsing import evaluate_once, with_json_object
+from priceloom.operators.parsing import evaluate_once
 
 
 class Places(NamedTuple):
@@ -40,9 +42,13 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     Every field falls back on its own, so a page may mix layouts. What a page does not state is null.
     """
     body = F.col("body")
-    parts = evaluate_once(pages, _scripts=html.without_comments(body), _markup=html.visible_markup(body))
-    parts = with_json_object(parts, html.script_text(F.col("_scripts"), "type", "application/ld+json"), "_linked")
-    parts = with_json_object(parts, html.script_text(F.col("_scripts"), "id", "__DATA__"), "_island")
+    parts = evaluate_once(
+        pages,
+        _linked=parse_object(html.script_text(body, "type", "application/ld+json")),
+        _island=parse_object(html.script_text(body, "id", "__DATA__")),
+        _markup=html.visible_markup(body),
+        _has_microdata=F.lower(body).contains("itemprop"),
+    )
     texts = evaluate_once(parts, **{name: _first_text(places) for name, places in FIELD_PLACES.items()})
     stock = F.col("in_stock")
     typed = {
@@ -51,14 +57,14 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
         "in_stock": F.when(stock.isin(*IN_STOCK_WORDS), True).when(stock.isin(*SOLD_OUT_WORDS), False),
         "review_count": F.regexp_extract("review_count", r"\A[0-9]+", 0).try_cast("int"),
     }
-    return texts.withColumns(typed).drop("body", "_scripts", "_markup", "_linked", "_island")
+    return texts.withColumns(typed).drop("body", "_linked", "_island", "_markup", "_has_microdata")
 
 
 def _first_text(places: Places) -> Column:
     scripts = {"_linked": places.linked_data, "_island": places.data_island}
     return F.coalesce(
         *(_scalar_text(F.col(script), path) for script, path in scripts.items() if path),
-        html.itemprop_value(F.col("_markup"), places.itemprop),
+        F.when(F.col("_has_microdata"), html.itemprop_value(F.col("_markup"), places.itemprop)),
         html.class_text(F.col("_markup"), places.css_class),
     )
 
@@ -69,4 +75,4 @@ def _scalar_text(record: Column, path: str) -> Column:
     value = record[key]
     for key in nested:
         value = member(value, key)
-    return non_blank(F.coalesce(as_string(value), F.regexp_extract(F.to_json(value), r"\A[-0-9tf].*", 0)))
+    return let(F.coalesce(as_string(value), F.regexp_extract(F.to_json(value), r"\A[-0-9tf].*", 0)), non_blank)

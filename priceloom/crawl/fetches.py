@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.parsing import json_objects
+from priceloom.operators.parsing import only_records
 from priceloom.operators.ranking import latest_per_key
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -20,9 +20,9 @@ def successful(fetches: DataFrame, kind: str) -> DataFrame:
     return with_crawl_day(fetches).where((F.col("kind") == kind) & (F.col("http_status") == HTTP_OK))
 
 
-def api_records(fetches: DataFrame) -> DataFrame:
+def api_records(fetches: DataFrame, schema: str | None = None) -> DataFrame:
     """The successful API fetches whose body is a JSON object, parsed as ``record``."""
-    return json_objects(successful(fetches, "api"), F.col("body"))
+    return only_records(successful(fetches, "api"), "body", schema)
 
 
 def last_of_day(fetches: DataFrame, *columns: Column | str) -> DataFrame:

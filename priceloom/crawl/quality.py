@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from priceloom.crawl.extraction import FIELD_PLACES, with_page_fields
 from priceloom.crawl.fetches import PRODUCT_DAY, api_records, last_of_day, successful
-from priceloom.functions.json_values import as_boolean, as_integer, as_number, as_string, is_present, member
+from priceloom.functions.json_records import MISTYPED, has_value
+from priceloom.functions.json_values import as_string, is_present
 from priceloom.functions.money import ratio
 from priceloom.functions.rules import all_broken, first_broken, is_true
 from priceloom.functions.text import has_content
 from priceloom.functions.times import on_days
 from priceloom.operators.joins import union_all
-from priceloom.operators.parsing import with_json_object
+from priceloom.operators.parsing import with_record
 from priceloom.session import concurrently
 from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.scratch import stage
@@ -23,26 +24,13 @@ from priceloom.sources.versioned import VersionedTable, replace_tables
 CURRENCIES = ("USD", "EUR", "GBP", "CAD")
 TRUNCATION_MARK = "[TRNC]"
 
-# The fields that an API record must have, and the JSON type of each.
-REQUIRED_FIELDS = {
-    "id": as_integer,
-    "slug": as_string,
-    "url": as_string,
-    "category": as_string,
-    "brand": as_string,
-    "in_stock": as_boolean,
-    "seller_id": as_integer,
-    "review_count": as_integer,
-}
-# Its other top-level fields, most of which have a rule of their own.
-OTHER_FIELDS = {
-    "title": as_string,
-    "price": as_number,
-    "currency": as_string,
-    "seller_name": as_string,
-    "rating": as_number,
-    "description": as_string,
-}
+API_SCHEMA = (
+    "id bigint, slug string, url string, title string, category string, brand string, price double, currency string,"
+    " in_stock boolean, seller_id bigint, seller_name string, review_count bigint, rating double, description string,"
+    " shipping_info struct<free boolean, eta_days int, carrier string>"
+)
+# The fields that an API record must have and that have no rule of their own.
+REQUIRED_FIELDS = ("id", "slug", "url", "category", "brand", "in_stock", "seller_id", "review_count")
 
 # The cost of fetching a page, and the extra cost of rendering it to get its details.
 PAGE_COST = 1.0
@@ -88,8 +76,10 @@ def field_completeness(fetches: DataFrame, thresholds: Mapping[str, float]) -> D
 
 def render_policies(fetches: DataFrame, target: float) -> DataFrame:
     """Per day: the cost and completeness of rendering no product, every product, or only those with reviews."""
-    products = last_of_day(api_records(fetches), (as_number(F.col("record")["review_count"]) > 0).alias("needs_render"))
-    days = products.groupBy("crawl_day").agg(F.count("*").alias("n_products"), F.count_if("needs_render").alias("needed"))
+    products = last_of_day(api_records(fetches, "review_count double"), "record.review_count")
+    days = products.groupBy("crawl_day").agg(
+        F.count("*").alias("n_products"), F.count_if(F.col("review_count") > 0).alias("needed")
+    )
     policies = F.create_map(F.lit("none"), F.lit(0), F.lit("all"), "n_products", F.lit("routed"), "needed")
     cost = _cost(F.col("n_products"), F.col("n_rendered"))
     completeness = F.coalesce(ratio(F.least("n_rendered", "needed"), F.col("needed")), F.lit(1.0))
@@ -153,31 +143,21 @@ def _content_rules(has_price: Column) -> dict[str, Column]:
 
 def _judged_records(fetches: DataFrame) -> DataFrame:
     record = F.col("record")
-    shipping = record["shipping_info"]
-    fields = {
-        **{name: read(record[name]) for name, read in (REQUIRED_FIELDS | OTHER_FIELDS).items()},
-        "shipping_free": as_boolean(member(shipping, "free")),
-        "shipping_eta_days": as_integer(member(shipping, "eta_days"), "int"),
-        "shipping_carrier": as_string(member(shipping, "carrier")),
-    }
-    rules = _content_rules(is_present(record["price"])) | {
-        "bad_rating": F.col("rating").isNotNull() | (~is_present(record["rating"]) & (F.col("review_count") == 0)),
+    shipping = {f"shipping_{name}": record["shipping_info"][name] for name in ("free", "eta_days", "carrier")}
+    rules = _content_rules(has_value(record, "price")) | {
+        "bad_rating": F.col("rating").isNotNull() | (~has_value(record, "rating") & (F.col("review_count") == 0)),
         "bad_field": F.least(*map(F.isnotnull, REQUIRED_FIELDS)),
     }
     reasons = F.when(record.isNull(), "malformed").otherwise(all_broken(rules))
-    flat = with_json_object(successful(fetches, "api").select("fetch_id", "body"), F.col("body")).withColumns(fields)
-    return flat.withColumn("reasons", reasons).drop("record")
+    flat = with_record(successful(fetches, "api"), "body", API_SCHEMA).select("fetch_id", "body", "record", "record.*")
+    return flat.withColumns({**shipping, "reasons": reasons}).drop("record", "shipping_info", MISTYPED)
 
 
 def _crawled_records(fetches: DataFrame) -> DataFrame:
     reason = first_broken(_content_rules(F.col("price_text").isNotNull()))
     pages = last_of_day(with_page_fields(successful(fetches, "html")), *FIELD_PLACES, reason.alias("reason"))
-    record = F.col("record")
-    details = last_of_day(
-        api_records(fetches),
-        as_number(record["rating"]).alias("rating"),
-        as_string(member(record["shipping_info"], "carrier")).alias("carrier"),
-    )
+    answers = api_records(fetches, "rating double, shipping_info struct<carrier string>")
+    details = last_of_day(answers, "record.rating", "record.shipping_info.carrier")
     rendered = is_true(F.col("review_count") > 0)
     only_if_rendered = {name: F.when(rendered, F.col(name)) for name in ("rating", "carrier")}
     return pages.join(details, PRODUCT_DAY, "left").withColumns({"rendered": rendered, **only_if_rendered})

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.feed.store import FeedStore
-from priceloom.feed.validation import ORIGINAL_FIELDS
-from priceloom.functions.json_values import is_present
+from priceloom.feed.validation import ORIGINAL_FIELDS, keys_other_than
+from priceloom.functions.json_records import has_value
+from priceloom.functions.json_values import as_number, is_present
 from priceloom.sources.scratch import stage
 
 # A deviation is drift once more than this share of a day's records shows it.
@@ -18,15 +19,16 @@ DRIFT_SHARE = 0.2
 def with_deviations(parsed: DataFrame) -> DataFrame:
     """Add each record's ``deviations`` from the original schema, like ``missing:title``; null without a record."""
     record = F.col("record")
-
-    def deviation(name: str) -> Column:
-        is_mistyped = ORIGINAL_FIELDS[name](record[name]).isNull()
-        return F.when(~is_present(record[name]), f"missing:{name}").when(is_mistyped, f"wrong_type:{name}")
-
-    known = F.array_compact(F.array(*map(deviation, ORIGINAL_FIELDS)))
-    other_keys = F.array_except(F.map_keys(record), F.lit(list(ORIGINAL_FIELDS)))
-    unknown = F.transform(other_keys, lambda key: F.concat(F.lit("unknown:"), key))
-    return parsed.withColumn("deviations", F.concat(known, unknown))
+    # Per field: whether it has a value, and that value if it is of the original type.
+    readings = {name: (has_value(record, name), record[name]) for name in ORIGINAL_FIELDS}
+    readings["price"] = (is_present(record["price"]), as_number(record["price"]))
+    known = (
+        F.when(~is_filled, f"missing:{name}").when(value.isNull(), f"wrong_type:{name}")
+        for name, (is_filled, value) in readings.items()
+    )
+    unknown = F.transform(keys_other_than(ORIGINAL_FIELDS), lambda key: F.concat(F.lit("unknown:"), key))
+    deviations = F.concat(F.array_compact(F.array(*known)), unknown)
+    return parsed.withColumn("deviations", F.when(record.isNotNull(), deviations))
 
 
 def deviation_shares(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from priceloom.feed.store import FeedStore, is_on, lines_of
 from priceloom.functions.json_values import OBJECT_TYPE, is_present, member
 from priceloom.functions.text import matches
-from priceloom.operators.parsing import evaluate_once, json_objects
+from priceloom.operators.parsing import evaluate_once, only_records
 from priceloom.operators.ranking import top_per_group
 from priceloom.session import concurrently
 from priceloom.sources.lines import read_lines
@@ -30,7 +30,7 @@ def build_days(store: FeedStore, raw_dir: str, days: Sequence[date]) -> None:
     """Replace ``days`` of the ``silver`` table from the JSON-lines files under ``raw_dir/dt=<day>/``."""
     lines = lines_of(read_lines(store.spark, raw_dir, partitions="dt date"), days)
     canonical = F.to_json("record").alias("text")
-    records = stage(json_objects(lines, F.col("line")).select("dt", canonical).distinct())
+    records = stage(only_records(lines, "line").select("dt", canonical).distinct())
 
     def write(keys: tuple[str, ...], alike: list[date]) -> None:
         rows = evaluate_once(records.where(is_on(alike)), record=F.parse_json("text").cast(OBJECT_TYPE))

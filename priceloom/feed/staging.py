@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from priceloom.feed.store import FeedStore, feed_days, lines_of
 from priceloom.feed.validation import parse_lines, triage
+from priceloom.functions.json_records import is_json_object
 from priceloom.sources.scratch import stage
 from priceloom.sources.versioned import VersionedTable
 
@@ -26,7 +27,7 @@ class RawStaging:
     def load(self, lines: DataFrame, days: Sequence[date]) -> None:
         with self.store.audited_run("raw_staging", days):
             lines = lines_of(lines, days)
-            records = parse_lines(lines).where(F.col("record").isNotNull())
+            records = lines.where(is_json_object(F.col("line"))).withColumnRenamed("line", "payload")
             self.store.replace_days(days, staging=records.select(*STAGING_COLUMNS))
             staged = self.store.read("staging", days).groupBy("dt").agg(F.count("*").alias("row_count"))
             counts = lines.groupBy("dt").agg(F.count("*").alias("total_lines")).join(staged, "dt", "left").fillna(0)

@@ -1,26 +1,25 @@
 """The rules that feed records must meet: a quick triage on arrival, and the full data contract."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import as_boolean, as_number, as_string, is_present
+from priceloom.functions.binding import let
+from priceloom.functions.json_records import has_value
+from priceloom.functions.json_values import as_number, as_string
 from priceloom.functions.money import PRICE
 from priceloom.functions.rules import all_broken, first_broken
 from priceloom.functions.text import matches
 from priceloom.functions.times import iso_instant
-from priceloom.operators.parsing import evaluate_once, with_json_object
-
-# The keys that the feed started with, and the JSON type of each.
-ORIGINAL_FIELDS = {
-    "source_site": as_string,
-    "product_url": as_string,
-    "title": as_string,
-    "category": as_string,
-    "price": as_number,
-    "currency": as_string,
-    "in_stock": as_boolean,
-    "scraped_at": as_string,
-}
+from priceloom.operators.parsing import evaluate_once, with_record
+
+# The price came as a number at first and as text later; the seller rating was added on the way.
+RECORD_SCHEMA = (
+    "source_site string, product_url string, title string, category string, price variant, currency string,"
+    " in_stock boolean, scraped_at string, seller_rating double"
+)
+ORIGINAL_FIELDS = ("source_site", "product_url", "title", "category", "price", "currency", "in_stock", "scraped_at")
 CONTRACT_FIELDS = (*ORIGINAL_FIELDS, "seller_rating")
 CURRENCIES = ("USD", "EUR", "GBP")
 
@@ -44,51 +43,57 @@ _CODE_LAST = rf"-?(?:[0-9]{{1,3}}(?:\.[0-9]{{3}})++|[0-9]+)(?:,[0-9]+)? (?:{'|'.
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``dt``, ``line_no``, the verbatim ``payload`` and its ``record``, which is null for a malformed line."""
-    return with_json_object(lines.select("dt", "line_no", F.col("line").alias("payload")), F.col("payload"))
+    return with_record(lines.select("dt", "line_no", F.col("line").alias("payload")), "payload", RECORD_SCHEMA)
+
+
+def keys_other_than(known: Sequence[str]) -> Column:
+    """The distinct top-level keys of a parsed line that are not ``known``."""
+    return F.array_except(F.json_object_keys("payload"), F.lit(list(known)))
 
 
 def triage(parsed: DataFrame) -> DataFrame:
     """Add the first ``reason`` to quarantine a line and the ``stage`` that found it; both null for a good line."""
     record = F.col("record")
-    price = as_number(record["price"])
+    price = F.col("price_number")
     rules = {
         "malformed": record.isNotNull(),
-        "missing_product_url": is_present(record["product_url"]),
-        "invalid_price": price.isNull() | _is_plausible(price, as_string(record["category"])),
-        "unknown_currency": as_string(record["currency"]).isin(*CURRENCIES),
-        "invalid_scraped_at": _is_on_feed_day(iso_instant(as_string(record["scraped_at"]))),
+        "missing_product_url": has_value(record, "product_url"),
+        "invalid_price": price.isNull() | _is_plausible(price, record["category"]),
+        "unknown_currency": record["currency"].isin(*CURRENCIES),
+        "invalid_scraped_at": _is_on_feed_day(iso_instant(record["scraped_at"])),
     }
     stage = F.when(record.isNull(), "ingest").when(F.col("reason").isNotNull(), "validate")
-    return parsed.withColumn("reason", first_broken(rules)).withColumn("stage", stage).drop("record")
+    judged = parsed.withColumn("price_number", as_number(record["price"])).withColumn("reason", first_broken(rules))
+    return judged.withColumn("stage", stage).drop("record", "price_number")
 
 
 def check_contract(parsed: DataFrame) -> DataFrame:
     """Add the typed contract fields and ``failed_rules``: empty for a good record, null for a malformed line."""
     record = F.col("record")
-    typed = {name: read(record[name]) for name, read in ORIGINAL_FIELDS.items()}
+    typed = {name: record[name] for name in CONTRACT_FIELDS}
     typed["price"] = normalized_price(record["price"])
-    typed["scraped_at"] = iso_instant(typed["scraped_at"])
-    typed["seller_rating"] = as_number(record["seller_rating"])
+    typed["scraped_at"] = iso_instant(record["scraped_at"])
     rules = {
         **{name: F.col(name).isNotNull() for name in ("source_site", "title", "category", "in_stock")},
         "product_url": F.col("product_url").startswith("/products/"),
         "price": _is_plausible(F.col("price"), F.col("category")),
         "currency": F.col("currency").isin(*CURRENCIES),
         "scraped_at": _is_on_feed_day(F.col("scraped_at")),
-        "seller_rating": ~is_present(record["seller_rating"]) | F.col("seller_rating").between(1, 5),
-        "unknown_key": F.size(F.array_except(F.map_keys(record), F.lit(list(CONTRACT_FIELDS)))) == 0,
+        "seller_rating": ~has_value(record, "seller_rating") | F.col("seller_rating").between(1, 5),
+        "unknown_key": F.size(keys_other_than(CONTRACT_FIELDS)) == 0,
     }
     return evaluate_once(parsed, **typed).withColumn("failed_rules", F.when(record.isNotNull(), all_broken(rules)))
 
 
 def normalized_price(value: Column) -> Column:
     """A JSON number, or a price text in one of the feed's two notations, rounded to cents."""
-    text = as_string(value)
+    return F.coalesce(as_number(value, PRICE), let(as_string(value), _plain_number).try_cast(PRICE))
+
+
+def _plain_number(text: Column) -> Column:
     figures = F.regexp_replace(text, "[^-0-9.,]", "")
-    number = F.when(matches(text, _SIGN_FIRST), F.translate(figures, ",", "")).when(
-        matches(text, _CODE_LAST), F.translate(figures, ",.", ".")
-    )
-    return F.coalesce(as_number(value, PRICE), number.try_cast(PRICE))
+    with_sign = F.when(matches(text, _SIGN_FIRST), F.translate(figures, ",", ""))
+    return with_sign.when(matches(text, _CODE_LAST), F.translate(figures, ",.", "."))
 
 
 def _is_plausible(price: Column, category: Column) -> Column:

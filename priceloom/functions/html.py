@@ -1,7 +1,7 @@
 """Finding elements in HTML with Spark's regular expressions, so that pages never leave the JVM.
 
 The patterns skip whole attributes and text runs possessively; they cope with long pages, either kind of
-quotes, nested tags and pages that break off anywhere.
+quotes, tags nested to any depth and pages that break off anywhere.
 """
 
 import re
@@ -9,45 +9,49 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from priceloom.functions.binding import let
 from priceloom.functions.text import non_blank
 
-# How deeply an element may nest elements of its own tag name and still be read to its end.
-MAX_SELF_NESTING = 24
-
-_ATTRIBUTE_PIECE = r"""(?:"[^"]*+"|'[^']*+'|[^<>"'])"""
+_TAG_NAME = r"[A-Za-z][^\s/<>]*+"
+_ATTRIBUTE_PIECE = r"""(?:\s|[^\s<>"']++|"[^"]*+"|'[^']*+')"""
 _TAG_REST = rf"{_ATTRIBUTE_PIECE}*+>"
-_COMMENT = r"<!--.*?(?:-->|\z)"
-_RAW_TEXT = r"<(?i:(?<raw>script|style)(?=[\s>]).*?(?:</\k<raw>\s*>|\z))"
-
-
-def without_comments(page: Column) -> Column:
-    """The page with its scripts but no comments; the input of ``script_text``."""
-    return F.regexp_replace(page, f"(?s)({_RAW_TEXT})|{_COMMENT}", "$1")
+_TAG = f"</?{_TAG_NAME}{_TAG_REST}"
+_COMMENT = r"!--.*?(?:-->|\z)"
+_RAW_TEXT = r"(?i:(?<raw>script|style)(?=[\s>])(?:[^<]++|<(?!/\k<raw>\s*>))*+(?:<[^>]*+>)?)"
 
 
 def visible_markup(page: Column) -> Column:
     """The page without comments, scripts and styles; the input of ``class_text`` and ``itemprop_value``."""
-    return F.regexp_replace(page, f"(?s){_RAW_TEXT}|{_COMMENT}", "")
+    return F.regexp_replace(page, f"(?s)<(?:{_RAW_TEXT}|{_COMMENT})", "")
 
 
 def script_text(page: Column, attribute: str, value: str) -> Column:
-    """The content of the first complete script whose ``attribute`` is ``value``."""
+    """The content of the first complete script outside comments whose ``attribute`` is ``value``."""
     pattern = rf"(?s)<(?i:script){_having(attribute, value)}{_TAG_REST}(.*?)</(?i:script)\s*>"
-    return F.when(page.contains(value), F.regexp_extract(page, pattern, 1))
+    return F.when(page.contains(value), F.regexp_extract(_without_comments(page), pattern, 1))
 
 
 def class_text(markup: Column, name: str) -> Column:
     """The text of the first element that has the class ``name``; null if it is blank or never closed."""
-    return F.when(markup.contains(name), _element_text(markup, _having("class", name)))
+    return F.when(markup.contains(name), let(_element_text(markup, _having("class", name)), _decoded))
 
 
 def itemprop_value(markup: Column, name: str) -> Column:
     """The content attribute, or else the text, of the first element with the microdata property ``name``."""
     selector = _having("itemprop", name)
-    start_tag = F.regexp_extract(markup, rf"<[A-Za-z][^\s/<>]*+{selector}{_TAG_REST}", 0)
     content = rf"""\A<{_ATTRIBUTE_PIECE}*?\s(?i:content)\s*+=\s*+["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    value = F.when(start_tag.rlike(content), _decoded(F.regexp_extract(start_tag, content, 1)))
-    return F.when(markup.contains(name), value.otherwise(_element_text(markup, selector)))
+
+    def stated(start_tag: Column) -> Column:
+        attribute = F.when(start_tag.rlike(content), F.regexp_extract(start_tag, content, 1))
+        return attribute.when(start_tag != "", _element_text(markup, selector))
+
+    first_tag = F.regexp_extract(markup, f"<{_TAG_NAME}{selector}{_TAG_REST}", 0)
+    return F.when(markup.contains(name), let(let(first_tag, stated), _decoded))
+
+
+def _without_comments(page: Column) -> Column:
+    cleaned = F.regexp_replace(page, f"(?s)(<{_RAW_TEXT})|<{_COMMENT}", "$1")
+    return F.when(page.contains("<!--"), cleaned).otherwise(page)
 
 
 def _having(attribute: str, word: str) -> str:
@@ -58,18 +62,33 @@ def _having(attribute: str, word: str) -> str:
 
 
 def _element_text(markup: Column, selector: str) -> Column:
+    """One pattern reads an element that holds none of its own name; only other elements are walked tag by tag."""
+    start_tag = f"<({_TAG_NAME}){selector}{_TAG_REST}"
     own_name = r"(?i:\1)(?=[\s/>])"
-    end_tag = rf"</{own_name}\s*+>"
-    other_markup = f"[^<]++|<(?!/?{own_name})"
-    content = f"(?:{other_markup})*+"
-    for _ in range(MAX_SELF_NESTING):
-        content = f"(?:{other_markup}|<{own_name}{_TAG_REST}{content}{end_tag})*+"
-    element = rf"<([A-Za-z][^\s/<>]*+){selector}{_TAG_REST}(?:(?={content}{end_tag})({content}))?"
-    return _decoded(F.regexp_replace(F.regexp_extract(markup, element, 2), f"</?[A-Za-z]{_TAG_REST}", ""))
+    flat = F.regexp_extract(markup, rf"{start_tag}((?:[^<]++|<(?!/?{own_name}))*+</{own_name}\s*+>)?", 2)
+    nested = let(F.regexp_extract(markup, f"(?s){start_tag}.*", 0), _leading_element)
+    return F.regexp_replace(let(flat, lambda found: F.when(found != "", found).otherwise(nested)), _TAG, "")
+
+
+def _leading_element(markup: Column) -> Column:
+    """The element that ``markup`` starts with, through its matching end tag; null if it has none."""
+    pieces = F.regexp_extract_all(markup, F.lit(f"{_TAG}|<|[^<]++"), 0)
+
+    def tag_name(piece: Column) -> Column:
+        return F.lower(F.regexp_extract(piece, rf"\A<(/?{_TAG_NAME})", 1))
+
+    def walk(state: Column, piece: Column) -> Column:
+        name, depth, length = state["name"], state["depth"], state["length"]
+        step = F.when(tag_name(piece) == name, 1).when(tag_name(piece) == F.concat(F.lit("/"), name), -1).otherwise(0)
+        further = state.withField("depth", depth + step).withField("length", length + F.length(piece))
+        return F.when((depth > 0) | (length == 0), further).otherwise(state)
+
+    start = F.struct(tag_name(markup).alias("name"), F.lit(0).alias("depth"), F.lit(0).alias("length"))
+    return F.aggregate(pieces, start, walk, lambda end: F.when(end["depth"] == 0, F.left(markup, end["length"])))
 
 
 def _decoded(text: Column) -> Column:
     """Resolve entities with the Apache Commons decoder that ships with Spark, and strip the result."""
     html4 = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
     decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), html4)
-    return non_blank(F.coalesce(decoded, text))
+    return let(F.coalesce(F.when(text.contains("&"), decoded), text), non_blank)

@@ -7,6 +7,8 @@ readers would turn ``12`` into ``"12"``, or ``"true"`` into ``true``, and so hid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from priceloom.functions.binding import let
+
 OBJECT_TYPE = "map<string,variant>"
 
 
@@ -35,7 +37,7 @@ def as_number(value: Column, data_type: str = "double") -> Column:
 
 def as_object_text(value: Column) -> Column:
     """A JSON object as text with sorted keys and no spacing, so that equal objects give equal text."""
-    return F.regexp_substr(F.to_json(value), F.lit(r"(?s)^\{.*"))
+    return let(F.to_json(value), lambda text: F.when(text.startswith("{"), text))
 
 
 def member(value: Column, key: str) -> Column:

@@ -3,28 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import as_boolean, as_integer, as_number, as_object_text, as_string, member
+from priceloom.functions.binding import let
+from priceloom.functions.json_records import is_json_object
+from priceloom.functions.json_values import as_number, as_object_text, as_string, member
 from priceloom.functions.money import PRICE
 from priceloom.functions.text import plain_decimal
-from priceloom.operators.parsing import json_objects, with_json_object
+from priceloom.operators.parsing import only_records
 from priceloom.operators.ranking import top_per_group
 
-# The fields of a dump record and the JSON type of each.
+# The fields of a dump record and the type of each.
 RECORD_FIELDS = {
-    "product_id": as_integer,
-    "source_id": as_integer,
-    "url": as_string,
-    "title": as_string,
-    "category_id": as_integer,
-    "brand": as_string,
-    "price": as_number,
-    "currency": as_string,
-    "in_stock": as_boolean,
-    "captured_at": as_string,
-    "attrs": as_object_text,
-    "scrape_run_id": as_string,
-    "http_status": as_integer,
+    "product_id": "bigint",
+    "source_id": "bigint",
+    "url": "string",
+    "title": "string",
+    "category_id": "bigint",
+    "brand": "string",
+    "price": "double",
+    "currency": "string",
+    "in_stock": "boolean",
+    "captured_at": "string",
+    "attrs": "variant",
+    "scrape_run_id": "string",
+    "http_status": "bigint",
 }
+RECORD_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in RECORD_FIELDS.items())
 
 HTTP_OK = 200
 LOW_PRICE_BELOW = 20
@@ -32,13 +35,12 @@ MID_PRICE_BELOW = 100
 
 
 def records(lines: DataFrame, *keep: str) -> DataFrame:
-    """The typed fields of each ``line`` that is one JSON object; a mistyped field is null and spoils no other."""
-    fields = (read(F.col("record")[name]).alias(name) for name, read in RECORD_FIELDS.items())
-    return json_objects(lines, F.col("line")).select(*keep, *fields)
+    """The typed fields of each ``line`` that is one JSON object, with ``attrs`` as canonical JSON text."""
+    return _flattened(lines).select(*keep, *RECORD_FIELDS)
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
-    return with_json_object(lines, F.col("line")).where(F.col("record").isNull()).drop("record")
+    return lines.where(~is_json_object(F.col("line")))
 
 
 def live_offers(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -47,7 +49,7 @@ def live_offers(lines: DataFrame, *columns: Column | str) -> DataFrame:
     Repeats are found by a digest of the whole record, so long attributes and unused fields are not shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256)).alias("_digest")
-    return records(lines).where(F.col("http_status") == HTTP_OK).select(digest, *columns).distinct().drop("_digest")
+    return _flattened(lines).where(F.col("http_status") == HTTP_OK).select(digest, *columns).distinct().drop("_digest")
 
 
 def top_offers(lines: DataFrame, limit: int) -> DataFrame:
@@ -78,8 +80,8 @@ def latest_price_changes(lines: DataFrame) -> DataFrame:
 
 def buckets_and_weights(lines: DataFrame) -> DataFrame:
     """Each offer's price bucket and its weight, which scrapers deliver as a number or as text."""
-    raw_weight = member(F.try_parse_json("attrs"), "weight_g")
-    weight = F.coalesce(as_number(raw_weight), plain_decimal(as_string(raw_weight), "double"))
+    stated = member(F.col("record.attrs"), "weight_g")
+    weight = let(stated, lambda value: F.coalesce(as_number(value), plain_decimal(as_string(value), "double")))
     offers = live_offers(lines, "product_id", "source_id", "price", weight.alias("weight_g"))
     return offers.select("product_id", "source_id", "price", price_bucket(F.col("price")).alias("bucket"), "weight_g")
 
@@ -97,3 +99,8 @@ def price_bucket(price: Column) -> Column:
         .when(price < MID_PRICE_BELOW, "mid")
         .otherwise("high")
     )
+
+
+def _flattened(lines: DataFrame) -> DataFrame:
+    fields = {name: F.col("record")[name] for name in RECORD_FIELDS}
+    return only_records(lines, "line", RECORD_SCHEMA).withColumns(fields | {"attrs": as_object_text(fields["attrs"])})

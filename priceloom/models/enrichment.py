@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from priceloom.crawl.extraction import with_page_fields
 from priceloom.crawl.fetches import FETCH_ORDER, successful
 from priceloom.crawl.quality import CURRENCIES
-from priceloom.functions.json_values import as_number, as_string
 from priceloom.functions.rules import first_broken, is_true
 from priceloom.functions.text import non_blank
 from priceloom.models.titles import TitleClassifier, brand_dictionary, dictionary_labels
-from priceloom.operators.parsing import with_json_object
+from priceloom.operators.parsing import with_record
 from priceloom.operators.ranking import latest_per_key
 from priceloom.search.duplicates import duplicate_clusters
 from priceloom.session import concurrently
@@ -33,6 +32,7 @@ PROMPT = (
     "Classify this shop listing. Reply with one JSON object that has the keys category (one of %s), brand"
     " (as written in the title, or null) and confidence (0 to 1).\nListing: %s"
 )
+REPLY_SCHEMA = "category string, brand string, confidence double"
 
 
 def enrich(fetches: DataFrame, embeddings: DataFrame, labeller: Labeller, root: str) -> DataFrame:
@@ -101,11 +101,11 @@ def prompting_labeller(connect: Callable[[], Callable[[str], str]], categories:
     def label(records: DataFrame) -> DataFrame:
         prompt = F.format_string(PROMPT, F.lit(json.dumps(categories)), F.to_json(F.struct("title", "description")))
         replies = stage(records.withColumn("reply", ask(prompt)))
-        answer = F.col("record")
-        category, brand = (non_blank(as_string(answer[key])) for key in ("category", "brand"))
-        confidence = as_number(answer["confidence"])
+        objects = replies.withColumn("reply", F.regexp_extract("reply", r"(?s)\{.*\}", 0))
+        category, brand = non_blank(F.col("record.category")), non_blank(F.col("record.brand"))
+        confidence = F.col("record.confidence")
         is_known = category.isin(list(categories))
-        return with_json_object(replies, F.regexp_extract("reply", r"(?s)\{.*\}", 0)).select(
+        return with_record(objects, "reply", REPLY_SCHEMA).select(
             *records.columns,
             F.when(is_known, category).alias("category"),
             F.when(F.lower("title").contains(F.lower(brand)), brand).alias("brand"),

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import OBJECT_TYPE
-
-_END_MARK = "priceloom:end"
+from priceloom.functions.json_records import parse_object, parse_record
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -18,18 +16,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str = "record") -> DataFrame:
-    """Add ``name``, a map from key to variant; it is null unless ``text`` is exactly one valid JSON object.
+def with_record(rows: DataFrame, text: str, schema: str | None = None) -> DataFrame:
+    """Add ``record``, which is null unless the column ``text`` holds exactly one valid JSON object.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of an
-    array whose next element has to be an end mark.
+    With a ``schema`` it is a struct of strictly typed fields. Without one it is a map from every key to a variant,
+    which is several times slower to read from.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(F.col(name), "$[1]", "string") == _END_MARK
-    record = F.when(is_whole, F.try_variant_get(F.col(name), "$[0]", OBJECT_TYPE))
-    return evaluate_once(evaluate_once(rows, **{name: wrapped}), **{name: record})
+    return evaluate_once(rows, record=parse_record(F.col(text), schema) if schema else parse_object(F.col(text)))
 
 
-def json_objects(rows: DataFrame, text: Column, name: str = "record") -> DataFrame:
-    """Only the rows whose ``text`` is one JSON object, with that object as ``name``."""
-    return with_json_object(rows, text, name).where(F.col(name).isNotNull())
+def only_records(rows: DataFrame, text: str, schema: str | None = None) -> DataFrame:
+    """Like ``with_record``, without the rows that have none."""
+    return with_record(rows, text, schema).where(F.col("record").isNotNull())

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.json_values import as_string
 from priceloom.functions.text import tokens
 from priceloom.models.evaluation import pair_scores
 from priceloom.operators.components import connected_components
 from priceloom.operators.joins import lookup
-from priceloom.operators.parsing import json_objects
+from priceloom.operators.parsing import only_records
 from priceloom.operators.similarity import similarity_links
 
 TITLE_EMBEDDING_LENGTH = 32
@@ -29,8 +28,9 @@ def duplicate_clusters(
 
 def score_title_matching(products: DataFrame) -> DataFrame:
     """How well "the titles have the same set of words" predicts "brand and model number are the same"."""
-    model = as_string(F.col("record")["model"])
-    identified = json_objects(products.where(F.col("brand").isNotNull()), F.col("attrs")).where(model.isNotNull())
+    model = F.col("record.model")
+    branded = products.where(F.col("brand").isNotNull())
+    identified = only_records(branded, "attrs", "model string").where(model.isNotNull())
     wording = F.array_join(F.sort_array(F.array_distinct(tokens(F.col("title")))), " ")
     clusterings = identified.select(F.struct("brand", model).alias("article"), wording.alias("wording"))
     return pair_scores(clusterings, "article", "wording").withColumnRenamed("items", "product_count")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.text import squeeze, tokens
-from priceloom.operators.parsing import evaluate_once, with_json_object
+from priceloom.operators.parsing import evaluate_once, with_record
 from priceloom.operators.ranking import top_per_group
 from priceloom.session import concurrently
 from priceloom.sources.scratch import stage
@@ -105,7 +105,7 @@ def render(products: DataFrame) -> DataFrame:
     stated = F.create_map(*(part for name, value in plain.items() for part in (F.lit(name), value)))
     facts = F.map_filter(F.map_concat(stated, F.coalesce(attributes, F.create_map())), lambda _, v: v.isNotNull())
     lines = F.transform(F.map_entries("facts"), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
-    documents = with_json_object(products, F.col("attrs")).select("product_id", facts.alias("facts"))
+    documents = with_record(products, "attrs").select("product_id", facts.alias("facts"))
     return documents.withColumn("document", F.array_join(lines, "\n"))
 
 

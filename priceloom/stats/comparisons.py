@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from priceloom.crawl.fetches import HTTP_OK
 from priceloom.functions.distributions import normal_two_sided_p
-from priceloom.functions.json_values import as_number
 from priceloom.functions.money import ratio
 from priceloom.functions.rules import is_finite, is_true
-from priceloom.operators.parsing import with_json_object
+from priceloom.operators.parsing import with_record
 from priceloom.sources.scratch import stage
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -20,8 +19,8 @@ POOLED = "all"
 
 def extraction_attempts(fetches: DataFrame) -> DataFrame:
     """Each API fetch's crawler setup as ``arm``, and whether it ``succeeded`` in getting a numeric price."""
-    parsed = with_json_object(fetches.where(F.col("kind") == "api"), F.col("body"))
-    succeeded = (F.col("http_status") == HTTP_OK) & as_number(F.col("record")["price"]).isNotNull()
+    parsed = with_record(fetches.where(F.col("kind") == "api"), "body", "price double")
+    succeeded = (F.col("http_status") == HTTP_OK) & F.col("record.price").isNotNull()
     return parsed.select(F.col("strategy").alias("arm"), is_true(succeeded).alias("succeeded"))
 
 

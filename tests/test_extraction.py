@@ -31,6 +31,7 @@ PAGES = [
     '<!-- <script id="__DATA__">{"price":1}</script> --><script id="__DATA__">{"price":2}',
     '<p class="stock">in stock</p><a class="reviews">99999999999</a><b class="amount">1e3</b><p class="title"',
     f'<p class="description">{"<i>word</i> " * 20_000}</p><p class="title">after a long text</p>',
+    f'<div class="description">{"<DIV>in " * 200}{"</div>" * 200} end</div><p class="title">a<p>never closed</p>',
 ]
 
 

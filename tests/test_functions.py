@@ -6,13 +6,12 @@ from math import inf, nan
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from priceloom.functions import json_values, money, text, times
 from priceloom.functions.distributions import normal_two_sided_p, student_t_critical
 from priceloom.functions.rules import all_broken, first_broken
 from priceloom.functions.vectors import is_usable
-from priceloom.operators.parsing import json_objects, with_json_object
+from priceloom.operators.parsing import only_records, with_record
 from tests.comparison import assert_rows
 
 in_batches = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -48,13 +47,13 @@ def test_white_space_is_handled_like_python_does(frame, texts):
 def test_only_a_single_whole_object_is_a_record(frame):
     # Broken JSON, made up for the test.
     lines = ['{"a":1}', ' {"a":1} ', '{"a":0,"a":1}', '{"a":1}x', '{"a":1}]', '{"a":1},{}', "[{}]", "{'a':1}", "", None]
-    records = json_objects(frame([(line,) for line in lines], "line string"), F.col("line"))
+    records = only_records(frame([(line,) for line in lines], "line string"), "line")
     assert_rows(records.select("line", json_values.as_integer(records.record["a"])), [(line, 1) for line in lines[:3]])
 
 
 def test_json_getters_never_convert_between_types(frame):
     values = ["1", "1.5", '"1"', "true", "null", '{"b":1.0,"a":[]}']
-    rows = with_json_object(frame([(f'{{"v":{value}}}',) for value in values], "line string"), F.col("line"))
+    rows = with_record(frame([(f'{{"v":{value}}}',) for value in values], "line string"), "line")
     getters = ("as_integer", "as_number", "as_string", "as_boolean", "as_object_text")
     assert_rows(
         rows.select(*(getattr(json_values, name)(rows.record["v"]).alias(name) for name in getters)),
