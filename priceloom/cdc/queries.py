@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.cdc.replica import OfferReplica, build_change_log
 from priceloom.sources.scratch import scratch_folder
 from priceloom.sources.tables import read_for_parsing
-from priceloom.streaming.log import replay_table
+from priceloom.streaming.log import play_back
 
 
 def cdc_replica_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the offers table after following the whole feed, with a restart after every segment."""
     replica = OfferReplica(spark, scratch_folder(spark, "replica"))
-    for stream in replay_table(spark, data_dir, "offer_changes"):
+    for stream in play_back(read_for_parsing(spark, data_dir, "offer_changes")):
         replica.catch_up(stream)
     return replica.offers()
 

@@ -1,7 +1,10 @@
 """The offers table rebuilt from its changes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.cdc.envelopes import CHANGE_ORDER, DELETE, POSITION, UPDATE, decode_changes
 from priceloom.operators.diff import diff_tables
@@ -11,7 +14,8 @@ from priceloom.streaming.sinks import Materializer, View
 
 
 def _counted(changes: DataFrame) -> DataFrame:
-    return changes.select("offer_id", F.struct(*CHANGE_ORDER, "op", "after").alias("last"), F.lit(1).alias("applied_changes"))
+    change = F.struct(*CHANGE_ORDER, "op", "after")
+    return changes.select("offer_id", change.alias("last"), F.lit(1).alias("applied_changes"))
 
 
 def _last_change(rows: DataFrame) -> DataFrame:
@@ -32,6 +36,9 @@ class OfferReplica:
     def catch_up(self, messages: DataFrame) -> None:
         self._materializer.catch_up(decode_changes(messages).drop("before", "ts_ms"))
 
+    def follow(self, messages: DataFrame, interval: timedelta) -> StreamingQuery:
+        return self._materializer.follow(decode_changes(messages).drop("before", "ts_ms"), interval)
+
     def offers(self) -> DataFrame:
         return _surviving(self._materializer.read(LAST_CHANGES))
 

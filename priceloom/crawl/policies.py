@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.crawl.fetches import FETCH_ORDER
 from priceloom.functions.times import span_micros
-from priceloom.operators.sequential import Rule, State, replay
+from priceloom.operators.sequential import Rule, State, Step, replay
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -27,18 +27,19 @@ class RateAndQuota:
         self._burst_span = span_micros(burst_window)
         self._quota_span = span_micros(quota_window)
 
-    def step(self, state: State, now: int) -> tuple[State, tuple]:
+    def step(self, state: State, now: int) -> Step:
         burst_end, burst_used, quota_end, quota_used = state or (now, 0, now, 0)
         if now >= burst_end:
             burst_end, burst_used = now + self._burst_span, 0
         if burst_used >= self.burst:
-            return state, ("rate_limited", _whole_seconds(burst_end - now))
+            wait = _whole_seconds(burst_end - now)
+            return Step(state, ("rate_limited", wait), repeats_until=burst_end - (wait - 1) * MICROS_PER_SECOND)
         if now >= quota_end:
             quota_end, quota_used = now + self._quota_span, 0
         if quota_used >= self._quota:
             outcome = ("quota_exceeded", _whole_seconds(quota_end - now))
-            return (burst_end, burst_used + 1, quota_end, quota_used), outcome
-        return (burst_end, burst_used + 1, quota_end, quota_used + 1), ("allowed", None)
+            return Step((burst_end, burst_used + 1, quota_end, quota_used), outcome)
+        return Step((burst_end, burst_used + 1, quota_end, quota_used + 1), ("allowed", None))
 
 
 class SlidingLog:
@@ -50,11 +51,12 @@ class SlidingLog:
         self.burst = limit
         self._span = span_micros(window)
 
-    def step(self, state: State, now: int) -> tuple[State, tuple]:
+    def step(self, state: State, now: int) -> Step:
         while state and state[0] <= now - self._span:
             state = state[1:]
-        is_admitted = len(state) < self.burst
-        return (*state, now) if is_admitted else state, (is_admitted, len(state))
+        if len(state) < self.burst:
+            return Step((*state, now), (True, len(state)))
+        return Step(state, (False, len(state)), repeats_until=state[0] + self._span)
 
 
 class RecentlySeen:
@@ -66,10 +68,10 @@ class RecentlySeen:
     def __init__(self, lifetime: timedelta):
         self._span = span_micros(lifetime)
 
-    def step(self, state: State, now: int) -> tuple[State, tuple]:
+    def step(self, state: State, now: int) -> Step:
         if state and now < state[0]:
-            return state, (False, True)
-        return (now + self._span,), (not state, False)
+            return Step(state, (False, True), repeats_until=state[0])
+        return Step((now + self._span,), (not state, False))
 
 
 def _whole_seconds(micros: int) -> int:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from priceloom.functions.binding import let
 from priceloom.functions.text import non_blank
 
-_TAG_NAME = r"[A-Za-z][^\s/<>]*+"
-_ATTRIBUTE_PIECE = r"""(?:\s|[^\s<>"']++|"[^"]*+"|'[^']*+')"""
+# White space is spelled out, because Java tests a class of plain characters with one table lookup.
+_TAG_NAME = r"\p{Alpha}[^ \t\n\f\r/<>]*+"
+_ATTRIBUTE_PIECE = r"""(?:[ \t\n\f\r]|[^ \t\n\f\r<>"']++|"[^"]*+"|'[^']*+')"""
 _TAG_REST = rf"{_ATTRIBUTE_PIECE}*+>"
 _TAG = f"</?{_TAG_NAME}{_TAG_REST}"
 _COMMENT = r"!--.*?(?:-->|\z)"

@@ -18,15 +18,16 @@ def is_usable(vector: Column, length: int) -> Column:
 
 
 def cosine(left: Column, right: Column) -> Column:
-    return _dot(left, right) / F.sqrt(_dot(left, left) * _dot(right, right))
+    """The cosine similarity of usable vectors. Whole batches in NumPy beat Spark's element-wise array functions."""
+
+    @F.arrow_udf("double")
+    def similarities(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array((unit_matrix(first) * unit_matrix(second)).sum(axis=1))
+
+    return similarities(left, right)
 
 
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more usable vectors as the rows of a matrix, scaled to length 1."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

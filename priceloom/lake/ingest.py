@@ -9,14 +9,10 @@ from priceloom.lake import dumps
 from priceloom.sources.formats import CSV, parquet
 from priceloom.sources.layout import few_files_per, file_inventory, sorted_across_files
 from priceloom.sources.lines import read_lines
+from priceloom.sources.schemas import TABLE_SCHEMAS
 from priceloom.sources.tables import literal_rows
 from priceloom.sources.versioned import VersionedTable, replace_tables
 
-SOURCES_SCHEMA = (
-    "source_id bigint, name string, domain string, country string, region string, tier int, currency string"
-)
-CATEGORIES_SCHEMA = "category_id bigint, name string, parent_id bigint, level int, vertical string"
-
 
 def convert_dumps(spark: SparkSession, dump_dir: str, root: str) -> DataFrame:
     """Write typed ``records``, the verbatim ``broken_lines`` and a ``report`` under ``root``; return the records."""
@@ -29,14 +25,16 @@ def convert_dumps(spark: SparkSession, dump_dir: str, root: str) -> DataFrame:
     return stored["records"]
 
 
-def build_silver_lake(spark: SparkSession, dump_dir: str, sources_csv: str, categories_csv: str, root: str) -> DataFrame:
+def build_silver_lake(
+    spark: SparkSession, dump_dir: str, sources_csv: str, categories_csv: str, root: str
+) -> DataFrame:
     """Write the distinct records of known sources and categories to ``root/lake``, partitioned by month.
 
     Each gets its source's region and tier and its category's vertical. Failed scrapes stay, as they show how
     reliable a source is. ``root/report`` has the rows per month and in total.
     """
-    sources = CSV.read(spark, sources_csv, SOURCES_SCHEMA).select("source_id", "region", "tier")
-    categories = CSV.read(spark, categories_csv, CATEGORIES_SCHEMA).select("category_id", "vertical")
+    sources = CSV.read(spark, sources_csv, TABLE_SCHEMAS["scrape_sources"]).select("source_id", "region", "tier")
+    categories = CSV.read(spark, categories_csv, TABLE_SCHEMAS["categories"]).select("category_id", "vertical")
     enriched = (
         dumps.records(read_lines(spark, dump_dir))
         .distinct()

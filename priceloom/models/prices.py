@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from priceloom.sources.scratch import stage
 
 # Just enough shrinkage to make one-hot columns beside an intercept solvable.
 RIDGE_PENALTY = 1e-3
+# Up to this many features, Spark solves a regression from one pass over the rows.
+MAX_ONE_PASS_FEATURES = 4096
 SATURDAY = 5
 
 
@@ -104,16 +106,19 @@ def _held_out_predictions(
     )
     encoded = encoder.fit(examples.where(~F.col("held_out"))).transform(examples)
 
-    def regression(name: str) -> Pipeline:
+    def fit(name: str) -> PipelineModel:
         inputs = [f"{feature}_indicators" if feature in categorical else feature for feature in models[name]]
         assembler = VectorAssembler(inputCols=inputs, outputCol=f"{name}_features")
-        linear = LinearRegression(
+        training = assembler.transform(encoded.where(~F.col("held_out")))
+        width = training.schema[f"{name}_features"].metadata["ml_attr"]["num_attrs"]
+        # Both fit the same model, but the generalized one spends no second pass on a training summary.
+        estimator = GeneralizedLinearRegression if width <= MAX_ONE_PASS_FEATURES else LinearRegression
+        linear = estimator(
             featuresCol=f"{name}_features", labelCol="log_price", predictionCol=name, regParam=RIDGE_PENALTY
         )
-        return Pipeline(stages=[assembler, linear])
+        return PipelineModel([assembler, linear.fit(training)])
 
-    fits = [partial(regression(name).fit, encoded.where(~F.col("held_out"))) for name in models]
     predictions = encoded.where("held_out")
-    for model in concurrently(examples.sparkSession, fits):
+    for model in concurrently(examples.sparkSession, [partial(fit, name) for name in models]):
         predictions = model.transform(predictions)
     return predictions

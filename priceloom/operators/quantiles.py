@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from priceloom.operators.joins import join_null_safe, union_all
 from priceloom.sources.scratch import stage
 
-# A band spans about 0.1% of its values' size; twelve-digit prices fill fewer than 60,000 of them.
-BANDS_PER_E_FOLD = 1024
+# A band spans under 1% of its values' size; twelve-digit prices fill fewer than 8,000 of them.
+BANDS_PER_E_FOLD = 128
 SMALLEST_BANDED_VALUE = 0.01
 
 
@@ -41,7 +41,8 @@ class Distribution:
             positions = {name: F.round(position) for name, position in positions.items()}
         ranks = F.array(*(edge(position) for position in positions.values() for edge in (F.floor, F.ceil)))
         bands = self._bands().where(F.exists(ranks, lambda rank: rank.between(F.col("_first"), F.col("_last"))))
-        ranked = self._ranked_values(bands).groupBy(*self.keys, "n")
+        # Once stored, the few wanted bands have a known size, and the counts are filtered instead of shuffled.
+        ranked = self._ranked_values(stage(bands)).groupBy(*self.keys, "n")
         return ranked.agg(*(self._value_at(position).alias(name) for name, position in positions.items()))
 
     def at_ranks(self, wanted: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Replaying a rule whose every decision depends on its earlier decisions for the same key.
 
-No window function can express such a rule, so tasks walk their sorted rows in Python, holding only the rule's
-small state. A hot key is cut into slices, which need the state that the slice before them ends with. All slices
-are first replayed from an empty state and then from the states so found. Rules like rate limits forget their past
-after a pause, so that usually settles it; any slices that are still unsettled are then handed on one by one.
+No window function can express such a rule, so tasks walk their sorted rows, holding only the rule's small state.
+A run of events that the rule refuses alike is skipped by binary search, so the steps taken in Python for a busy
+key are bounded by the clock and not by its rows.
+
+A hot key is cut into slices, which need the state that the slice before them ends with. All slices are first
+replayed from an empty state and then from the states so found. Rules like rate limits forget their past after a
+pause, so that usually settles it; any slices that are still unsettled are then handed on one by one.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
-from typing import Protocol
+from itertools import count, pairwise
+from typing import NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +33,15 @@ State = tuple[int, ...]
 SPECULATIVE_PASSES = 2
 
 
+class Step(NamedTuple):
+    """What a rule makes of one event."""
+
+    state: State
+    outcome: tuple
+    repeats_until: int | None = None
+    """Later events before this time have the same outcome and leave the state as it is."""
+
+
 class Rule(Protocol):
     """A state machine over event times in microseconds. A key starts with the empty state."""
 
@@ -35,7 +49,7 @@ class Rule(Protocol):
     burst: int
     """The number of events at one instant beyond which further ones leave the state as it is."""
 
-    def step(self, state: State, now: int) -> tuple[State, tuple]:
+    def step(self, state: State, now: int) -> Step:
         """The state after an event at ``now``, and that event's outcome."""
 
 
@@ -58,21 +72,37 @@ def replay(events: DataFrame, keys: Sequence[str], time: str, event_id: str, rul
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: State = ()
         for batch in batches:
-            outcomes = []
-            for now, start in zip(batch["_at"].to_numpy().tolist(), batch["_entry"].to_pylist(), strict=True):
-                state, outcome = rule.step(state if start is None else tuple(start), now)
-                outcomes.append(outcome)
-            columns = [*batch.select(kept).columns, *pa.array(outcomes, outcome_type).flatten()]
-            yield pa.record_batch(columns, [*kept, *outcome_type.names])
+            starts = np.flatnonzero(batch["_entry"].is_valid()).tolist()
+            entries = dict(zip(starts, map(tuple, batch["_entry"].drop_null().to_pylist()), strict=True))
+            state, outcomes, lengths = _walk(rule, batch["_at"].to_numpy().tolist(), {0: state} | entries)
+            decided = pa.array(outcomes, outcome_type).take(np.arange(len(lengths)).repeat(lengths))
+            yield pa.record_batch([*batch.select(kept).columns, *decided.flatten()], [*kept, *outcome_type.names])
 
     schema = StructType([*(events.schema[name] for name in kept), *outcome_fields])
     return walked.select(*kept, "_at", "_entry").mapInArrow(decide, schema)
 
 
+def _walk(rule: Rule, times: Sequence[int], entries: Mapping[int, State]) -> tuple[State, list[tuple], list[int]]:
+    """The last state, and the outcomes with the number of events that each one covers.
+
+    ``entries`` has, in rising order, the places in ``times`` where a key or slice starts, and its state there.
+    """
+    outcomes, lengths = [], []
+    for place, end in pairwise([*entries, len(times)]):
+        state = entries[place]
+        while place < end:
+            state, outcome, repeats_until = rule.step(state, times[place])
+            following = place + 1 if repeats_until is None else bisect_left(times, repeats_until, place + 1, end)
+            outcomes.append(outcome)
+            lengths.append(following - place)
+            place = following
+    return state, outcomes, lengths
+
+
 def _entry_states(series: Series, rule: Rule) -> DataFrame:
     """The ``_entry`` state of every slice of the hot keys."""
     spark = series.sliced_rows.sparkSession
-    hot = series.sliced_rows.where(F.col(SLICE).isNotNull())
+    hot = series.hot_rows
     slices = stage(
         hot.select(*series.slice_keys)
         .distinct()
@@ -107,11 +137,10 @@ def _exit_states(instants: DataFrame, entries: Mapping[int, State], rule: Rule)
     """Replay the given slices side by side, each from its entry state."""
 
     def run(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        state = entries[key[0].as_py()]
-        rows = rows.sort_by("_at")
-        for now in rows["_at"].to_numpy().repeat(rows["_events"].to_numpy()):
-            state, _ = rule.step(state, int(now))
+        times = np.sort(rows["_at"].to_numpy().repeat(rows["_events"].to_numpy()))
+        state, _, _ = _walk(rule, memoryview(times), {0: entries[key[0].as_py()]})
         return pa.table({"_id": [key[0]], "_exit": pa.array([state], pa.list_(pa.int64()))})
 
-    chosen = instants.where(F.col("_id").isin(list(entries))).groupBy("_id")
-    return {number: tuple(state) for number, state in chosen.applyInArrow(run, "_id int, _exit array<bigint>").collect()}
+    chosen = instants.where(F.col("_id").isin(list(entries)))
+    exits = chosen.groupBy("_id").applyInArrow(run, "_id int, _exit array<bigint>")
+    return {number: tuple(state) for number, state in exits.collect()}

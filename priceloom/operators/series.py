@@ -54,6 +54,16 @@ class Series:
     def slice_keys(self) -> list[str]:
         return [*self.keys, SLICE] if self.is_sliced else list(self.keys)
 
+    @property
+    def hot_rows(self) -> DataFrame:
+        """The rows of the keys that were sliced, with their slice."""
+        return self.sliced_rows.where(F.col(SLICE).isNotNull() if self.is_sliced else F.lit(False))
+
+    @property
+    def ordinary_rows(self) -> DataFrame:
+        """The rows of the keys that are small enough for a plain window."""
+        return self.where(F.col(SLICE).isNull()).rows if self.is_sliced else self.rows
+
     def where(self, condition: Column) -> Series:
         return replace(self, sliced_rows=self.sliced_rows.where(condition))
 
@@ -130,7 +140,7 @@ class Series:
     def _preceding_values(self, value: Column, count: int) -> DataFrame:
         """Per slice, a ``_carry`` of the ``count`` values that precede it, nearest first."""
         backwards = [F.asc(name) if self.descending else F.desc(name) for name in self.order]
-        last_rows = top_per_group(self._hot_rows(), self.slice_keys, backwards, count, "_back")
+        last_rows = top_per_group(self.hot_rows, self.slice_keys, backwards, count, "_back")
         tail = F.sort_array(F.collect_list(F.struct("_back", value.alias("value"))), asc=False)["value"]
         tails = last_rows.groupBy(*self.slice_keys).agg(tail.alias("_tail"))
         earlier_tails = F.collect_list("_tail").over(self._slice_window().rowsBetween(-count, -1))
@@ -143,11 +153,8 @@ class Series:
     def _slice_window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    def _hot_rows(self) -> DataFrame:
-        return self.sliced_rows.where(F.col(SLICE).isNotNull())
-
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self._hot_rows().groupBy(*self.slice_keys).agg(*aggregates)
+        return self.hot_rows.groupBy(*self.slice_keys).agg(*aggregates)
 
     def _join_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         # One row per slice, and the number of slices is tied to the number of shuffle partitions.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_null_safe
+from priceloom.operators.parsing import evaluate_once
 from priceloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -22,8 +23,8 @@ def slice_hot_keys(
 ) -> DataFrame | None:
     """Add ``SLICE``: numbers that rise along ``order`` within a hot key, and null within other keys.
 
-    A key is hot if it would fill more than a fraction of an average shuffle partition. Its cut points come from
-    a sample of ``like``; they decide only the balance of the work, never a result. Gives None without hot keys.
+    A key is hot if it would fill more than an average shuffle partition. Its cut points come from a sample of
+    ``like``; they decide only the balance of the work, never a result. Gives None without hot keys.
     """
     cuts = _cut_points(like, keys, order, descending)
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts else None
@@ -44,6 +45,8 @@ def with_sorted_position(
     """Add the number of elements of the sorted array ``values`` that do not come after ``probe``.
 
     This is a binary search with one compiled projection per halving, for arrays of up to ``longest`` elements.
+    Each step mentions the one before it three times, so a filter pushed through all steps would grow
+    exponentially; the result is fenced off against that.
     """
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(longest.bit_length())):
@@ -51,20 +54,25 @@ def with_sorted_position(
         element = F.get(values, further - 1)
         is_passed = element >= probe if descending else element <= probe
         rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
-    return rows
+    return evaluate_once(rows, **{name: F.col(name)})
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> DataFrame | None:
     """The sorted ``_cuts`` of each hot key, stored so that every task and every retry sees the same ones."""
     settings = rows.sparkSession.conf
     row_count = rows.count()
-    slice_count = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    partition_rows = row_count // int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, row_count // slice_count)
+    slice_rows = max(min_rows, partition_rows // SLICES_PER_PARTITION)
     if row_count <= 2 * slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(stride / slice_rows, seed=0)
     numbered = sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
-    cuts = numbered.where(F.col("_nth") % stride == 0).groupBy(*keys)
-    return stage(cuts.agg(F.sort_array(F.collect_set("_at"), asc=not descending).alias("_cuts")))
+    return stage(
+        numbered.where(F.col("_nth") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_at"), asc=not descending).alias("_cuts"), F.count("*").alias("_full_slices"))
+        .where((F.col("_full_slices") + 1) * slice_rows > partition_rows)
+        .drop("_full_slices")
+    )

@@ -10,6 +10,7 @@ from priceloom.functions.times import epoch_micros, span_micros
 from priceloom.operators.joins import lookup
 from priceloom.operators.ranking import top_overall
 from priceloom.operators.series import Series
+from priceloom.operators.trailing import trailing_sums
 from priceloom.pricing.snapshots import CAPTURE_ORDER, PAIR
 
 
@@ -69,41 +70,22 @@ def changes_only(snapshots: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(snapshots: DataFrame, span: timedelta) -> DataFrame:
-    """Per pair: the mean and deviation of prices over the ``span`` up to each snapshot, averaged over snapshots.
-
-    A range frame would add up every window anew. Instead each instant's prices enter running sums at their own
-    time and leave just after ``span``, which is linear in the rows. The sums are exact, so nothing drifts.
-    """
-    timed = snapshots.select(*PAIR, epoch_micros(F.col("captured_at")).alias("at"), "price")
-    cents = whole_cents(F.col("price")).cast("decimal(12,0)")
-    moments = {"n": F.count("price"), "sum": F.sum(cents), "squares": F.sum(cents * cents)}
-    instants = timed.groupBy(*PAIR, "at").agg(
-        F.count("*").alias("snapshots"), *(moment.alias(name) for name, moment in moments.items())
+    """Per pair: the mean and deviation of prices over the ``span`` up to each snapshot, averaged over snapshots."""
+    timed = snapshots.select(
+        *PAIR, epoch_micros(F.col("captured_at")).alias("at"), whole_cents(F.col("price")).alias("cents")
     )
-    enters = F.struct("at", "snapshots", *moments)
-    leaves = F.struct(
-        (F.col("at") + span_micros(span) + 1).alias("at"),
-        F.lit(0).cast("bigint").alias("snapshots"),
-        *((-F.col(name)).alias(name) for name in moments),
-    )
-    # Leaving stands for no snapshot, so it sorts before entering at the same microsecond.
-    events = Series.of(
-        instants.select(*PAIR, F.inline(F.array(enters, leaves))),
-        PAIR,
-        ["at", "snapshots"],
-        like=timed.withColumn("snapshots", F.lit(0).cast("bigint")),
-    )
-    windows = events.with_running_sum(**{name: F.col(name) for name in moments}).rows.where(F.col("snapshots") > 0)
-    figures = windows.select(
+    cents = F.coalesce("cents", F.lit(0)).cast("decimal(12,0)")
+    moments = {"n": F.isnotnull("cents").cast("int"), "sum": cents, "squares": cents * cents}
+    figures = trailing_sums(timed, PAIR, "at", span_micros(span), moments).select(
         *PAIR,
-        "snapshots",
+        "weight",
         (ratio(F.col("sum"), F.col("n")) / 100).alias("mean"),
         (_sample_deviation(F.col("n"), F.col("sum"), F.col("squares")) / 100).alias("deviation"),
     )
     return figures.groupBy(*PAIR).agg(
-        F.sum("snapshots").alias("snapshot_count"),
-        _weighted_mean(F.col("mean"), F.col("snapshots")).alias("avg_rolling_mean"),
-        _weighted_mean(F.col("deviation"), F.col("snapshots")).alias("avg_rolling_stddev"),
+        F.sum("weight").alias("snapshot_count"),
+        _weighted_mean(F.col("mean"), F.col("weight")).alias("avg_rolling_mean"),
+        _weighted_mean(F.col("deviation"), F.col("weight")).alias("avg_rolling_stddev"),
         F.max("deviation").alias("max_rolling_stddev"),
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from priceloom.session import configure
 from priceloom.sources.files import Folder
+from priceloom.sources.schemas import TABLE_SCHEMAS
 
 # Row-by-row parsing pays for a task of its own from about this much compressed input.
 PARSING_BYTES_PER_TASK = 128 * 1024
@@ -17,7 +18,7 @@ SELF_SPREADING_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(_location(data_dir, name))
+    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(_location(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.money import PRICE
-from priceloom.operators.joins import lookup
+from priceloom.functions.money import AMOUNT, PRICE
+from priceloom.operators.joins import lookup, union_all
 from priceloom.operators.quantiles import Distribution
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.versioned import replace_tables
 
 PEER_GROUP = ["category", "currency"]
 # Beyond this multiple of the median, a hundredth of the price is nearer to the median than the price itself.
@@ -15,20 +15,26 @@ SUSPICIOUS_MULTIPLE = 10
 
 def with_verdicts(snapshots: DataFrame) -> DataFrame:
     """Judge each price as ``impossible``, ``missing_decimal`` (a whole amount far above its peers) or ``kept``."""
-    price = F.col("price")
+    price, median = F.col("price"), F.col("median")
     medians = Distribution(snapshots.where(price > 0), PEER_GROUP, "price").quantiles({"median": 0.5})
-    lost_point = (price % 1 == 0) & (price > SUSPICIOUS_MULTIPLE * F.col("median"))
+    # A median is a multiple of half a cent, so the limit is exact in cents.
+    limits = medians.select(
+        *PEER_GROUP,
+        median.cast("double").alias("group_median"),
+        (median * SUSPICIOUS_MULTIPLE).cast(AMOUNT).alias("limit"),
+    )
+    lost_point = (price > F.col("limit")) & (price % 1 == 0)
     verdict = F.when(price.isNull() | (price <= 0), "impossible").when(lost_point, "missing_decimal").otherwise("kept")
-    return lookup(snapshots, medians, PEER_GROUP).select(
+    return lookup(snapshots, limits, PEER_GROUP).select(
         *snapshots.columns,
         verdict.alias("verdict"),
-        F.col("median").cast("double").alias("group_median"),
+        "group_median",
         F.when(lost_point, price / 100).cast(PRICE).alias("suggested_price"),
     )
 
 
 def triage_prices(snapshots: DataFrame, root: str) -> DataFrame:
-    """Write every snapshot to either the ``kept`` or the ``quarantined`` folder, in one pass; return them all."""
-    outcome = F.when(F.col("verdict") == "kept", "kept").otherwise("quarantined")
-    table = VersionedTable(snapshots.sparkSession, root, "outcome")
-    return table.replace(with_verdicts(snapshots).withColumn("outcome", outcome))
+    """Write every snapshot to either ``kept`` or ``quarantined`` under ``root``, and return them all."""
+    judged, is_kept = with_verdicts(snapshots), F.col("verdict") == "kept"
+    stored = replace_tables(root, {"kept": judged.where(is_kept), "quarantined": judged.where(~is_kept)})
+    return union_all(stored.values())

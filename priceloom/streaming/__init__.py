@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current, exactly once through redelivery and restarts.
 
-The jobs take any streaming DataFrame; ``log`` supplies one from files. None uses a watermark, so no event is ever
-too late.
+The jobs take any streaming DataFrame; ``log`` supplies one from files. None has a watermark on event time, so no
+event is ever too late.
 """

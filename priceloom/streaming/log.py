@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from priceloom.sources.files import Folder
 from priceloom.sources.formats import PARQUET, FileFormat
 from priceloom.sources.scratch import scratch_folder
-from priceloom.sources.tables import read_table
 
 
 class EventLog:
@@ -52,10 +51,11 @@ class EventLog:
         Folder(self.spark, self.root).rename(name, f"segment-{uuid.uuid4().hex}")
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, segments: int = 3, file_format: FileFormat = PARQUET
-) -> Iterator[DataFrame]:
-    """Play a stored table back as a growing log, in the row order of its files; yield the stream as it grows."""
-    rows = read_table(spark, data_dir, table)
-    log = EventLog(spark, scratch_folder(spark, "log"), rows.schema, file_format)
-    return log.publish_gradually(rows, F.col("_metadata.row_index"), segments)
+def play_back(table: DataFrame, segments: int = 3, file_format: FileFormat = PARQUET) -> Iterator[DataFrame]:
+    """Play columns of a Parquet table back as a growing log, in the row order of its files.
+
+    Yields the stream each time that the log has grown.
+    """
+    spark = table.sparkSession
+    log = EventLog(spark, scratch_folder(spark, "log"), table.schema, file_format)
+    return log.publish_gradually(table, F.col("_metadata.row_index"), segments)

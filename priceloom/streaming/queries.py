@@ -14,7 +14,7 @@ from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.scratch import scratch_folder
 from priceloom.sources.tables import read_table
 from priceloom.streaming import monitoring, prices
-from priceloom.streaming.log import replay_table
+from priceloom.streaming.log import play_back
 from priceloom.streaming.sessions import Sessions
 from priceloom.streaming.sinks import Materializer, View, append_to_log
 
@@ -22,45 +22,46 @@ from priceloom.streaming.sinks import Materializer, View, append_to_log
 def stream_price_marts_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category totals, window totals and latest prices, kept from one stream and compared per category."""
     views = [prices.CATEGORY_TOTALS, prices.WINDOW_TOTALS, prices.LAST_PUBLISHED]
-    marts = _materialize(spark, replay_table(spark, data_dir, "price_updates"), views, prices.EVENT_IDENTITY)
+    marts = _materialize(spark, play_back(_updates(spark, data_dir)), views, prices.EVENT_IDENTITY)
     return prices.category_overview(*marts)
 
 
 def stream_window_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and price sums per category and quarter of an hour of event time."""
-    playback = replay_table(spark, data_dir, "price_updates")
+    playback = play_back(_updates(spark, data_dir))
     return _materialize(spark, playback, [prices.WINDOW_TOTALS], prices.EVENT_IDENTITY)[0]
 
 
 def stream_sliding_price_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price figures per category and currency, in windows that start every quarter of an hour."""
-    playback = replay_table(spark, data_dir, "price_updates")
+    playback = play_back(_updates(spark, data_dir))
     (panes,) = _materialize(spark, playback, [prices.PRICE_PANES], prices.EVENT_IDENTITY)
     return prices.sliding_figures(panes, timedelta(hours=1))
 
 
 def stream_latest_price_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published event of every product, as in a compacted topic."""
-    (state,) = _materialize(spark, replay_table(spark, data_dir, "price_updates"), [prices.LAST_PUBLISHED])
+    (state,) = _materialize(spark, play_back(_updates(spark, data_dir)), [prices.LAST_PUBLISHED])
     return state.drop("category")
 
 
 def stream_newest_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest event of every product by event time, with the current totals of its category."""
-    (state,) = _materialize(spark, replay_table(spark, data_dir, "price_updates"), [prices.NEWEST_OBSERVED])
+    (state,) = _materialize(spark, play_back(_updates(spark, data_dir)), [prices.NEWEST_OBSERVED])
     return prices.with_category_state(state)
 
 
 def stream_daily_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and price sums per day and category, each of five batches being read only once."""
-    playback = replay_table(spark, data_dir, "price_snapshots", segments=5)
+    snapshots = read_table(spark, data_dir, "price_snapshots").select("captured_at", "category", "price")
+    playback = play_back(snapshots, segments=5)
     return _materialize(spark, playback, [prices.DAILY_TOTALS])[0].withColumnRenamed("cnt", "snapshot_count")
 
 
 def stream_transform_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output log that holds every price event once, with its price in cents."""
     root = scratch_folder(spark, "cents-log")
-    for stream in replay_table(spark, data_dir, "price_updates"):
+    for stream in play_back(_updates(spark, data_dir)):
         output = append_to_log(prices.priced_in_cents(stream), root)
     return output
 
@@ -68,11 +69,11 @@ def stream_transform_exactly_once(spark: SparkSession, data_dir: str) -> DataFra
 def stream_replay_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two independent readers of one JSON log received: one that runs through and one that is restarted."""
     root = scratch_folder(spark, "readers")
+    published = read_table(spark, data_dir, "price_updates")
     received = {}
-    for stream in replay_table(spark, data_dir, "price_updates", segments=2, file_format=JSON_LINES):
+    for stream in play_back(published, segments=2, file_format=JSON_LINES):
         received["restarted"] = append_to_log(stream, f"{root}/restarted")
     received["steady"] = append_to_log(stream, f"{root}/steady")
-    published = read_table(spark, data_dir, "price_updates")
     return union_all(
         monitoring.delivery_audit(published, rows).select(F.lit(reader).alias("reader"), "*")
         for reader, rows in received.items()
@@ -82,7 +83,7 @@ def stream_replay_delivery_audit(spark: SparkSession, data_dir: str) -> DataFram
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, which end after more than 30 minutes without an event."""
     sessions = Sessions(spark, scratch_folder(spark, "sessions"), max_pause=timedelta(minutes=30))
-    for stream in replay_table(spark, data_dir, "events"):
+    for stream in play_back(read_table(spark, data_dir, "events")):
         sessions.catch_up(stream)
     return sessions.read()
 
@@ -92,6 +93,10 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lateness(read_table(spark, data_dir, "price_updates"))
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "price_updates").drop("log_partition", "log_offset", "source_site")
+
+
 def _materialize(
     spark: SparkSession, playback: Iterable[DataFrame], views: Sequence[View], identity: Sequence[str] = ()
 ) -> list[DataFrame]:

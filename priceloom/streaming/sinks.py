@@ -1,13 +1,16 @@
 """Where streams end: keyed tables that are kept up to date, and output logs.
 
-Each call works off what the source holds and then stops. The next call resumes from the saved position.
+A job either works off what its source holds and stops, or follows the source. It resumes from its saved position.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.session import concurrently
 from priceloom.sources.versioned import Batch, MergedTable
@@ -32,18 +35,31 @@ class Materializer:
     Each table commits a batch together with its number, so a batch that is replayed after a crash reaches only
     the tables that it had not reached yet. Events that agree in ``identity`` count once, however far apart they
     arrive; views that add things up need that, while views that keep an extreme do not.
+
+    The remembered identities grow with the stream. If the source never delivers an event again later than some
+    ``redelivery_horizon``, name it, and identities are forgotten that long after they arrived.
     """
 
-    def __init__(self, spark: SparkSession, root: str, views: Sequence[View], identity: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        views: Sequence[View],
+        identity: Sequence[str] = (),
+        redelivery_horizon: timedelta | None = None,
+    ):
         self.spark = spark
         self._checkpoint = f"{root}/checkpoint"
         self._identity = list(identity)
+        self._horizon = redelivery_horizon
         self._tables = {view: MergedTable(spark, f"{root}/{view.name}", view.combine) for view in views}
 
     def catch_up(self, stream: DataFrame) -> None:
-        events = stream.dropDuplicates(self._identity) if self._identity else stream
-        writer = events.writeStream.foreachBatch(self.apply_batch).trigger(availableNow=True)
-        writer.start(checkpointLocation=self._checkpoint).awaitTermination()
+        self._start(stream, availableNow=True).awaitTermination()
+
+    def follow(self, stream: DataFrame, interval: timedelta) -> StreamingQuery:
+        """Apply what is new every ``interval``, until the returned query is stopped."""
+        return self._start(stream, processingTime=f"{interval.total_seconds()} seconds")
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
         batch = Batch("stream", batch_id)
@@ -65,6 +81,23 @@ class Materializer:
     def read(self, view: View) -> DataFrame:
         return self._tables[view].read()
 
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self._without_repeats(stream).writeStream.foreachBatch(self.apply_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
+
+    def _without_repeats(self, stream: DataFrame) -> DataFrame:
+        if not self._identity:
+            return stream
+        if self._horizon is None:
+            return stream.dropDuplicates(self._identity)
+        # The watermark follows the time of arrival, so it limits the state and makes no event too late.
+        return (
+            stream.withColumn("_arrived_at", F.current_timestamp())
+            .withWatermark("_arrived_at", f"{self._horizon.total_seconds()} seconds")
+            .dropDuplicatesWithinWatermark(self._identity)
+            .drop("_arrived_at")
+        )
+
 
 def append_to_log(stream: DataFrame, root: str) -> DataFrame:
     """Append a stream's new rows to ``root/output`` and return all committed rows.

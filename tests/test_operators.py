@@ -15,6 +15,8 @@ from priceloom.operators.hierarchy import nearest_ancestor
 from priceloom.operators.history import asof_join, version_history
 from priceloom.operators.quantiles import Distribution
 from priceloom.operators.series import Series
+from priceloom.operators.slicing import with_sorted_position
+from priceloom.operators.trailing import trailing_sums
 from tests.comparison import assert_rows, rows_of
 
 
@@ -57,6 +59,21 @@ def test_no_slice_holds_much_more_than_its_share(skewed, as_if_large):
     assert largest < 2000 / 16
 
 
+def test_a_filter_on_a_search_in_a_long_array_keeps_the_plan_small(spark, capsys):
+    rows = spark.range(10).withColumn("cuts", F.sequence(F.lit(0), "id"))
+    found = with_sorted_position(rows, "place", rows.cuts, rows.id / 2, longest=1_000_000).where("place > 4")
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("CASE WHEN") < 50
+    assert_rows(found.select("id", "place"), [(8, 5), (9, 5)])
+
+
+def test_trailing_sums_equal_a_range_frame(skewed, at_any_size):
+    sums = trailing_sums(skewed, ["key"], "time", 7, {"total": F.col("id")})
+    last_week = Window.partitionBy("key").orderBy("time").rangeBetween(-7, 0)
+    plain = skewed.select("key", "time", F.sum("id").over(last_week).alias("total"))
+    assert_rows(sums.groupBy(*plain.columns).sum("weight"), rows_of(plain.groupBy(*plain.columns).count()))
+
+
 def test_history_merges_instants_and_skips_empty_changes(frame, at_any_size):
     changes = frame(
         [

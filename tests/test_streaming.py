@@ -67,6 +67,19 @@ def test_a_batch_takes_effect_once_whenever_the_crash_comes(spark, root, log, up
         assert_rows(marts.read(view), rows_of(view.of(updates(1, 2, 3, 4))))
 
 
+def test_a_redelivery_horizon_drops_repeats_but_no_old_event(spark, root, log, updates):
+    totals = Materializer(spark, f"{root}/marts", [prices.WINDOW_TOTALS], prices.EVENT_IDENTITY, timedelta(days=1))
+    query = totals.follow(log.stream(), timedelta(milliseconds=100))
+    try:
+        for seqs in [(1, 2), (2, 900), (1, 5000)]:
+            log.publish(updates(*seqs))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    totals.catch_up(log.stream())
+    assert_rows(totals.read(prices.WINDOW_TOTALS), rows_of(prices.WINDOW_TOTALS.of(updates(1, 2, 900, 5000))))
+
+
 def test_the_output_log_is_a_stream_without_repeats(spark, root, log, updates):
     for seqs in [(1, 2), (2, 3, 1)]:
         log.publish(updates(*seqs))
