@@ -7,7 +7,7 @@ from priceloom.catalog import documents, paging
 from priceloom.catalog.documents import SavedFilter
 from priceloom.catalog.tree import tree_rollup
 from priceloom.catalog.updates import refresh_prices
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_table, read_tables
 from priceloom.sources.versioned import VersionedTable
 
@@ -54,7 +54,7 @@ def catalog_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog exported as JSON lines in order of id, and read back."""
-    target = f"{scratch_folder(spark, 'catalog')}/export"
+    target = f"{output_folder(spark, 'catalog')}/export"
     paging.export_catalog(read_table(spark, data_dir, "products"), target)
     return paging.read_export(spark, target)
 
@@ -62,7 +62,7 @@ def catalog_ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_partial_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the catalog after merging in the latest scraped prices, marked where the price changed."""
     products, snapshots = read_tables(spark, data_dir, "products", "price_snapshots")
-    catalog = VersionedTable(spark, scratch_folder(spark, "catalog"))
+    catalog = VersionedTable(spark, output_folder(spark, "catalog"))
     before = catalog.replace(products).select("product_id", F.col("price").alias("list_price"))
     changed = (F.col("price") != F.col("list_price")).alias("price_changed")
     after = refresh_prices(catalog, snapshots).join(before, "product_id")

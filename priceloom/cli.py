@@ -1,38 +1,27 @@
-"""The command line: run any query on a data folder, or a job on files of your own."""
+"""Run any query on a data folder, or a recurring job on locations of your own."""
 
 import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.catalog import paging
-from priceloom.feed import daily_load
-from priceloom.feed.store import FeedStore, RawFeed
-from priceloom.functions.times import days_between
-from priceloom.lake import ingest
-from priceloom.lake.product_exports import convert_exports
-from priceloom.lake.upkeep import SnapshotLake
+from priceloom import commands
 from priceloom.session import build_session
 from priceloom.sources.formats import PARQUET
-from priceloom.sources.lines import number_lines, read_lines
-from priceloom.sources.tables import read_table
+from priceloom.sources.scratch import OUTPUT_FOLDER_SETTING
 
 QUERY_PACKAGES = "pricing marketplace orders catalog lake feed streaming cdc crawl logs stats models search".split()
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module, by name."""
-    modules = [importlib.import_module(f"priceloom.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    modules = (importlib.import_module(f"priceloom.{package}.queries") for package in QUERY_PACKAGES)
+    return {query.__name__: query for module in modules for query in _public_functions(module)}
 
 
 def queries() -> None:
@@ -41,87 +30,23 @@ def queries() -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def run(query: str, data_dir: str, output: str | None = None) -> None:
-    """Run a query on a data folder; show its first rows, or write them all to a new Parquet folder."""
+def run(query: str, data_dir: str, output: str | None = None, keep: str | None = None) -> None:
+    """Run a query and show its first rows, or write all to OUTPUT. Tables stored on the way stay under KEEP."""
     known = available_queries()
     if query not in known:
         raise SystemExit(f"there is no query {query!r}; the command 'queries' lists them")
-    result = known[query](build_session(), data_dir)
+    result = known[query](build_session(settings={OUTPUT_FOLDER_SETTING: keep} if keep else None), data_dir)
     if output:
         PARQUET.write(result, output)
     else:
         result.show()
 
 
-def convert_dumps(dumps: str, output: str) -> None:
-    """Convert a folder of JSON-lines dumps to typed Parquet."""
-    ingest.convert_dumps(build_session(), dumps, output)
-
-
-def convert_products(exports: str, output: str) -> None:
-    """Validate a folder of product CSV exports and convert the good lines to Parquet."""
-    convert_exports(number_lines(read_lines(build_session(), exports)), output)
-
-
-def build_zones(dumps: str, output: str) -> None:
-    """Build the bronze and silver zones from a folder of dumps."""
-    ingest.Zones(build_session(), output).build(dumps)
-
-
-def build_lake(dumps: str, sources_csv: str, categories_csv: str, output: str) -> None:
-    """Build the deduplicated, enriched lake from a folder of dumps."""
-    ingest.build_silver_lake(build_session(), dumps, sources_csv, categories_csv, output)
-
-
-def maintain_lake(lake: str, keep_months: int | None = None) -> None:
-    """Compact a snapshot lake, after expiring what is more than some months older than its newest row."""
-    snapshots = SnapshotLake(build_session(), lake)
-    if keep_months is not None and (newest := snapshots.newest()):
-        snapshots.expire(newest, keep_months)
-    print("compacted:", *snapshots.compact())
-
-
-def load_feed(raw: str, output: str, first: date, last: date | None = None) -> None:
-    """Load one day or a range of the daily feed from RAW/dt=<day>/."""
-    spark = build_session()
-    days = days_between(first, last or first)
-    daily_load.load_days(FeedStore(spark, output), RawFeed(spark, raw).lines(days), days)
-
-
-def recover_feed(raw: str, output: str) -> None:
-    """Load the days under RAW that were never loaded or whose load stopped."""
-    spark = build_session()
-    feed, store = RawFeed(spark, raw), FeedStore(spark, output)
-    days = daily_load.unfinished_days(store, feed.days())
-    if days:
-        daily_load.load_days(store, feed.lines(days), days)
-    print("recovered:", *days)
-
-
-def export_catalog(data_dir: str, output: str, category_id: int | None = None) -> None:
-    """Export the catalog, or one category, to a new folder of JSON lines in order of id."""
-    paging.export_catalog(read_table(build_session(), data_dir, "products"), output, category_id)
-
-
-COMMANDS = (
-    queries,
-    run,
-    convert_dumps,
-    convert_products,
-    build_zones,
-    build_lake,
-    maintain_lake,
-    load_feed,
-    recover_feed,
-    export_catalog,
-)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """A command's required parameters are positional arguments, and its other parameters are options."""
     parser = argparse.ArgumentParser(prog="priceloom", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in (queries, run, *_public_functions(commands)):
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
@@ -131,3 +56,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             subparser.add_argument(flag, type=date.fromisoformat if value_type is date else value_type)
     arguments = vars(parser.parse_args(argv))
     arguments.pop("command")(**arguments)
+
+
+def _public_functions(module: ModuleType) -> list[Callable]:
+    """The functions that a module itself defines for outside use, in the order of its source."""
+    return [
+        member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    ]

@@ -37,9 +37,10 @@ SOLD_OUT_WORDS = ("false", "OutOfStock", "Sold out")
 
 
 def with_page_fields(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by the seven typed fields, each from the first place that has it, and ``price_text``.
+    """Replace ``body`` by the seven typed fields, each from the first place that has it.
 
-    Every field falls back on its own, so a page may mix layouts. What a page does not state is null.
+    Every field falls back on its own, so a page may mix layouts. What a page does not state is null. Beside the
+    fields come the unparsed ``price_text`` and the most trustworthy ``layout`` that the page uses.
     """
     body = F.col("body")
     parts = evaluate_once(
@@ -51,7 +52,14 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     )
     texts = evaluate_once(parts, **{name: _first_text(places) for name, places in FIELD_PLACES.items()})
     stock = F.col("in_stock")
+    layout = (
+        F.when(F.col("_linked").isNotNull(), "linked_data")
+        .when(F.col("_island").isNotNull(), "data_island")
+        .when(F.col("_has_microdata"), "microdata")
+        .otherwise("classes")
+    )
     typed = {
+        "layout": layout,
         "price_text": F.col("price"),
         "price": plain_decimal(F.col("price"), PRICE),
         "in_stock": F.when(stock.isin(*IN_STOCK_WORDS), True).when(stock.isin(*SOLD_OUT_WORDS), False),

@@ -55,7 +55,9 @@ def field_completeness(fetches: DataFrame, thresholds: Mapping[str, float]) -> D
     """Per day and field of the API records: how often it is filled, and whether that is below its threshold."""
     filled = F.transform_values("record", lambda _, value: F.coalesce(has_content(as_string(value)), is_present(value)))
     # Watched fields get a row even if no record has them, and the null field counts the day's records.
-    markers = F.array(*(F.struct(F.lit(name).alias("key"), F.lit(name is None).alias("value")) for name in [None, *thresholds]))
+    markers = F.array(
+        *(F.struct(F.lit(name).alias("key"), F.lit(name is None).alias("value")) for name in [None, *thresholds])
+    )
     counts = stage(
         api_records(fetches)
         .select("crawl_day", F.inline(F.concat(F.map_entries(filled), markers)))
@@ -65,7 +67,8 @@ def field_completeness(fetches: DataFrame, thresholds: Mapping[str, float]) -> D
     field = F.col("field")
     totals = counts.where(field.isNull()).select("crawl_day", F.col("complete").alias("records"))
     completeness = F.col("complete") / F.col("records")
-    threshold = F.coalesce(*(F.when(field == name, limit) for name, limit in thresholds.items()), F.lit(None).cast("double"))
+    limits = (F.when(field == name, limit) for name, limit in thresholds.items())
+    threshold = F.coalesce(*limits, F.lit(None).cast("double"))
     return (
         counts.where(field.isNotNull())
         .join(totals, "crawl_day")
@@ -74,6 +77,21 @@ def field_completeness(fetches: DataFrame, thresholds: Mapping[str, float]) -> D
     )
 
 
+def layout_completeness(fetches: DataFrame, threshold: float) -> DataFrame:
+    """Per day, page layout and field: the share of pages that gave the field, with an alert below ``threshold``.
+
+    When a site changes one of its templates, that layout's share falls long before the overall one does.
+    """
+    return (
+        with_page_fields(successful(fetches, "html"))
+        .groupBy("crawl_day", "layout")
+        .agg(F.count("*").alias("pages"), *(F.count(name).alias(name) for name in FIELD_PLACES))
+        .unpivot(["crawl_day", "layout", "pages"], list(FIELD_PLACES), "field", "extracted")
+        .withColumn("completeness", F.col("extracted") / F.col("pages"))
+        .withColumn("alert", F.col("completeness") < threshold)
+    )
+
+
 def render_policies(fetches: DataFrame, target: float) -> DataFrame:
     """Per day: the cost and completeness of rendering no product, every product, or only those with reviews."""
     products = last_of_day(api_records(fetches, "review_count double"), "record.review_count")
@@ -101,7 +119,8 @@ class CrawlRun:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.clean, self.quarantine, self.summary = (
-            VersionedTable(spark, f"{root}/{name}", "crawl_day", JSON_LINES) for name in ("clean", "quarantine", "summary")
+            VersionedTable(spark, f"{root}/{name}", "crawl_day", JSON_LINES)
+            for name in ("clean", "quarantine", "summary")
         )
 
     def process(self, fetches: DataFrame, days: Sequence[date]) -> None:

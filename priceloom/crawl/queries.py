@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.crawl import listings, quality
+from priceloom.crawl import listings, planning, quality
 from priceloom.crawl.changes import FingerprintIndex
 from priceloom.crawl.extraction import FIELD_PLACES, with_page_fields
 from priceloom.crawl.fetches import PRODUCT_DAY, catalog_coverage, fetch_metrics, successful
@@ -13,11 +13,18 @@ from priceloom.crawl.frontier import trial_url_filter
 from priceloom.crawl.policies import RateAndQuota, RecentlySeen, SlidingLog, replay_fetches
 from priceloom.operators.batches import distinct_days
 from priceloom.sources.formats import JSON_LINES
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 from priceloom.sources.versioned import VersionedTable
 
 COMPLETENESS_THRESHOLDS = {"price": 0.9, "title": 0.9}
+REFRESH_TIERS = (
+    planning.RefreshTier("hot", timedelta(minutes=15), above=0.95),
+    planning.RefreshTier("warm", timedelta(hours=4), above=0.6),
+    planning.RefreshTier("cold", timedelta(days=1)),
+)
+# When the budget is short, a major source is entitled to four times as many requests as one of the long tail.
+SOURCE_TIER_WEIGHTS = {1: 4, 2: 2, 3: 1}
 
 
 def page_field_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +35,7 @@ def page_field_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stored product records, clean or with the reason for their quarantine."""
-    run = quality.CrawlRun(spark, scratch_folder(spark, "crawl"))
+    run = quality.CrawlRun(spark, output_folder(spark, "crawl"))
     run.process(_bodies(spark, data_dir), _crawl_days(spark, data_dir))
     return run.records().select(
         *PRODUCT_DAY, "title", "price", "currency", "review_count", "reason", "rendered", "rating", "carrier"
@@ -37,7 +44,7 @@ def crawl_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_record_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects, price and shipping terms of every API record, after splitting clean from quarantined."""
-    verdicts = quality.gate_records(_bodies(spark, data_dir), scratch_folder(spark, "record-gate"))
+    verdicts = quality.gate_records(_bodies(spark, data_dir), output_folder(spark, "record-gate"))
     return verdicts.select(
         "fetch_id", "is_clean", "reasons", "price", "shipping_free", "shipping_eta_days", "shipping_carrier"
     )
@@ -46,7 +53,7 @@ def product_record_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product is new, removed, changed or unchanged since the crawl before."""
     days = _crawl_days(spark, data_dir)
-    fingerprints = FingerprintIndex(spark, scratch_folder(spark, "fingerprints"))
+    fingerprints = FingerprintIndex(spark, output_folder(spark, "fingerprints"))
     fingerprints.index(_bodies(spark, data_dir), days)
     return fingerprints.changes(days)
 
@@ -56,6 +63,11 @@ def field_completeness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_completeness(_bodies(spark, data_dir), COMPLETENESS_THRESHOLDS)
 
 
+def page_layout_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field could be extracted from each page layout per day, with an alert below 90%."""
+    return quality.layout_completeness(_bodies(spark, data_dir), threshold=0.9)
+
+
 def render_budget_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three rendering policies would cost per day, and which of them reach 98% completeness."""
     return quality.render_policies(_bodies(spark, data_dir), target=0.98)
@@ -71,6 +83,22 @@ def crawl_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_coverage(_fetches(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
+def recrawl_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to fetch each product at each source again: those that change most often, soonest."""
+    return planning.refresh_schedule(read_table(spark, data_dir, "price_snapshots"), REFRESH_TIERS)
+
+
+def crawl_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's daily requests, retry amplification, bytes and peak load, for sizing workers and proxies."""
+    return planning.load_profile(_fetches(spark, data_dir))
+
+
+def crawl_budget_fair_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that each source would keep if a day's budget were cut to 80% and shared fairly by tier."""
+    sources = read_table(spark, data_dir, "scrape_sources")
+    return planning.source_budgets(_fetches(spark, data_dir), sources, 0.8, SOURCE_TIER_WEIGHTS)
+
+
 def rate_limit_and_quota_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's fate if a source allowed 10 requests in 2 seconds and 15 in 20 seconds."""
     policy = RateAndQuota(10, timedelta(seconds=2), 15, timedelta(seconds=20))
@@ -89,7 +117,7 @@ def url_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloom_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a Bloom filter with a 1% error rate takes each fetch's URL for new, beside the exact answer."""
-    return trial_url_filter(_fetches(spark, data_dir), scratch_folder(spark, "url-filter"), error_rate=0.01)
+    return trial_url_filter(_fetches(spark, data_dir), output_folder(spark, "url-filter"), error_rate=0.01)
 
 
 def listing_category_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +127,7 @@ def listing_category_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every listing page, stored as JSON lines."""
-    table = VersionedTable(spark, scratch_folder(spark, "page-summaries"), file_format=JSON_LINES)
+    table = VersionedTable(spark, output_folder(spark, "page-summaries"), file_format=JSON_LINES)
     return table.replace(listings.page_summaries(_fetches(spark, data_dir)))
 
 
@@ -118,7 +146,7 @@ def listing_record_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving catalog after upserting each crawl day's entries in turn."""
     fetches = _fetches(spark, data_dir)
-    catalog = listings.ServingCatalog(spark, scratch_folder(spark, "serving-catalog"))
+    catalog = listings.ServingCatalog(spark, output_folder(spark, "serving-catalog"))
     for days in [[day] for day in _crawl_days(spark, data_dir)] or [[]]:
         catalog.load(fetches, days)
     return catalog.read()

@@ -159,3 +159,50 @@ SELECT e.sku, title, url, amount AS price_amount, currency, e.in_stock IS NOT FA
 FROM entries WHERE is_listing_page AND reason IS NULL AND amount IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY e.sku ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1
 """
+
+RECRAWL_SCHEDULE_SQL = """
+WITH steps AS (
+    SELECT *, row_number() OVER w > 1 AND (price IS DISTINCT FROM lag(price) OVER w
+              OR currency <> lag(currency) OVER w OR in_stock <> lag(in_stock) OVER w) AS is_change
+    FROM price_snapshots WINDOW w AS (PARTITION BY product_id, source_id ORDER BY captured_at, snapshot_id)
+),
+rates AS (
+    SELECT product_id, source_id, count(*) AS scrapes, count(*) FILTER (is_change) AS changes,
+           max(captured_at) AS last_scraped_at,
+           ln((scrapes - 0.5) / (scrapes - changes - 0.5)) * (scrapes - 1) * 86400000000
+               / nullif(epoch_us(max(captured_at)) - epoch_us(min(captured_at)), 0) AS changes_per_day
+    FROM steps GROUP BY product_id, source_id
+),
+limits AS (
+    SELECT known[CAST(round(0.95 * (len(known) - 1)) AS BIGINT) + 1] AS hot,
+           known[CAST(round(0.6 * (len(known) - 1)) AS BIGINT) + 1] AS warm
+    FROM (SELECT list(changes_per_day ORDER BY changes_per_day) AS known FROM rates WHERE changes_per_day IS NOT NULL)
+)
+SELECT *,
+       CASE WHEN changes_per_day > (SELECT hot FROM limits) THEN 'hot'
+            WHEN changes_per_day > (SELECT warm FROM limits) THEN 'warm' ELSE 'cold' END AS refresh_tier,
+       last_scraped_at + CASE WHEN changes_per_day > (SELECT hot FROM limits) THEN INTERVAL 15 MINUTES
+                              WHEN changes_per_day > (SELECT warm FROM limits) THEN INTERVAL 4 HOURS
+                              ELSE INTERVAL 1 DAY END AS next_due_at
+FROM rates
+"""
+
+CRAWL_LOAD_PROFILE_SQL = """
+WITH sent AS (SELECT *, CAST(fetched_at AS DATE) AS crawl_day FROM page_fetches),
+edges AS (
+    SELECT crawl_day, source_id, unnest([fetched_at, fetched_at + to_milliseconds(latency_ms)]) AS moment,
+           unnest([1, -1]) AS step
+    FROM sent WHERE latency_ms > 0
+),
+peaks AS (
+    SELECT crawl_day, source_id, CAST(max(in_flight) AS BIGINT) AS peak
+    FROM (SELECT *, sum(step) OVER (PARTITION BY crawl_day, source_id ORDER BY moment) AS in_flight FROM edges)
+    GROUP BY ALL
+)
+SELECT crawl_day, source_id, count(*) AS requests, count(*) FILTER (http_status IS DISTINCT FROM 200) AS failures,
+       count(*) / count(DISTINCT url) AS amplification, CAST(coalesce(sum(strlen(body)), 0) AS BIGINT) AS body_bytes,
+       max(in_second) AS peak_per_second, coalesce(max(peak), 0) AS peak_in_flight
+FROM (SELECT *, count(*) OVER (PARTITION BY source_id, date_trunc('second', fetched_at)) AS in_second FROM sent)
+LEFT JOIN peaks USING (crawl_day, source_id)
+GROUP BY crawl_day, source_id
+"""

@@ -10,7 +10,7 @@ from priceloom.feed.store import FeedStore, feed_days
 from priceloom.feed.validation import parse_lines
 from priceloom.session import concurrently
 from priceloom.sources.lines import unpack_lines
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 
 # The keys that have appeared, vanished or changed their type over the feed's life.
@@ -58,11 +58,11 @@ def feed_schema_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_silver_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the structurally cleaned lake: its rows and how many of them fill each drifting key."""
-    store = FeedStore(spark, scratch_folder(spark, "feed"))
+    store = FeedStore(spark, output_folder(spark, "feed"))
     lines = read_table(spark, data_dir, "daily_feed")
     silver.build_days(store, unpack_lines(lines, folder_by="dt"), feed_days(lines))
     return silver.key_coverage(store.read("silver"), DRIFTING_KEYS)
 
 
 def _store_and_lines(spark: SparkSession, data_dir: str) -> tuple[FeedStore, DataFrame]:
-    return FeedStore(spark, scratch_folder(spark, "feed")), read_for_parsing(spark, data_dir, "daily_feed")
+    return FeedStore(spark, output_folder(spark, "feed")), read_for_parsing(spark, data_dir, "daily_feed")

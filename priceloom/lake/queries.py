@@ -12,7 +12,7 @@ from priceloom.lake.upkeep import SnapshotLake, copy_report, retention_report
 from priceloom.session import concurrently
 from priceloom.sources.formats import CSV
 from priceloom.sources.lines import unpack_lines
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 from priceloom.sources.versioned import VersionedTable
 
@@ -27,7 +27,7 @@ ROW_GROUP_ROWS = (1024, 1024 * 1024)
 
 def dump_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dumps as a typed Parquet data set, with broken lines set aside."""
-    return ingest.convert_dumps(spark, unpack_lines(_dump_lines(spark, data_dir)), scratch_folder(spark, "dump"))
+    return ingest.convert_dumps(spark, unpack_lines(_dump_lines(spark, data_dir)), output_folder(spark, "dump"))
 
 
 def silver_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def lake_month_delta_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_silver_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both zones from the dumps; the result is the silver zone's totals per month."""
-    zones = ingest.Zones(spark, scratch_folder(spark, "zones"))
+    zones = ingest.Zones(spark, output_folder(spark, "zones"))
     zones.build(unpack_lines(_dump_lines(spark, data_dir)))
     return zones.monthly_totals()
 
@@ -62,7 +62,7 @@ def dump_latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_price_buckets_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price bucket and weight of each successful scrape, stored with totals per bucket."""
-    root = scratch_folder(spark, "buckets")
+    root = output_folder(spark, "buckets")
     offers = VersionedTable(spark, f"{root}/offers").replace(dumps.buckets_and_weights(_dump_lines(spark, data_dir)))
     VersionedTable(spark, f"{root}/report").replace(dumps.bucket_totals(offers))
     return offers
@@ -71,12 +71,12 @@ def dump_price_buckets_and_weight(spark: SparkSession, data_dir: str) -> DataFra
 def csv_products_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the product exports, as a typed row or with the reason for its rejection."""
     lines = read_table(spark, data_dir, "landing_lines").where(F.col("file_name").endswith(".csv"))
-    return convert_exports(lines, scratch_folder(spark, "product-exports"))
+    return convert_exports(lines, output_folder(spark, "product-exports"))
 
 
 def lake_format_and_codec_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the dumps as JSON lines, CSV and Parquet with five codecs, with proof of equal content."""
-    return trials.compare_formats(dumps.records(_dump_lines(spark, data_dir)), scratch_folder(spark, "formats"))
+    return trials.compare_formats(dumps.records(_dump_lines(spark, data_dir)), output_folder(spark, "formats"))
 
 
 def lake_sorted_layout_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def lake_sorted_layout_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "price_snapshots")
     smallest, largest = ROW_GROUP_ROWS
     row_group_rows = min(largest, max(smallest, snapshots.count() // MIN_ROW_GROUPS))
-    root = scratch_folder(spark, "layouts")
+    root = output_folder(spark, "layouts")
     return trials.compare_layouts(snapshots, root, row_group_rows, PROBED_SOURCE, *PROBED_PERIOD)
 
 
@@ -93,7 +93,7 @@ def lake_versioned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "price_snapshots")
     newest = snapshots.agg(F.max("captured_at")).first()[0] or datetime.now()
     in_last_month = F.col("captured_at") >= moment(newest.date().replace(day=1))
-    lake = SnapshotLake(spark, scratch_folder(spark, "versioned-lake"))
+    lake = SnapshotLake(spark, output_folder(spark, "versioned-lake"))
     lake.append(snapshots.where(~in_last_month))
     for days in WEEKLY_APPENDS:
         lake.append(snapshots.where(in_last_month & F.dayofmonth("captured_at").between(*days)))
@@ -103,7 +103,7 @@ def lake_versioned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_compact_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: the content and files of a lake of daily files after it was compacted and copied."""
-    root = scratch_folder(spark, "compaction")
+    root = output_folder(spark, "compaction")
     lake = SnapshotLake(spark, f"{root}/lake")
     lake.append_by_day(read_table(spark, data_dir, "price_snapshots"))
     fragmented = lake.table.read()
@@ -114,7 +114,7 @@ def lake_compact_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_retention_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: what is left of the lake after expiring snapshots older than 15 months."""
-    lake = SnapshotLake(spark, scratch_folder(spark, "retention"))
+    lake = SnapshotLake(spark, output_folder(spark, "retention"))
     lake.append(read_table(spark, data_dir, "price_snapshots"))
     before = lake.table.read()
     now = lake.newest() or datetime.now()
@@ -127,7 +127,7 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_folder(spark, "silver")
+    root = output_folder(spark, "silver")
 
     def as_csv(table: str) -> str:
         CSV.write(read_table(spark, data_dir, table), f"{root}/{table}")

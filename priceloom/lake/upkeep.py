@@ -11,7 +11,7 @@ from priceloom.functions.times import moment, month_key, months_before
 from priceloom.operators.joins import union_all
 from priceloom.sources.formats import PARQUET
 from priceloom.sources.layout import few_files_per, file_inventory
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.versioned import Batch, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_DAYS_PER_MONTH = 31
@@ -35,8 +35,9 @@ class SnapshotLake:
         self.spark = spark
         self.table = VersionedTable(spark, root, "month")
 
-    def append(self, snapshots: DataFrame) -> None:
-        self.table.append(few_files_per(with_month(snapshots), "month"))
+    def append(self, snapshots: DataFrame, batch: Batch | None = None) -> None:
+        """Add snapshots, unless they are a ``batch`` that the lake already holds."""
+        self.table.append(few_files_per(with_month(snapshots), "month"), batch)
 
     def append_by_day(self, snapshots: DataFrame) -> None:
         """Append with separate files for each capture date, the layout that daily flushes leave behind."""

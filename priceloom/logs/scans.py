@@ -1,9 +1,12 @@
 """Searching whole texts for patterns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.text import SPACE
+from priceloom.operators.joins import lookup
 
 # Per kind of secret: a text that every match contains, which spares most documents the pattern, and the pattern,
 # whose first group is the secret.
@@ -16,7 +19,7 @@ SECRET_PATTERNS = {
 PLACEHOLDER = "(?i)example|changeme|xxxx"
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
+def find_secrets(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The credentials in each document's ``text``, with how often each occurs there. Placeholders are left out."""
     text = F.col("text")
     searches = (
@@ -27,14 +30,29 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         for kind, (hint, pattern) in SECRET_PATTERNS.items()
     )
     return (
-        documents.select("doc_id", F.inline(F.array(*searches)))
-        .select("doc_id", "secret_type", F.explode("found").alias("value"))
+        documents.select(*keys, F.inline(F.array(*searches)))
+        .select(*keys, "secret_type", F.explode("found").alias("value"))
         .where(~F.col("value").rlike(PLACEHOLDER))
-        .groupBy("doc_id", "secret_type", "value")
+        .groupBy(*keys, "secret_type", "value")
         .agg(F.count("*").alias("occurrences"))
     )
 
 
+def secret_history(versions: DataFrame) -> DataFrame:
+    """For rows of ``doc_id``, ``version`` and ``text``: the first and last version that holds each credential.
+
+    One that ``is_current`` no longer was edited out, but anyone with the history can still read it.
+    """
+    spans = (
+        find_secrets(versions, ["doc_id", "version"])
+        .groupBy("doc_id", "secret_type", "value")
+        .agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))
+    )
+    newest = versions.groupBy("doc_id").agg(F.max("version").alias("newest"))
+    is_current = F.col("last_version") == F.col("newest")
+    return lookup(spans, newest, ["doc_id"]).select(*spans.columns, is_current.alias("is_current"))
+
+
 def pattern_census(lines: DataFrame, pattern: str) -> DataFrame:
     """Per file extension: files, lines, and the matches of a regular expression."""
     per_file = (

@@ -34,19 +34,26 @@ FROM (SELECT *, len(string_split(line, 'price')) - len(string_split(line, 'price
 GROUP BY 1
 """
 
-SECRET_SCAN_SQL = f"""
-WITH found AS (
+
+def secrets_in(documents: str) -> str:
+    return f"""
+WITH texts AS (FROM {documents}),
+found AS (
     SELECT doc_id, 'assigned_secret' AS secret_type, unnest(regexp_extract_all(
         text, '(?i:token|secret|password|api_key) *[=:] *"([^{WHITE_SPACE}"]{{16,}})"', 1)) AS value
-    FROM documents
+    FROM texts
     UNION ALL
-    SELECT * FROM (SELECT doc_id, 'cloud_access_key', unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word FROM documents)
+    FROM (SELECT doc_id, 'cloud_access_key', unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word FROM texts)
     WHERE regexp_full_match(word, 'AKIA[A-Z0-9]{{16}}')
     UNION ALL
-    SELECT doc_id, 'url_password', unnest(regexp_extract_all(text, '://[^{WHITE_SPACE}:/@]+:([^{WHITE_SPACE}:/@]+)@', 1))
-    FROM documents
+    SELECT doc_id, 'url_password',
+           unnest(regexp_extract_all(text, '://[^{WHITE_SPACE}:/@]+:([^{WHITE_SPACE}:/@]+)@', 1))
+    FROM texts
     UNION ALL
-    SELECT doc_id, 'private_key', unnest(regexp_extract_all(text, '-----BEGIN ([A-Z]+ )?PRIVATE KEY-----')) FROM documents
+    SELECT doc_id, 'private_key', unnest(regexp_extract_all(text, '-----BEGIN ([A-Z]+ )?PRIVATE KEY-----')) FROM texts
 )
 SELECT *, count(*) AS occurrences FROM found WHERE NOT regexp_matches(value, '(?i)example|changeme|xxxx') GROUP BY ALL
 """
+
+
+SECRET_SCAN_SQL = secrets_in("documents")

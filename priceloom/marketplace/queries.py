@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.marketplace import reports
+from priceloom.marketplace import clients, reports
 from priceloom.marketplace.events import listing_history, product_history, shop_history
 from priceloom.marketplace.warehouse import StarSchema, load_relational
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_table
 from priceloom.sources.versioned import VersionedTable
 
@@ -18,18 +18,18 @@ REPORT_YEAR = 2025
 
 def shop_log_relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the event log into normalized tables; the result is the stored table of price observations."""
-    return load_relational(_events(spark, data_dir), scratch_folder(spark, "marketplace"))["observations"]
+    return load_relational(_events(spark, data_dir), output_folder(spark, "marketplace"))["observations"]
 
 
 def shop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every shop's name, country and tier, each with its span of validity."""
-    table = VersionedTable(spark, scratch_folder(spark, "shop-history"))
+    table = VersionedTable(spark, output_folder(spark, "shop-history"))
     return table.replace(shop_history(_events(spark, data_dir)))
 
 
 def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every product's title, brand and category, each with its span of validity."""
-    table = VersionedTable(spark, scratch_folder(spark, "product-history"))
+    table = VersionedTable(spark, output_folder(spark, "product-history"))
     return table.replace(product_history(_events(spark, data_dir)))
 
 
@@ -40,7 +40,7 @@ def listing_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema; the result is its facts joined back to their dimensions."""
-    star = StarSchema(spark, scratch_folder(spark, "star"))
+    star = StarSchema(spark, output_folder(spark, "star"))
     star.rebuild(_events(spark, data_dir))
     return star.observations()
 
@@ -97,7 +97,12 @@ def late_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: the drops of 20% or more on the products that they track."""
-    return reports.tracked_price_drops(_events(spark, data_dir), at_most=Decimal("0.8"))
+    return clients.tracked_price_drops(_events(spark, data_dir), at_most=Decimal("0.8"))
+
+
+def client_delivery_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and month: whether 97% of the prices of their tracked products arrived within a day."""
+    return clients.delivery_levels(_events(spark, data_dir), timedelta(hours=24), target=Decimal("0.97"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

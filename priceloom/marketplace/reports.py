@@ -1,7 +1,6 @@
 """Reports on the marketplace, most of them by what was true at the time of each observation."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,7 @@ from priceloom.functions.times import moment, month_key, month_start, quarter_ke
 from priceloom.marketplace import events as log
 from priceloom.marketplace.events import EVENT_ORDER, LISTING, is_event
 from priceloom.operators.history import asof_join, last_known
-from priceloom.operators.joins import union_all
 from priceloom.operators.ranking import latest_per_key, top_per_group
-from priceloom.operators.series import Series
 from priceloom.sources.scratch import stage
 
 
@@ -24,7 +21,9 @@ def listing_status_by_shop(events: DataFrame, lost_in: int) -> DataFrame:
     return (
         log.current_listings(events)
         .groupBy("shop_code")
-        .agg(F.count_if("is_active").alias("active_listings"), F.sort_array(F.collect_list(lost)).alias("lost_listings"))
+        .agg(
+            F.count_if("is_active").alias("active_listings"), F.sort_array(F.collect_list(lost)).alias("lost_listings")
+        )
     )
 
 
@@ -148,29 +147,6 @@ def late_arrivals(events: DataFrame, allowance: timedelta) -> DataFrame:
     )
 
 
-def tracked_price_drops(events: DataFrame, at_most: Decimal) -> DataFrame:
-    """Per client: how often a tracked product fell to ``at_most`` times its previous price since tracking began.
-
-    Pairing every client of a product with each of its drops would explode for a popular product. Drops are
-    instead counted backwards in time, and each tracking reads that count off at its start.
-    """
-    prices = Series.of(log.observations(events), LISTING, ["event_time"], like=log.price_events(events))
-    drops = (
-        prices.with_previous(before=F.col("price_usd"))
-        .rows.where(F.col("price_usd") <= F.col("before") * at_most)
-        .select(*LISTING, "event_time", F.lit(1).alias("is_drop"))
-    )
-    starts = log.trackings(events).withColumnRenamed("tracked_since", "event_time").withColumn("is_drop", F.lit(0))
-    order = ["event_time", "is_drop", "shop_code", "client_code"]
-    backwards = Series.of(stage(union_all([drops, starts])), ["product_code"], order, descending=True)
-    return (
-        backwards.with_running_sum(drops_since=F.col("is_drop"))
-        .rows.dropna(subset="client_code")
-        .groupBy("client_code")
-        .agg(F.count("*").alias("tracked_products"), F.sum("drops_since").alias("price_drop_count"))
-    )
-
-
 def _observed(events: DataFrame, start: date, end: date) -> DataFrame:
     return log.observations(events.where(within(F.col("event_time"), start, end))).drop("price", "currency")
 

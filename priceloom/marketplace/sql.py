@@ -201,3 +201,19 @@ SELECT client_code, count(DISTINCT t.product_code) AS tracked_products, count(d.
 FROM trackings t LEFT JOIN drops d ON d.product_code = t.product_code AND d.event_time >= t.since
 GROUP BY client_code
 """
+
+CLIENT_DELIVERY_LEVELS_SQL = f"""
+WITH {_FACTS},
+trackings AS (
+    SELECT client_code, product_code, min(event_time) AS since FROM shop_events
+    WHERE event_type = 'product_tracked' AND client_code IS NOT NULL GROUP BY ALL
+),
+counts AS (
+    SELECT client_code, strftime(event_time, '%Y-%m') AS month, count(*) AS observations,
+           count(*) FILTER (ingested_at > event_time + INTERVAL 24 HOURS) AS late
+    FROM trackings JOIN observations USING (product_code) WHERE event_time >= since GROUP BY ALL
+)
+SELECT *, (observations - late) / observations AS on_time_share, late / (0.03 * observations) AS error_budget_used,
+       100 * late > 3 * observations AS is_breach
+FROM counts
+"""

@@ -8,7 +8,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.crawl.extraction import with_page_fields
@@ -73,6 +73,21 @@ def enrich(fetches: DataFrame, embeddings: DataFrame, labeller: Labeller, root:
     return VersionedTable(fetches.sparkSession, root, "destination").replace(routed)
 
 
+def routing_report(routed: DataFrame, products: DataFrame) -> DataFrame:
+    """Per destination and reason: the records, and how often their labels agree with those of known ``products``."""
+    known = products.select("product_id", F.struct("category", "brand").alias("known"))
+
+    def accuracy(label: str) -> Column:
+        truth = F.col("known")[label]
+        return F.avg(F.when(truth.isNotNull(), truth.eqNullSafe(F.col(label)).cast("int"))).alias(f"{label}_accuracy")
+
+    return (
+        routed.join(known, "product_id", "left")
+        .groupBy("destination", "reason")
+        .agg(F.count("*").alias("records"), accuracy("category"), accuracy("brand"))
+    )
+
+
 def catalog_labeller(products: DataFrame) -> Labeller:
     """Labels from a language model of the catalog's own titles and from its list of brands."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from priceloom.models import enrichment, prices, titles
 from priceloom.models.descent import descend
 from priceloom.models.evaluation import class_scores, is_held_out, r_squared
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table, read_tables
 from priceloom.sources.versioned import VersionedTable
 
@@ -63,7 +63,10 @@ def catalog_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     products = read_table(spark, data_dir, "products")
     fetches = read_for_parsing(spark, data_dir, "page_fetches")
     labeller = enrichment.catalog_labeller(products)
-    return enrichment.enrich(fetches, products, labeller, scratch_folder(spark, "enrichment"))
+    root = output_folder(spark, "enrichment")
+    routed = enrichment.enrich(fetches, products, labeller, f"{root}/records")
+    VersionedTable(spark, f"{root}/report").replace(enrichment.routing_report(routed, products))
+    return routed
 
 
 def _fit_scores(predictions: DataFrame, first: str, second: str) -> DataFrame:
@@ -74,7 +77,7 @@ def _fit_scores(predictions: DataFrame, first: str, second: str) -> DataFrame:
 
 def _stored_with_report(predictions: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spark = predictions.sparkSession
-    root = scratch_folder(spark, "model")
+    root = output_folder(spark, "model")
     stored = VersionedTable(spark, f"{root}/predictions").replace(predictions)
     VersionedTable(spark, f"{root}/report").replace(report(stored))
     return stored

@@ -11,7 +11,7 @@ from priceloom.orders import reports
 from priceloom.orders.marts import OrderFacts, daily_family_value
 from priceloom.orders.quality import run_model_tests
 from priceloom.orders.staging import Staging
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -23,14 +23,14 @@ LEADERBOARD_PERIODS = {"6_hours": timedelta(hours=6), "30_days": timedelta(days=
 def order_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of daily merchandise value per product family."""
     views = Staging(spark, data_dir)
-    mart = VersionedTable(spark, scratch_folder(spark, "order-mart"))
+    mart = VersionedTable(spark, output_folder(spark, "order-mart"))
     return mart.replace(daily_family_value(views.orders, views.lines, views.products))
 
 
 def order_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts after a first load of the early orders, a catch-up run and a run with nothing new."""
     views = Staging(spark, data_dir)
-    facts = OrderFacts(spark, scratch_folder(spark, "order-facts"))
+    facts = OrderFacts(spark, output_folder(spark, "order-facts"))
     early = views.orders.where(F.col("created_at") < moment(FIRST_LOAD_UNTIL))
     for run, orders in enumerate([early, views.orders, views.orders], start=1):
         added = facts.load(orders, views.lines, run)
@@ -41,7 +41,7 @@ def order_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each data test on orders and their lines."""
     views = Staging(spark, data_dir)
-    violations = scratch_folder(spark, "order-tests")
+    violations = output_folder(spark, "order-tests")
     return run_model_tests(views.orders, views.lines, views.customers, views.products, violations)
 
 

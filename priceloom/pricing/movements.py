@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.money import ratio, rounded_ratio, whole_cents
 from priceloom.functions.times import epoch_micros, span_micros
 from priceloom.operators.joins import lookup
-from priceloom.operators.ranking import top_overall
+from priceloom.operators.ranking import latest_per_key, top_overall, top_per_group
 from priceloom.operators.series import Series
 from priceloom.operators.trailing import trailing_sums
 from priceloom.pricing.snapshots import CAPTURE_ORDER, PAIR
@@ -37,6 +37,27 @@ def largest_jumps(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def daily_movers(snapshots: DataFrame, limit: int) -> DataFrame:
+    """Per day and category: the ``limit`` offers whose closing price moved furthest, up or down, in percent.
+
+    An offer is a product at a source in one currency. Its close is its last positive price of a day, and is
+    compared with the close before it, however long ago. The calendar bounds the closes of even the busiest offer.
+    """
+    offer = [*PAIR, "currency"]
+    priced = snapshots.where(F.col("price") > 0).select(
+        *offer, F.to_date("captured_at").alias("day"), *CAPTURE_ORDER, "category", "price"
+    )
+    price, before = F.col("price"), F.col("prev_price")
+    moves = (
+        latest_per_key(priced, [*offer, "day"], CAPTURE_ORDER)
+        .withColumn("prev_price", F.lag(price).over(Window.partitionBy(*offer).orderBy("day")))
+        .where(price != before)
+        .withColumn("change_pct", rounded_ratio((price - before) * 100, before, 18, 2))
+    )
+    leaders = top_per_group(moves, ["day", "category"], [F.abs("change_pct").desc(), *offer], limit)
+    return leaders.select("day", "category", "rank", *offer, "prev_price", "price", "change_pct")
+
+
 def longest_stockouts(snapshots: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` longest runs of consecutive out-of-stock snapshots of any pair."""
     series = Series.of(snapshots.select(*PAIR, *CAPTURE_ORDER, "in_stock"), PAIR, CAPTURE_ORDER)

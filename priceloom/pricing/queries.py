@@ -10,7 +10,7 @@ from priceloom.plans.balance import shuffle_balance
 from priceloom.pricing import keys, movements, reports
 from priceloom.pricing.snapshots import PAIR, valid_snapshots
 from priceloom.pricing.storage import PriceHistory, SnapshotStore
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_table, read_tables
 from priceloom.sources.versioned import VersionedTable
 
@@ -69,6 +69,11 @@ def largest_price_jump(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.largest_jumps(read_table(spark, data_dir, "price_snapshots").where(F.col("currency") == "USD"))
 
 
+def daily_category_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten offers of each category whose price moved most on each day."""
+    return movements.daily_movers(read_table(spark, data_dir, "price_snapshots"), limit=10)
+
+
 def out_of_stock_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 longest runs of out-of-stock snapshots."""
     return movements.longest_stockouts(read_table(spark, data_dir, "price_snapshots"), limit=25)
@@ -86,13 +91,13 @@ def price_scaling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_only_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price history without the snapshots that repeat their predecessor."""
-    history = PriceHistory(spark, scratch_folder(spark, "price-history"))
+    history = PriceHistory(spark, output_folder(spark, "price-history"))
     return history.rebuild(read_table(spark, data_dir, "price_snapshots"))
 
 
 def snapshot_replace_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every scrape, after merging the snapshots into a store in three batches."""
-    store = SnapshotStore(spark, scratch_folder(spark, "snapshot-store"))
+    store = SnapshotStore(spark, output_folder(spark, "snapshot-store"))
     for number, batch in enumerate(arrival_batches(read_table(spark, data_dir, "price_snapshots"), "snapshot_id", 3)):
         store.merge(batch, f"batch-{number}")
     store.write_report()
@@ -112,7 +117,7 @@ def shuffle_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and product-source pairs per week and overall, from stored sketches."""
-    sketches = VersionedTable(spark, scratch_folder(spark, "coverage-sketches"))
+    sketches = VersionedTable(spark, output_folder(spark, "coverage-sketches"))
     stored = sketches.replace(keys.weekly_sketches(read_table(spark, data_dir, "price_snapshots")))
     return keys.coverage_estimates(stored)
 

@@ -198,3 +198,23 @@ SELECT key_name,
 FROM counted WINDOW peers AS (PARTITION BY key_name)
 QUALIFY rank <= 10
 """
+
+DAILY_CATEGORY_MOVERS_SQL = f"""
+WITH closes AS (
+    SELECT *, CAST(captured_at AS DATE) AS day FROM price_snapshots WHERE price > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, source_id, currency, day ORDER BY captured_at DESC, snapshot_id DESC) = 1
+),
+steps AS (
+    SELECT *, lag(price) OVER (PARTITION BY product_id, source_id, currency ORDER BY day) AS prev_price FROM closes
+),
+moves AS (
+    SELECT *, {rounded_ratio("(price - prev_price) * 100", "prev_price", 18, 2)} AS change_pct
+    FROM steps WHERE price <> prev_price
+)
+SELECT day, category, CAST(row_number() OVER furthest AS INTEGER) AS rank, product_id, source_id, currency,
+       prev_price, price, change_pct
+FROM moves
+WINDOW furthest AS (PARTITION BY day, category ORDER BY abs(change_pct) DESC, product_id, source_id, currency)
+QUALIFY rank <= 10
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.search.duplicates import duplicate_clusters, score_title_matching
 from priceloom.search.retrieval import chunk_documents
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 from priceloom.sources.versioned import VersionedTable
 
@@ -22,4 +22,4 @@ def cluster_pair_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 200-word chunks of all documents, neighbours sharing 40 words."""
     chunks = chunk_documents(read_for_parsing(spark, data_dir, "documents"), size=200, overlap=40)
-    return VersionedTable(spark, scratch_folder(spark, "chunks")).replace(chunks)
+    return VersionedTable(spark, output_folder(spark, "chunks")).replace(chunks)

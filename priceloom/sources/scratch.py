@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.priceloom.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +30,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for the tables that one run of a query stores.
+
+    It lies under ``spark.priceloom.outputDir`` and stays. Without that setting it is a scratch folder.
+    """
+    parent = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    if not parent:
+        return scratch_folder(spark, label)
+    return f"{parent.rstrip('/')}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of that table.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.pricing.snapshots import valid_snapshots
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 from priceloom.stats import comparisons, describe, intervals
 from priceloom.stats.triage import triage_prices
@@ -30,7 +30,7 @@ def price_normality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_parse_error_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's verdict after parsing errors were quarantined, with a repaired price where there is one."""
-    judged = triage_prices(_snapshots(spark, data_dir), scratch_folder(spark, "price-triage"))
+    judged = triage_prices(_snapshots(spark, data_dir), output_folder(spark, "price-triage"))
     return judged.select("snapshot_id", "verdict", "group_median", "suggested_price")
 
 

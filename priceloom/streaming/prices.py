@@ -58,6 +58,7 @@ DAILY_TOTALS = _totals("daily_totals", ["day", "category"], lambda: {"day": F.to
 PRICE_PANES = View("price_panes", _as_pane, _combine_panes)
 LAST_PUBLISHED = _last_per_product("last_published", ["seq"], ["price", "currency", "in_stock", "event_ts", "category"])
 NEWEST_OBSERVED = _last_per_product("newest_observed", ["event_ts", "seq"], ["price", "category"])
+MARTS = (CATEGORY_TOTALS, WINDOW_TOTALS, LAST_PUBLISHED)
 
 
 def sliding_figures(panes: DataFrame, length: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.joins import union_all
 from priceloom.sources.formats import JSON_LINES
-from priceloom.sources.scratch import scratch_folder
+from priceloom.sources.scratch import output_folder
 from priceloom.sources.tables import read_table
 from priceloom.streaming import monitoring, prices
 from priceloom.streaming.log import play_back
@@ -21,8 +21,7 @@ from priceloom.streaming.sinks import Materializer, View, append_to_log
 
 def stream_price_marts_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category totals, window totals and latest prices, kept from one stream and compared per category."""
-    views = [prices.CATEGORY_TOTALS, prices.WINDOW_TOTALS, prices.LAST_PUBLISHED]
-    marts = _materialize(spark, play_back(_updates(spark, data_dir)), views, prices.EVENT_IDENTITY)
+    marts = _materialize(spark, play_back(_updates(spark, data_dir)), prices.MARTS, prices.EVENT_IDENTITY)
     return prices.category_overview(*marts)
 
 
@@ -60,7 +59,7 @@ def stream_daily_category_rollup(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_transform_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output log that holds every price event once, with its price in cents."""
-    root = scratch_folder(spark, "cents-log")
+    root = output_folder(spark, "cents-log")
     for stream in play_back(_updates(spark, data_dir)):
         output = append_to_log(prices.priced_in_cents(stream), root)
     return output
@@ -68,7 +67,7 @@ def stream_transform_exactly_once(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_replay_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two independent readers of one JSON log received: one that runs through and one that is restarted."""
-    root = scratch_folder(spark, "readers")
+    root = output_folder(spark, "readers")
     published = read_table(spark, data_dir, "price_updates")
     received = {}
     for stream in play_back(published, segments=2, file_format=JSON_LINES):
@@ -82,7 +81,7 @@ def stream_replay_delivery_audit(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, which end after more than 30 minutes without an event."""
-    sessions = Sessions(spark, scratch_folder(spark, "sessions"), max_pause=timedelta(minutes=30))
+    sessions = Sessions(spark, output_folder(spark, "sessions"), max_pause=timedelta(minutes=30))
     for stream in play_back(read_table(spark, data_dir, "events")):
         sessions.catch_up(stream)
     return sessions.read()
@@ -100,7 +99,7 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _materialize(
     spark: SparkSession, playback: Iterable[DataFrame], views: Sequence[View], identity: Sequence[str] = ()
 ) -> list[DataFrame]:
-    materializer = Materializer(spark, scratch_folder(spark, "views"), views, identity)
+    materializer = Materializer(spark, output_folder(spark, "views"), views, identity)
     for stream in playback:
         materializer.catch_up(stream)
     return [materializer.read(view) for view in views]

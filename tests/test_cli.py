@@ -1,11 +1,18 @@
+"""The commands, run on files. Hand-written lines and messages are made up for the tests."""
+
 import json
 from datetime import date
 
 import pytest
 
+from priceloom.cdc.replica import OfferReplica
 from priceloom.cli import available_queries, main
 from priceloom.feed.store import FeedStore
+from priceloom.sources.scratch import OUTPUT_FOLDER_SETTING
+from priceloom.sources.tables import read_table
 from priceloom.sources.versioned import VersionedTable
+from priceloom.streaming import prices
+from priceloom.streaming.sinks import Materializer
 from tests.awkward_rows import FEED_RECORD
 from tests.comparison import assert_rows
 
@@ -27,16 +34,85 @@ def test_an_unknown_query_is_refused(data_dir):
 
 
 def test_product_exports_are_converted_from_files(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,sku,category,price,in_stock,scraped_at\n1,a,b,2.5,true,2025-01-01T00:00:00Z\n1,a\n")
+    header = "id,sku,category,price,in_stock,scraped_at"
+    (tmp_path / "a.csv").write_text(f"{header}\n1,a,b,2.5,true,2025-01-01T00:00:00Z\n1,a\n")
     main(["convert-products", str(tmp_path / "*.csv"), str(tmp_path / "out")])
     assert_rows(VersionedTable(spark, str(tmp_path / "out/report")).read(), [(2, 1, 1)])
 
 
-def test_recovery_loads_the_feed_from_files(spark, tmp_path, capsys):
+@pytest.mark.parametrize(("command", "verb"), [("recover-feed", "recovered"), ("stage-feed", "staged")])
+def test_missing_feed_days_are_loaded_from_files(spark, tmp_path, capsys, command, verb):
     (tmp_path / "raw/dt=2025-06-20").mkdir(parents=True)
     (tmp_path / "raw/dt=2025-06-20/prices.jsonl").write_text(f"\n{json.dumps(FEED_RECORD)}\n")
     for _ in range(2):
-        main(["recover-feed", str(tmp_path / "raw"), str(tmp_path / "out")])
-    assert capsys.readouterr().out == "recovered: 2025-06-20\nrecovered:\n"
+        main([command, str(tmp_path / "raw"), str(tmp_path / "out")])
+    assert capsys.readouterr().out == f"{verb}: 2025-06-20\n{verb}:\n"
     staged = FeedStore(spark, str(tmp_path / "out")).read("staging")
     assert_rows(staged.select("dt", "line_no"), [(date(2025, 6, 20), 1)])
+
+
+def test_the_side_outputs_of_a_query_can_be_kept(spark, data_dir, tmp_path):
+    try:
+        main(["run", "csv_products_to_parquet", data_dir, "--keep", str(tmp_path)])
+    finally:
+        spark.conf.unset(OUTPUT_FOLDER_SETTING)
+    assert sorted(table.name for table in tmp_path.glob("product-exports-*/*")) == ["products", "rejected", "report"]
+
+
+def test_a_delivery_of_snapshots_is_loaded_once(spark, data_dir, root):
+    for _ in range(2):
+        main(["load-snapshots", f"{data_dir}/price_snapshots.parquet", root])
+    main(["maintain-lake", root])
+    assert VersionedTable(spark, root).read().count() == read_table(spark, data_dir, "price_snapshots").count()
+
+
+def test_a_second_order_load_adds_nothing(spark, data_dir, root, capsys):
+    for _ in range(2):
+        main(["load-orders", data_dir, root])
+    orders = read_table(spark, data_dir, "orders").count()
+    assert capsys.readouterr().out == f"orders added: {orders}\norders added: 0\n"
+    assert VersionedTable(spark, f"{root}/tests").read().count() == 9
+
+
+def test_both_marketplace_models_hold_the_same_observations(spark, data_dir, root):
+    main(["build-marketplace", data_dir, root])
+    core = VersionedTable(spark, f"{root}/core/observations").read()
+    assert VersionedTable(spark, f"{root}/star/fact_price_observation").read().count() == core.count() > 0
+
+
+def test_a_crawl_day_is_compared_with_the_day_of_an_earlier_run(spark, data_dir, root):
+    for day in ("2025-08-01", "2025-08-02"):
+        main(["process-crawl", data_dir, root, day])
+    changes = VersionedTable(spark, f"{root}/changes").read().select("crawl_day", "status").distinct()
+    assert_rows(changes, [(date(2025, 8, 2), status) for status in ("new", "removed", "changed", "unchanged")])
+
+
+def test_streams_continue_from_a_folder_that_has_grown(spark, tmp_path):
+    event = {"product_id": 1, "category": "toys", "price": 2.5, "event_ts": "2025-07-01T00:00:00"}
+    change = {"offer_id": 1, "log_partition": 0, "envelope": json.dumps({"op": "u", "after": {"price": "ZA=="}})}
+    (tmp_path / "log").mkdir()
+    for name, numbers in {"a.json": (1, 2), "b.json": (2, 3)}.items():
+        lines = (json.dumps(event | change | {"seq": n, "log_offset": n}) for n in numbers)
+        (tmp_path / "log" / name).write_text("\n".join(lines))
+        for command in ("stream-prices", "stream-offers"):
+            main([command, str(tmp_path / "log"), str(tmp_path / command)])
+    marts = Materializer(spark, str(tmp_path / "stream-prices"), prices.MARTS)
+    assert_rows(marts.read(prices.CATEGORY_TOTALS), [("toys", 3, 7.5)])
+    offers = OfferReplica(spark, str(tmp_path / "stream-offers")).offers()
+    assert_rows(offers.select("price", "applied_changes"), [(1, 3)])
+
+
+def test_traffic_is_reported_from_log_files(spark, tmp_path):
+    request = '192.0.2.1 - - [01/Aug/2025:00:00:00 +0000] "GET /a HTTP/1.1" 503 1 "-" "bot" 7'
+    (tmp_path / "web.log").write_text(f"{request}\nnoise\n")
+    main(["report-traffic", str(tmp_path / "*.log"), str(tmp_path / "out")])
+    figures = dict(VersionedTable(spark, str(tmp_path / "out")).read().select("metric", "value").collect())
+    assert (figures["total_lines"], figures["error_rate_5xx"], figures["p50_ms"]) == (2, 1, 7)
+
+
+def test_questions_are_answered_from_a_stored_index(spark, data_dir, tmp_path):
+    product = read_table(spark, data_dir, "products").dropna(subset="brand").first()
+    (tmp_path / "asked.json").write_text(json.dumps({"question_id": 1, "question": f"Who makes {product.title}?"}))
+    main(["index-catalog", data_dir, str(tmp_path / "index")])
+    main(["answer-questions", *(str(tmp_path / name) for name in ("index", "asked.json", "out"))])
+    assert_rows(VersionedTable(spark, str(tmp_path / "out")).read().select("answer"), [(product.brand,)])

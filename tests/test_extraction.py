@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 
@@ -108,6 +109,25 @@ def test_all_fetched_pages(spark, data_dir):
     assert_rows(queries.page_field_extraction(spark, data_dir), expected)
 
 
+def test_completeness_per_layout(spark, data_dir):
+    statement = "SELECT CAST(fetched_at AS DATE), body FROM page_fetches WHERE kind = 'html' AND http_status = 200"
+    groups = defaultdict(list)
+    for day, body in connect(data_dir).sql(statement).fetchall():
+        page = Page(body)
+        signs = {
+            "linked_data": page.value("type", "application/ld+json"),
+            "data_island": page.value("id", "__DATA__"),
+            "microdata": "itemprop" in body,
+        }
+        groups[day, next(filter(signs.get, signs), "classes")].append(page_fields(body))
+    expected = []
+    for group, pages in groups.items():
+        for place, field in enumerate(FIELD_PLACES):
+            found = sum(page[place] is not None for page in pages)
+            expected.append((*group, len(pages), field, found, found / len(pages), found / len(pages) < 0.9))
+    assert_rows(queries.page_layout_completeness(spark, data_dir), expected)
+
+
 def test_the_crawl_run_judges_each_days_last_page(spark, data_dir):
     statement = f"""
         WITH last AS (

@@ -109,6 +109,14 @@ def test_enrichment_keeps_right_labels_and_quarantines_the_doubtful(spark, data_
     assert figures["catalog"][1] > max(0.9, figures["quarantine"][1])
 
 
+def test_the_routing_report_scores_only_what_the_catalog_knows(frame):
+    labels = "product_id bigint, category string, brand string"
+    found = [(1, "toys", None), (2, "toys", "Acme"), (3, "toys", "Acme")]
+    routed = frame([(*row, "catalog", None) for row in found], f"{labels}, destination string, reason string")
+    report = enrichment.routing_report(routed, frame([(1, "toys", "Acme"), (2, None, "Acme")], labels))
+    assert_rows(report, [("catalog", None, 3, 1.0, 0.5)])
+
+
 def test_a_prompted_model_cannot_break_the_run_or_invent_labels(frame):
     # Model replies, made up for the test.
     replies = {

@@ -22,7 +22,7 @@ QUERIES = available_queries()
         ("price_drop_detection", 1),
         ("out_of_stock_streaks", 1),
         ("category_region_price_cube", 2),
-        ("rolling_price_volatility", 2),
+        ("rolling_price_volatility", 1),
         ("dump_top_offers_per_source", 2),
     ],
 )
