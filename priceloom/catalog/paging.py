@@ -1,7 +1,7 @@
 """The catalog in pages, newest first, and as one ordered export."""
 
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.layout import sorted_across_files
 from priceloom.sources.lines import number_lines, read_lines
 
+PAGE_SIZE = 100
 PAGE_ORDER = ["created_at", "product_id"]
 EXPORT_SCHEMA = (
     "id bigint, seller_id bigint, category_id bigint, title string, price decimal(12,2), in_stock boolean,"
@@ -26,6 +27,14 @@ class Cursor(NamedTuple):
     created_at: datetime
     product_id: int
 
+    def __str__(self) -> str:
+        return f"{self.created_at.isoformat()}/{self.product_id}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        created_at, product_id = text.split("/")
+        return cls(datetime.fromisoformat(created_at), int(product_id))
+
 
 def page(
     products: DataFrame, size: int, after: Cursor | None = None, offset: int = 0, category_id: int | None = None

@@ -49,7 +49,7 @@ def catalog_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_cursor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog cut into pages of 100, each with the cursor to the next."""
-    return paging.page_index(read_table(spark, data_dir, "products"), size=100)
+    return paging.page_index(read_table(spark, data_dir, "products"), paging.PAGE_SIZE)
 
 
 def catalog_ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from priceloom.functions.sql import json_boolean, json_integer, json_object, jso
 def _hundredths(path: str, data_type: str) -> str:
     digits = f"hex(TRY(from_base64({json_string('j', path)})))"
     unsigned = f"TRY_CAST('0x' || {digits} AS UBIGINT)"
-    signed = f"{unsigned} - CASE WHEN {digits} >= '8' THEN CAST(1 AS HUGEINT) << 4 * least(length({digits}), 16) ELSE 0 END"
+    modulus = f"CAST(1 AS HUGEINT) << 4 * least(length({digits}), 16)"
+    signed = f"{unsigned} - CASE WHEN {digits} >= '8' THEN {modulus} ELSE 0 END"
     return f"TRY_CAST(CAST({signed} AS DECIMAL(22, 0)) * 0.01 AS {data_type})"
 
 

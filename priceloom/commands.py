@@ -105,6 +105,16 @@ def export_catalog(data_dir: str, output: str, category_id: int | None = None) -
     paging.export_catalog(read_table(build_session(), data_dir, "products"), output, category_id)
 
 
+def show_page(
+    data_dir: str, after: str | None = None, offset: int | None = None, category_id: int | None = None
+) -> None:
+    """Print 100 products, newest first. Each line starts with the cursor that AFTER takes to go on from there."""
+    products = read_table(build_session(), data_dir, "products")
+    cursor = paging.Cursor.parse(after) if after else None
+    for product in paging.page(products, paging.PAGE_SIZE, cursor, offset or 0, category_id).collect():
+        print(paging.Cursor(product.created_at, product.product_id), product.price, repr(product.title))
+
+
 def build_marketplace(data_dir: str, output: str) -> None:
     """Rebuild the normalized tables and the star schema from the marketplace's event log."""
     spark = build_session()

@@ -48,7 +48,8 @@ def page_summaries(fetches: DataFrame) -> DataFrame:
     pages = successful(fetches, "listing").select(
         "fetch_id", F.array_compact(F.coalesce("listings", F.array())).alias("entries")
     )
-    cents = F.aggregate(F.array_compact("entries.price_cents"), F.lit(0).cast(TOTAL), lambda so_far, price: so_far + price)
+    prices = F.array_compact("entries.price_cents")
+    cents = F.aggregate(prices, F.lit(0).cast(TOTAL), lambda so_far, price: so_far + price)
     return pages.withColumn("total_price_usd", (cents / 100).cast(TOTAL)).select(
         "fetch_id",
         F.size("entries").alias("listing_count"),
@@ -108,7 +109,8 @@ class ServingCatalog:
         accepted = judged.where(F.col("reason").isNull()).select(*CATALOG_COLUMNS, "fetch_id", "position")
         rejected = judged.where(F.col("reason").isNotNull()).select("crawl_day", "reason", "entry.*")
         concurrently(
-            self.spark, [lambda: self._entries.merge(accepted), lambda: self.rejected.replace_partitions(rejected, days)]
+            self.spark,
+            [lambda: self._entries.merge(accepted), lambda: self.rejected.replace_partitions(rejected, days)],
         )
 
     def read(self, updated_after: datetime | None = None) -> DataFrame:

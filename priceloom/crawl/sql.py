@@ -79,7 +79,8 @@ records AS (
     SELECT crawl_day, CAST(j AS MAP(VARCHAR, JSON)) AS fields, count(*) OVER (PARTITION BY crawl_day) AS records
     FROM api WHERE j IS NOT NULL
 )
-SELECT crawl_day, field, records, count(*) FILTER ({stripped("json_extract_string(fields[field], '$')")} <> '') AS complete,
+SELECT crawl_day, field, records,
+       count(*) FILTER ({stripped("json_extract_string(fields[field], '$')")} <> '') AS complete,
        complete / records AS completeness, CASE WHEN field IN ('price', 'title') THEN 0.9e0 END AS threshold,
        (completeness < threshold) IS TRUE AS alert
 FROM (SELECT *, unnest(list_distinct(map_keys(fields) || ['price', 'title'])) AS field FROM records)
@@ -155,7 +156,8 @@ SELECT fetch_id, position, reason FROM entries WHERE reason IS NOT NULL
 
 LISTING_CATALOG_UPSERT_SQL = f"""
 WITH {_ENTRIES}
-SELECT e.sku, title, url, amount AS price_amount, currency, e.in_stock IS NOT FALSE AS in_stock, fetched_at AS updated_at
+SELECT e.sku, title, url, amount AS price_amount, currency, e.in_stock IS NOT FALSE AS in_stock,
+       fetched_at AS updated_at
 FROM entries WHERE is_listing_page AND reason IS NULL AND amount IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY e.sku ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1
 """

@@ -1,5 +1,6 @@
 """The feed jobs run over all days of a data folder."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,28 @@ DRIFTING_KEYS = ("price", "currency", "currency_code", "seller_rating")
 
 def feed_daily_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily load; the result is the stored mart of prices per day, category and currency."""
-    store, lines = _store_and_lines(spark, data_dir)
-    load_days(store, lines, feed_days(lines))
+    store, lines, days = _new_load(spark, data_dir)
+    load_days(store, lines, days)
     return store.read("mart")
 
 
 def feed_quarantine_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line: whether and why triage quarantined it, and whether its day raised an alert."""
-    store, lines = _store_and_lines(spark, data_dir)
-    staging.stage_with_triage(store, lines, feed_days(lines))
+    store, lines, days = _new_load(spark, data_dir)
+    staging.stage_with_triage(store, lines, days)
     return staging.triage_outcomes(store)
 
 
 def feed_contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record: its normalized price and all the contract rules that it breaks."""
-    store, lines = _store_and_lines(spark, data_dir)
-    core.run_gate(store, lines, feed_days(lines))
+    store, lines, days = _new_load(spark, data_dir)
+    core.run_gate(store, lines, days)
     return core.gate_outcomes(store)
 
 
 def feed_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core table after one upsert per day. Days share no key, so their upserts run side by side."""
-    store, lines = _store_and_lines(spark, data_dir)
-    days = feed_days(lines)
+    store, lines, days = _new_load(spark, data_dir)
     core.run_gate(store, lines, days)
     upsert = partial(core.upsert_core, store, store.read("accepted"))
     upsert(days[:1])
@@ -51,8 +51,8 @@ def feed_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the fields that are missing, retyped or unknown, and which of these deviations are new drift."""
-    store, lines = _store_and_lines(spark, data_dir)
-    drift.watch_schema(store, drift.with_deviations(parse_lines(lines)), feed_days(lines))
+    store, lines, days = _new_load(spark, data_dir)
+    drift.watch_schema(store, drift.with_deviations(parse_lines(lines)), days)
     return drift.drift_report(store)
 
 
@@ -64,5 +64,7 @@ def feed_silver_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.key_coverage(store.read("silver"), DRIFTING_KEYS)
 
 
-def _store_and_lines(spark: SparkSession, data_dir: str) -> tuple[FeedStore, DataFrame]:
-    return FeedStore(spark, output_folder(spark, "feed")), read_for_parsing(spark, data_dir, "daily_feed")
+def _new_load(spark: SparkSession, data_dir: str) -> tuple[FeedStore, DataFrame, list[date]]:
+    """An empty store, the feed's lines and their days."""
+    lines = read_for_parsing(spark, data_dir, "daily_feed", order=["dt", "line_no"])
+    return FeedStore(spark, output_folder(spark, "feed")), lines, feed_days(read_table(spark, data_dir, "daily_feed"))

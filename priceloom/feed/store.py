@@ -17,6 +17,8 @@ from priceloom.sources.tables import literal_rows
 from priceloom.sources.versioned import VersionedTable
 
 RUN_SCHEMA = "job string, days array<date>, status string, error string, finished_at timestamp"
+# These hold nearly every row of an input that already lies day by day, so they are written without a shuffle.
+PASS_THROUGH_TABLES = ("staging", "accepted", "lake")
 
 
 class MissingDayError(LookupError):
@@ -58,7 +60,10 @@ class FeedStore:
 
     def replace_days(self, days: Sequence[date], **tables: DataFrame) -> None:
         """Replace these days in each of the named tables, side by side."""
-        writes = [partial(self.table(name).replace_partitions, rows, days) for name, rows in tables.items()]
+        writes = [
+            partial(self.table(name).replace_partitions, rows, days, rebalance=name not in PASS_THROUGH_TABLES)
+            for name, rows in tables.items()
+        ]
         concurrently(self.spark, writes)
 
     def missing_days(self, name: str, days: Sequence[date]) -> list[date]:

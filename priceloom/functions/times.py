@@ -26,7 +26,8 @@ def on_days(time: Column, days: Sequence[date]) -> Column:
     """Whether a time or date falls on one of ``days``. The enclosing range lets scans skip other files."""
     if not days:
         return F.lit(False)
-    first, *others, end = (F.lit(day.isoformat()).cast("date") for day in [*sorted(days), max(days) + timedelta(days=1)])
+    edges = [*sorted(days), max(days) + timedelta(days=1)]
+    first, *others, end = (F.lit(day.isoformat()).cast("date") for day in edges)
     return (time >= first) & (time < end) & time.cast("date").isin(first, *others)
 
 

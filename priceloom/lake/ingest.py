@@ -7,7 +7,7 @@ from priceloom.functions.money import to_cents, total
 from priceloom.functions.times import iso_instant, month_key
 from priceloom.lake import dumps
 from priceloom.sources.formats import CSV, parquet
-from priceloom.sources.layout import few_files_per, file_inventory, sorted_across_files
+from priceloom.sources.layout import data_files, few_files_per, sorted_across_files
 from priceloom.sources.lines import read_lines
 from priceloom.sources.schemas import TABLE_SCHEMAS
 from priceloom.sources.tables import literal_rows
@@ -82,11 +82,17 @@ class Zones:
         bronze = self.bronze.read()
         typed = _timed(dumps.records(bronze, "line_id")).withColumn("month", month_key(F.col("captured_at")))
         arranged = sorted_across_files(typed, "month", "source_id", "captured_at", "line_id")
-        silver = self.silver.replace(arranged.drop("line_id"))
-        rows_in = F.lit(bronze.count()).cast("bigint").alias("rows_in")
+        self.silver.replace(arranged.drop("line_id"))
         entries = [
-            file_inventory(zone).select(F.lit(name).alias("zone"), rows_in, F.col("rows").alias("rows_out"), "files")
-            for name, zone in (("bronze", bronze), ("silver", silver))
+            data_files(self.spark, zone.folders())
+            .agg(F.count("*").alias("files"))
+            .select(
+                F.lit(name).alias("zone"),
+                bronze.agg(F.count("*")).scalar().alias("rows_in"),
+                zone.read().agg(F.count("*")).scalar().alias("rows_out"),
+                "files",
+            )
+            for name, zone in (("bronze", self.bronze), ("silver", self.silver))
         ]
         self.manifest.replace(entries[0].union(entries[1]))
 

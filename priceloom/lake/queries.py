@@ -1,6 +1,7 @@
 """The lake jobs with their standard parameters, run on the tables of a data folder."""
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from priceloom.functions.times import moment
 from priceloom.lake import dumps, ingest, trials
 from priceloom.lake.product_exports import convert_exports
-from priceloom.lake.upkeep import SnapshotLake, copy_report, retention_report
+from priceloom.lake.upkeep import SnapshotLake, retention_report
 from priceloom.session import concurrently
 from priceloom.sources.formats import CSV
 from priceloom.sources.lines import unpack_lines
-from priceloom.sources.scratch import output_folder
+from priceloom.sources.scratch import output_folder, scratch_folder
 from priceloom.sources.tables import read_for_parsing, read_table
 from priceloom.sources.versioned import VersionedTable
 
@@ -106,10 +107,10 @@ def lake_compact_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_folder(spark, "compaction")
     lake = SnapshotLake(spark, f"{root}/lake")
     lake.append_by_day(read_table(spark, data_dir, "price_snapshots"))
-    fragmented = lake.table.read()
+    before = lake.files().select("month", F.col("files").alias("files_before"))
     lake.compact()
-    report = copy_report(fragmented, lake.publish(f"{root}/copy"))
-    return VersionedTable(spark, f"{root}/report").replace(report).drop("bytes")
+    report = VersionedTable(spark, f"{root}/report").replace(lake.publish(f"{root}/copy").join(before, "month"))
+    return report.withColumn("files_after", F.col("files")).drop("files", "bytes")
 
 
 def lake_retention_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,14 +128,11 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = output_folder(spark, "silver")
-
     def as_csv(table: str) -> str:
-        CSV.write(read_table(spark, data_dir, table), f"{root}/{table}")
-        return f"{root}/{table}"
-
-    inputs = concurrently(
-        spark,
-        [lambda: unpack_lines(_dump_lines(spark, data_dir)), lambda: as_csv("scrape_sources"), lambda: as_csv("categories")],
-    )
-    return ingest.build_silver_lake(spark, *inputs, root)
+        location = f"{scratch_folder(spark, 'csv')}/{table}"
+        CSV.write(read_table(spark, data_dir, table), location)
+        return location
+
+    as_lines = partial(unpack_lines, _dump_lines(spark, data_dir))
+    inputs = concurrently(spark, [as_lines, partial(as_csv, "scrape_sources"), partial(as_csv, "categories")])
+    return ingest.build_silver_lake(spark, *inputs, output_folder(spark, "silver"))

@@ -11,7 +11,7 @@ from priceloom.lake.upkeep import captured_between, with_month
 from priceloom.operators.joins import union_all
 from priceloom.session import concurrently
 from priceloom.sources.formats import CSV, JSON_LINES, parquet
-from priceloom.sources.layout import row_group_skipping, sorted_across_files
+from priceloom.sources.layout import data_files, row_group_skipping, sorted_across_files
 from priceloom.sources.scratch import stage
 
 FORMAT_VARIANTS = {
@@ -34,7 +34,7 @@ def compare_formats(records: DataFrame, root: str) -> DataFrame:
     def write_and_measure(variant: str) -> DataFrame:
         location = f"{root}/{variant}"
         FORMAT_VARIANTS[variant].write(records, location)
-        size = spark.read.format("binaryFile").load(location).agg(F.sum("length")).scalar()
+        size = data_files(spark, [location]).agg(F.sum("length")).scalar()
         return (
             FORMAT_VARIANTS[variant]
             .read(spark, location, records.schema)
@@ -59,6 +59,7 @@ def compare_layouts(
     """Write snapshots unsorted, sorted, and sorted by month; show what a query on one source and period skips."""
     spark = snapshots.sparkSession
     file_format = parquet(row_group_rows=row_group_rows)
+    probed_ranges = {"source_id": (source_id, source_id), "captured_at": (first, last)}
     layouts = [
         ("unsorted", snapshots, None),
         ("sorted", sorted_across_files(snapshots, *SOURCE_ORDER), None),
@@ -72,7 +73,7 @@ def compare_layouts(
         figures = [
             stored.agg(F.count("*").alias("total_rows")),
             hits.agg(F.count("*").alias("probe_rows"), total("price").alias("probe_price_sum")),
-            row_group_skipping(stored, {"source_id": (source_id, source_id), "captured_at": (first, last)}),
+            row_group_skipping(data_files(spark, [f"{root}/{layout}"]), probed_ranges),
         ]
         return union_all(figures).select(F.lit(layout).alias("layout"), "*")
 

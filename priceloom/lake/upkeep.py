@@ -60,28 +60,43 @@ class SnapshotLake:
 
         return union_all(map(summary, self.table.versions()))
 
+    def files(self) -> DataFrame:
+        """The ``files`` and ``bytes`` that each month has now."""
+        return file_inventory(self.spark, self.table.folders(), "month")
+
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the months whose number of files can be at least halved, and return those months."""
-        stored = self.table.read()
         wanted_files = {
             month.month: wanted
-            for month in file_inventory(stored, "month").collect()
+            for month in self.files().collect()
             if 2 * (wanted := math.ceil(month.bytes / target_file_bytes)) <= month.files
         }
         if wanted_files:
             files_of_month = F.create_map(*(F.lit(part) for entry in wanted_files.items() for part in entry))
             new_file = F.pmod(F.hash("snapshot_id"), files_of_month[F.col("month")])
-            rows = stored.where(F.col("month").isin(*wanted_files))
+            rows = self.table.read().where(F.col("month").isin(*wanted_files))
             self.table.replace_partitions(
                 rows.repartition(sum(wanted_files.values()), "month", new_file), wanted_files, rebalance=False
             )
         return sorted(wanted_files)
 
     def publish(self, target: str) -> DataFrame:
-        """Copy the current rows to a new plain Parquet folder, partitions kept and nothing shuffled; return it."""
+        """Copy the current rows to a new plain Parquet folder, partitions kept and nothing shuffled.
+
+        Returns each month's content, files and bytes as read from the copy.
+        """
         stored = self.table.read()
         PARQUET.write(stored, target, "month")
-        return PARQUET.read(self.spark, target, stored.schema)
+        return (
+            PARQUET.read(self.spark, target, stored.schema)
+            .groupBy("month")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("snapshot_id").alias("distinct_snapshots"),
+                total("price").alias("price_sum"),
+            )
+            .join(file_inventory(self.spark, [target], "month"), "month")
+        )
 
     def newest(self) -> datetime | None:
         """The greatest capture time, from the last month alone."""
@@ -108,15 +123,3 @@ def retention_report(before: DataFrame, after: DataFrame, now: datetime, recent:
         .join(fresh, "month", "left")
         .fillna(0)
     )
-
-
-def copy_report(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """Per month: the content and bytes of the copy, and its number of files beside that of the original."""
-    content = copy.groupBy("month").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("snapshot_id").alias("distinct_snapshots"),
-        total("price").alias("price_sum"),
-    )
-    before = file_inventory(original, "month").select("month", F.col("files").alias("files_before"))
-    after = file_inventory(copy, "month").select("month", F.col("files").alias("files_after"), "bytes")
-    return content.join(before, "month").join(after, "month")

@@ -5,7 +5,8 @@ from priceloom.functions.sql import WHITE_SPACE
 ACCESS_LOG_REPORT_SQL = r"""
 WITH parsed AS (
     SELECT unnest(regexp_extract(
-        line, '^(\d+\.\d+\.\d+\.\d+) - - \[[^\]"]+\] "([^ "]+) ([^ "]+) HTTP/1\.1" (\d{3}) \d+ "-" "[^"]*" (\d+(?:\.\d+)?)$',
+        line, '^(\d+\.\d+\.\d+\.\d+) - - \[[^\]"]+\] "([^ "]+) ([^ "]+) HTTP/1\.1"'
+              || ' (\d{3}) \d+ "-" "[^"]*" (\d+(?:\.\d+)?)$',
         ['ip', 'method', 'path', 'status', 'duration']))
     FROM landing_lines WHERE file_name LIKE '%.log'
 ),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,7 @@ def target_encoding_trial(snapshots: DataFrame) -> DataFrame:
             F.avg(target).alias("leaky_encoding"),
         )
     )
-    overall = F.lit(products.agg(ratio(F.sum("train_sum"), F.sum("train_count"))).first()[0])
+    overall = F.lit(products.agg(ratio(F.sum("train_sum"), F.sum("train_count"))).first()[0]).cast("double")
     own = trains.cast("int")
     features = {
         "train_encoding": F.coalesce(ratio(F.col("train_sum") - own * target, F.col("train_count") - own), overall),
@@ -94,22 +94,25 @@ def _with_gaps(name: str) -> dict[str, Column]:
 def _held_out_predictions(
     examples: DataFrame, models: Mapping[str, Sequence[str]], categorical: Sequence[str]
 ) -> DataFrame:
-    """Fit a standardized ridge regression for each named list of features; unseen categories encode as zeros."""
+    """Fit a standardized ridge regression for each named list of features; unseen categories encode as zeros.
+
+    Without any training row the predictions are null.
+    """
     used = dict.fromkeys(name for features in models.values() for name in features)
     examples = stage(examples.select("snapshot_id", "log_price", "held_out", *used))
     indexes, indicators = ([f"{name}_{form}" for name in categorical] for form in ("index", "indicators"))
-    encoder = Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(categorical), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-        ]
-    )
-    encoded = encoder.fit(examples.where(~F.col("held_out"))).transform(examples)
+    trains = ~F.col("held_out")
+    indexer = StringIndexer(inputCols=list(categorical), outputCols=indexes, handleInvalid="keep")
+    categories = indexer.fit(examples.where(trains))
+    if not all(categories.labelsArray):
+        return examples.where("held_out").withColumns(dict.fromkeys(models, F.lit(None).cast("double")))
+    indexed = categories.transform(examples)
+    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(indexed.where(trains)).transform(indexed)
 
     def fit(name: str) -> PipelineModel:
         inputs = [f"{feature}_indicators" if feature in categorical else feature for feature in models[name]]
         assembler = VectorAssembler(inputCols=inputs, outputCol=f"{name}_features")
-        training = assembler.transform(encoded.where(~F.col("held_out")))
+        training = assembler.transform(encoded.where(trains))
         width = training.schema[f"{name}_features"].metadata["ml_attr"]["num_attrs"]
         # Both fit the same model, but the generalized one spends no second pass on a training summary.
         estimator = GeneralizedLinearRegression if width <= MAX_ONE_PASS_FEATURES else LinearRegression

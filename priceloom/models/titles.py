@@ -30,11 +30,17 @@ class TitleClassifier:
             NaiveBayes(featuresCol="_features", labelCol="_label", rawPredictionCol="", smoothing=smoothing),
         ]
         labels = StringIndexer(inputCol="category", outputCol="_label").fit(examples)
-        self._model = Pipeline(stages=stages).fit(labels.transform(examples))
+        self._model = Pipeline(stages=stages).fit(labels.transform(examples)) if labels.labels else None
         self._names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, always one seen in training, and its probability as ``category_confidence``."""
+        """Add ``predicted_category``, always one seen in training, and its probability as ``category_confidence``.
+
+        A classifier that had nothing to learn from predicts null with a confidence of 0.
+        """
+        if self._model is None:
+            unknown = {"predicted_category": F.lit(None).cast("string"), "category_confidence": F.lit(0.0)}
+            return products.withColumns(unknown)
         scored = self._names.transform(self._model.transform(_with_words(products)))
         confidence = F.array_max(vector_to_array("probability")).alias("category_confidence")
         return scored.select(*products.columns, "predicted_category", confidence)

@@ -18,7 +18,9 @@ _HIT_DDL = "query_id bigint, id bigint, similarity double"
 _MATRIX_PRODUCT_ERROR = 1e-12
 
 
-def nearest_vectors(queries: DataFrame, corpus: DataFrame, length: int, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_vectors(
+    queries: DataFrame, corpus: DataFrame, length: int, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The ``k`` nearest rows of ``corpus`` for each query, as ``query_id``, ``id``, ``similarity`` and ``rank``.
 
     Both sides have an integer ``id`` and a ``vector``; unusable vectors are ignored, and ties go to the lesser id.

@@ -25,6 +25,7 @@ from priceloom.functions.times import epoch_micros
 from priceloom.operators.joins import join_null_safe
 from priceloom.operators.series import Series
 from priceloom.operators.slicing import SLICE
+from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 from priceloom.sources.tables import literal_rows
 
@@ -62,6 +63,8 @@ def replay(events: DataFrame, keys: Sequence[str], time: str, event_id: str, rul
         # One row per slice, and the number of slices is tied to the number of shuffle partitions.
         rows = join_null_safe(rows, F.broadcast(_entry_states(series, rule)), series.slice_keys, "left")
         entry = F.coalesce("_entry", entry)
+    # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *series.slice_keys)
     is_first = F.row_number().over(Window.partitionBy(*series.slice_keys).orderBy(*order)) == 1
     walked = rows.withColumn("_entry", F.when(is_first, entry)).sortWithinPartitions(*series.slice_keys, *order)
 

@@ -33,8 +33,9 @@ def similarity_links(
     usable = vectors.where(is_usable(F.col("vector"), length))
     originals = stage(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     count, most_copies = originals.agg(F.count("*"), F.max("copies")).first()
-    members = stage(_hashed(originals, _rotations(count, length, threshold, recall)))
-    edges = _bucket_edges(members.select("id", "vector", F.explode("buckets").alias("bucket")), threshold, max_tile_rows)
+    hashed = stage(_hashed(originals, _rotations(count, length, threshold, recall)))
+    members = hashed.select("id", "vector", F.explode("buckets").alias("bucket"))
+    edges = _bucket_edges(members, threshold, max_tile_rows)
     if count and most_copies > 1:
         copied = originals.where(F.col("copies") > 1).select("vector", F.col("id").alias("other"))
         edges.append(lookup(usable, copied, ["vector"], "inner").select("id", "other"))
@@ -77,10 +78,10 @@ def _hashed(vectors: DataFrame, rotations: np.ndarray) -> DataFrame:
 
 
 def _bucket_edges(members: DataFrame, threshold: float, max_tile_rows: int) -> list[DataFrame]:
-    """Spanning edges of every bucket, from tasks that never hold more than ``max_tile_rows`` vectors.
+    """Spanning edges of every bucket, from tasks that never hold more than about ``max_tile_rows`` vectors.
 
     A bucket is crowded mostly by near copies. Those that link to its pivot form a core, which is connected already.
-    Core and rest are cut into shards, and each shard of the rest meets every other shard in a tile.
+    Only links that involve the rest have yet to be found.
     """
     crowded = stage(members.groupBy("bucket").count().where(F.col("count") > max_tile_rows).select("bucket"))
     if crowded.isEmpty():
@@ -88,28 +89,40 @@ def _bucket_edges(members: DataFrame, threshold: float, max_tile_rows: int) -> l
 
     crowd = members.join(crowded, "bucket", "left_semi")
     pivots = crowd.groupBy("bucket").agg(F.min_by(F.struct("id", "vector"), F.xxhash64("id", "bucket")).alias("pivot"))
-    in_core = cosine(F.col("vector"), F.col("pivot.vector")) >= threshold
-    crowd = stage(
-        lookup(crowd, pivots, ["bucket"]).withColumn("other", F.when(in_core, F.col("pivot.id"))).drop("pivot")
-    )
-    is_rest = F.col("other").isNull()
-    shard_counts = crowd.groupBy("bucket").agg(
+    similarity = cosine(F.col("vector"), F.col("pivot.vector"))
+    angle = F.acos(F.greatest(F.least(similarity, F.lit(1.0)), F.lit(-1.0)))
+    measured = lookup(crowd, pivots, ["bucket"]).withColumns({"other": F.col("pivot.id"), "angle": angle})
+    crowd = stage(measured.drop("pivot"))
+    reach = math.acos(threshold)
+    return [
+        _tile_edges(members.join(crowded, "bucket", "left_anti"), ["bucket"], threshold),
+        crowd.where(F.col("angle") <= reach).select("id", "other"),
+        _tile_edges(_tiles(crowd, reach, max_tile_rows), ["bucket", "low", "high"], threshold),
+    ]
+
+
+def _tiles(crowd: DataFrame, reach: float, max_tile_rows: int) -> DataFrame:
+    """Cut core and rest into shards, and let each shard of the rest meet every other shard in a tile.
+
+    Two vectors whose angles to the pivot differ by more than ``reach`` cannot be linked. That rules out the core
+    members that lie close to the pivot, which near copies do.
+    """
+    angle = F.col("angle")
+    is_rest = angle > reach
+    gaps = crowd.where(is_rest).groupBy("bucket").agg(F.min(angle).alias("nearest_rest"))
+    exposed = lookup(crowd, gaps, ["bucket"], "inner").where(angle >= F.col("nearest_rest") - reach)
+    shard_counts = exposed.groupBy("bucket").agg(
         F.ceil(2 * F.count_if(is_rest) / max_tile_rows).alias("rest_shards"),
         F.ceil(2 * F.count_if(~is_rest) / max_tile_rows).alias("core_shards"),
     )
-    rest_shards, core_shards, shard = F.col("rest_shards"), F.col("core_shards"), F.col("shard")
-    spread = F.xxhash64("id")
-    tiles = (
-        lookup(crowd, shard_counts.where(rest_shards > 0), ["bucket"], "inner")
-        .withColumn("shard", F.when(is_rest, F.pmod(spread, rest_shards)).otherwise(rest_shards + F.pmod(spread, core_shards)))
+    rest_shards, core_shards, spread = F.col("rest_shards"), F.col("core_shards"), F.xxhash64("id")
+    shard = F.when(is_rest, F.pmod(spread, rest_shards)).otherwise(rest_shards + F.pmod(spread, core_shards))
+    return (
+        lookup(exposed, shard_counts, ["bucket"])
+        .withColumn("shard", shard)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), rest_shards + is_rest.cast("int") * core_shards - 1)))
-        .withColumns({"low": F.least(shard, "partner"), "high": F.greatest(shard, "partner")})
+        .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
     )
-    return [
-        _tile_edges(members.join(crowded, "bucket", "left_anti"), ["bucket"], threshold),
-        crowd.where(~is_rest).select("id", "other"),
-        _tile_edges(tiles, ["bucket", "low", "high"], threshold),
-    ]
 
 
 def _tile_edges(members: DataFrame, tile: list[str], threshold: float) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_null_safe
 from priceloom.operators.parsing import evaluate_once
+from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 
 SLICE = "_slice"
@@ -50,8 +51,8 @@ def with_sorted_position(
     """
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(longest.bit_length())):
-        further = F.col(name) + 2**power
-        element = F.get(values, further - 1)
+        further = F.col(name).bitwiseOR(2**power)
+        element = F.get(values, F.col(name).bitwiseOR(2**power - 1))
         is_passed = element >= probe if descending else element <= probe
         rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
     return evaluate_once(rows, **{name: F.col(name)})
@@ -59,10 +60,10 @@ def with_sorted_position(
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> DataFrame | None:
     """The sorted ``_cuts`` of each hot key, stored so that every task and every retry sees the same ones."""
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     row_count = rows.count()
-    partition_rows = row_count // int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    partition_rows = row_count // shuffle_partitions(spark)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_rows, partition_rows // SLICES_PER_PARTITION)
     if row_count <= 2 * slice_rows:
         return None

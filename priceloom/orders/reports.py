@@ -45,6 +45,7 @@ def support_view(orders: DataFrame, lines: DataFrame, products: DataFrame, limit
     sortable = F.struct(*nulls_last, F.struct("product_title", "quantity", "line_price").alias("line"))
     nested = (
         lines.join(products, "product_id", "left")
+        .join(latest, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(sortable))["line"].alias("order_lines"))
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shuffle_balance(rows: DataFrame, keys: Sequence[str], row_id: str, salts: Sequence[int], partitions: int) -> DataFrame:
+def shuffle_balance(
+    rows: DataFrame, keys: Sequence[str], row_id: str, salts: Sequence[int], partitions: int
+) -> DataFrame:
     """For each candidate key and number of salts: the fullest of ``partitions`` hash partitions against the mean.
 
     One salt is the plain shuffle. All candidates are measured in one scan that shuffles only counts.

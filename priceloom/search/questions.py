@@ -90,6 +90,23 @@ class CatalogIndex:
         return understood.join(results, "known").select("question_id", "citations")
 
 
+def score_answers(answers: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per kind of fact: how often the right product was cited, was cited first, and the answer was right.
+
+    ``expected`` has each ``question_id`` with its ``product_id`` and its ``truth``, null if the catalog lacks it.
+    """
+    outcomes = {
+        "citation_hit_rate": F.array_contains("citations", F.col("product_id")),
+        "first_citation_rate": F.get("citations", 0).eqNullSafe(F.col("product_id")),
+        "answer_accuracy": F.col("answer").eqNullSafe(F.col("truth")),
+    }
+    return (
+        answers.join(expected, "question_id")
+        .groupBy("fact")
+        .agg(F.count("*").alias("questions"), *(F.avg(hit.cast("int")).alias(name) for name, hit in outcomes.items()))
+    )
+
+
 def render(products: DataFrame) -> DataFrame:
     """Each product's known ``facts`` as a map of texts, and the same as a ``document`` of one line per fact."""
     plain = {

@@ -16,21 +16,29 @@ def chunk_documents(documents: DataFrame, size: int, overlap: int) -> DataFrame:
     split = evaluate_once(documents.select("doc_id", "text"), words=words(F.col("text"))).where(F.size("words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - overlap - 1, F.lit(0)), F.lit(size - overlap))
     chunk = F.slice("words", F.col("first_word") + 1, size)
-    return split.select("doc_id", "words", F.posexplode(starts).alias("chunk_no", "first_word")).select(
-        "doc_id", "chunk_no", "first_word", F.size(chunk).alias("word_count"), F.array_join(chunk, " ").alias("chunk_text")
+    return (
+        split.select("doc_id", "words", F.posexplode(starts).alias("chunk_no", "first_word"))
+        .withColumns({"word_count": F.size(chunk), "chunk_text": F.array_join(chunk, " ")})
+        .drop("words")
     )
 
 
 def judged_retrieval(queries: DataFrame, corpus: DataFrame, length: int, k: int) -> DataFrame:
-    """The ``k`` nearest vectors per query. One ``is_relevant`` if its ``label`` is the query's id; any makes a ``hit``."""
+    """The ``k`` nearest vectors per query.
+
+    One ``is_relevant`` if its ``label`` is the query's id, and any relevant one makes the query a ``hit``.
+    """
+    is_relevant = is_true(F.col("label") == F.col("query_id"))
     return (
         nearest_vectors(queries, corpus, length, k)
         .join(corpus.select("id", "label"), "id")
-        .select("query_id", "rank", "id", "similarity", is_true(F.col("label") == F.col("query_id")).alias("is_relevant"))
+        .select("query_id", "rank", "id", "similarity", is_relevant.alias("is_relevant"))
         .withColumn("hit", F.bool_or("is_relevant").over(Window.partitionBy("query_id")))
     )
 
 
 def hit_rate(judged: DataFrame) -> DataFrame:
     """One row: the number of queries and the share of them with a hit."""
-    return judged.where(F.col("rank") == 1).agg(F.count("*").alias("queries"), F.avg(F.col("hit").cast("int")).alias("hit_rate"))
+    return judged.where(F.col("rank") == 1).agg(
+        F.count("*").alias("queries"), F.avg(F.col("hit").cast("int")).alias("hit_rate")
+    )

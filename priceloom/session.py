@@ -6,14 +6,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results depend on these.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A repeated key is valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a value that the session already has is left alone.
+PREFERRED_SETTINGS = {
     # The default INT96 encoding has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting both sides where every partition of one side measures at most this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streams remember every event that they have seen, which outgrows the heap; checkpoints hold changes only.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +32,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-TUNING_SETTINGS = {
+# These cannot be changed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,20 +44,27 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Apply the required and preferred settings to a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("priceloom").config(map={**TUNING_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("priceloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
 

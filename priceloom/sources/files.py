@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self.exists():

@@ -1,11 +1,11 @@
 """How rows are arranged in files, and what the written files say about it."""
 
-from collections.abc import Iterator, Mapping
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,31 +19,30 @@ def sorted_across_files(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def file_inventory(stored: DataFrame, *groups: str) -> DataFrame:
-    """``rows``, ``files`` and ``bytes`` of the files behind a freshly read table, per partition value."""
-    per_file = stored.groupBy(*groups, "_metadata.file_path", "_metadata.file_size").count()
-    return per_file.groupBy(*groups).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
-        F.count("*").alias("files"),
-        F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes"),
-    )
+def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` and ``length`` of every data file below ``folders``. No file is opened."""
+    return spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True).select("path", "length")
+
+
+def file_inventory(spark: SparkSession, folders: Sequence[str], partition: str) -> DataFrame:
+    """The number of data ``files`` below ``folders`` and their ``bytes``, per value in a ``partition=`` name."""
+    value = F.regexp_extract("path", f".*/{re.escape(partition)}=([^/]*)/", 1).alias(partition)
+    return data_files(spark, folders).groupBy(value).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def row_group_skipping(stored: DataFrame, ranges: Mapping[str, tuple[object, object]]) -> DataFrame:
-    """Count a Parquet table's ``row_groups`` and the ``matching_row_groups`` that a filter has to open.
+def row_group_skipping(files: DataFrame, ranges: Mapping[str, tuple[object, object]]) -> DataFrame:
+    """Count the ``row_groups`` of Parquet ``data_files`` and the ``matching_row_groups`` that a filter has to open.
 
     ``ranges`` gives the closed range that the filter wants of each column. Tasks read the file footers.
     """
 
     def count_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["file_path"].to_pylist():
-                parts = urlsplit(uri)
-                footer = pq.read_metadata(unquote(parts.path) if parts.scheme == "file" else uri)
+            for path in batch["path"].to_pylist():
+                footer = pq.read_metadata(path.removeprefix("file:"))
                 matches = [_may_match(footer.row_group(n), ranges) for n in range(footer.num_row_groups)]
                 yield pa.record_batch([pa.array(matches, pa.bool_())], ["may_match"])
 
-    files = stored.select("_metadata.file_path").distinct()
     return files.mapInArrow(count_row_groups, "may_match boolean").agg(
         F.count("*").alias("row_groups"), F.count_if("may_match").alias("matching_row_groups")
     )

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from priceloom.operators.joins import lookup
 from priceloom.operators.series import Series
+from priceloom.sources.files import Folder
 from priceloom.sources.scratch import scratch_folder, stage
 
 LINE_SEPARATOR = "\n"
@@ -17,8 +19,13 @@ def read_lines(spark: SparkSession, location: str, partitions: str | None = None
 
     ``partitions`` declares the columns that sub-folder names carry, like ``dt date``.
     """
-    reader = spark.read.schema(f"line string, {partitions}" if partitions else "line string")
-    return reader.text(location, lineSep=LINE_SEPARATOR).withColumn("file_name", F.col("_metadata.file_path"))
+    schema = StructType.fromDDL(f"line string, {partitions}" if partitions else "line string")
+    if partitions and not Folder(spark, location).names():
+        # Without a sub-folder, Spark would take the partition columns for content that text files cannot have.
+        lines = spark.read.text(location).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    else:
+        lines = spark.read.schema(schema).text(location, lineSep=LINE_SEPARATOR)
+    return lines.withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def number_lines(lines: DataFrame, within: Sequence[str] = ("file_name",)) -> DataFrame:

@@ -25,13 +25,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, spreading it out if it is too small to split."""
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Read a table whose rows are costly to process, spreading it out if it is too small to split.
+
+    With an ``order`` it is spread in ranges of those columns, so that neighbouring rows stay in one task.
+    """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     size = Folder(spark, _location(data_dir, name)).size_bytes()
     tasks = min(cores, size // PARSING_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SELF_SPREADING_BYTES_PER_CORE else rows
+    if tasks <= 1 or size >= cores * SELF_SPREADING_BYTES_PER_CORE:
+        return rows
+    return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -54,12 +54,13 @@ class VersionedTable:
         self._data = f"{root}/data"
         self._versions = Folder(spark, f"{root}/versions")
         self._commit_lock = threading.Lock()
+        self._last_seen: int | None = None
 
     def versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._versions.names()]
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._latest_number() >= 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest, with the schema that it had then."""
@@ -146,8 +147,16 @@ class VersionedTable:
             state = _Version(last.number + 1, schema.jsonValue(), folders, batches)
             self._versions.publish_text(_file_name(state.number), json.dumps(asdict(state)))
 
+    def _latest_number(self) -> int:
+        """Versions are listed only once, as a stream that has run for months has very many."""
+        number = max(self.versions(), default=-1) if self._last_seen is None else self._last_seen
+        while self._versions.has(_file_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _load(self, version: int | None = None) -> _Version:
-        number = max(self.versions(), default=-1) if version is None else version
+        number = self._latest_number() if version is None else version
         return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number >= 0 else _Version()
 
 
@@ -175,7 +184,9 @@ class MergedTable:
         return self._combine(self.stored.read())
 
 
-def replace_tables(root: str, tables: Mapping[str, DataFrame], file_format: FileFormat = PARQUET) -> dict[str, DataFrame]:
+def replace_tables(
+    root: str, tables: Mapping[str, DataFrame], file_format: FileFormat = PARQUET
+) -> dict[str, DataFrame]:
     """Replace the named tables under ``root``, side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
     targets = (VersionedTable(spark, f"{root}/{name}", file_format=file_format) for name in tables)

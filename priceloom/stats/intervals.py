@@ -61,7 +61,8 @@ def interval_widths(
     """Per category and sample size: the mean width of the t interval over ``repeats`` samples without replacement.
 
     The population is the prices of at most ``max_multiple`` times the median. They are the lowest ranks, so a
-    sample is drawn as ranks and looked up; the prices are never shuffled per sample.
+    sample is drawn as ranks and looked up; the prices are never shuffled per sample. Like the deviation of a sample,
+    ``population_stddev`` has the divisor n - 1.
     """
 
     def sample_ranks(random: np.random.Generator, sample_size: int, population_size: int) -> np.ndarray:
@@ -69,7 +70,8 @@ def interval_widths(
 
     prices = Distribution(snapshots, ["category"], "price")
     weight, offset = F.col("occurrences"), (F.col("price") - F.col("median")).cast("double")
-    variance = F.sum(weight * offset**2) / F.sum(weight) - (F.sum(weight * offset) / F.sum(weight)) ** 2
+    squared_deviations = F.sum(weight * offset**2) - F.sum(weight * offset) ** 2 / F.sum(weight)
+    variance = ratio(squared_deviations, F.sum(weight) - 1)
     experiments = stage(
         lookup(prices.counts, prices.quantiles({"median": 0.5}), ["category"])
         .where(F.col("price") <= max_multiple * F.col("median"))

@@ -9,7 +9,8 @@ SELECT count(*) AS n_obs, count(DISTINCT product_id) AS n_products, count(DISTIN
        count(DISTINCT category) AS n_categories, (SELECT count(*) FROM valid) AS n_valid,
        (SELECT median(x) FROM valid) AS valid_price_median, (SELECT avg(x) FROM valid) AS valid_price_mean,
        avg(CAST(price IS NULL AS INT)) AS null_price_rate,
-       (SELECT CAST(captured_at AS DATE) FROM price_snapshots GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS busiest_day
+       (SELECT CAST(captured_at AS DATE) FROM price_snapshots GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+           AS busiest_day
 FROM price_snapshots
 """
 

@@ -140,7 +140,9 @@ FEED_RECORD = {
 FEED_LINES = _json_variants(
     FEED_RECORD,
     *_each("price", 200, 200.004, 200.005, 0.004, 0, 1e30, True, None, ...),
-    *_each("price", "$1,299.00", "-£5.00", "€12.345", "1.299,00 EUR", "5 USD", "12.50", "$", "5,00 CHF", "$1" + "0" * 12),
+    *_each(
+        "price", "$1,299.00", "-£5.00", "€12.345", "1.299,00 EUR", "5 USD", "12.50", "$", "5,00 CHF", "$1" + "0" * 12
+    ),
     *_each("product_url", "/other/1", "", 5, None, ...),
     *_each("category", "unheard of", 5),
     *_each("currency", "usd", ["USD"]),
@@ -185,7 +187,10 @@ ENVELOPES = _json_variants(
     *_each("op", "d", "t", "C", 1, ...),
     *_each("ts_ms", "1", ...),
     *_each("after", None, "text", {"product_id": "1", "seller": 1, "in_stock": 0, "discount_pct": "AYag"}),
-    *({"after": {"price": price}} for price in ("", "!!", "BOI", "AA==", "gA==", "AOjUpQ//", "AOjUpRAA", "f////////w==", 5)),
+    *(
+        {"after": {"price": price}}
+        for price in ("", "!!", "BOI", "AA==", "gA==", "AOjUpQ//", "AOjUpRAA", "f////////w==", 5)
+    ),
 )
 
 API_RECORD = {
@@ -215,7 +220,21 @@ API_BODIES = _json_variants(
 PRICE_TEXTS = [
     *("$1,234.56", "usd 99.999", "1.234,56 €", "EUR 1 234,56", "1,234 CHF", "1,23,456 inr", "1,2 €", "1,234,56 €"),
     *("-$5", "$-5", "- $5", "-5 EUR", "$.5", "$5.", "$,50", "$-0.001", " $5\n", "5€", "$ 5 5"),
-    *("USD5", "5USD", "XYZ 5", "$5 USD", "$", "$.", "$1.2.3", "1,2.3,4 €", "1.2,3.4 €", "--$5", "$5-", "$٥", "$" + "9" * 17),
+    *(
+        "USD5",
+        "5USD",
+        "XYZ 5",
+        "$5 USD",
+        "$",
+        "$.",
+        "$1.2.3",
+        "1,2.3,4 €",
+        "1.2,3.4 €",
+        "--$5",
+        "$5-",
+        "$٥",
+        "$" + "9" * 17,
+    ),
 ]
 LISTING_ENTRY = {"sku": "awkward", "title": " A  \tb\u0085", "url": "　/a b\n", "list_price": "$1"}
 LISTINGS = [
@@ -240,9 +259,18 @@ FETCHES = _rows(
 LOG_LINE = '1.2.3.4 - - [01/Mar/2025:00:00:00 +0000] "GET /ü?price_usd=price HTTP/1.1" 599 0 "-" "" 7'
 CSV_LINE = "1,sku,,1.5,true,2025-13-45T99:00:00Z"
 LANDING_LINES = [
-    *({"file_name": "a.b.log", "line": line} for line in (LOG_LINE, f"{LOG_LINE}.", f" {LOG_LINE}", f"{LOG_LINE}\r", "")),
-    *({"file_name": "a.csv", "line": CSV_LINE.replace("1.5", price)} for price in ("007", "-0", "1.", "1e3", " 1", "1,5")),
-    *({"file_name": "a.csv", "line": line} for line in ("9" * 18 + CSV_LINE, f"٥{CSV_LINE}", f"{CSV_LINE}\r", ",,,,,", "")),
+    *(
+        {"file_name": "a.b.log", "line": line}
+        for line in (LOG_LINE, f"{LOG_LINE}.", f" {LOG_LINE}", f"{LOG_LINE}\r", "")
+    ),
+    *(
+        {"file_name": "a.csv", "line": CSV_LINE.replace("1.5", price)}
+        for price in ("007", "-0", "1.", "1e3", " 1", "1,5")
+    ),
+    *(
+        {"file_name": "a.csv", "line": line}
+        for line in ("9" * 18 + CSV_LINE, f"٥{CSV_LINE}", f"{CSV_LINE}\r", ",,,,,", "")
+    ),
     *({"file_name": name, "line": "priceprice"} for name in ("README", "a.LOG", "trailing.")),
 ]
 
@@ -283,7 +311,8 @@ TEXTS = [
     f"{MADE_UP_KEY} {MADE_UP_KEY},x{MADE_UP_KEY} {MADE_UP_KEY}0 _{MADE_UP_KEY}é AKIA{'X' * 16}",
     'API_KEY : "made-up-0123456789" token="short" secret="has white space in it" password="ChangeMe-0123456789"',
     "db://user:made-up@host db://user:@host db://:made-up@host db://a:b:c@host",
-    "-----BEGIN PRIVATE KEY----- -----BEGIN EC PRIVATE KEY----- -----BEGIN PUBLIC KEY----- -----BEGIN A B PRIVATE KEY-----",
+    "-----BEGIN PRIVATE KEY----- -----BEGIN EC PRIVATE KEY-----"
+    " -----BEGIN PUBLIC KEY----- -----BEGIN A B PRIVATE KEY-----",
 ]
 
 EXTRA_ROWS = {
@@ -307,5 +336,7 @@ EXTRA_ROWS = {
     "lineitem": ORDER_LINES,
     "events": USER_EVENTS,
     "documents": _rows("doc_id", {}, _each("text", *TEXTS)),
-    "embeddings": _rows("vec_id", {"label": 77}, _each("embedding", *[[0.3] * 64] * 5, [0.0] * 64, [nan] * 64, [1.0], None)),
+    "embeddings": _rows(
+        "vec_id", {"label": 77}, _each("embedding", *[[0.3] * 64] * 5, [0.0] * 64, [nan] * 64, [1.0], None)
+    ),
 }

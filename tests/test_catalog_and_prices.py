@@ -66,7 +66,10 @@ def test_the_change_only_history_cannot_shrink_further(spark, data_dir, root):
 
 
 def test_snapshot_batches_may_come_twice_and_in_any_order(spark, frame, root):
-    schema = "snapshot_id bigint, product_id bigint, source_id bigint, captured_at timestamp_ntz, price int, in_stock boolean"
+    schema = (
+        "snapshot_id bigint, product_id bigint, source_id bigint, captured_at timestamp_ntz, price int,"
+        " in_stock boolean"
+    )
     store = SnapshotStore(spark, root)
     for version, price in [(2, None), (1, 5), (2, None)]:
         store.merge(frame([(version, 1, 1, datetime(2025, 1, 1), price, True)], schema), f"batch-{version}")
@@ -89,6 +92,7 @@ def test_coverage_estimates_are_close(spark, awkward_dir):
 def test_the_balance_report_predicts_a_real_shuffle(spark, data_dir):
     shuffled = read_table(spark, data_dir, "price_snapshots").repartition(64, "product_id")
     fullest = shuffled.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    report = {row.salts: row for row in queries.shuffle_balance_report(spark, data_dir).where("key_name = 'product_id'").collect()}
+    by_product = queries.shuffle_balance_report(spark, data_dir).where("key_name = 'product_id'")
+    report = {row.salts: row for row in by_product.collect()}
     assert report[1].max_partition_rows == fullest
     assert report[64].skew_ratio < report[1].skew_ratio / 3

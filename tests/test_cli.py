@@ -116,3 +116,12 @@ def test_questions_are_answered_from_a_stored_index(spark, data_dir, tmp_path):
     main(["index-catalog", data_dir, str(tmp_path / "index")])
     main(["answer-questions", *(str(tmp_path / name) for name in ("index", "asked.json", "out"))])
     assert_rows(VersionedTable(spark, str(tmp_path / "out")).read().select("answer"), [(product.brand,)])
+
+
+def test_a_printed_cursor_leads_to_the_next_page(spark, data_dir, capsys):
+    def shown(*options: str) -> list[str]:
+        main(["show-page", data_dir, *options])
+        return capsys.readouterr().out.splitlines()
+
+    second = shown("--after", shown()[-1].split()[0])
+    assert len(second) == 100 and second == shown("--offset", "100")

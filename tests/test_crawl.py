@@ -132,7 +132,11 @@ def test_changes_between_crawls(spark, awkward_dir):
     for day, product, body in connect(awkward_dir).sql(statement).fetchall():
         crawls[day][product] = json.dumps(json.loads(body) | {"_nonce": None}, sort_keys=True)
     expected = [
-        (day, p, "new" if p not in old else "removed" if p not in new else "changed" if old[p] != new[p] else "unchanged")
+        (
+            day,
+            p,
+            "new" if p not in old else "removed" if p not in new else "changed" if old[p] != new[p] else "unchanged",
+        )
         for (_, old), (day, new) in pairwise(crawls.items())
         for p in old | new
     ]

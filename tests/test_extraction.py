@@ -113,11 +113,11 @@ def test_completeness_per_layout(spark, data_dir):
     statement = "SELECT CAST(fetched_at AS DATE), body FROM page_fetches WHERE kind = 'html' AND http_status = 200"
     groups = defaultdict(list)
     for day, body in connect(data_dir).sql(statement).fetchall():
-        page = Page(body)
+        page = Page(body or "")
         signs = {
             "linked_data": page.value("type", "application/ld+json"),
             "data_island": page.value("id", "__DATA__"),
-            "microdata": "itemprop" in body,
+            "microdata": any("itemprop" in element["attrs"] for element in page.elements),
         }
         groups[day, next(filter(signs.get, signs), "classes")].append(page_fields(body))
     expected = []
@@ -134,7 +134,8 @@ def test_the_crawl_run_judges_each_days_last_page(spark, data_dir):
             SELECT *, CAST(fetched_at AS DATE) AS day, {json_object("body")} AS j FROM page_fetches
             WHERE http_status = 200 AND product_id IS NOT NULL AND (kind = 'html' OR j IS NOT NULL)
             QUALIFY row_number() OVER (PARTITION BY day, product_id, kind ORDER BY fetched_at DESC, fetch_id DESC) = 1)
-        SELECT day, product_id, page.body, {json_number("api.j", "rating")}, {json_string("api.j", "shipping_info.carrier")}
+        SELECT day, product_id, page.body, {json_number("api.j", "rating")},
+               {json_string("api.j", "shipping_info.carrier")}
         FROM last page LEFT JOIN (FROM last WHERE kind = 'api') api USING (day, product_id) WHERE page.kind = 'html'"""
     expected = []
     for day, product_id, body, *details in connect(data_dir).sql(statement).fetchall():
@@ -148,5 +149,6 @@ def test_the_crawl_run_judges_each_days_last_page(spark, data_dir):
             "truncated": description is None or "[TRNC]" in description,
         }
         reason = next(filter(defects.get, defects), None)
-        expected.append((day, product_id, title, price, currency, reviews, reason, bool(reviews), *(details if reviews else [None] * 2)))
+        rendering = (True, *details) if reviews else (False, None, None)
+        expected.append((day, product_id, title, price, currency, reviews, reason, *rendering))
     assert_rows(queries.crawl_quality_run(spark, data_dir), expected)

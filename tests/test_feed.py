@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.feed import core, daily_load, silver, staging
-from priceloom.feed.store import FeedStore, MissingDayError
+from priceloom.feed.store import FeedStore, MissingDayError, RawFeed
 from priceloom.sources.lines import unpack_lines
 from tests.awkward_rows import FEED_RECORD
 from tests.comparison import assert_rows, rows_of
@@ -43,7 +43,9 @@ def test_the_daily_load_fills_every_table_and_a_rerun_changes_none(store, feed):
     )
     daily_load.load_days(store, lines, [FIRST, SECOND])
     assert_rows(store.read("lake").select("dt", "price"), [(FIRST, 12), (SECOND, 7)])
-    assert_rows(store.read("quarantine").select("stage", "reason"), [("contract", "currency,price"), ("ingest", "malformed")])
+    assert_rows(
+        store.read("quarantine").select("stage", "reason"), [("contract", "currency,price"), ("ingest", "malformed")]
+    )
     assert_rows(store.read("quarantine_alerts"), [(SECOND, 1, 1, 3, 2 / 3)])
     assert_rows(store.read("drift_alerts"), [(SECOND, "contract_drift", [("price", "wrong_type", 1.0)])])
     assert_rows(store.read("held_days").select("dt"), [(SECOND,)])
@@ -77,6 +79,12 @@ def test_a_missing_day_fails_the_run_and_keeps_what_is_stored(store, feed):
     assert "MissingDayError" in store.failure_alerts.read().first().error
 
 
+def test_a_raw_folder_without_any_day_is_a_missing_day_too(spark, store, tmp_path):
+    (tmp_path / "raw").mkdir()
+    with pytest.raises(MissingDayError):
+        daily_load.load_days(store, RawFeed(spark, str(tmp_path / "raw")).lines([FIRST]), [FIRST])
+
+
 def test_exactly_three_percent_raise_no_alert(store, feed):
     lines = feed(*[record(FIRST)] * 97, *[(FIRST, "")] * 3, *[record(SECOND)] * 96, *[(SECOND, "")] * 3)
     staging.stage_with_triage(store, lines, [FIRST, SECOND])
@@ -101,11 +109,15 @@ def test_a_later_load_updates_its_keys_and_keeps_the_others(store, feed):
     for lines in deliveries:
         core.run_gate(store, lines, [FIRST])
         core.upsert_core(store, store.read("accepted"), [FIRST])
-    assert_rows(store.read("core").select("product_url", "price"), [("/products/1", Decimal("9.99")), ("/products/2", 10)])
+    assert_rows(
+        store.read("core").select("product_url", "price"), [("/products/1", Decimal("9.99")), ("/products/2", 10)]
+    )
 
 
 def test_silver_days_keep_their_own_keys_and_types(store, feed):
-    lines = feed((FIRST, '{"price":1.5}'), (FIRST, '{ "price": 1.50 }'), (SECOND, '{"price":"$2","new":null,"Odd key":1}'))
+    lines = feed(
+        (FIRST, '{"price":1.5}'), (FIRST, '{ "price": 1.50 }'), (SECOND, '{"price":"$2","new":null,"Odd key":1}')
+    )
     raw_dir = unpack_lines(lines, folder_by="dt")
     for days in ([FIRST, SECOND], [FIRST]):
         silver.build_days(store, raw_dir, days)

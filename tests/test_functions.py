@@ -77,8 +77,12 @@ def test_a_null_condition_breaks_its_rule(frame):
 
 def test_calendar_keys_at_a_new_year(frame):
     rows = frame([(datetime(2025, 1, 1, 0, 14, 59, 999999),)], "t timestamp_ntz")
-    keys = (times.month_key, times.quarter_key, times.week_start, lambda t: times.window_start(t, timedelta(minutes=15)))
-    assert_rows(rows.select(*(key(rows.t) for key in keys)), [("2025-01", "2025-Q1", date(2024, 12, 30), datetime(2025, 1, 1))])
+    keys = (
+        times.month_key, times.quarter_key, times.week_start, lambda t: times.window_start(t, timedelta(minutes=15))
+    )
+    assert_rows(
+        rows.select(*(key(rows.t) for key in keys)), [("2025-01", "2025-Q1", date(2024, 12, 30), datetime(2025, 1, 1))]
+    )
 
 
 def test_going_back_by_months_stops_at_the_end_of_a_short_month():
@@ -87,7 +91,14 @@ def test_going_back_by_months_stops_at_the_end_of_a_short_month():
 
 @pytest.mark.parametrize(
     ("degrees", "tabulated"),
-    [(1, 12.7062047362), (2, 4.3026527297), (3, 3.1824463053), (10, 2.228138852), (49, 2.0095752371), (1000, 1.9623390808)],
+    [
+        (1, 12.7062047362),
+        (2, 4.3026527297),
+        (3, 3.1824463053),
+        (10, 2.228138852),
+        (49, 2.0095752371),
+        (1000, 1.9623390808),
+    ],
 )
 def test_t_critical_values_match_published_tables(degrees, tabulated):
     assert student_t_critical(degrees, 0.95) == pytest.approx(tabulated, rel=1e-10)

@@ -21,7 +21,9 @@ MONTH = "strftime(captured_at, '%Y-%m') AS month"
 
 def test_dumps_become_typed_records(spark, awkward_dir):
     def with_parsed_attrs(rows: list[tuple]) -> list[str]:
-        return sorted(repr((*row[:10], json.dumps(json.loads(row[10] or "null"), sort_keys=True), *row[11:])) for row in rows)
+        return sorted(
+            repr((*row[:10], json.dumps(json.loads(row[10] or "null"), sort_keys=True), *row[11:])) for row in rows
+        )
 
     statement = f"WITH {DUMP_RECORDS} SELECT * REPLACE ({iso_time('captured_at')} AS captured_at) FROM records"
     expected = connect(awkward_dir).sql(statement).fetchall()

@@ -18,14 +18,18 @@ VALID = """
 
 
 def test_class_scores(frame):
-    rows = frame([("a", "a"), ("a", "b"), ("b", "b"), ("b", None), ("c", "x"), (None, "a")], "truth string, guess string")
+    rows = frame(
+        [("a", "a"), ("a", "b"), ("b", "b"), ("b", None), ("c", "x"), (None, "a")], "truth string, guess string"
+    )
     macro = (2 / 3 + 0.5 + 0) / 3
     expected = [("a", 2, 1.0, 0.5, 2 / 3, macro), ("b", 2, 0.5, 0.5, 0.5, macro), ("c", 1, None, 0.0, 0.0, macro)]
     assert_rows(class_scores(rows, "truth", "guess"), expected)
 
 
 def test_the_classifier_is_accurate_on_held_out_products(spark, awkward_dir):
-    labelled = connect(awkward_dir).sql("SELECT product_id, category FROM products WHERE category IS NOT NULL").fetchall()
+    labelled = connect(awkward_dir).sql(
+        "SELECT product_id, category FROM products WHERE category IS NOT NULL"
+    ).fetchall()
     held_out = [row for row in labelled if hashlib.md5(str(row[0]).encode()).hexdigest() < "3333"]
     predictions = queries.title_category_classifier(spark, awkward_dir)
     assert_rows(predictions.drop("predicted_category"), held_out)
@@ -33,11 +37,20 @@ def test_the_classifier_is_accurate_on_held_out_products(spark, awkward_dir):
 
 
 def test_the_classifier_ignores_case_and_always_names_a_known_category(frame):
-    training = frame([("red kettle", "kitchen"), ("kettle", "kitchen"), ("red ball", "toys")], "title string, category string")
+    training = frame(
+        [("red kettle", "kitchen"), ("kettle", "kitchen"), ("red ball", "toys")], "title string, category string"
+    )
     predictions = TitleClassifier(training).predict(frame([("BALL",), ("unheard",), ("",)], "title string"))
     assert_rows(predictions.drop("category_confidence"), [("BALL", "toys"), ("unheard", "kitchen"), ("", "kitchen")])
 
 
+def test_models_without_training_rows_predict_null(spark, frame, data_dir):
+    unlabelled = frame([("kettle", None)], "title string, category string")
+    assert_rows(TitleClassifier(unlabelled).predict(unlabelled), [("kettle", None, None, 0.0)])
+    held_out = read_table(spark, data_dir, "price_snapshots").where(is_held_out("snapshot_id"))
+    assert_rows(prices.target_encoding_trial(held_out).select("prediction").distinct(), [(None,)])
+
+
 def test_target_encodings(spark, awkward_dir):
     statement = f"""
         WITH {VALID}
@@ -48,14 +61,18 @@ def test_target_encodings(spark, awkward_dir):
         FROM valid QUALIFY held_out"""
     predictions = queries.price_model_target_encoding(spark, awkward_dir)
     assert_matches_sql(predictions.drop("prediction", "leaky_prediction"), statement, awkward_dir)
-    honest, leaky = predictions.agg(r_squared("log_price", "prediction"), r_squared("log_price", "leaky_prediction")).first()
+    honest, leaky = predictions.agg(
+        r_squared("log_price", "prediction"), r_squared("log_price", "leaky_prediction")
+    ).first()
     assert 0.15 <= honest < leaky
 
 
 def test_held_out_prices_do_not_reach_the_honest_model(spark, data_dir):
     snapshots = read_table(spark, data_dir, "price_snapshots")
     tampered = snapshots.withColumn("price", F.col("price") * F.when(is_held_out("snapshot_id"), 50).otherwise(1))
-    original, after = (prices.target_encoding_trial(rows).select("snapshot_id", "prediction") for rows in (snapshots, tampered))
+    original, after = (
+        prices.target_encoding_trial(rows).select("snapshot_id", "prediction") for rows in (snapshots, tampered)
+    )
     assert_rows(after, rows_of(original))
 
 
@@ -69,7 +86,9 @@ def test_engineered_features_beat_the_baseline(spark, awkward_dir):
         FROM valid JOIN products USING (product_id) WHERE held_out"""
     predictions = queries.price_model_engineered_features(spark, awkward_dir)
     assert_matches_sql(predictions.drop("prediction", "baseline_prediction"), statement, awkward_dir)
-    full, baseline = predictions.agg(r_squared("log_price", "prediction"), r_squared("log_price", "baseline_prediction")).first()
+    full, baseline = predictions.agg(
+        r_squared("log_price", "prediction"), r_squared("log_price", "baseline_prediction")
+    ).first()
     assert full >= max(0.25, baseline + 0.15)
 
 

@@ -29,7 +29,10 @@ def skewed(frame):
     """Half of the rows have one key and a quarter have none; many times tie, and most values are null."""
     draw = random.Random(1)
     keys = ["hot"] * 1000 + [None] * 500 + [f"k{draw.randrange(100)}" for _ in range(500)]
-    rows = [(key, draw.choice([0, draw.randrange(50)]), n, n if draw.random() < 0.01 else None) for n, key in enumerate(keys)]
+    rows = [
+        (key, draw.choice([0, draw.randrange(50)]), n, n if draw.random() < 0.01 else None)
+        for n, key in enumerate(keys)
+    ]
     return frame(rows, "key string, time int, id int, value int")
 
 
@@ -94,12 +97,14 @@ def test_history_merges_instants_and_skips_empty_changes(frame, at_any_size):
 
 def test_asof_join_keeps_every_row_once(frame, at_any_size):
     draw = random.Random(2)
-    history = [(key, day(n), draw.choice([None, n])) for key in ("hot", "cold", None) for n in draw.sample(range(5, 90), 33)]
-    events = [(draw.choice(["hot", "hot", "cold", "unknown", None]), day(draw.randrange(100))) for _ in range(600)]
-    expected = [
-        (key, time, max(((since, v) for k, since, v in history if key and k == key and since <= time), default=(0, None))[1])
-        for key, time in events
+    history = [
+        (key, day(n), draw.choice([None, n])) for key in ("hot", "cold", None) for n in draw.sample(range(5, 90), 33)
     ]
+    events = [(draw.choice(["hot", "hot", "cold", "unknown", None]), day(draw.randrange(100))) for _ in range(600)]
+    expected = []
+    for key, time in events:
+        begun = [(since, value) for owner, since, value in history if key and owner == key and since <= time]
+        expected.append((key, time, max(begun)[1] if begun else None))
     joined = asof_join(
         frame([*events, ("hot", None)], "key string, time timestamp_ntz"),
         frame(history, "key string, valid_from timestamp_ntz, value int"),
@@ -125,7 +130,11 @@ def test_quantiles_and_ranks_are_exact(frame):
         prices.quantiles(fractions).select("key", "n", *(F.col(name).cast("double") for name in fractions)),
         [(key, len(values), *np.quantile(values, list(fractions.values())) / 100) for key, values in groups.items()],
     )
-    ranked = [(key, rank, Decimal(cents) / 100) for key, values in groups.items() for rank, cents in enumerate(sorted(values))]
+    ranked = [
+        (key, rank, Decimal(cents) / 100)
+        for key, values in groups.items()
+        for rank, cents in enumerate(sorted(values))
+    ]
     assert_rows(prices.at_ranks(frame([row[:2] for row in ranked], "key string, rank bigint")), ranked)
 
 

@@ -44,7 +44,9 @@ def test_the_report_month_reaches_the_scan(spark, data_dir):
 
 
 def test_a_cursor_reaches_the_scan(spark, data_dir):
-    page = paging.page(read_table(spark, data_dir, "products"), 10, paging.Cursor(datetime(2024, 6, 1), 5), category_id=3)
+    page = paging.page(
+        read_table(spark, data_dir, "products"), 10, paging.Cursor(datetime(2024, 6, 1), 5), category_id=3
+    )
     (pushed,) = plan_facts(page).pushed_filters
     assert "LessThan(created_at" in pushed and "EqualTo(category_id,3)" in pushed
 

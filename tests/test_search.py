@@ -9,7 +9,7 @@ from priceloom.operators.components import connected_components
 from priceloom.operators.nearest import nearest_vectors
 from priceloom.operators.similarity import similarity_links
 from priceloom.search import queries
-from priceloom.search.questions import CatalogIndex
+from priceloom.search.questions import CatalogIndex, score_answers
 from priceloom.search.retrieval import hit_rate, judged_retrieval
 from priceloom.sources.tables import read_table
 from tests.comparison import assert_rows, connect
@@ -50,13 +50,18 @@ def test_components_of_a_chain_a_hub_and_a_loop(frame):
 
 def test_duplicate_clusters_against_all_pairs(spark, awkward_dir):
     products = connect(awkward_dir).sql("SELECT product_id, title_embedding FROM products").fetchall()
-    links = all_links({n: v for n, v in products if v and len(v) == 32 and None not in v and any(v) and np.isfinite(v).all()})
+    links = all_links(
+        {n: v for n, v in products if v and len(v) == 32 and None not in v and any(v) and np.isfinite(v).all()}
+    )
     truth = least_reachable(links)
     found = queries.embedding_duplicate_clusters(spark, awkward_dir).collect()
     cluster = {row.product_id: row.cluster_id for row in found}
     sizes = Counter(cluster.values())
     assert len(found) == len(cluster) == len(products)
-    assert all(row.cluster_size == sizes[row.cluster_id] and cluster[row.cluster_id] == row.cluster_id <= row.product_id for row in found)
+    assert all(
+        row.cluster_size == sizes[row.cluster_id] and cluster[row.cluster_id] == row.cluster_id <= row.product_id
+        for row in found
+    )
     assert all(truth.get(product, product) == truth.get(root, root) for product, root in cluster.items())
     assert np.mean([cluster[a] == cluster[b] for a, b in links]) >= 0.95
 
@@ -72,7 +77,9 @@ def test_crowded_buckets_lose_no_link(frame):
     draw = np.random.default_rng(7)
     near_copies = unit(draw.standard_normal(8)) + draw.standard_normal((300, 8)) * draw.uniform(0, 0.4, (300, 1))
     vectors = frame(list(enumerate([*near_copies.tolist(), *draw.standard_normal((300, 8)).tolist()])), VECTORS)
-    whole, tiled = (least_reachable(similarity_links(vectors, 8, 0.9, max_tile_rows=rows).collect()) for rows in (1000, 100))
+    whole, tiled = (
+        least_reachable(similarity_links(vectors, 8, 0.9, max_tile_rows=rows).collect()) for rows in (1000, 100)
+    )
     assert tiled == whole
 
 
@@ -109,3 +116,12 @@ def test_questions_are_answered_from_the_cited_product(spark, frame, awkward_dir
     assert np.mean([n in row.citations for n, row in answers.items()]) >= 0.9
     assert np.mean([row.answer == branded[n].brand for n, row in answers.items()]) >= 0.9
     assert all(row.answer == branded[row.citations[0]].brand for row in answers.values() if row.answer)
+
+
+def test_answers_are_scored_by_citation_and_by_content(frame):
+    answers = frame(
+        [(1, "brand", "Acme", [8, 7]), (2, "brand", None, []), (3, "color", None, [9])],
+        "question_id int, fact string, answer string, citations array<bigint>",
+    )
+    truths = frame([(1, 7, "Acme"), (2, 5, "Acme"), (3, 9, None)], "question_id int, product_id bigint, truth string")
+    assert_rows(score_answers(answers, truths), [("brand", 2, 0.5, 0.0, 0.5), ("color", 1, 1.0, 1.0, 1.0)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from priceloom.session import concurrently
+from priceloom.session import concurrently, configure
 from priceloom.sources.formats import CSV, JSON_LINES
 from priceloom.sources.lines import number_lines, read_lines
 from priceloom.sources.scratch import shared_folder, stage
@@ -35,7 +35,9 @@ def test_every_version_stays_readable_with_its_own_schema(spark, frame, root):
 def test_a_failed_write_changes_nothing(spark, frame, root):
     table = VersionedTable(spark, root)
     table.replace(frame([(7,)], "id bigint"))
-    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(0, 100, 1, 4).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
     with pytest.raises(SparkRuntimeException):
         table.replace(failing)
     assert_rows(table.read(), [(7,)])
@@ -58,8 +60,18 @@ def test_concurrent_commits_keep_each_others_rows_and_columns(spark, frame, root
     assert (table.read().count(), sorted(table.read().columns)) == (6, [f"c{n}" for n in range(6)])
 
 
+def test_a_reader_sees_what_was_committed_after_it_first_looked(spark, frame, root):
+    reader, writer = VersionedTable(spark, root), VersionedTable(spark, root)
+    assert not reader.exists()
+    for value in (1, 2):
+        writer.append(frame([("a", value)], SCHEMA))
+    assert_rows(reader.read(), [("a", 1), ("a", 2)])
+
+
 def test_a_merged_table_skips_known_batches_also_after_folding(spark, frame, root):
-    table = MergedTable(spark, root, lambda rows: rows.groupBy("part").agg(F.sum("value").alias("value")), max_pending=2)
+    table = MergedTable(
+        spark, root, lambda rows: rows.groupBy("part").agg(F.sum("value").alias("value")), max_pending=2
+    )
     for number in (0, 1, 1, 2, 3, 2):
         table.merge(frame([("a", 1), ("a", 1)], SCHEMA), Batch("writer", number))
     assert_rows(table.read(), [("a", 8)])
@@ -75,7 +87,9 @@ def test_text_formats_keep_every_string(spark, frame, root, file_format):
 
 
 def test_json_lines_keep_microseconds_and_cents(spark, frame, root):
-    rows = frame([(datetime(2025, 7, 1, 1, 2, 3, 456789), Decimal("9999999999.99"))], "t timestamp_ntz, p decimal(12,2)")
+    rows = frame(
+        [(datetime(2025, 7, 1, 1, 2, 3, 456789), Decimal("9999999999.99"))], "t timestamp_ntz, p decimal(12,2)"
+    )
     assert_rows(VersionedTable(spark, root, file_format=JSON_LINES).replace(rows), rows.collect())
 
 
@@ -92,6 +106,14 @@ def test_lines_are_numbered_by_their_place_although_files_are_split(spark, tmp_p
     )
 
 
+def test_a_callers_own_tuning_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    names = ("session.timeZone", "parquet.outputTimestampType", "adaptive.forceOptimizeSkewedJoin")
+    assert [configure(session).conf.get(f"spark.sql.{name}") for name in names] == ["UTC", "INT96", "true"]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stage(spark.range(3)).inputFiles())
 

@@ -60,8 +60,11 @@ def test_interval_widths_match_brute_force_sampling(spark, awkward_dir, prices):
         for size in (size for size in queries.SAMPLE_SIZES if size <= len(population)):
             deviation = np.mean([draw.choice(population, size, replace=False).std(ddof=1) for _ in range(1000)])
             width = 2 * student_t_critical(size - 1, 0.95) * deviation / math.sqrt(size)
-            expected[category, size] = (len(population), pytest.approx(population.std()), pytest.approx(width, rel=0.1))
-    assert {row[:2]: row[2:] for row in rows_of(queries.confidence_width_by_sample_size(spark, awkward_dir))} == expected
+            expected[category, size] = (
+                len(population), pytest.approx(population.std(ddof=1)), pytest.approx(width, rel=0.1)
+            )
+    widths = rows_of(queries.confidence_width_by_sample_size(spark, awkward_dir))
+    assert {row[:2]: row[2:] for row in widths} == expected
 
 
 def test_the_crawler_trial(spark, awkward_dir):

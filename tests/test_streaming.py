@@ -33,7 +33,9 @@ def minute(number: int) -> datetime:
 @pytest.fixture
 def updates(frame):
     """Builds price events by seq; the greater the seq, the older the event."""
-    return lambda *seqs: frame([(n, n % 2, None, Decimal(n), "USD", True, minute(-100 * n)) for n in seqs], UPDATE_SCHEMA)
+    return lambda *seqs: frame(
+        [(n, n % 2, None, Decimal(n), "USD", True, minute(-100 * n)) for n in seqs], UPDATE_SCHEMA
+    )
 
 
 @pytest.fixture
@@ -123,7 +125,10 @@ def test_a_redelivered_change_never_revives_a_deleted_offer(spark, frame, root):
 def test_binary_decimals_of_any_width_round_trip(frame):
     counts = [0, 1, -1, 127, 128, -128, -129, 10**12 - 1, 1 - 10**12, 10**12, 2**63, -(2**63), 2**64 + 1]
     cases = [
-        (base64.b64encode(count.to_bytes(width, signed=True)).decode(), Decimal(count) / 100 if abs(count) < 10**12 else None)
+        (
+            base64.b64encode(count.to_bytes(width, signed=True)).decode(),
+            Decimal(count) / 100 if abs(count) < 10**12 else None,
+        )
         for count in counts
         for width in range(count.bit_length() // 8 + 1, 13)
     ]
