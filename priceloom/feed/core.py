@@ -35,7 +35,7 @@ def with_quarantine_reason(checked: DataFrame) -> DataFrame:
 
 def run_gate(store: FeedStore, lines: DataFrame, days: Sequence[date]) -> None:
     """Write the records that meet the contract to ``accepted`` and the others to ``contract_quarantine``."""
-    checked = stage(check_contract(parse_lines(lines_of(lines, days))).drop("record"))
+    checked = stage(check_contract(parse_lines(lines_of(lines, days))))
     failing = with_quarantine_reason(checked).where(F.col("stage") == "contract")
     store.replace_days(
         days, accepted=passing_records(checked), contract_quarantine=failing.select(*QUARANTINE_COLUMNS, "price")

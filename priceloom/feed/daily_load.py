@@ -22,7 +22,7 @@ def load_days(store: FeedStore, lines: DataFrame, days: Sequence[date]) -> None:
     """Stage, validate and load ``days``; write their lake partitions, mart rows and alerts, and audit the run."""
     with store.audited_run("daily_load", days):
         checked = check_contract(with_deviations(parse_lines(lines_of(lines, days))))
-        judged = stage(with_quarantine_reason(checked).drop("record"))
+        judged = stage(with_quarantine_reason(checked))
         if store.table(COMPLETED).exists():
             store.table(COMPLETED).drop_partitions(days)
         concurrently(

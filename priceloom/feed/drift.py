@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.feed.store import FeedStore
-from priceloom.feed.validation import ORIGINAL_FIELDS, keys_other_than
+from priceloom.feed.validation import ORIGINAL_FIELDS
 from priceloom.functions.json_records import has_value
 from priceloom.functions.json_values import as_number, is_present
 from priceloom.sources.scratch import stage
@@ -23,11 +23,11 @@ def with_deviations(parsed: DataFrame) -> DataFrame:
     readings = {name: (has_value(record, name), record[name]) for name in ORIGINAL_FIELDS}
     readings["price"] = (is_present(record["price"]), as_number(record["price"]))
     known = (
-        F.when(~is_filled, f"missing:{name}").when(value.isNull(), f"wrong_type:{name}")
+        F.when(~is_filled, f"missing:{name}").when(value.isNull(), f"wrong_type:{name}").otherwise("")
         for name, (is_filled, value) in readings.items()
     )
-    unknown = F.transform(keys_other_than(ORIGINAL_FIELDS), lambda key: F.concat(F.lit("unknown:"), key))
-    deviations = F.concat(F.array_compact(F.array(*known)), unknown)
+    unknown = F.transform("added_keys", lambda key: F.concat(F.lit("unknown:"), key))
+    deviations = F.concat(F.array_remove(F.array(*known), ""), unknown)
     return parsed.withColumn("deviations", F.when(record.isNotNull(), deviations))
 
 

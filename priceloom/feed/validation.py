@@ -1,7 +1,5 @@
 """The rules that feed records must meet: a quick triage on arrival, and the full data contract."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ RECORD_SCHEMA = (
 ORIGINAL_FIELDS = ("source_site", "product_url", "title", "category", "price", "currency", "in_stock", "scraped_at")
 CONTRACT_FIELDS = (*ORIGINAL_FIELDS, "seller_rating")
 CURRENCIES = ("USD", "EUR", "GBP")
+PARSED_COLUMNS = ("record", "price_number", "added_keys")
 
 # The highest plausible price in each category.
 PRICE_CEILINGS = {
@@ -42,13 +41,14 @@ _CODE_LAST = rf"-?(?:[0-9]{{1,3}}(?:\.[0-9]{{3}})++|[0-9]+)(?:,[0-9]+)? (?:{'|'.
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """``dt``, ``line_no``, the verbatim ``payload`` and its ``record``, which is null for a malformed line."""
-    return with_record(lines.select("dt", "line_no", F.col("line").alias("payload")), "payload", RECORD_SCHEMA)
-
+    """``dt``, ``line_no``, the verbatim ``payload`` and the ``PARSED_COLUMNS``.
 
-def keys_other_than(known: Sequence[str]) -> Column:
-    """The distinct top-level keys of a parsed line that are not ``known``."""
-    return F.array_except(F.json_object_keys("payload"), F.lit(list(known)))
+    ``record`` is null for a malformed line. ``price_number`` is the price if it came as a number, and
+    ``added_keys`` are the keys beyond the original ones.
+    """
+    parsed = with_record(lines.select("dt", "line_no", F.col("line").alias("payload")), "payload", RECORD_SCHEMA)
+    added_keys = F.array_except(F.json_object_keys("payload"), F.lit(list(ORIGINAL_FIELDS)))
+    return parsed.withColumns({"price_number": as_number(F.col("record.price")), "added_keys": added_keys})
 
 
 def triage(parsed: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def triage(parsed: DataFrame) -> DataFrame:
         "invalid_scraped_at": _is_on_feed_day(iso_instant(record["scraped_at"])),
     }
     stage = F.when(record.isNull(), "ingest").when(F.col("reason").isNotNull(), "validate")
-    judged = parsed.withColumn("price_number", as_number(record["price"])).withColumn("reason", first_broken(rules))
-    return judged.withColumn("stage", stage).drop("record", "price_number")
+    return parsed.withColumn("reason", first_broken(rules)).withColumn("stage", stage).drop(*PARSED_COLUMNS)
 
 
 def check_contract(parsed: DataFrame) -> DataFrame:
@@ -80,9 +79,10 @@ def check_contract(parsed: DataFrame) -> DataFrame:
         "currency": F.col("currency").isin(*CURRENCIES),
         "scraped_at": _is_on_feed_day(F.col("scraped_at")),
         "seller_rating": ~has_value(record, "seller_rating") | F.col("seller_rating").between(1, 5),
-        "unknown_key": F.size(keys_other_than(CONTRACT_FIELDS)) == 0,
+        "unknown_key": F.size(F.array_remove("added_keys", "seller_rating")) == 0,
     }
-    return evaluate_once(parsed, **typed).withColumn("failed_rules", F.when(record.isNotNull(), all_broken(rules)))
+    failed_rules = F.when(record.isNotNull(), all_broken(rules))
+    return evaluate_once(parsed, **typed).withColumn("failed_rules", failed_rules).drop(*PARSED_COLUMNS)
 
 
 def normalized_price(value: Column) -> Column:

@@ -9,7 +9,7 @@ WHITE_SPACE = r"\t-\r\x{85}\p{Z}"
 
 def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int) -> str:
     """An exact quotient of numbers with up to four decimals, rounded half away from zero."""
-    top, bottom = (f"CAST(({value}) * 10000 AS HUGEINT)" for value in (numerator, denominator))
+    top, bottom = (f"CAST(CAST({value} AS DECIMAL(30, 4)) * 10000 AS HUGEINT)" for value in (numerator, denominator))
     magnitude = f"(2 * {10**scale} * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     units = f"sign({top}) * sign({bottom}) * ({magnitude})"
     return f"CAST(CAST({units} AS DECIMAL(30, 0)) * {10**-scale:.{scale}f} AS DECIMAL({precision}, {scale}))"

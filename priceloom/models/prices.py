@@ -100,9 +100,12 @@ def _held_out_predictions(
     """
     used = dict.fromkeys(name for features in models.values() for name in features)
     examples = stage(examples.select("snapshot_id", "log_price", "held_out", *used))
+    # Spark names each indicator after its value and refuses an empty name.
+    labels = {f"{name}_label": F.concat(F.lit("="), F.col(name).cast("string")) for name in categorical}
+    examples = examples.withColumns(labels)
     indexes, indicators = ([f"{name}_{form}" for name in categorical] for form in ("index", "indicators"))
     trains = ~F.col("held_out")
-    indexer = StringIndexer(inputCols=list(categorical), outputCols=indexes, handleInvalid="keep")
+    indexer = StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep")
     categories = indexer.fit(examples.where(trains))
     if not all(categories.labelsArray):
         return examples.where("held_out").withColumns(dict.fromkeys(models, F.lit(None).cast("double")))

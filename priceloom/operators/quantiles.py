@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_null_safe, union_all
+from priceloom.operators.series import Series
+from priceloom.operators.slicing import min_slice_rows
 from priceloom.sources.scratch import stage
 
 # A band spans under 1% of its values' size; twelve-digit prices fill fewer than 8,000 of them.
@@ -55,8 +57,11 @@ class Distribution:
             .withColumn("_band", F.max("_band").over(by_rank.rowsBetween(Window.unboundedPreceding, 0)))
             .where("_is_wanted")
         )
-        found = join_null_safe(located, self._ranked_values(bands).drop("n"), [*self.keys, "_band"])
-        return found.where(_holds(F.col("rank"))).select(*wanted.columns, self.value)
+        first_rank = (F.col("_end") - F.col("occurrences")).alias("rank")
+        values = self._ranked_values(bands).select(*self.keys, "_band", first_rank, self.value)
+        merged = self._within_bands(union_all([located, values]), ["rank", "_is_wanted"], bands)
+        found = merged.with_last_known(**{self.value: F.col(self.value)}).rows
+        return found.where("_is_wanted").select(*wanted.columns, self.value)
 
     def _banded(self) -> DataFrame:
         value = F.col(self.value).cast("double")
@@ -64,20 +69,26 @@ class Distribution:
         return self.counts.where(value.isNotNull()).withColumn("_band", band)
 
     def _bands(self) -> DataFrame:
-        """Per group and band: the ``_first`` and ``_last`` rank in the band, and the group's size ``n``."""
-        sizes = self._banded().groupBy(*self.keys, "_band").agg(F.sum("occurrences").alias("_size"))
+        """Per band: the ``_first`` and ``_last`` rank in it, its ``_distinct`` values, and the group's size."""
+        per_band = self._banded().groupBy(*self.keys, "_band")
+        sizes = per_band.agg(F.sum("occurrences").alias("_size"), F.count("*").alias("_distinct"))
         ascending = Window.partitionBy(*self.keys).orderBy("_band")
         through = F.sum("_size").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
         n = F.sum("_size").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return sizes.select(
-            *self.keys, "_band", (through - F.col("_size")).alias("_first"), (through - 1).alias("_last"), n.alias("n")
-        )
+        return sizes.withColumns({"_first": through - F.col("_size"), "_last": through - 1, "n": n}).drop("_size")
 
     def _ranked_values(self, bands: DataFrame) -> DataFrame:
         """The distinct values of ``bands``, each with ``_end``, the rank that follows its last occurrence."""
-        in_band = Window.partitionBy(*self.keys, "_band").orderBy(self.value)
         values = join_null_safe(self._banded(), bands, [*self.keys, "_band"])
-        return values.withColumn("_end", F.col("_first") + F.sum("occurrences").over(in_band))
+        counted = self._within_bands(values, [self.value], bands).with_running_sum(_through=F.col("occurrences"))
+        return counted.rows.withColumn("_end", F.col("_first") + F.col("_through"))
+
+    def _within_bands(self, rows: DataFrame, order: Sequence[str], bands: DataFrame) -> Series:
+        """Order the rows of each band. Only if values crowd into one of them is it worth looking for slices."""
+        band = [*self.keys, "_band"]
+        if bands.where(F.col("_distinct") > min_slice_rows(rows.sparkSession)).isEmpty():
+            return Series(rows, band, order)
+        return Series.of(stage(rows), band, order)
 
     def _value_at(self, position: Column) -> Column:
         below = F.max(F.when(_holds(F.floor(position)), F.col(self.value)))

@@ -26,8 +26,8 @@ class Series:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    descending: bool
-    is_sliced: bool
+    descending: bool = False
+    is_sliced: bool = False
 
     @classmethod
     def of(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_null_safe
@@ -19,6 +19,11 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows that any task is trusted to sort."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def slice_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, like: DataFrame
 ) -> DataFrame | None:
@@ -63,8 +68,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], desc
     spark = rows.sparkSession
     row_count = rows.count()
     partition_rows = row_count // shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, partition_rows // SLICES_PER_PARTITION)
+    slice_rows = max(min_slice_rows(spark), partition_rows // SLICES_PER_PARTITION)
     if row_count <= 2 * slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)

@@ -51,6 +51,11 @@ def test_models_without_training_rows_predict_null(spark, frame, data_dir):
     assert_rows(prices.target_encoding_trial(held_out).select("prediction").distinct(), [(None,)])
 
 
+def test_an_empty_text_is_a_category_like_any_other(spark, data_dir):
+    snapshots = read_table(spark, data_dir, "price_snapshots").withColumn("category", F.lit(""))
+    assert prices.target_encoding_trial(snapshots).where(F.col("prediction").isNull() | F.isnan("prediction")).isEmpty()
+
+
 def test_target_encodings(spark, awkward_dir):
     statement = f"""
         WITH {VALID}

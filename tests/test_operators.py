@@ -138,6 +138,14 @@ def test_quantiles_and_ranks_are_exact(frame):
     assert_rows(prices.at_ranks(frame([row[:2] for row in ranked], "key string, rank bigint")), ranked)
 
 
+def test_quantiles_of_distinct_values_that_crowd_into_one_band(frame, as_if_large):
+    values = [1 + n / 2**40 for n in range(1001)]
+    crowd = Distribution(frame([(value,) for value in values], "x double"), [], "x")
+    assert crowd.quantiles({"p10": 0.1, "median": 0.5}).collect() == [(1001, values[100], values[500])]
+    found = crowd.at_ranks(frame([(7,), (7,), (1000,)], "rank bigint"))
+    assert rows_of(found) == [(n, values[n]) for n in (7, 7, 1000)]
+
+
 def test_nearest_rank_rounds_halves_up(frame):
     values = Distribution(frame([(1.0, 1), (2.0, 1)], "x double, times int"), [], "x", weight="times")
     assert_rows(values.quantiles({"median": 0.5}, interpolate=False), [(2, 2.0)])
