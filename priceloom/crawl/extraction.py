@@ -50,7 +50,13 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
         _markup=html.visible_markup(body),
         _has_microdata=F.lower(body).contains("itemprop"),
     )
-    texts = evaluate_once(parts, **{name: _first_text(places) for name, places in FIELD_PLACES.items()})
+    markup, places = F.col("_markup"), FIELD_PLACES.values()
+    parts = evaluate_once(
+        parts,
+        _properties=F.when(F.col("_has_microdata"), html.itemprop_values(markup, [at.itemprop for at in places])),
+        _classes=html.class_texts(markup, [at.css_class for at in places]),
+    )
+    texts = evaluate_once(parts, **{name: _first_text(name) for name in FIELD_PLACES})
     stock = F.col("in_stock")
     layout = (
         F.when(F.col("_linked").isNotNull(), "linked_data")
@@ -65,15 +71,16 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
         "in_stock": F.when(stock.isin(*IN_STOCK_WORDS), True).when(stock.isin(*SOLD_OUT_WORDS), False),
         "review_count": F.regexp_extract("review_count", r"\A[0-9]+", 0).try_cast("int"),
     }
-    return texts.withColumns(typed).drop("body", "_linked", "_island", "_markup", "_has_microdata")
+    return texts.withColumns(typed).drop("body", *set(parts.columns).difference(pages.columns))
 
 
-def _first_text(places: Places) -> Column:
+def _first_text(field: str) -> Column:
+    places, position = FIELD_PLACES[field], list(FIELD_PLACES).index(field)
     scripts = {"_linked": places.linked_data, "_island": places.data_island}
     return F.coalesce(
         *(_scalar_text(F.col(script), path) for script, path in scripts.items() if path),
-        F.when(F.col("_has_microdata"), html.itemprop_value(F.col("_markup"), places.itemprop)),
-        html.class_text(F.col("_markup"), places.css_class),
+        F.col("_properties")[position],
+        F.col("_classes")[position],
     )
 
 

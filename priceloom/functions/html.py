@@ -5,6 +5,7 @@ quotes, tags nested to any depth and pages that break off anywhere.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ _TAG_NAME = r"\p{Alpha}[^ \t\n\f\r/<>]*+"
 _ATTRIBUTE_PIECE = r"""(?:[ \t\n\f\r]|[^ \t\n\f\r<>"']++|"[^"]*+"|'[^']*+')"""
 _TAG_REST = rf"{_ATTRIBUTE_PIECE}*+>"
 _TAG = f"</?{_TAG_NAME}{_TAG_REST}"
+# The content and end tag of a flat element, which holds none of its own name. That name is the first group.
+_FLAT_REST = r"(?:[^<]++|<(?!/?(?i:\1)[\s/>]))*+</(?i:\1)\s*+>"
+_CONTENT = rf"""\A<{_ATTRIBUTE_PIECE}*?\s(?i:content)\s*+=\s*+["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _COMMENT = r"!--.*?(?:-->|\z)"
 _RAW_TEXT = r"(?i:(?<raw>script|style)(?=[\s>])(?:[^<]++|<(?!/\k<raw>\s*>))*+(?:<[^>]*+>)?)"
 
 
 def visible_markup(page: Column) -> Column:
-    """The page without comments, scripts and styles; the input of ``class_text`` and ``itemprop_value``."""
+    """The page without comments, scripts and styles; the input of ``class_texts`` and ``itemprop_values``."""
     return F.regexp_replace(page, f"(?s)<(?:{_RAW_TEXT}|{_COMMENT})", "")
 
 
@@ -32,22 +36,20 @@ def script_text(page: Column, attribute: str, value: str) -> Column:
     return F.when(page.contains(value), F.regexp_extract(_without_comments(page), pattern, 1))
 
 
-def class_text(markup: Column, name: str) -> Column:
-    """The text of the first element that has the class ``name``; null if it is blank or never closed."""
-    return F.when(markup.contains(name), let(_element_text(markup, _having("class", name)), _decoded))
+def class_texts(markup: Column, names: Sequence[str]) -> Column:
+    """For each of ``names``, the text of the first element of that class; null if it is blank or never closed."""
+    elements = F.array(*(_first_element(markup, "class", name) for name in names))
+    return F.transform(elements, lambda element: F.when(element != "", let(_text(element), _decoded)))
 
 
-def itemprop_value(markup: Column, name: str) -> Column:
-    """The content attribute, or else the text, of the first element with the microdata property ``name``."""
-    selector = _having("itemprop", name)
-    content = rf"""\A<{_ATTRIBUTE_PIECE}*?\s(?i:content)\s*+=\s*+["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+def itemprop_values(markup: Column, names: Sequence[str]) -> Column:
+    """For each of ``names``, the content attribute, or else the text, of the first element with that property."""
 
-    def stated(start_tag: Column) -> Column:
-        attribute = F.when(start_tag.rlike(content), F.regexp_extract(start_tag, content, 1))
-        return attribute.when(start_tag != "", _element_text(markup, selector))
+    def stated(element: Column) -> Column:
+        value = F.when(element.rlike(_CONTENT), F.regexp_extract(element, _CONTENT, 1)).otherwise(_text(element))
+        return F.when(element != "", let(value, _decoded))
 
-    first_tag = F.regexp_extract(markup, f"<{_TAG_NAME}{selector}{_TAG_REST}", 0)
-    return F.when(markup.contains(name), let(let(first_tag, stated), _decoded))
+    return F.transform(F.array(*(_first_element(markup, "itemprop", name) for name in names)), stated)
 
 
 def _without_comments(page: Column) -> Column:
@@ -62,13 +64,16 @@ def _having(attribute: str, word: str) -> str:
     return rf"(?={_ATTRIBUTE_PIECE}*?\s(?i:{attribute})\s*+=\s*+(?:{'|'.join(quoted)}|{word}[\s>]))"
 
 
-def _element_text(markup: Column, selector: str) -> Column:
-    """One pattern reads an element that holds none of its own name; only other elements are walked tag by tag."""
-    start_tag = f"<({_TAG_NAME}){selector}{_TAG_REST}"
-    own_name = r"(?i:\1)(?=[\s/>])"
-    flat = F.regexp_extract(markup, rf"{start_tag}((?:[^<]++|<(?!/?{own_name}))*+</{own_name}\s*+>)?", 2)
-    nested = let(F.regexp_extract(markup, f"(?s){start_tag}.*", 0), _leading_element)
-    return F.regexp_replace(let(flat, lambda found: F.when(found != "", found).otherwise(nested)), _TAG, "")
+def _first_element(markup: Column, attribute: str, word: str) -> Column:
+    """From the first start tag whose ``attribute`` lists ``word``: a flat element, or else the rest of the page."""
+    pattern = f"(?s)<({_TAG_NAME}){_having(attribute, word)}{_TAG_REST}(?:{_FLAT_REST}|.*)"
+    return F.when(markup.contains(word), F.regexp_extract(markup, pattern, 0))
+
+
+def _text(element: Column) -> Column:
+    """One pattern settles a flat element; only the others are walked tag by tag."""
+    is_flat = element.rlike(rf"\A<({_TAG_NAME}){_TAG_REST}{_FLAT_REST}")
+    return F.regexp_replace(F.when(is_flat, element).otherwise(_leading_element(element)), _TAG, "")
 
 
 def _leading_element(markup: Column) -> Column:

@@ -6,6 +6,8 @@ added up per narrow logarithmic band, and only the bands that hold a wanted rank
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,8 +43,9 @@ class Distribution:
         positions = {name: F.lit(Decimal(str(p))) * (F.col("n") - 1) for name, p in fractions.items()}
         if not interpolate:
             positions = {name: F.round(position) for name, position in positions.items()}
-        ranks = F.array(*(edge(position) for position in positions.values() for edge in (F.floor, F.ceil)))
-        bands = self._bands().where(F.exists(ranks, lambda rank: rank.between(F.col("_first"), F.col("_last"))))
+        # One rank of slack takes in both neighbours of a position, wherever floating point puts it.
+        is_near = ((p * (F.col("n") - 1)).between(F.col("_first") - 1, F.col("_last") + 1) for p in fractions.values())
+        bands = self._bands().where(reduce(or_, is_near))
         # Once stored, the few wanted bands have a known size, and the counts are filtered instead of shuffled.
         ranked = self._ranked_values(stage(bands)).groupBy(*self.keys, "n")
         return ranked.agg(*(self._value_at(position).alias(name) for name, position in positions.items()))
