@@ -17,16 +17,6 @@ def is_usable(vector: Column, length: int) -> Column:
     return (F.size(vector) == length) & has_no_nulls & is_finite(reach) & (reach > 0)
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine similarity of usable vectors. Whole batches in NumPy beat Spark's element-wise array functions."""
-
-    @F.arrow_udf("double")
-    def similarities(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array((unit_matrix(first) * unit_matrix(second)).sum(axis=1))
-
-    return similarities(left, right)
-
-
 def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more usable vectors as the rows of a matrix, scaled to length 1."""
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -16,22 +16,21 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceloom.functions.times import epoch_micros
-from priceloom.operators.joins import join_null_safe
 from priceloom.operators.series import Series
 from priceloom.operators.slicing import SLICE
 from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
-from priceloom.sources.tables import literal_rows
 
 State = tuple[int, ...]
 
 SPECULATIVE_PASSES = 2
+_WHOLE_KEY = -1
 
 
 class Step(NamedTuple):
@@ -58,15 +57,14 @@ def replay(events: DataFrame, keys: Sequence[str], time: str, event_id: str, rul
     """Apply ``rule`` to each key's events in (``time``, ``event_id``) order; return id, keys and outcome."""
     order = ["_at", event_id]
     series = Series.of(events.select(event_id, *keys, epoch_micros(F.col(time)).alias("_at")), keys, order)
-    rows, entry = series.sliced_rows, F.array().cast("array<bigint>")
-    if series.is_sliced:
-        # One row per slice, and the number of slices is tied to the number of shuffle partitions.
-        rows = join_null_safe(rows, F.broadcast(_entry_states(series, rule)), series.slice_keys, "left")
-        entry = F.coalesce("_entry", entry)
-    # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *series.slice_keys)
+    carried = _entry_states(series, rule) if series.is_sliced else {}
     is_first = F.row_number().over(Window.partitionBy(*series.slice_keys).orderBy(*order)) == 1
-    walked = rows.withColumn("_entry", F.when(is_first, entry)).sortWithinPartitions(*series.slice_keys, *order)
+    # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
+    walked = (
+        series.sliced_rows.repartition(shuffle_partitions(events.sparkSession), *series.slice_keys)
+        .withColumn("_opens", F.when(is_first, F.coalesce(_slice_id(series), F.lit(_WHOLE_KEY))))
+        .sortWithinPartitions(*series.slice_keys, *order)
+    )
 
     kept = [event_id, *keys]
     outcome_fields = StructType.fromDDL(rule.outcome_schema)
@@ -75,14 +73,15 @@ def replay(events: DataFrame, keys: Sequence[str], time: str, event_id: str, rul
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: State = ()
         for batch in batches:
-            starts = np.flatnonzero(batch["_entry"].is_valid()).tolist()
-            entries = dict(zip(starts, map(tuple, batch["_entry"].drop_null().to_pylist()), strict=True))
+            places = np.flatnonzero(batch["_opens"].is_valid()).tolist()
+            opened = batch["_opens"].drop_null().to_numpy().tolist()
+            entries = {place: carried.get(slice_id, ()) for place, slice_id in zip(places, opened, strict=True)}
             state, outcomes, lengths = _walk(rule, batch["_at"].to_numpy().tolist(), {0: state} | entries)
             decided = pa.array(outcomes, outcome_type).take(np.arange(len(lengths)).repeat(lengths))
             yield pa.record_batch([*batch.select(kept).columns, *decided.flatten()], [*kept, *outcome_type.names])
 
     schema = StructType([*(events.schema[name] for name in kept), *outcome_fields])
-    return walked.select(*kept, "_at", "_entry").mapInArrow(decide, schema)
+    return walked.select(*kept, "_at", "_opens").mapInArrow(decide, schema)
 
 
 def _walk(rule: Rule, times: Sequence[int], entries: Mapping[int, State]) -> tuple[State, list[tuple], list[int]]:
@@ -102,38 +101,39 @@ def _walk(rule: Rule, times: Sequence[int], entries: Mapping[int, State]) -> tup
     return state, outcomes, lengths
 
 
-def _entry_states(series: Series, rule: Rule) -> DataFrame:
-    """The ``_entry`` state of every slice of the hot keys."""
-    spark = series.sliced_rows.sparkSession
-    hot = series.hot_rows
-    slices = stage(
-        hot.select(*series.slice_keys)
-        .distinct()
-        .withColumn("_id", F.row_number().over(Window.orderBy(*series.slice_keys)))
-        .withColumn("_is_followed", F.lead(SLICE).over(Window.partitionBy(*series.keys).orderBy(SLICE)).isNotNull())
-    )
+def _slice_id(series: Series) -> Column:
+    """A 63-bit digest that names a slice of a hot key; null for other keys."""
+    if not series.is_sliced:
+        return F.lit(None).cast("bigint")
+    digest = F.xxhash64(*series.slice_keys, *map(F.isnull, series.keys))
+    return F.when(F.col(SLICE).isNotNull(), F.shiftrightunsigned(digest, 1))
+
+
+def _entry_states(series: Series, rule: Rule) -> dict[int, State]:
+    """The state that each slice starts with, unless it is empty. Slices are a few per shuffle partition."""
     # Only distinct instants matter for the state, and the clock bounds those however busy the key is.
     instants = stage(
-        join_null_safe(hot, F.broadcast(slices), series.slice_keys)
-        .groupBy("_id", "_at")
+        series.hot_rows.groupBy(*series.slice_keys, "_at")
         .agg(F.least(F.count("*"), F.lit(rule.burst)).alias("_events"))
+        .withColumn("_id", _slice_id(series))
         .repartition("_id"),
         partition_by="_id",
     )
+    following = F.lead("_id").over(Window.partitionBy(*series.keys).orderBy(SLICE)).alias("_next")
+    successor = dict(instants.select("_id", *series.slice_keys).distinct().select("_id", following).dropna().collect())
 
-    followed = {number for (number,) in slices.where("_is_followed").select("_id").collect()}
     entries: dict[int, State] = {}
-    unsettled = set(followed)
+    unsettled = set(successor)
     for passes in count():
         if not unsettled:
             break
-        due = {number for number in unsettled if passes < SPECULATIVE_PASSES or number - 1 not in unsettled}
-        exits = _exit_states(instants, {number: entries.get(number, ()) for number in due}, rule)
-        changed = {number + 1: state for number, state in exits.items() if entries.get(number + 1, ()) != state}
-        entries |= changed
-        unsettled = (unsettled - due) | (followed & changed.keys())
-    states = literal_rows(spark, entries.items(), "_id int, _entry array<bigint>")
-    return slices.join(states, "_id").select(*series.slice_keys, "_entry")
+        waiting = set() if passes < SPECULATIVE_PASSES else {successor[slice_id] for slice_id in unsettled}
+        due = {slice_id: entries.get(slice_id, ()) for slice_id in unsettled - waiting}
+        handed_on = {successor[slice_id]: state for slice_id, state in _exit_states(instants, due, rule).items()}
+        changed = {slice_id for slice_id, state in handed_on.items() if entries.get(slice_id, ()) != state}
+        entries |= handed_on
+        unsettled = unsettled.difference(due) | changed.intersection(successor)
+    return entries
 
 
 def _exit_states(instants: DataFrame, entries: Mapping[int, State], rule: Rule) -> dict[int, State]:
@@ -145,5 +145,5 @@ def _exit_states(instants: DataFrame, entries: Mapping[int, State], rule: Rule)
         return pa.table({"_id": [key[0]], "_exit": pa.array([state], pa.list_(pa.int64()))})
 
     chosen = instants.where(F.col("_id").isin(list(entries)))
-    exits = chosen.groupBy("_id").applyInArrow(run, "_id int, _exit array<bigint>")
-    return {number: tuple(state) for number, state in exits.collect()}
+    exits = chosen.groupBy("_id").applyInArrow(run, "_id bigint, _exit array<bigint>")
+    return {slice_id: tuple(state) for slice_id, state in exits.collect()}

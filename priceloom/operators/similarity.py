@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.vectors import cosine, is_usable, unit_matrix
+from priceloom.functions.vectors import is_usable, unit_matrix
 from priceloom.operators.joins import lookup, union_all
+from priceloom.operators.ranking import top_per_group
 from priceloom.sources.scratch import stage
 
 MEAN_BUCKET_ROWS = 256
 MAX_TILE_ROWS = 2048
 _CALIBRATION_PAIRS = 20_000
+_PIVOT_DRAWS = 128
 
 
 def similarity_links(
@@ -78,37 +80,66 @@ def _hashed(vectors: DataFrame, rotations: np.ndarray) -> DataFrame:
 
 
 def _bucket_edges(members: DataFrame, threshold: float, max_tile_rows: int) -> list[DataFrame]:
-    """Spanning edges of every bucket, from tasks that never hold more than about ``max_tile_rows`` vectors.
+    """Spanning edges of every bucket, from tasks that each hold a bounded number of vectors.
 
-    A bucket is crowded mostly by near copies. Those that link to its pivot form a core, which is connected already.
-    Only links that involve the rest have yet to be found.
+    A bucket is crowded mostly by one cluster. Those members that are found connected to its pivot form a core, and
+    only links that involve the rest have yet to be found.
     """
     crowded = stage(members.groupBy("bucket").count().where(F.col("count") > max_tile_rows).select("bucket"))
     if crowded.isEmpty():
         return [_tile_edges(members, ["bucket"], threshold)]
 
     crowd = members.join(crowded, "bucket", "left_semi")
-    pivots = crowd.groupBy("bucket").agg(F.min_by(F.struct("id", "vector"), F.xxhash64("id", "bucket")).alias("pivot"))
-    similarity = cosine(F.col("vector"), F.col("pivot.vector"))
-    angle = F.acos(F.greatest(F.least(similarity, F.lit(1.0)), F.lit(-1.0)))
-    measured = lookup(crowd, pivots, ["bucket"]).withColumns({"other": F.col("pivot.id"), "angle": angle})
-    crowd = stage(measured.drop("pivot"))
-    reach = math.acos(threshold)
+    crowd = stage(_with_core(lookup(crowd, _pivots(crowd, threshold), ["bucket"]), threshold))
     return [
         _tile_edges(members.join(crowded, "bucket", "left_anti"), ["bucket"], threshold),
-        crowd.where(F.col("angle") <= reach).select("id", "other"),
-        _tile_edges(_tiles(crowd, reach, max_tile_rows), ["bucket", "low", "high"], threshold),
+        crowd.where("in_core").select("id", F.col("pivot_id").alias("other")),
+        _tile_edges(_tiles(crowd, math.acos(threshold), max_tile_rows), ["bucket", "low", "high"], threshold),
     ]
 
 
+def _pivots(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Per bucket, the best-linked of a few random members. The choice affects the work but never the result."""
+
+    def best_linked(rows: pa.Table) -> pa.Table:
+        units = unit_matrix(rows["vector"])
+        return rows.take([np.count_nonzero(units @ units.T >= threshold, axis=1).argmax()])
+
+    drawn = top_per_group(crowd, ["bucket"], [F.xxhash64("id", "bucket")], _PIVOT_DRAWS)
+    chosen = drawn.groupBy("bucket").applyInArrow(best_linked, drawn.schema)
+    return chosen.select("bucket", F.col("id").alias("pivot_id"), F.col("vector").alias("pivot"))
+
+
+def _with_core(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Replace ``pivot`` by the ``angle`` to it and ``in_core``: whether links within the row's batch lead to it.
+
+    Following chains matters for a loose cluster, of which only a part links to any one member.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, buckets = unit_matrix(batch["vector"]), batch["bucket"].to_numpy()
+            closeness = (units * unit_matrix(batch["pivot"])).sum(axis=1).clip(-1, 1)
+            in_core = closeness >= threshold
+            for bucket in np.unique(buckets[~in_core]):
+                reached = np.flatnonzero((buckets == bucket) & in_core)
+                while len(reached):
+                    rest = np.flatnonzero((buckets == bucket) & ~in_core)
+                    reached = rest[(units[rest] @ units[reached].T >= threshold).any(axis=1)]
+                    in_core[reached] = True
+            angled = batch.drop_columns("pivot").append_column("angle", pa.array(np.arccos(closeness)))
+            yield angled.append_column("in_core", pa.array(in_core))
+
+    return crowd.mapInArrow(mark, f"{crowd.drop('pivot').schema.toDDL()}, angle double, in_core boolean")
+
+
 def _tiles(crowd: DataFrame, reach: float, max_tile_rows: int) -> DataFrame:
     """Cut core and rest into shards, and let each shard of the rest meet every other shard in a tile.
 
     Two vectors whose angles to the pivot differ by more than ``reach`` cannot be linked. That rules out the core
     members that lie close to the pivot, which near copies do.
     """
-    angle = F.col("angle")
-    is_rest = angle > reach
+    angle, is_rest = F.col("angle"), ~F.col("in_core")
     gaps = crowd.where(is_rest).groupBy("bucket").agg(F.min(angle).alias("nearest_rest"))
     exposed = lookup(crowd, gaps, ["bucket"], "inner").where(angle >= F.col("nearest_rest") - reach)
     shard_counts = exposed.groupBy("bucket").agg(
