@@ -1,8 +1,11 @@
 """Decoding change messages. Works alike on a stream and on messages at rest."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.binding import let
 from priceloom.functions.money import PRICE
 from priceloom.operators.parsing import only_records
 
@@ -30,12 +33,19 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 
 def hundredths(text: Column, data_type: str) -> Column:
-    """Decode base64 of a big-endian two's-complement count of hundredths; null if invalid or too large."""
-    digits = F.hex(F.unbase64(F.regexp_substr(text, F.lit(_BASE64))))
-    # Extend the sign to at least 64 bits, then keep the low 64 provided that only sign bits lie above them.
-    extended = F.regexp_replace(F.regexp_replace(digits, r"\A(?=[0-7])", "0" * 16), r"\A(?=[89A-F])", "F" * 16)
-    word = F.regexp_extract(extended, r"\A(?:0+(?=[0-7])|F+(?=[89A-F]))(.{16})\z", 1)
-    return (F.conv(word, 16, -10).try_cast("decimal(19,0)") / 100).try_cast(data_type)
+    """Decode base64 of a big-endian two's-complement count of hundredths to a decimal of up to 18 digits.
+
+    Gives null if the text is invalid or the number too large.
+    """
+
+    def signed(digits: Column) -> Column:
+        # Leading sign digits carry nothing. What is left is extended to the 64 bits that ``conv`` reads as signed.
+        sign = F.when(digits >= "8", "F").otherwise("0")
+        significant = F.ltrim(digits, sign)
+        return F.when(F.length(significant) < 16, F.conv(F.lpad(significant, 16, sign), 16, -10))
+
+    count = let(F.hex(F.unbase64(F.when(text.rlike(_BASE64), text))), signed)
+    return (count.cast("decimal(19,0)") * Decimal("0.01")).try_cast(data_type)
 
 
 def _offer(image: Column) -> Column:

@@ -57,7 +57,7 @@ def build_lake(dumps: str, sources_csv: str, categories_csv: str, output: str) -
 
 
 def load_snapshots(delivery: str, lake: str) -> None:
-    """Append a Parquet delivery of price snapshots to the snapshot lake, unless it was loaded before."""
+    """Append a Parquet delivery of price snapshots to the snapshot lake, unless that path was loaded before."""
     spark = build_session()
     snapshots = spark.read.schema(TABLE_SCHEMAS["price_snapshots"]).parquet(delivery)
     SnapshotLake(spark, lake).append(snapshots, Batch(delivery))
