@@ -15,7 +15,7 @@ from priceloom.llm.suffixes.anchors import Shape, Suffixes, anchored_suffixes, a
 from priceloom.llm.suffixes.runs import sorted_runs
 
 # These bound the sample and the splitters, whatever the size of the corpus.
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 SAMPLES_PER_RANGE = 128
 # Suffixes are drawn from documents that hold this many times as many, so that no document weighs much.
 SAMPLE_THINNING = 64
@@ -68,20 +68,23 @@ def choose_splitters(documents: DataFrame, shape: Shape, bucket_suffixes: int) -
     expected = max(1, 2 * text_size // (shape.lead + 2))
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(expected / bucket_suffixes), min(2 * cores, expected // MIN_BUCKET_SUFFIXES))
-    n_ranges = min(buckets, MAX_RANGES)
-    folds = math.ceil(buckets / n_ranges)
-    sample = _sample(documents, shape, bucket_suffixes, n_ranges * SAMPLES_PER_RANGE, expected)
+    sample_size = min(buckets, MAX_RANGES) * SAMPLES_PER_RANGE
+    sample = _sample(documents, shape, bucket_suffixes, sample_size, expected)
+    samples_per_bucket = sample_size / buckets
 
     anchors = as_strings(sample.contexts[:, : shape.anchor_bytes])
     values, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    is_hot = counts >= max(3, SAMPLES_PER_RANGE / 2 / folds)
+    is_hot = counts >= max(3, samples_per_bucket / 2)
     windows = one_per_window(sample.where(is_hot[which]), shape)
     keys = np.concatenate([as_strings(windows.contexts[:, : shape.length]), anchors[~is_hot[which]], [b""]])
     docs = np.pad(windows.docs, (0, len(keys) - len(windows.docs)), constant_values=NO_WITNESS)
+
+    buckets = math.ceil(len(keys) / samples_per_bucket)
+    n_ranges = min(buckets, MAX_RANGES)
     order = np.lexsort([docs, keys])
     firsts = run_bounds(keys[order])
     chosen = order[np.unique(firsts[np.searchsorted(firsts, np.arange(n_ranges) * len(keys) // n_ranges, "right") - 1])]
-    return Splitters(shape, values[is_hot], keys[chosen], docs[chosen], folds)
+    return Splitters(shape, values[is_hot], keys[chosen], docs[chosen], math.ceil(buckets / n_ranges))
 
 
 def _sample(documents: DataFrame, shape: Shape, run_suffixes: int, size: int, expected: int) -> Suffixes:
