@@ -28,8 +28,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state, which is only a metric, would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # File systems keep checksums of their own; a second file for each checkpoint file only slows every batch.
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # Python helpers need several times a batch's size, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
 }
 
 # These cannot be changed once a session has started.

@@ -2,8 +2,23 @@
 
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that Arrow calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The URI under which Arrow finds what Hadoop calls ``hadoop_uri``, which must be qualified and escaped."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest if rest.startswith('//') else '//' + rest}"
+
+
+def arrow_location(hadoop_uri: str) -> tuple[FileSystem, str]:
+    """A file system and a path in it, for tasks that open files themselves."""
+    return FileSystem.from_uri(arrow_uri(hadoop_uri))
+
 
 class Folder:
     """A folder addressed by a Hadoop path. Meant for listings and small metadata files, never for data."""
@@ -16,6 +31,10 @@ class Folder:
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location with its scheme, escaped, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
