@@ -1,10 +1,34 @@
 """The corpus operators on whole tables with their standard parameters. Bulky outputs are reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.llm.chosen_path.dedup import near_duplicates
+from priceloom.llm.credentials.patterns import PATTERNS
+from priceloom.llm.credentials.scan import scan_secrets
+from priceloom.llm.mixing import cyclic_weights, mix_sources, word_count
+from priceloom.llm.multi_index.dedup import embedding_duplicates
+from priceloom.llm.pieces import PieceModel, tokenize
+from priceloom.llm.quality.classifier import fit_classifier, is_held_out, score_documents
 from priceloom.llm.suffixes.dedup import remove_repeats
 from priceloom.llm.tables import read_corpus
+from priceloom.llm.url_filter import judge_urls
+from priceloom.llm.warc.archive import read_warc, write_warc
+from priceloom.sources.scratch import output_folder, stage
+from priceloom.sources.tables import literal_rows
+
+# The mix: weights that the sources get in turn, its size relative to the corpus, and how often a word may occur.
+MIX_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+MIX_EPOCHS = 2
+# Verdict, host and path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +40,66 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts and a digest of the pattern matches, and all spans as text."""
+    return scan_secrets(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(_listed(_spans_of(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and the group that they form."""
+    return embedding_duplicates(read_corpus(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their pairs of consecutive words."""
+    return near_duplicates(read_corpus(spark, data_dir, "documents"), width=2, similarity=0.8)
+
+
+def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    return tokenize(read_corpus(spark, data_dir, "documents"), PieceModel(), packed=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document, beside its source's size and target."""
+    documents = read_corpus(spark, data_dir, "documents")
+    sized = stage(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = mix_sources(sized, cyclic_weights(sized, MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that has not seen the labels of the held-out third."""
+    documents, held_out = read_corpus(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    model = fit_classifier(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_documents(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. One that no rule fits is allowed."""
+    rules = literal_rows(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read_corpus(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files, and describe each record as it is read back."""
+    location = output_folder(spark, "warc")
+    write_warc(read_corpus(spark, data_dir, "pages"), location)
+    return read_warc(spark, location).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

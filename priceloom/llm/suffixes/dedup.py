@@ -41,7 +41,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 50, task_suffixes: in
     """
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must lie between 1 and {MAX_LENGTH}")
-    documents = one_row_per_id(documents, "doc_id", "text")
+    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     identified = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     shape = Shape(min_length)
     splitters = choose_splitters(identified, shape, task_suffixes)

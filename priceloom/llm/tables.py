@@ -1,6 +1,6 @@
 """The corpus tables, and intermediate tables of jobs that move whole texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.session import configure
@@ -32,15 +32,27 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def one_row_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
-    """The columns ``key`` and ``values``. Of rows that share a key the greatest stays; rows without a key all stay.
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct`` as columns, in place of any that have their names."""
+    carrier = "_" * (1 + max(map(len, rows.columns)))
+    rows = rows.withColumn(carrier, struct)
+    return rows.withColumns({name: F.col(carrier)[name] for name in rows.schema[carrier].dataType.names}).drop(carrier)
+
+
+def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Of rows that share a ``key``, the greatest by ``order`` stays. Rows without a key all stay.
 
     Only the keys are shuffled unless one does repeat.
     """
-    rows = rows.select(key, *values)
     repeated = rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key)
     if repeated.count() == 0:
         return rows
     repeated = stage(repeated)
-    greatest = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max(F.struct(*values)).alias("_row"))
-    return rows.join(repeated, key, "left_anti").unionByName(greatest.select(key, "_row.*"))
+    greatest = F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*order)).alias("row")
+    survivors = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
+    return survivors.unionByName(rows.join(repeated, key, "left_anti"))

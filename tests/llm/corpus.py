@@ -1,4 +1,4 @@
-"""Prose that is made up for the tests."""
+"""Prose that is made up for the tests, and brute-force components."""
 
 import random
 
@@ -20,3 +20,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     for place in random.Random(seed).sample(range(len(parts)), edits):
         parts[place] = f"edit{seed}x{place}"
     return " ".join(parts)
+
+
+def least_reachable(ids, links) -> dict:
+    """For each id, the least one that a path of links leads to."""
+    roots = {node: node for node in ids}
+    while apart := [(a, b) for a, b in links if roots[a] != roots[b]]:
+        for a, b in apart:
+            roots[a] = roots[b] = min(roots[a], roots[b])
+    return roots
