@@ -40,27 +40,29 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     """Replace ``body`` by the seven typed fields, each from the first place that has it.
 
     Every field falls back on its own, so a page may mix layouts. What a page does not state is null. Beside the
-    fields come the unparsed ``price_text`` and the most trustworthy ``layout`` that the page uses.
+    fields come the unparsed ``price_text`` and the most trustworthy ``layout`` that the page has, even if broken.
     """
     body = F.col("body")
     parts = evaluate_once(
         pages,
-        _linked=parse_object(html.script_text(body, "type", "application/ld+json")),
-        _island=parse_object(html.script_text(body, "id", "__DATA__")),
+        _linked_scripts=html.script_texts(body, "type", "application/ld+json"),
+        _island_scripts=html.script_texts(body, "id", "__DATA__"),
         _markup=html.visible_markup(body),
         _has_microdata=F.lower(body).contains("itemprop"),
     )
     markup, places = F.col("_markup"), FIELD_PLACES.values()
     parts = evaluate_once(
         parts,
+        _linked=_first_object(F.col("_linked_scripts")),
+        _island=_first_object(F.col("_island_scripts")),
         _properties=F.when(F.col("_has_microdata"), html.itemprop_values(markup, [at.itemprop for at in places])),
         _classes=html.class_texts(markup, [at.css_class for at in places]),
     )
     texts = evaluate_once(parts, **{name: _first_text(name) for name in FIELD_PLACES})
     stock = F.col("in_stock")
     layout = (
-        F.when(F.col("_linked").isNotNull(), "linked_data")
-        .when(F.col("_island").isNotNull(), "data_island")
+        F.when(F.size("_linked_scripts") > 0, "linked_data")
+        .when(F.size("_island_scripts") > 0, "data_island")
         .when(F.col("_has_microdata"), "microdata")
         .otherwise("classes")
     )
@@ -74,6 +76,10 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     return texts.withColumns(typed).drop("body", *set(parts.columns).difference(pages.columns))
 
 
+def _first_object(scripts: Column) -> Column:
+    return F.get(F.array_compact(F.transform(scripts, parse_object)), 0)
+
+
 def _first_text(field: str) -> Column:
     places, position = FIELD_PLACES[field], list(FIELD_PLACES).index(field)
     scripts = {"_linked": places.linked_data, "_island": places.data_island}

@@ -6,6 +6,7 @@ quotes, tags nested to any depth and pages that break off anywhere.
 
 import re
 from collections.abc import Sequence
+from html import entities, unescape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,25 +16,33 @@ from priceloom.functions.text import non_blank
 
 # White space is spelled out, because Java tests a class of plain characters with one table lookup.
 _TAG_NAME = r"\p{Alpha}[^ \t\n\f\r/<>]*+"
-_ATTRIBUTE_PIECE = r"""(?:[ \t\n\f\r]|[^ \t\n\f\r<>"']++|"[^"]*+"|'[^']*+')"""
+# A quote opens a value only after an equals sign.
+_ATTRIBUTE_PIECE = r"""(?:[ \t\n\f\r]|[^ \t\n\f\r<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^ \t\n\f\r<>]*+))"""
 _TAG_REST = rf"{_ATTRIBUTE_PIECE}*+>"
 _TAG = f"</?{_TAG_NAME}{_TAG_REST}"
 # The content and end tag of a flat element, which holds none of its own name. That name is the first group.
 _FLAT_REST = r"(?:[^<]++|<(?!/?(?i:\1)[\s/>]))*+</(?i:\1)\s*+>"
-_CONTENT = rf"""\A<{_ATTRIBUTE_PIECE}*?\s(?i:content)\s*+=\s*+["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _COMMENT = r"!--.*?(?:-->|\z)"
 _RAW_TEXT = r"(?i:(?<raw>script|style)(?=[\s>])(?:[^<]++|<(?!/\k<raw>\s*>))*+(?:<[^>]*+>)?)"
 
+# What HTML 5 adds to the entities of Spark's decoder, as "<entity>" followed by its numeric references. That includes
+# a few names that need no semicolon, and the numbers that browsers read as Windows-1252.
+_ENTITY_NAMES = [*entities.html5, *(f"#{number};" for number in range(128, 160))]
+_ENTITY_TABLE = "".join(f"<&{name}>" + "".join(f"&#{ord(c)};" for c in unescape(f"&{name}")) for name in _ENTITY_NAMES)
+_BARE_NAMES = sorted((name for name in entities.html5 if not name.endswith(";")), reverse=True)
+_UNCOMMON_ENTITY = rf"&(?!(?:amp|lt|gt|quot|nbsp);)(?:\p{{Alnum}}++;|#1[2-5][0-9];|{'|'.join(_BARE_NAMES)})"
+
 
 def visible_markup(page: Column) -> Column:
     """The page without comments, scripts and styles; the input of ``class_texts`` and ``itemprop_values``."""
     return F.regexp_replace(page, f"(?s)<(?:{_RAW_TEXT}|{_COMMENT})", "")
 
 
-def script_text(page: Column, attribute: str, value: str) -> Column:
-    """The content of the first complete script outside comments whose ``attribute`` is ``value``."""
-    pattern = rf"(?s)<(?i:script){_having(attribute, value)}{_TAG_REST}(.*?)</(?i:script)\s*>"
-    return F.when(page.contains(value), F.regexp_extract(_without_comments(page), pattern, 1))
+def script_texts(page: Column, attribute: str, value: str) -> Column:
+    """The contents of the scripts outside comments whose ``attribute`` is ``value``; empty for one that is cut off."""
+    pattern = rf"(?s)<(?i:script){_having(attribute, value)}{_TAG_REST}(?:(.*?)</(?i:script)\s*>|.*)"
+    found = F.regexp_extract_all(_without_comments(page), F.lit(pattern), 1)
+    return F.when(page.contains(value), found).otherwise(F.array())
 
 
 def class_texts(markup: Column, names: Sequence[str]) -> Column:
@@ -44,9 +53,10 @@ def class_texts(markup: Column, names: Sequence[str]) -> Column:
 
 def itemprop_values(markup: Column, names: Sequence[str]) -> Column:
     """For each of ``names``, the content attribute, or else the text, of the first element with that property."""
+    content = rf"""\A<{_up_to_value('content')}["']?((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
     def stated(element: Column) -> Column:
-        value = F.when(element.rlike(_CONTENT), F.regexp_extract(element, _CONTENT, 1)).otherwise(_text(element))
+        value = F.when(element.rlike(content), F.regexp_extract(element, content, 1)).otherwise(_text(element))
         return F.when(element != "", let(value, _decoded))
 
     return F.transform(F.array(*(_first_element(markup, "itemprop", name) for name in names)), stated)
@@ -57,11 +67,17 @@ def _without_comments(page: Column) -> Column:
     return F.when(page.contains("<!--"), cleaned).otherwise(page)
 
 
+def _up_to_value(attribute: str) -> str:
+    """The rest of a tag up to the value of ``attribute``. A lazy group here would take a stack frame per word."""
+    name = rf"\s(?i:{attribute})\s*+="
+    return rf"(?:(?!{name}){_ATTRIBUTE_PIECE})*+{name}\s*+"
+
+
 def _having(attribute: str, word: str) -> str:
     """A look-ahead, placed after a tag name, for an attribute that lists ``word`` as a whole."""
     word = re.escape(word)
     quoted = [rf"{quote}(?:[^{quote}]*\s)?{word}[\s{quote}]" for quote in "\"'"]
-    return rf"(?={_ATTRIBUTE_PIECE}*?\s(?i:{attribute})\s*+=\s*+(?:{'|'.join(quoted)}|{word}[\s>]))"
+    return rf"(?={_up_to_value(attribute)}(?:{'|'.join(quoted)}|{word}[\s>]))"
 
 
 def _first_element(markup: Column, attribute: str, word: str) -> Column:
@@ -95,6 +111,15 @@ def _leading_element(markup: Column) -> Column:
 
 def _decoded(text: Column) -> Column:
     """Resolve entities with the Apache Commons decoder that ships with Spark, and strip the result."""
-    html4 = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
+    pieces = F.regexp_extract_all(text, F.lit(f"{_UNCOMMON_ENTITY}|&|[^&]++"), 0)
+    html4 = F.when(text.rlike(_UNCOMMON_ENTITY), F.array_join(F.transform(pieces, _as_numbers), "")).otherwise(text)
     decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), html4)
     return let(F.coalesce(F.when(text.contains("&"), decoded), text), non_blank)
+
+
+def _as_numbers(piece: Column) -> Column:
+    """A known entity as numeric references, and anything else as it is."""
+    heading = F.concat(F.lit("<"), piece, F.lit(">"))
+    behind = F.call_function("substring_index", F.lit(_ENTITY_TABLE), heading, F.lit(-1))
+    numbers = let(F.substring_index(behind, "<", 1), lambda found: F.when(found != "", found))
+    return F.coalesce(F.when(piece.startswith("&"), numbers), piece)

@@ -6,13 +6,22 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 
+from pyspark.sql import functions as F
+
 from priceloom.crawl import queries
 from priceloom.crawl.extraction import FIELD_PLACES, with_page_fields
 from priceloom.functions.sql import json_number, json_object, json_string
+from priceloom.models.queries import catalog_model_enrichment
+from priceloom.sources.tables import read_tables
 from tests.comparison import assert_rows, connect
 
 STOCK = {"true": True, "InStock": True, "In stock": True, "false": False, "OutOfStock": False, "Sold out": False}
 
+_AFTER_A_STRAY_BRACKET = f"<p>fits size <M {'word ' * 50_000}</p>"
+STRAY_BRACKET_PAGES = [
+    f'{_AFTER_A_STRAY_BRACKET}<h1 class="title">Kettle</h1>',
+    f'{_AFTER_A_STRAY_BRACKET}<h1 itemprop="name" {"a=b " * 50_000}content="Kettle">no</h1>',
+]
 PAGES = [
     "",
     '<h1 class="subtitle title-bar">no</h1><H1 id=x CLASS=title>Upper</H1>',
@@ -33,6 +42,9 @@ PAGES = [
     '<p class="stock">in stock</p><a class="reviews">99999999999</a><b class="amount">1e3</b><p class="title"',
     f'<p class="description">{"<i>word</i> " * 20_000}</p><p class="title">after a long text</p>',
     f'<div class="description">{"<DIV>in " * 200}{"</div>" * 200} end</div><p class="title">a<p>never closed</p>',
+    "<p class=title data-x=it's>yes</p><a href=/a?b='c class=seller>too</a>",
+    '<p class="title">&dollar;&lpar;&check;&AMP;lt; &amp;dollar; &NotEqualTilde; &#150; &copy 5 &zzz; R&D &</p>',
+    *STRAY_BRACKET_PAGES,
 ]
 
 
@@ -103,6 +115,24 @@ def test_awkward_pages(frame):
     assert_rows(pages, [(n, *page_fields(body)) for n, body in enumerate([*PAGES, None])])
 
 
+def test_a_broken_script_hides_no_later_one_and_still_names_the_layout(frame):
+    opening = '<script type="application/ld+json">'
+    bodies = [opening + rest for rest in (f'{{"name":</script>{opening}{{"name":"second"}}</script>', "{</script>", "")]
+    pages = with_page_fields(frame(zip(bodies), "body string")).select("title", "layout")
+    assert_rows(pages, [("second", "linked_data"), (None, "linked_data"), (None, "linked_data")])
+
+
+def test_no_job_is_stopped_by_a_stray_bracket(spark, data_dir, root):
+    fetches, products = read_tables(spark, data_dir, "page_fetches", "products")
+    pages = fetches.where("kind = 'html' AND http_status = 200").dropDuplicates(["product_id"]).limit(2)
+    body = F.lit(STRAY_BRACKET_PAGES)[F.monotonically_increasing_id().cast("int")]
+    pages.withColumn("body", body).write.parquet(f"{root}/page_fetches.parquet")
+    products.write.parquet(f"{root}/products.parquet")
+    for query in (queries.page_field_extraction, queries.crawl_quality_run, catalog_model_enrichment):
+        assert_rows(query(spark, root).select("title"), [("Kettle",)] * 2)
+    assert queries.page_layout_completeness(spark, root).where("field = 'title' AND completeness = 1").count() == 2
+
+
 def test_all_fetched_pages(spark, data_dir):
     statement = "SELECT fetch_id, product_id, body FROM page_fetches WHERE kind = 'html' AND http_status = 200"
     expected = [(*ids, *page_fields(body)) for *ids, body in connect(data_dir).sql(statement).fetchall()]
@@ -115,8 +145,8 @@ def test_completeness_per_layout(spark, data_dir):
     for day, body in connect(data_dir).sql(statement).fetchall():
         page = Page(body or "")
         signs = {
-            "linked_data": page.value("type", "application/ld+json"),
-            "data_island": page.value("id", "__DATA__"),
+            "linked_data": any(element["attrs"].get("type") == "application/ld+json" for element in page.elements),
+            "data_island": any(element["attrs"].get("id") == "__DATA__" for element in page.elements),
             "microdata": any("itemprop" in element["attrs"] for element in page.elements),
         }
         groups[day, next(filter(signs.get, signs), "classes")].append(page_fields(body))
