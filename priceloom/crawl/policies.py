@@ -1,78 +1,63 @@
 """Request policies replayed over the fetch log, to see what they would have let through."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from priceloom.crawl.fetches import FETCH_ORDER
-from priceloom.functions.times import span_micros
-from priceloom.operators.sequential import Rule, State, Step, replay
+from priceloom.functions.times import epoch_micros, span_micros
+from priceloom.operators.admission import admit, fixed_windows
+from priceloom.sources.scratch import stage
 
 MICROS_PER_SECOND = 1_000_000
 
 
-def replay_fetches(fetches: DataFrame, key: str, policy: Rule) -> DataFrame:
-    """The outcome of every fetch under ``policy``, which applies to each value of ``key`` on its own."""
-    return replay(fetches, [key], *FETCH_ORDER, policy)
+class RateAndQuota(NamedTuple):
+    """A burst limit in front of a longer quota. Each window opens with a request and is never extended."""
 
+    burst: int
+    burst_window: timedelta
+    quota: int
+    quota_window: timedelta
 
-class RateAndQuota:
-    """A burst limit in front of a longer quota. Each window opens with a request and is never extended."""
+    def decide(self, requests: DataFrame, key: str) -> DataFrame:
+        bursts = stage(fixed_windows(requests, [key], "at", "fetch_id", span_micros(self.burst_window)))
+        passes = F.col("place") < self.burst
+        quotas = fixed_windows(bursts.where(passes), [key], "at", "fetch_id", span_micros(self.quota_window))
+        refused = bursts.where(~passes).select("fetch_id", key, *_decision(self.burst, "rate_limited"))
+        return refused.union(quotas.select("fetch_id", key, *_decision(self.quota, "quota_exceeded")))
 
-    outcome_schema = "decision string, retry_after int"
-
-    def __init__(self, burst: int, burst_window: timedelta, quota: int, quota_window: timedelta):
-        self.burst = burst
-        self._quota = quota
-        self._burst_span = span_micros(burst_window)
-        self._quota_span = span_micros(quota_window)
-
-    def step(self, state: State, now: int) -> Step:
-        burst_end, burst_used, quota_end, quota_used = state or (now, 0, now, 0)
-        if now >= burst_end:
-            burst_end, burst_used = now + self._burst_span, 0
-        if burst_used >= self.burst:
-            wait = _whole_seconds(burst_end - now)
-            return Step(state, ("rate_limited", wait), repeats_until=burst_end - (wait - 1) * MICROS_PER_SECOND)
-        if now >= quota_end:
-            quota_end, quota_used = now + self._quota_span, 0
-        if quota_used >= self._quota:
-            outcome = ("quota_exceeded", _whole_seconds(quota_end - now))
-            return Step((burst_end, burst_used + 1, quota_end, quota_used), outcome)
-        return Step((burst_end, burst_used + 1, quota_end, quota_used + 1), ("allowed", None))
-
-
-class SlidingLog:
-    """At most ``limit`` admitted requests in any span of ``window``. Refused requests use up nothing."""
 
-    outcome_schema = "admitted boolean, in_window int"
+class SlidingLog(NamedTuple):
+    """At most ``limit`` admitted requests in any span of ``window``. Refused requests use up nothing."""
 
-    def __init__(self, limit: int, window: timedelta):
-        self.burst = limit
-        self._span = span_micros(window)
+    limit: int
+    window: timedelta
 
-    def step(self, state: State, now: int) -> Step:
-        while state and state[0] <= now - self._span:
-            state = state[1:]
-        if len(state) < self.burst:
-            return Step((*state, now), (True, len(state)))
-        return Step(state, (False, len(state)), repeats_until=state[0] + self._span)
+    def decide(self, requests: DataFrame, key: str) -> DataFrame:
+        replayed = admit(requests, [key], "at", "fetch_id", self.limit, span_micros(self.window))
+        used = F.size("recent")
+        return replayed.select("fetch_id", key, (used < self.limit).alias("admitted"), used.alias("in_window"))
 
 
-class RecentlySeen:
+class RecentlySeen(NamedTuple):
     """A filter whose entries expire ``lifetime`` after they were made, however often they are hit meanwhile."""
 
-    outcome_schema = "is_first boolean, seen_recently boolean"
-    burst = 1
+    lifetime: timedelta
+
+    def decide(self, requests: DataFrame, key: str) -> DataFrame:
+        entries = fixed_windows(requests, [key], "at", "fetch_id", span_micros(self.lifetime))
+        return entries.select("fetch_id", key, "is_first", (F.col("place") > 0).alias("seen_recently"))
 
-    def __init__(self, lifetime: timedelta):
-        self._span = span_micros(lifetime)
 
-    def step(self, state: State, now: int) -> Step:
-        if state and now < state[0]:
-            return Step(state, (False, True), repeats_until=state[0])
-        return Step((now + self._span,), (not state, False))
+def replay_fetches(fetches: DataFrame, key: str, policy: RateAndQuota | SlidingLog | RecentlySeen) -> DataFrame:
+    """The outcome of every fetch under ``policy``, which applies to each value of ``key`` on its own."""
+    return policy.decide(fetches.select("fetch_id", key, epoch_micros(F.col("fetched_at")).alias("at")), key)
 
 
-def _whole_seconds(micros: int) -> int:
-    return -(-micros // MICROS_PER_SECOND)
+def _decision(limit: int, refusal: str) -> list[Column]:
+    is_refused = F.col("place") >= limit
+    wait = F.ceil((F.col("window_end") - F.col("at")) / MICROS_PER_SECOND).cast("int")
+    decision = F.when(is_refused, refusal).otherwise("allowed")
+    return [decision.alias("decision"), F.when(is_refused, wait).alias("retry_after")]

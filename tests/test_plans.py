@@ -24,6 +24,9 @@ QUERIES = available_queries()
         ("category_region_price_cube", 2),
         ("rolling_price_volatility", 1),
         ("dump_top_offers_per_source", 2),
+        ("sliding_log_admission", 1),
+        ("url_seen_filter", 1),
+        ("rate_limit_and_quota_admission", 1),
     ],
 )
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, data_dir, name, shuffles):
