@@ -20,6 +20,8 @@ from priceloom.sources.scratch import stage
 
 MEAN_BUCKET_ROWS = 256
 MAX_TILE_ROWS = 2048
+# Another core is sought only after one that held at least this share of its bucket.
+MIN_CORE_SHARE = 0.05
 _CALIBRATION_PAIRS = 20_000
 _PIVOT_DRAWS = 128
 
@@ -82,20 +84,29 @@ def _hashed(vectors: DataFrame, rotations: np.ndarray) -> DataFrame:
 def _bucket_edges(members: DataFrame, threshold: float, max_tile_rows: int) -> list[DataFrame]:
     """Spanning edges of every bucket, from tasks that each hold a bounded number of vectors.
 
-    A bucket is crowded mostly by one cluster. Those members that are found connected to its pivot form a core, and
-    only links that involve the rest have yet to be found.
+    A bucket is crowded mostly by clusters. Those members that are found connected to its pivot form a core, whose
+    inner links need no search. The rest is searched for the next core, until it fits a task or no longer shrinks.
     """
     crowded = stage(members.groupBy("bucket").count().where(F.col("count") > max_tile_rows).select("bucket"))
     if crowded.isEmpty():
         return [_tile_edges(members, ["bucket"], threshold)]
 
-    crowd = members.join(crowded, "bucket", "left_semi")
-    crowd = stage(_with_core(lookup(crowd, _pivots(crowd, threshold), ["bucket"]), threshold))
-    return [
-        _tile_edges(members.join(crowded, "bucket", "left_anti"), ["bucket"], threshold),
-        crowd.where("in_core").select("id", F.col("pivot_id").alias("other")),
-        _tile_edges(_tiles(crowd, math.acos(threshold), max_tile_rows), ["bucket", "low", "high"], threshold),
-    ]
+    edges = [_tile_edges(members.join(crowded, "bucket", "left_anti"), ["bucket"], threshold)]
+    while not crowded.isEmpty():
+        crowd = members.join(crowded, "bucket", "left_semi")
+        crowd = stage(_with_core(lookup(crowd, _pivots(crowd, threshold), ["bucket"]), threshold))
+        in_core, rest = F.col("in_core"), F.count_if(~F.col("in_core"))
+        outlines = crowd.groupBy("bucket").agg(
+            F.min(F.when(~in_core, F.col("angle"))).alias("nearest_rest"),
+            F.max(F.when(in_core, F.col("angle"))).alias("furthest_core"),
+            ((rest > max_tile_rows) & (F.count_if(in_core) >= MIN_CORE_SHARE * F.count("*"))).alias("goes_on"),
+        )
+        outlines = stage(outlines)
+        tiles = _tiles(crowd.join(outlines, "bucket"), math.acos(threshold), max_tile_rows)
+        edges.append(crowd.where(in_core).select("id", F.col("pivot_id").alias("other")))
+        edges.append(_tile_edges(tiles, ["bucket", "low", "high"], threshold))
+        members, crowded = crowd.where(~in_core).select(*members.columns), outlines.where("goes_on")
+    return edges
 
 
 def _pivots(crowd: DataFrame, threshold: float) -> DataFrame:
@@ -134,24 +145,25 @@ def _with_core(crowd: DataFrame, threshold: float) -> DataFrame:
 
 
 def _tiles(crowd: DataFrame, reach: float, max_tile_rows: int) -> DataFrame:
-    """Cut core and rest into shards, and let each shard of the rest meet every other shard in a tile.
+    """Cut core and rest into shards that meet in tiles. The rest meets itself only if its search no longer ``goes_on``.
 
     Two vectors whose angles to the pivot differ by more than ``reach`` cannot be linked. That rules out the core
-    members that lie close to the pivot, which near copies do.
+    members that lie close to the pivot, which near copies do, and for the core those of the rest that lie far from it.
     """
-    angle, is_rest = F.col("angle"), ~F.col("in_core")
-    gaps = crowd.where(is_rest).groupBy("bucket").agg(F.min(angle).alias("nearest_rest"))
-    exposed = lookup(crowd, gaps, ["bucket"], "inner").where(angle >= F.col("nearest_rest") - reach)
+    angle, is_rest, goes_on = F.col("angle"), ~F.col("in_core"), F.col("goes_on")
+    is_within_reach = angle <= F.col("furthest_core") + reach
+    exposed = crowd.where((angle >= F.col("nearest_rest") - reach) & (is_within_reach | ~goes_on))
     shard_counts = exposed.groupBy("bucket").agg(
         F.ceil(2 * F.count_if(is_rest) / max_tile_rows).alias("rest_shards"),
         F.ceil(2 * F.count_if(~is_rest) / max_tile_rows).alias("core_shards"),
     )
     rest_shards, core_shards, spread = F.col("rest_shards"), F.col("core_shards"), F.xxhash64("id")
     shard = F.when(is_rest, F.pmod(spread, rest_shards)).otherwise(rest_shards + F.pmod(spread, core_shards))
+    first, last = (is_rest & goes_on).cast("int") * rest_shards, rest_shards + is_rest.cast("int") * core_shards - 1
     return (
         lookup(exposed, shard_counts, ["bucket"])
         .withColumn("shard", shard)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), rest_shards + is_rest.cast("int") * core_shards - 1)))
+        .withColumn("partner", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
     )
 
