@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ from priceloom.sources.scratch import stage
 
 # Just enough shrinkage to make one-hot columns beside an intercept solvable.
 RIDGE_PENALTY = 1e-3
-# Up to this many features, Spark solves a regression from one pass over the rows.
-MAX_ONE_PASS_FEATURES = 4096
+# L-BFGS, which works at any number of features, stops when a step improves the loss by less than this share.
+TOLERANCE = 1e-4
 SATURDAY = 5
 
 
@@ -115,14 +115,9 @@ def _held_out_predictions(
     def fit(name: str) -> PipelineModel:
         inputs = [f"{feature}_indicators" if feature in categorical else feature for feature in models[name]]
         assembler = VectorAssembler(inputCols=inputs, outputCol=f"{name}_features")
-        training = assembler.transform(encoded.where(trains))
-        width = training.schema[f"{name}_features"].metadata["ml_attr"]["num_attrs"]
-        # Both fit the same model, but the generalized one spends no second pass on a training summary.
-        estimator = GeneralizedLinearRegression if width <= MAX_ONE_PASS_FEATURES else LinearRegression
-        linear = estimator(
-            featuresCol=f"{name}_features", labelCol="log_price", predictionCol=name, regParam=RIDGE_PENALTY
-        )
-        return PipelineModel([assembler, linear.fit(training)])
+        columns = {"featuresCol": f"{name}_features", "labelCol": "log_price", "predictionCol": name}
+        linear = LinearRegression(solver="l-bfgs", regParam=RIDGE_PENALTY, tol=TOLERANCE, **columns)
+        return PipelineModel([assembler, linear.fit(assembler.transform(encoded.where(trains)))])
 
     predictions = encoded.where("held_out")
     for model in concurrently(examples.sparkSession, [partial(fit, name) for name in models]):

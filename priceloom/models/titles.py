@@ -1,17 +1,14 @@
 """What a product's title says about its category and brand."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.text import ascii_lower, tokens
 from priceloom.operators.joins import lookup
 from priceloom.sources.scratch import stage
 
-MAX_VOCABULARY = 1 << 18
 MIN_KEYWORD_PRODUCTS = 3
 MIN_KEYWORD_PERCENT = 70
 
@@ -19,31 +16,47 @@ MIN_KEYWORD_PERCENT = 70
 class TitleClassifier:
     """A unigram language model per category (multinomial naive Bayes), which is linear in a title's words.
 
-    It learns from word counts, so training takes a fixed number of passes however large the catalog is.
+    The model is a table of every word's counts, and titles are scored by a join, so the vocabulary has no limit. Only
+    one row per category reaches the application.
     """
 
     def __init__(self, labelled: DataFrame, smoothing: float = 0.1):
         """Learn vocabulary and weights from the ``title`` and non-null ``category`` of ``labelled``."""
-        examples = stage(_with_words(labelled.where(F.col("category").isNotNull())).select("category", "_words"))
-        stages = [
-            CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=MAX_VOCABULARY, binary=True),
-            NaiveBayes(featuresCol="_features", labelCol="_label", rawPredictionCol="", smoothing=smoothing),
-        ]
-        labels = StringIndexer(inputCol="category", outputCol="_label").fit(examples)
-        self._model = Pipeline(stages=stages).fit(labels.transform(examples)) if labels.labels else None
-        self._names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
+        # Every title also contributes a null word, which counts the category's titles in the same pass.
+        words = F.explode(F.array_append(_distinct_words(), F.lit(None).cast("string"))).alias("word")
+        counts = stage(labelled.dropna(subset="category").select("category", words).groupBy("word", "category").count())
+        is_word, count = F.col("word").isNotNull(), F.col("count")
+        lifts = F.map_from_entries(F.collect_list(F.struct("category", F.log1p(count / smoothing))))
+        self._words = stage(counts.where(is_word).groupBy("word").agg(lifts.alias("lifts")))
+        vocabulary = max(self._words.count(), 1)
+        sizes = counts.groupBy("category").agg(*(F.sum(count * side.cast("int")) for side in (~is_word, is_word)))
+        # Per category: its log prior, and the log probability of a known word that it has never had.
+        self._categories = {
+            name: (math.log(titles), math.log(smoothing / (total + smoothing * vocabulary)))
+            for name, titles, total in sorted(sizes.collect())
+        }
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_category``, always one seen in training, and its probability as ``category_confidence``.
 
         A classifier that had nothing to learn from predicts null with a confidence of 0.
         """
-        if self._model is None:
+        if not self._categories:
             unknown = {"predicted_category": F.lit(None).cast("string"), "category_confidence": F.lit(0.0)}
             return products.withColumns(unknown)
-        scored = self._names.transform(self._model.transform(_with_words(products)))
-        confidence = F.array_max(vector_to_array("probability")).alias("category_confidence")
-        return scored.select(*products.columns, "predicted_category", confidence)
+        keyed = products.withColumn("_title_key", F.unhex(F.md5(F.coalesce("title", F.lit("")))))
+        words = keyed.select("_title_key", "title").distinct().withColumn("word", F.explode(_distinct_words()))
+        log_joints = (
+            prior + F.sum(F.coalesce(F.col("lifts")[name], F.lit(0.0)) + unseen)
+            for name, (prior, unseen) in self._categories.items()
+        )
+        scored = words.join(self._words, "word").groupBy("_title_key").agg(F.array(*log_joints).alias("_scores"))
+        scores = F.coalesce("_scores", F.lit([prior for prior, _ in self._categories.values()]))
+        best = F.array_max(scores)
+        category = F.element_at(F.lit(list(self._categories)), F.array_position(scores, best).cast("int"))
+        confidence = 1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        predictions = [category.alias("predicted_category"), confidence.alias("category_confidence")]
+        return keyed.join(stage(scored), "_title_key", "left").select(*products.columns, *predictions)
 
 
 def title_dictionary(products: DataFrame) -> DataFrame:
@@ -83,5 +96,5 @@ def dictionary_labels(titles: DataFrame, dictionary: DataFrame) -> DataFrame:
     return titles.select("product_id").join(found, "product_id", "left").fillna({"keyword_count": 0})
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    return products.withColumn("_words", F.coalesce(tokens(F.col("title")), F.array()))
+def _distinct_words() -> Column:
+    return F.array_distinct(tokens(F.coalesce("title", F.lit(""))))
