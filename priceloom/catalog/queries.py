@@ -8,8 +8,8 @@ from priceloom.catalog.documents import SavedFilter
 from priceloom.catalog.tree import tree_rollup
 from priceloom.catalog.updates import refresh_prices
 from priceloom.sources.scratch import output_folder
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table, read_tables
-from priceloom.sources.versioned import VersionedTable
 
 # A plain word, and terms whose characters would be special in a pattern or a statement.
 SEARCH_TERMS = ("titanium", "100%", "maker's", "k_t", "' OR 1=1 --")
@@ -62,8 +62,9 @@ def catalog_ndjson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_partial_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the catalog after merging in the latest scraped prices, marked where the price changed."""
     products, snapshots = read_tables(spark, data_dir, "products", "price_snapshots")
-    catalog = VersionedTable(spark, output_folder(spark, "catalog"))
-    before = catalog.replace(products).select("product_id", F.col("price").alias("list_price"))
+    catalog = StoredTable(spark, output_folder(spark, "catalog"))
+    catalog.replace(products)
+    before = products.select("product_id", F.col("price").alias("list_price"))
     changed = (F.col("price") != F.col("list_price")).alias("price_changed")
     after = refresh_prices(catalog, snapshots).join(before, "product_id")
     return after.select("product_id", "price", changed, "title", "attrs", "tags", "seller")

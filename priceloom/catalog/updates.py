@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.pricing.snapshots import CAPTURE_ORDER, valid_snapshots
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 
-def refresh_prices(catalog: VersionedTable, snapshots: DataFrame) -> DataFrame:
+def refresh_prices(catalog: StoredTable, snapshots: DataFrame) -> DataFrame:
     """Set each document's price to its latest valid scraped one, change nothing else, and return the new catalog.
 
     Readers see the old catalog until the new one is complete.

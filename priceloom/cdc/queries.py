@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.cdc.replica import OfferReplica, build_change_log
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing
+from priceloom.sources.tables import read_table
 from priceloom.streaming.log import play_back
 
 
 def cdc_replica_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the offers table after following the whole feed, with a restart after every segment."""
     replica = OfferReplica(spark, output_folder(spark, "replica"))
-    for stream in play_back(read_for_parsing(spark, data_dir, "offer_changes")):
+    for stream in play_back(read_table(spark, data_dir, "offer_changes")):
         replica.catch_up(stream)
     return replica.offers()
 
 
 def cdc_decoded_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change once, with its prices decoded and the total of its kind of operation."""
-    return build_change_log(read_for_parsing(spark, data_dir, "offer_changes"), output_folder(spark, "change-log"))
+    return build_change_log(read_table(spark, data_dir, "offer_changes"), output_folder(spark, "change-log"))

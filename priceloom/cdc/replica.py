@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloom.cdc.envelopes import CHANGE_ORDER, DELETE, POSITION, UPDATE, decode_changes
 from priceloom.operators.diff import diff_tables
 from priceloom.operators.ranking import latest_per_key
-from priceloom.sources.versioned import VersionedTable, replace_tables
+from priceloom.sources.stored import StoredTable, replace_tables
 from priceloom.streaming.sinks import Materializer, View
 
 
@@ -30,8 +30,8 @@ CHANGE_TOTAL = View("total", _counted, lambda rows: rows.agg(F.sum("applied_chan
 class OfferReplica:
     """A stored replica that follows the snapshot and the changes after it as one stream, in any order."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._materializer = Materializer(spark, root, [LAST_CHANGES, CHANGE_TOTAL], POSITION)
+    def __init__(self, spark: SparkSession, root: str, redelivery_horizon: timedelta | None = None):
+        self._materializer = Materializer(spark, root, [LAST_CHANGES, CHANGE_TOTAL], POSITION, redelivery_horizon)
 
     def catch_up(self, messages: DataFrame) -> None:
         self._materializer.catch_up(decode_changes(messages).drop("before", "ts_ms"))
@@ -63,7 +63,7 @@ def build_change_log(messages: DataFrame, root: str) -> DataFrame:
     spark = messages.sparkSession
     prices = (F.col(image)["price"].alias(f"price_{image}") for image in ("before", "after"))
     decoded = decode_changes(messages).select(*POSITION, "offer_id", "op", *prices).distinct()
-    changes = VersionedTable(spark, f"{root}/changes").replace(decoded)
+    changes = StoredTable(spark, f"{root}/changes").replace(decoded)
     tally = changes.groupBy("op").agg(F.count("*").alias("op_total"))
     last_updates = latest_per_key(changes.where(F.col("op") == UPDATE), ["offer_id"], CHANGE_ORDER)
     stored = replace_tables(root, {"op_counts": tally, "last_updates": last_updates.select("offer_id", "price_after")})

@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for parameter in inspect.signature(command).parameters.values():
             value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
             flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name.replace('_', '-')}"
-            subparser.add_argument(flag, type=date.fromisoformat if value_type is date else value_type)
+            if value_type is bool:
+                subparser.add_argument(flag, action="store_true")
+            else:
+                subparser.add_argument(flag, type=date.fromisoformat if value_type is date else value_type)
     arguments = vars(parser.parse_args(argv))
     arguments.pop("command")(**arguments)
 

@@ -16,22 +16,25 @@ from priceloom.crawl.quality import CrawlRun
 from priceloom.feed import daily_load
 from priceloom.feed.staging import RawStaging
 from priceloom.feed.store import FeedStore, RawFeed
+from priceloom.feed.validation import CONTRACT_VERSIONS
 from priceloom.functions.times import days_between
 from priceloom.lake import ingest
 from priceloom.lake.product_exports import convert_exports
 from priceloom.lake.upkeep import SnapshotLake
 from priceloom.logs.access import traffic_report
+from priceloom.marketplace.delivery import ClientFeeds
 from priceloom.marketplace.warehouse import StarSchema, load_relational
 from priceloom.orders.marts import OrderFacts, daily_family_value
 from priceloom.orders.quality import run_model_tests
 from priceloom.orders.staging import Staging
 from priceloom.search.questions import CatalogIndex
+from priceloom.search.retrieval import PassageIndex, chunk_documents
 from priceloom.session import build_session
 from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.lines import number_lines, read_lines
 from priceloom.sources.schemas import TABLE_SCHEMAS
-from priceloom.sources.tables import read_table
-from priceloom.sources.versioned import Batch, VersionedTable, replace_tables
+from priceloom.sources.stored import StoredTable, replace_tables
+from priceloom.sources.tables import read_table, read_tables
 from priceloom.streaming import prices
 from priceloom.streaming.sinks import Materializer
 
@@ -60,7 +63,7 @@ def load_snapshots(delivery: str, lake: str) -> None:
     """Append a Parquet delivery of price snapshots to the snapshot lake, unless that path was loaded before."""
     spark = build_session()
     snapshots = spark.read.schema(TABLE_SCHEMAS["price_snapshots"]).parquet(delivery)
-    SnapshotLake(spark, lake).append(snapshots, Batch(delivery))
+    SnapshotLake(spark, lake).append(snapshots, batch=delivery)
 
 
 def maintain_lake(lake: str, keep_months: int | None = None) -> None:
@@ -83,20 +86,29 @@ def stage_feed(raw: str, output: str, first: date | None = None, last: date | No
     print("staged:", *days)
 
 
-def load_feed(raw: str, output: str, first: date, last: date | None = None) -> None:
-    """Load one day or a range of the daily feed from RAW/dt=<day>/."""
+def load_feed(
+    raw: str, output: str, first: date, last: date | None = None, hold_drift: bool = False, contract: int | None = None
+) -> None:
+    """Load one day or a range of the feed from RAW/dt=<day>/, if asked holding back days that drift from CONTRACT."""
     spark = build_session()
-    days = days_between(first, last or first)
-    daily_load.load_days(FeedStore(spark, output), RawFeed(spark, raw).lines(days), days)
+    days, rules = days_between(first, last or first), CONTRACT_VERSIONS[contract or max(CONTRACT_VERSIONS)]
+    held = daily_load.load_days(FeedStore(spark, output), RawFeed(spark, raw).lines(days), days, rules, hold_drift)
+    print("held:", *held)
+
 
+def release_feed(raw: str, output: str, day: date) -> None:
+    """Load a day of the feed that is held back. Its failing lines stay in quarantine."""
+    spark = build_session()
+    daily_load.release_days(FeedStore(spark, output), RawFeed(spark, raw).lines([day]), [day])
 
-def recover_feed(raw: str, output: str) -> None:
+
+def recover_feed(raw: str, output: str, hold_drift: bool = False) -> None:
     """Load the days under RAW that were never loaded or whose load stopped."""
     spark = build_session()
     feed, store = RawFeed(spark, raw), FeedStore(spark, output)
     days = daily_load.unfinished_days(store, feed.days())
     if days:
-        daily_load.load_days(store, feed.lines(days), days)
+        daily_load.load_days(store, feed.lines(days), days, hold_drift=hold_drift)
     print("recovered:", *days)
 
 
@@ -123,11 +135,18 @@ def build_marketplace(data_dir: str, output: str) -> None:
     StarSchema(spark, f"{output}/star").rebuild(events)
 
 
+def deliver_feeds(data_dir: str, output: str, first: date, last: date | None = None) -> None:
+    """Write the clients' batches of price observations for one day or a range."""
+    spark = build_session()
+    inputs = read_tables(spark, data_dir, "shop_events", "delivery_terms")
+    ClientFeeds(spark, output).deliver(*inputs, days_between(first, last or first))
+
+
 def load_orders(data_dir: str, output: str) -> None:
     """Add new orders to the fact table, rebuild the daily mart, and run the data tests."""
     spark = build_session()
     views, facts = Staging(spark, data_dir), OrderFacts(spark, f"{output}/facts")
-    added = facts.load(views.orders, views.lines, run=len(facts.table.versions()) + 1)
+    added = facts.load(views.orders, views.lines, run=facts.last_run() + 1)
     tests = run_model_tests(views.orders, views.lines, views.customers, views.products, f"{output}/violations")
     replace_tables(output, {"mart": daily_family_value(views.orders, views.lines, views.products), "tests": tests})
     print("orders added:", added)
@@ -141,26 +160,33 @@ def process_crawl(data_dir: str, output: str, first: date, last: date | None = N
     ServingCatalog(spark, f"{output}/serving").load(fetches, days)
     fingerprints = FingerprintIndex(spark, f"{output}/fingerprints")
     fingerprints.index(fetches, days)
-    VersionedTable(spark, f"{output}/changes", "crawl_day").replace_partitions(fingerprints.changes(days), days)
+    StoredTable(spark, f"{output}/changes", "crawl_day").replace_partitions(fingerprints.changes(days), days)
 
 
-def stream_prices(events: str, output: str, every_seconds: int | None = None) -> None:
-    """Bring the price marts up to date with a growing folder of JSON-lines events, once or until stopped."""
+def stream_prices(events: str, output: str, every_seconds: int | None = None, forget_hours: int | None = None) -> None:
+    """Bring the price marts up to date with a growing folder of JSON-lines events, once or until stopped.
+
+    If nothing is delivered again later than FORGET_HOURS, name that and the record of what was seen stops growing.
+    """
     spark = build_session()
-    marts = Materializer(spark, output, prices.MARTS, prices.EVENT_IDENTITY)
+    marts = Materializer(spark, output, prices.MARTS, prices.EVENT_IDENTITY, _hours(forget_hours))
     _consume(marts, _json_stream(spark, events, "price_updates"), every_seconds)
 
 
-def stream_offers(messages: str, output: str, every_seconds: int | None = None) -> None:
-    """Bring the offer replica up to date with a growing folder of JSON-lines changes, once or until stopped."""
+def stream_offers(changes: str, output: str, every_seconds: int | None = None, forget_hours: int | None = None) -> None:
+    """Bring the offer replica up to date with a growing folder of JSON-lines changes, once or until stopped.
+
+    If nothing is delivered again later than FORGET_HOURS, name that and the record of what was seen stops growing.
+    """
     spark = build_session()
-    _consume(OfferReplica(spark, output), _json_stream(spark, messages, "offer_changes"), every_seconds)
+    replica = OfferReplica(spark, output, _hours(forget_hours))
+    _consume(replica, _json_stream(spark, changes, "offer_changes"), every_seconds)
 
 
 def report_traffic(logs: str, output: str) -> None:
     """Write the traffic report of a folder of access logs."""
     spark = build_session()
-    VersionedTable(spark, output).replace(traffic_report(read_lines(spark, logs)))
+    StoredTable(spark, output).replace(traffic_report(read_lines(spark, logs)))
 
 
 def index_catalog(data_dir: str, index: str) -> None:
@@ -173,7 +199,24 @@ def answer_questions(index: str, questions: str, output: str) -> None:
     """Answer JSON lines with a question_id and a question from the catalog index."""
     spark = build_session()
     asked = JSON_LINES.read(spark, questions, "question_id bigint, question string")
-    VersionedTable(spark, output).replace(CatalogIndex(spark, index).answer(asked))
+    StoredTable(spark, output).replace(CatalogIndex(spark, index).answer(asked))
+
+
+def index_passages(data_dir: str, index: str) -> None:
+    """Rebuild the index of the chunks of all documents."""
+    spark = build_session()
+    PassageIndex(spark, index).rebuild(chunk_documents(read_table(spark, data_dir, "documents")))
+
+
+def find_passages(index: str, queries: str, output: str) -> None:
+    """Find the three most similar passages in the index for JSON lines with a query_id and a text."""
+    spark = build_session()
+    asked = JSON_LINES.read(spark, queries, "query_id bigint, text string")
+    StoredTable(spark, output).replace(PassageIndex(spark, index).search(asked, k=3))
+
+
+def _hours(count: int | None) -> timedelta | None:
+    return None if count is None else timedelta(hours=count)
 
 
 def _json_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:

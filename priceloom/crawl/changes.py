@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from priceloom.crawl.fetches import PRODUCT_DAY, api_records, last_of_day
 from priceloom.functions.times import on_days
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import literal_rows
-from priceloom.sources.versioned import VersionedTable
 
 # This key differs in every response and says nothing about the product.
 VOLATILE_KEY = "_nonce"
@@ -26,7 +26,7 @@ class FingerprintIndex:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root, "crawl_day")
+        self.table = StoredTable(spark, root, "crawl_day")
 
     def index(self, fetches: DataFrame, days: Sequence[date]) -> None:
         """Replace the fingerprints of ``days``, each from the product's last usable record of the day."""

@@ -72,3 +72,13 @@ def catalog_coverage(fetches: DataFrame, products: DataFrame) -> DataFrame:
         (products.agg(F.count("*")).scalar() - F.count("is_listed")).alias("not_tried"),
         F.count_if(F.col("is_listed").isNull()).alias("unknown"),
     )
+
+
+def unknown_products(fetches: DataFrame, products: DataFrame) -> DataFrame:
+    """The product ids that the crawler asked for although the catalog lacks them, with when and how often."""
+    asked = fetches.dropna(subset="product_id").groupBy("product_id").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(F.col("http_status") == HTTP_OK).alias("successes"),
+        F.min("fetched_at").alias("first_fetched_at"),
+    )
+    return asked.join(products, "product_id", "left_anti")

@@ -11,7 +11,7 @@ from priceloom.operators.bloom import BloomFilter
 from priceloom.operators.joins import union_all
 from priceloom.operators.ranking import earliest_per_key
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 
 def trial_url_filter(fetches: DataFrame, root: str, error_rate: float) -> DataFrame:
@@ -21,11 +21,11 @@ def trial_url_filter(fetches: DataFrame, root: str, error_rate: float) -> DataFr
     """
     spark = fetches.sparkSession
     firsts = stage(earliest_per_key(fetches.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER).select("fetch_id"))
-    seen = BloomFilter(VersionedTable(spark, f"{root}/filter"), firsts.count(), error_rate)
+    seen = BloomFilter(StoredTable(spark, f"{root}/filter"), firsts.count(), error_rate)
     days = distinct_days(fetches, F.col("fetched_at"))
     crawls = [fetches.where(on_days(F.col("fetched_at"), [day])) for day in days] or [fetches]
     reported = union_all([seen.add(crawl, "url", FETCH_ORDER) for crawl in crawls])
-    verdicts = VersionedTable(spark, f"{root}/verdicts").replace(
+    verdicts = StoredTable(spark, f"{root}/verdicts").replace(
         fetches.select("fetch_id")
         .join(firsts.withColumn("is_first", F.lit(True)), "fetch_id", "left")
         .join(reported.select("fetch_id", F.lit(True).alias("reported_new")), "fetch_id", "left")
@@ -36,5 +36,5 @@ def trial_url_filter(fetches: DataFrame, root: str, error_rate: float) -> DataFr
         F.lit(seen.size_bytes).cast("bigint").alias("filter_bytes"),
         ratio(missed, F.count_if("is_first")).alias("observed_error_rate"),
     )
-    VersionedTable(spark, f"{root}/report").replace(report)
+    StoredTable(spark, f"{root}/report").replace(report)
     return verdicts

@@ -14,7 +14,7 @@ from priceloom.functions.times import moment, on_days
 from priceloom.operators.parsing import evaluate_once
 from priceloom.operators.ranking import latest_per_key
 from priceloom.session import concurrently
-from priceloom.sources.versioned import MergedTable, VersionedTable
+from priceloom.sources.stored import MergedTable, StoredTable
 
 SOURCE_TIERS = (1, 2, 3)
 # The fields without which an entry is rejected, by the reason given.
@@ -92,7 +92,7 @@ class ServingCatalog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.rejected = VersionedTable(spark, f"{root}/rejected", "crawl_day")
+        self.rejected = StoredTable(spark, f"{root}/rejected", "crawl_day")
         self._entries = MergedTable(spark, f"{root}/catalog", lambda rows: latest_per_key(rows, ["sku"], _ENTRY_ORDER))
 
     def load(self, fetches: DataFrame, days: Sequence[date]) -> None:

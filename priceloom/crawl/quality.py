@@ -19,7 +19,7 @@ from priceloom.operators.parsing import with_record
 from priceloom.session import concurrently
 from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable, replace_tables
+from priceloom.sources.stored import StoredTable, replace_tables
 
 CURRENCIES = ("USD", "EUR", "GBP", "CAD")
 TRUNCATION_MARK = "[TRNC]"
@@ -119,7 +119,7 @@ class CrawlRun:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.clean, self.quarantine, self.summary = (
-            VersionedTable(spark, f"{root}/{name}", "crawl_day", JSON_LINES)
+            StoredTable(spark, f"{root}/{name}", "crawl_day", JSON_LINES)
             for name in ("clean", "quarantine", "summary")
         )
 

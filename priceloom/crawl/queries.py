@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from priceloom.crawl import listings, planning, quality
 from priceloom.crawl.changes import FingerprintIndex
 from priceloom.crawl.extraction import FIELD_PLACES, with_page_fields
-from priceloom.crawl.fetches import PRODUCT_DAY, catalog_coverage, fetch_metrics, successful
+from priceloom.crawl.fetches import PRODUCT_DAY, catalog_coverage, fetch_metrics, successful, unknown_products
 from priceloom.crawl.frontier import trial_url_filter
 from priceloom.crawl.policies import RateAndQuota, RecentlySeen, SlidingLog, replay_fetches
 from priceloom.operators.batches import distinct_days
 from priceloom.sources.formats import JSON_LINES
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing, read_table
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
+from priceloom.sources.tables import read_table
 
 COMPLETENESS_THRESHOLDS = {"price": 0.9, "title": 0.9}
 REFRESH_TIERS = (
@@ -83,6 +83,11 @@ def crawl_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_coverage(_fetches(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
+def crawl_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product ids that were crawled although the catalog does not know them."""
+    return unknown_products(_fetches(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
 def recrawl_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """When to fetch each product at each source again: those that change most often, soonest."""
     return planning.refresh_schedule(read_table(spark, data_dir, "price_snapshots"), REFRESH_TIERS)
@@ -127,7 +132,7 @@ def listing_category_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every listing page, stored as JSON lines."""
-    table = VersionedTable(spark, output_folder(spark, "page-summaries"), file_format=JSON_LINES)
+    table = StoredTable(spark, output_folder(spark, "page-summaries"), file_format=JSON_LINES)
     return table.replace(listings.page_summaries(_fetches(spark, data_dir)))
 
 
@@ -157,7 +162,7 @@ def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "page_fetches")
+    return read_table(spark, data_dir, "page_fetches")
 
 
 def _crawl_days(spark: SparkSession, data_dir: str) -> list[date]:

@@ -1,4 +1,4 @@
-"""The whole daily load, from raw lines to the price mart."""
+"""The whole daily load, from raw lines to the price mart, with the option of holding back days that have drifted."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,48 +7,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.feed.core import category_prices, passing_records, upsert_core, with_quarantine_reason
-from priceloom.feed.drift import watch_schema, with_deviations
+from priceloom.feed.drift import HELD, hold_alerts, watch_schema, widely_broken_rules, with_deviations
 from priceloom.feed.staging import QUARANTINE_COLUMNS, STAGING_COLUMNS, quarantine_alerts
-from priceloom.feed.store import FeedStore, lines_of
-from priceloom.feed.validation import check_contract, parse_lines
+from priceloom.feed.store import FeedStore, feed_days, is_on, require_days
+from priceloom.feed.validation import CURRENT_CONTRACT, Contract, check_contract, parse_lines
+from priceloom.operators.joins import union_all
 from priceloom.session import concurrently
+from priceloom.sources.files import Folder
+from priceloom.sources.formats import PARQUET
 from priceloom.sources.scratch import stage
+from priceloom.sources.stored import partition_value
 
 # A day is in this table only while all its other tables are complete.
 COMPLETED = "completed_days"
+LINE_TABLES = ("staging", "malformed")
 
 
-def load_days(store: FeedStore, lines: DataFrame, days: Sequence[date]) -> None:
-    """Stage, validate and load ``days``; write their lake partitions, mart rows and alerts, and audit the run."""
+def load_days(
+    store: FeedStore,
+    lines: DataFrame,
+    days: Sequence[date],
+    contract: Contract = CURRENT_CONTRACT,
+    hold_drift: bool = False,
+) -> list[date]:
+    """Stage, validate and load ``days``; write their lake partitions, mart rows and alerts, and audit the run.
+
+    With ``hold_drift``, a day that is not loaded yet is quarantined whole if too many of its records break one rule.
+    A day that is held already stays so, with or without it, until ``contract`` accepts it. Returns the held days.
+    """
+    if hold_drift:
+        return _load(store, lines, days, contract, holdable=store.missing_days("core", pending_days(store, days)))
+    return _load(store, lines, days, contract, holdable=held_days(store))
+
+
+def release_days(store: FeedStore, lines: DataFrame, days: Sequence[date]) -> None:
+    """Load the passing records of ``days`` however many others fail; those stay quarantined with their reasons."""
+    _load(store, lines, days, CURRENT_CONTRACT, holdable=[])
+
+
+def held_days(store: FeedStore) -> list[date]:
+    return list(map(date.fromisoformat, store.table(HELD).partitions()))
+
+
+def unfinished_days(store: FeedStore, days: Sequence[date]) -> list[date]:
+    """Those of ``days`` that were never loaded or whose last load stopped midway: all that a recovery has to load."""
+    return store.missing_days(COMPLETED, days)
+
+
+def pending_days(store: FeedStore, days: Sequence[date]) -> list[date]:
+    """Those of ``days`` that are unfinished or held."""
+    return sorted({*unfinished_days(store, days), *held_days(store)}.intersection(days))
+
+
+def _load(
+    store: FeedStore, lines: DataFrame, days: Sequence[date], contract: Contract, holdable: Sequence[date]
+) -> list[date]:
     with store.audited_run("daily_load", days):
-        checked = check_contract(with_deviations(parse_lines(lines_of(lines, days))))
-        judged = stage(with_quarantine_reason(checked))
-        if store.table(COMPLETED).exists():
-            store.table(COMPLETED).drop_partitions(days)
+        checked = check_contract(with_deviations(parse_lines(lines.where(is_on(days)))), contract)
+        judged = _stage_lines(store, with_quarantine_reason(checked), days)
+        tallies = stage(judged.groupBy("dt", "stage", "failed_rules", "deviations").count())
+        holds = widely_broken_rules(tallies.where(is_on(holdable)))
+        held = feed_days(holds) if holdable else []
         concurrently(
             store.spark,
             [
-                lambda: _route(store, judged, days),
-                lambda: _publish(store, judged, days),
-                lambda: watch_schema(store, judged, days),
+                lambda: _quarantine(store, judged, tallies, days, held),
+                lambda: _publish(store, judged, [day for day in days if day not in held]),
+                lambda: watch_schema(store, tallies, days),
             ],
         )
-        totals = judged.groupBy("dt").agg(F.count("*").alias("lines"), F.count("stage").alias("quarantined"))
-        store.table(COMPLETED).replace_partitions(totals, days)
+        if held:
+            store.replace_days(held, hold_alerts=hold_alerts(store, holds))
+        if holdable or store.table(HELD).exists():
+            store.table(HELD).replace_partitions(holds, days)
+        store.table(COMPLETED).replace_partitions(tallies.groupBy("dt").agg(F.sum("count").alias("lines")), days)
+    return held
 
 
-def unfinished_days(store: FeedStore, days: Sequence[date]) -> list[date]:
-    """Those of ``days`` that were never loaded or whose last load stopped midway: all that a recovery has to load."""
-    return store.missing_days(COMPLETED, days)
+def _stage_lines(store: FeedStore, judged: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Read, judge and write the lines once, split into ``LINE_TABLES``. Later steps read their typed columns."""
+    folder = store.table("staging").folder_beside()
+    routed = judged.withColumn("table", F.when(F.col("failed_rules").isNull(), "malformed").otherwise("staging"))
+    PARQUET.write(routed, folder, ["table", "dt"])
+    written = (name for table in LINE_TABLES for name in Folder(store.spark, folder).names(f"table={table}"))
+    require_days(days, [date.fromisoformat(partition_value(name)) for name in written])
+    store.table(COMPLETED).drop_partitions(days)
+    for table in LINE_TABLES:
+        store.table(table).adopt_partitions(f"{folder}/table={table}", judged.select(STAGING_COLUMNS).schema, days)
+    return union_all(store.table(table).read(days, judged.schema) for table in LINE_TABLES)
 
 
-def _route(store: FeedStore, judged: DataFrame, days: Sequence[date]) -> None:
-    store.replace_days(
-        days,
-        staging=judged.where(F.col("failed_rules").isNotNull()).select(*STAGING_COLUMNS),
-        quarantine=judged.where(F.col("stage").isNotNull()).select(*QUARANTINE_COLUMNS),
-        quarantine_alerts=quarantine_alerts(judged),
-    )
+def _quarantine(
+    store: FeedStore, judged: DataFrame, tallies: DataFrame, days: Sequence[date], held: Sequence[date]
+) -> None:
+    rejected = judged.where(F.col("stage").isNotNull() | is_on(held)).select(QUARANTINE_COLUMNS)
+    rejected = rejected.fillna({"stage": "hold", "reason": "contract_drift"})
+    store.replace_days(days, quarantine=rejected, quarantine_alerts=quarantine_alerts(tallies))
 
 
 def _publish(store: FeedStore, judged: DataFrame, days: Sequence[date]) -> None:

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.feed.store import FeedStore
 from priceloom.feed.validation import ORIGINAL_FIELDS
 from priceloom.functions.json_records import has_value
 from priceloom.functions.json_values import as_number, is_present
-from priceloom.sources.scratch import stage
 
 # A deviation is drift once more than this share of a day's records shows it.
 DRIFT_SHARE = 0.2
+ALERT = "contract_drift"
+# The table of the days that the daily load keeps back until a contract accepts them or someone releases them.
+HELD = "held_days"
 
 
 def with_deviations(parsed: DataFrame) -> DataFrame:
@@ -31,42 +33,57 @@ def with_deviations(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("deviations", F.when(record.isNotNull(), deviations))
 
 
-def deviation_shares(records: DataFrame) -> DataFrame:
-    """Per day, field and kind of deviation: the number and share of the records that show it."""
-    # Every record also contributes a null entry, which counts the day's records in the same pass.
-    entries = F.explode(F.array_append("deviations", F.lit(None).cast("string")))
-    counts = stage(records.select("dt", entries.alias("entry")).groupBy("dt", "entry").count())
-    totals = counts.where(F.col("entry").isNull()).select("dt", F.col("count").alias("total"))
+def deviation_shares(tallies: DataFrame) -> DataFrame:
+    """From the ``count`` of records per day and ``deviations``: how many show each one, and whether that is drift."""
     kind_and_field = F.split("entry", ":", 2)
-    return (
-        counts.where(F.col("entry").isNotNull())
-        .join(totals, "dt")
-        .select(
-            "dt",
-            kind_and_field[1].alias("field"),
-            kind_and_field[0].alias("deviation"),
-            F.col("count").alias("records"),
-            (F.col("count") / F.col("total")).alias("share"),
-        )
-        .withColumn("is_drift", F.col("share") > DRIFT_SHARE)
-    )
+    parts = {"deviation": kind_and_field[0], "field": kind_and_field[1]}
+    named = _shares(tallies, F.col("deviations")).withColumns(parts)
+    return named.select("dt", "field", "deviation", "records", "share", "is_drift")
+
+
+def widely_broken_rules(tallies: DataFrame) -> DataFrame:
+    """From the ``count`` of records per day and ``failed_rules``: the days with ``drift_rules``, comma-joined."""
+    broken = _shares(tallies, F.array_remove(F.split("failed_rules", ","), "")).where("is_drift")
+    return broken.groupBy("dt").agg(F.array_join(F.sort_array(F.collect_list("entry")), ",").alias("drift_rules"))
 
 
-def watch_schema(store: FeedStore, records: DataFrame, days: Sequence[date]) -> None:
-    """Store the deviations of ``days``, alert on drift that is new, and mark drifting days as held for a decision."""
-    store.replace_days(days, deviations=deviation_shares(records))
-    report = drift_report(store)
-    changes = F.sort_array(F.collect_list(F.struct("field", "deviation", "share"))).alias("changes")
+def watch_schema(store: FeedStore, tallies: DataFrame, days: Sequence[date]) -> None:
+    """Store the deviations of ``days``, and alert on drift that is new."""
+    store.replace_days(days, deviations=deviation_shares(tallies))
+    alerts = _changes(drift_report(store).where("is_new")).select("dt", F.lit(ALERT).alias("alert"), "changes")
     # Reloading a day can change on which day a drift counts as new, so all days' alerts are renewed.
-    alerted_days = {*map(str, days), *store.table("deviations").partitions()}
-    store.replace_days(
-        sorted(alerted_days),
-        drift_alerts=report.where("is_new").groupBy("dt").agg(F.lit("contract_drift").alias("alert"), changes),
-        held_days=report.where("is_drift").groupBy("dt").agg(changes),
-    )
+    store.replace_days(sorted({*map(str, days), *store.table("deviations").partitions()}), drift_alerts=alerts)
+
+
+def hold_drifting_days(store: FeedStore, days: Sequence[date]) -> None:
+    """Mark those of ``days`` whose stored deviations amount to drift as held, naming the fields concerned."""
+    fields = F.array_join(F.sort_array(F.collect_set("field")), ",").alias("drift_rules")
+    drifting = store.read("deviations", days).where("is_drift")
+    store.table(HELD).replace_partitions(drifting.groupBy("dt").agg(fields), days)
+
+
+def hold_alerts(store: FeedStore, holds: DataFrame) -> DataFrame:
+    """An alert for each held day, with the rules that it breaks and the ``changes`` of its schema, if any."""
+    changes = _changes(store.read("deviations").where("is_drift"))
+    return holds.join(changes, "dt", "left").select("dt", F.lit(ALERT).alias("alert"), "drift_rules", "changes")
 
 
 def drift_report(store: FeedStore) -> DataFrame:
     """All stored deviations; ``is_new`` marks the first day on which each one amounted to drift."""
     first_drift = F.min(F.when(F.col("is_drift"), F.col("dt"))).over(Window.partitionBy("field", "deviation"))
     return store.read("deviations").withColumn("is_new", F.col("dt").eqNullSafe(first_drift))
+
+
+def _shares(tallies: DataFrame, entries: Column) -> DataFrame:
+    """Per day and element of ``entries``: the ``records`` that have it, and their ``share`` of those with an array."""
+    # Every record also contributes a null entry, which counts the day's records in the same pass.
+    listed = tallies.withColumn("entry", F.explode(F.array_append(entries, F.lit(None).cast("string"))))
+    counts = listed.groupBy("dt", "entry").agg(F.sum("count").alias("records"))
+    totals = counts.where(F.col("entry").isNull()).select("dt", F.col("records").alias("total"))
+    shares = counts.dropna(subset="entry").join(totals, "dt").withColumn("share", F.col("records") / F.col("total"))
+    return shares.withColumn("is_drift", F.col("share") > DRIFT_SHARE)
+
+
+def _changes(deviations: DataFrame) -> DataFrame:
+    changes = F.sort_array(F.collect_list(F.struct("field", "deviation", "share")))
+    return deviations.groupBy("dt").agg(changes.alias("changes"))

@@ -4,15 +4,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from priceloom.feed import core, drift, silver, staging
-from priceloom.feed.daily_load import load_days
+from priceloom.feed.daily_load import load_days, pending_days, release_days
 from priceloom.feed.store import FeedStore, feed_days
-from priceloom.feed.validation import parse_lines
+from priceloom.feed.validation import CONTRACT_VERSIONS, parse_lines
+from priceloom.functions.money import total
+from priceloom.operators.joins import union_all
 from priceloom.session import concurrently
 from priceloom.sources.lines import unpack_lines
-from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing, read_table
+from priceloom.sources.scratch import output_folder, stage
+from priceloom.sources.tables import literal_rows, read_table
 
 # The keys that have appeared, vanished or changed their type over the feed's life.
 DRIFTING_KEYS = ("price", "currency", "currency_code", "seller_rating")
@@ -52,10 +55,31 @@ def feed_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_schema_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the fields that are missing, retyped or unknown, and which of these deviations are new drift."""
     store, lines, days = _new_load(spark, data_dir)
-    drift.watch_schema(store, drift.with_deviations(parse_lines(lines)), days)
+    tallies = drift.with_deviations(parse_lines(lines)).groupBy("dt", "deviations").count()
+    drift.watch_schema(store, stage(tallies), days)
+    drift.hold_drifting_days(store, days)
     return drift.drift_report(store)
 
 
+def feed_drift_hold_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every day after a run under each version of the contract, and after a release of the rest."""
+    store, lines, days = _new_load(spark, data_dir)
+    reports = []
+    for run_no, contract in enumerate([*CONTRACT_VERSIONS.values(), None], start=1):
+        pending, held = pending_days(store, days), []
+        if contract:
+            held = load_days(store, lines, pending, contract, hold_drift=True)
+        else:
+            release_days(store, lines, pending)
+        status = dict.fromkeys(pending, "released" if reports else "loaded") | dict.fromkeys(held, "held")
+        rows = [(run_no, day, status.get(day, "unchanged")) for day in days]
+        report = literal_rows(spark, rows, "run_no int, dt date, status string")
+        holds = store.read(drift.HELD) if held else literal_rows(spark, [], "dt date, drift_rules string")
+        stored = store.read("core").groupBy("dt").agg(F.count("*"), total("price")).toDF("dt", "core_rows", "price_sum")
+        reports.append(stage(report.join(holds, "dt", "left").join(stored, "dt", "left").fillna("").fillna(0)))
+    return union_all(reports).select("run_no", "dt", "status", "drift_rules", "core_rows", "price_sum")
+
+
 def feed_silver_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the structurally cleaned lake: its rows and how many of them fill each drifting key."""
     store = FeedStore(spark, output_folder(spark, "feed"))
@@ -66,5 +90,5 @@ def feed_silver_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_load(spark: SparkSession, data_dir: str) -> tuple[FeedStore, DataFrame, list[date]]:
     """An empty store, the feed's lines and their days."""
-    lines = read_for_parsing(spark, data_dir, "daily_feed", order=["dt", "line_no"])
-    return FeedStore(spark, output_folder(spark, "feed")), lines, feed_days(read_table(spark, data_dir, "daily_feed"))
+    lines = read_table(spark, data_dir, "daily_feed")
+    return FeedStore(spark, output_folder(spark, "feed")), lines, feed_days(lines)

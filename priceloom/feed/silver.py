@@ -1,68 +1,44 @@
 """A lake of the feed as it came, cleaned only structurally: no broken lines and no repeats.
 
-Each day has one variant column per key that it uses, so a value keeps its JSON type when the feed changes.
+Every day has the same columns: a variant for each field of the contract, so that a value keeps its JSON type when the
+feed changes, and one variant object with all other keys, however many there are.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.feed.store import FeedStore, is_on, lines_of
-from priceloom.functions.json_values import OBJECT_TYPE, is_present, member
-from priceloom.functions.text import matches
+from priceloom.feed.store import FeedStore, lines_of
+from priceloom.feed.validation import CONTRACT_FIELDS
+from priceloom.functions.json_values import OBJECT_TYPE, is_present
 from priceloom.operators.parsing import evaluate_once, only_records
-from priceloom.operators.ranking import top_per_group
-from priceloom.session import concurrently
 from priceloom.sources.lines import read_lines
-from priceloom.sources.scratch import stage
 
-# Keys that make no safe column name, and the rarest ones of a day with too many, stay together in OTHER_KEYS.
 OTHER_KEYS = "other_keys"
-MAX_KEY_COLUMNS = 200
-_COLUMN_NAME = rf"(?!dt\z|write\z|{OTHER_KEYS}\z)[a-z][a-z0-9_]{{0,63}}"
 
 
 def build_days(store: FeedStore, raw_dir: str, days: Sequence[date]) -> None:
     """Replace ``days`` of the ``silver`` table from the JSON-lines files under ``raw_dir/dt=<day>/``."""
     lines = lines_of(read_lines(store.spark, raw_dir, partitions="dt date"), days)
-    canonical = F.to_json("record").alias("text")
-    records = stage(only_records(lines, "line").select("dt", canonical).distinct())
+    texts = only_records(lines, "line").select("dt", F.to_json("record").alias("text")).distinct()
+    records = evaluate_once(texts, record=F.parse_json("text").cast(OBJECT_TYPE))
+    rest = F.to_variant_object(F.map_filter("record", lambda key, _: ~key.isin(*CONTRACT_FIELDS)))
+    columns = (F.col("record")[key].alias(key) for key in CONTRACT_FIELDS)
+    store.replace_days(days, silver=records.select("dt", *columns, rest.alias(OTHER_KEYS)))
 
-    def write(keys: tuple[str, ...], alike: list[date]) -> None:
-        rows = evaluate_once(records.where(is_on(alike)), record=F.parse_json("text").cast(OBJECT_TYPE))
-        rest = F.map_filter("record", lambda key, _: ~key.isin(list(keys)))
-        columns = (F.col("record")[key].alias(key) for key in keys)
-        store.replace_days(alike, silver=rows.select("dt", F.to_variant_object(rest).alias(OTHER_KEYS), *columns))
 
-    concurrently(store.spark, [partial(write, *group) for group in _days_by_keys(records, days).items()])
+def value_of(key: str) -> Column:
+    """The value of any key in a row of the lake, as a variant; null if the record lacks the key."""
+    return F.col(key) if key in CONTRACT_FIELDS else F.col(OTHER_KEYS).cast(OBJECT_TYPE)[key]
 
 
 def key_coverage(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per day of the lake, read as one table: rows, distinct product URLs, and the rows that fill each key."""
-
-    def value(key: str) -> Column:
-        overflow = member(F.col(OTHER_KEYS), key)
-        return F.coalesce(key, overflow) if key in silver.columns else overflow
-
-    url = value("product_url")
+    url = value_of("product_url")
     return silver.groupBy("dt").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.when(is_present(url), F.to_json(url))).alias("distinct_urls"),
-        *(F.count_if(is_present(value(key))).alias(f"with_{key}") for key in keys),
+        *(F.count_if(is_present(value_of(key))).alias(f"with_{key}") for key in keys),
     )
-
-
-def _days_by_keys(records: DataFrame, days: Sequence[date]) -> dict[tuple[str, ...], list[date]]:
-    """Group the days by the keys that become their columns, so that days alike are written together."""
-    usage = records.select("dt", F.explode(F.json_object_keys("text")).alias("key")).groupBy("dt", "key").count()
-    eligible = usage.where(matches(F.col("key"), _COLUMN_NAME))
-    chosen = top_per_group(eligible, ["dt"], [F.desc("count"), "key"], MAX_KEY_COLUMNS)
-    keys_of_day = dict(chosen.groupBy("dt").agg(F.sort_array(F.collect_list("key"))).collect())
-    groups = defaultdict(list)
-    for day in days:
-        groups[tuple(keys_of_day.get(day, ()))].append(day)
-    return groups or {(): []}

@@ -120,3 +120,29 @@ SELECT dt, count(*) AS row_count,
        count(*) FILTER ({json_present("j", "seller_rating")}) AS with_seller_rating
 FROM records GROUP BY dt
 """
+
+FEED_DRIFT_HOLD_AND_RELEASE_SQL = f"""
+WITH {_CHECKED},
+broken AS (
+    SELECT run_no, dt, records, unnest(list_distinct(string_split(failed_rules, ',') || [
+        CASE WHEN run_no <= 2 AND price_text IS NOT NULL THEN 'price' END,
+        CASE WHEN run_no = 1 AND list_contains(json_keys(j), 'seller_rating') THEN 'unknown_key' END])) AS rule
+    FROM (SELECT *, unnest([1, 2, 3]) AS run_no
+          FROM (SELECT *, count(*) OVER (PARTITION BY dt) AS records FROM checked))
+),
+holds AS (
+    SELECT run_no, dt, string_agg(rule, ',' ORDER BY rule) AS drift_rules
+    FROM (SELECT run_no, dt, rule FROM broken WHERE rule <> '' GROUP BY ALL HAVING 5 * count(*) > max(records))
+    GROUP BY ALL
+),
+stored AS (SELECT dt, count(*) AS n, sum(price) AS total FROM ({FEED_CORE_UPSERT_SQL}) GROUP BY dt)
+SELECT run_no, dt,
+       CASE WHEN holds.drift_rules IS NOT NULL THEN 'held' WHEN run_no = 1 THEN 'loaded'
+            WHEN lag(holds.drift_rules) OVER (PARTITION BY dt ORDER BY run_no) IS NOT NULL THEN 'released'
+            ELSE 'unchanged' END AS status,
+       coalesce(holds.drift_rules, '') AS drift_rules,
+       if(holds.drift_rules IS NULL, coalesce(n, 0), 0) AS core_rows,
+       if(holds.drift_rules IS NULL, coalesce(total, 0), 0) AS price_sum
+FROM (SELECT dt, unnest([1, 2, 3, 4]) AS run_no FROM (SELECT DISTINCT dt FROM daily_feed))
+LEFT JOIN holds USING (run_no, dt) LEFT JOIN stored USING (dt)
+"""

@@ -10,7 +10,7 @@ from priceloom.feed.store import FeedStore, feed_days, lines_of
 from priceloom.feed.validation import parse_lines, triage
 from priceloom.functions.json_records import is_json_object
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 STAGING_COLUMNS = ["dt", "line_no", "payload"]
 QUARANTINE_COLUMNS = ["dt", "line_no", "stage", "reason", "payload"]
@@ -22,7 +22,7 @@ class RawStaging:
 
     def __init__(self, store: FeedStore):
         self.store = store
-        self.audit = VersionedTable(store.spark, f"{store.root}/staging_audit")
+        self.audit = StoredTable(store.spark, f"{store.root}/staging_audit")
 
     def load(self, lines: DataFrame, days: Sequence[date]) -> None:
         with self.store.audited_run("raw_staging", days):
@@ -62,16 +62,17 @@ def stage_with_triage(store: FeedStore, lines: DataFrame, days: Sequence[date])
             days,
             staging=judged.where(F.col("reason").isNull()).select(*STAGING_COLUMNS),
             quarantine=judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
-            quarantine_alerts=quarantine_alerts(judged),
+            quarantine_alerts=quarantine_alerts(judged.groupBy("dt", "stage").count()),
         )
 
 
-def quarantine_alerts(judged: DataFrame) -> DataFrame:
-    """One row per day on which more than the tolerated share of lines got a quarantine ``stage``."""
-    days = judged.groupBy("dt").agg(
-        F.count_if(F.col("stage") == "ingest").alias("malformed"),
-        F.count_if(F.col("stage") != "ingest").alias("invalid"),
-        F.count("*").alias("total"),
+def quarantine_alerts(tallies: DataFrame) -> DataFrame:
+    """From the ``count`` of lines per day and quarantine ``stage``: the days with more than the tolerated share."""
+    count = F.col("count")
+    days = tallies.groupBy("dt").agg(
+        F.sum(F.when(F.col("stage") == "ingest", count).otherwise(0)).alias("malformed"),
+        F.sum(F.when(F.col("stage") != "ingest", count).otherwise(0)).alias("invalid"),
+        F.sum(count).alias("total"),
     )
     bad = F.col("malformed") + F.col("invalid")
     return days.where(bad * 100 > F.col("total") * MAX_QUARANTINE_PERCENT).withColumn("rate", bad / F.col("total"))

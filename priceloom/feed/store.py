@@ -13,8 +13,8 @@ from priceloom.operators.batches import distinct_days
 from priceloom.session import concurrently
 from priceloom.sources.files import Folder
 from priceloom.sources.lines import number_lines, read_lines
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import literal_rows
-from priceloom.sources.versioned import VersionedTable
 
 RUN_SCHEMA = "job string, days array<date>, status string, error string, finished_at timestamp"
 # These hold nearly every row of an input that already lies day by day, so they are written without a shuffle.
@@ -47,16 +47,15 @@ class FeedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.runs = VersionedTable(spark, f"{root}/runs")
-        self.failure_alerts = VersionedTable(spark, f"{root}/failure_alerts")
-        self._tables: dict[str, VersionedTable] = {}
+        self.runs = StoredTable(spark, f"{root}/runs")
+        self.failure_alerts = StoredTable(spark, f"{root}/failure_alerts")
+        self._tables: dict[str, StoredTable] = {}
 
-    def table(self, name: str) -> VersionedTable:
-        return self._tables.setdefault(name, VersionedTable(self.spark, f"{self.root}/{name}", "dt"))
+    def table(self, name: str) -> StoredTable:
+        return self._tables.setdefault(name, StoredTable(self.spark, f"{self.root}/{name}", "dt"))
 
     def read(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
-        rows = self.table(name).read()
-        return rows if days is None else rows.where(is_on(days))
+        return self.table(name).read(days)
 
     def replace_days(self, days: Sequence[date], **tables: DataFrame) -> None:
         """Replace these days in each of the named tables, side by side."""
@@ -94,9 +93,14 @@ def feed_days(lines: DataFrame) -> list[date]:
     return distinct_days(lines, F.col("dt"))
 
 
+def require_days(days: Sequence[date], present: Sequence[date]) -> None:
+    """A day without any line fails the run instead of wiping what is stored for it."""
+    if missing := sorted(set(days).difference(present)):
+        raise MissingDayError(f"no input for {', '.join(map(str, missing))}")
+
+
 def lines_of(lines: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The lines of ``days``. A day without any fails the run instead of wiping what is stored for it."""
+    """The lines of ``days``, each of which must have some."""
     wanted = lines.where(is_on(days))
-    if missing := sorted(set(days).difference(feed_days(wanted))):
-        raise MissingDayError(f"no input for {', '.join(map(str, missing))}")
+    require_days(days, feed_days(wanted))
     return wanted

@@ -1,5 +1,8 @@
 """The rules that feed records must meet: a quick triage on arrival, and the full data contract."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,21 @@ _SIGN_FIRST = r"-?[$€£](?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]+)(?:\.[0-9]+)?"
 _CODE_LAST = rf"-?(?:[0-9]{{1,3}}(?:\.[0-9]{{3}})++|[0-9]+)(?:,[0-9]+)? (?:{'|'.join(CURRENCIES)})"
 
 
+class Contract(NamedTuple):
+    """What a version of the data contract accepts beyond the original schema."""
+
+    optional_keys: tuple[str, ...]
+    text_prices: bool
+
+
+CONTRACT_VERSIONS = {
+    1: Contract(optional_keys=(), text_prices=False),
+    2: Contract(optional_keys=("seller_rating",), text_prices=False),
+    3: Contract(optional_keys=("seller_rating",), text_prices=True),
+}
+CURRENT_CONTRACT = CONTRACT_VERSIONS[3]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``dt``, ``line_no``, the verbatim ``payload`` and the ``PARSED_COLUMNS``.
 
@@ -66,11 +84,11 @@ def triage(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", first_broken(rules)).withColumn("stage", stage).drop(*PARSED_COLUMNS)
 
 
-def check_contract(parsed: DataFrame) -> DataFrame:
+def check_contract(parsed: DataFrame, contract: Contract = CURRENT_CONTRACT) -> DataFrame:
     """Add the typed contract fields and ``failed_rules``: empty for a good record, null for a malformed line."""
     record = F.col("record")
     typed = {name: record[name] for name in CONTRACT_FIELDS}
-    typed["price"] = normalized_price(record["price"])
+    typed["price"] = normalized_price(record["price"]) if contract.text_prices else as_number(record["price"], PRICE)
     typed["scraped_at"] = iso_instant(record["scraped_at"])
     rules = {
         **{name: F.col(name).isNotNull() for name in ("source_site", "title", "category", "in_stock")},
@@ -79,7 +97,7 @@ def check_contract(parsed: DataFrame) -> DataFrame:
         "currency": F.col("currency").isin(*CURRENCIES),
         "scraped_at": _is_on_feed_day(F.col("scraped_at")),
         "seller_rating": ~has_value(record, "seller_rating") | F.col("seller_rating").between(1, 5),
-        "unknown_key": F.size(F.array_remove("added_keys", "seller_rating")) == 0,
+        "unknown_key": F.size(reduce(F.array_remove, contract.optional_keys, F.col("added_keys"))) == 0,
     }
     failed_rules = F.when(record.isNotNull(), all_broken(rules))
     return evaluate_once(parsed, **typed).withColumn("failed_rules", failed_rules).drop(*PARSED_COLUMNS)

@@ -4,6 +4,7 @@ Spark's parsers ignore whatever follows the first value, and ``from_json`` turns
 asks for a string. Both would hide a scraper's mistakes, so both are ruled out here.
 """
 
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import Column
@@ -16,7 +17,8 @@ from priceloom.functions.json_values import OBJECT_TYPE, as_boolean, as_integer,
 # The extra field of a record that names the declared fields which held a value of another type.
 MISTYPED = "_mistyped"
 
-_END_MARK = "_priceloom_end"
+# Drawn anew in every process, so that no input can hold it.
+_END_MARK = f"_end_{secrets.token_hex(6)}"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # What ``from_json`` makes of an array, an object, a flag or a number where it expects a string.
 _STRINGIFIED = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9]++(?:\.[0-9]++)?(?:[Ee][-+]?[0-9]++)?)\z)'

@@ -44,6 +44,11 @@ def tokens(text: Column) -> Column:
     return words(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
 
 
+def unicode_tokens(text: Column) -> Column:
+    """The maximal runs of Unicode letters and decimal digits, with A to Z lower-cased, in order."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{Nd}]++"), 0)
+
+
 def words(text: Column) -> Column:
     """The maximal runs without ASCII white space, in order."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

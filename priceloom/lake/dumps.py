@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.binding import let
-from priceloom.functions.json_records import is_json_object
 from priceloom.functions.json_values import as_number, as_object_text, as_string, member
 from priceloom.functions.money import PRICE
 from priceloom.functions.text import plain_decimal
-from priceloom.operators.parsing import only_records
+from priceloom.operators.parsing import with_record
 from priceloom.operators.ranking import top_per_group
 
 # The fields of a dump record and the type of each.
@@ -39,8 +38,12 @@ def records(lines: DataFrame, *keep: str) -> DataFrame:
     return _flattened(lines).select(*keep, *RECORD_FIELDS)
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_json_object(F.col("line")))
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """Every line as a ``record`` with typed fields, or as ``broken`` with its ``file_name`` and verbatim ``line``."""
+    is_broken = F.col("record").isNull()
+    evidence = (F.when(is_broken, F.col(name)).alias(name) for name in ("file_name", "line"))
+    outcome = F.when(is_broken, "broken").otherwise("record")
+    return _parsed(lines).select(*RECORD_FIELDS, *evidence, outcome.alias("outcome"))
 
 
 def live_offers(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -101,6 +104,10 @@ def price_bucket(price: Column) -> Column:
     )
 
 
-def _flattened(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame) -> DataFrame:
     fields = {name: F.col("record")[name] for name in RECORD_FIELDS}
-    return only_records(lines, "line", RECORD_SCHEMA).withColumns(fields | {"attrs": as_object_text(fields["attrs"])})
+    return with_record(lines, "line", RECORD_SCHEMA).withColumns(fields | {"attrs": as_object_text(fields["attrs"])})
+
+
+def _flattened(lines: DataFrame) -> DataFrame:
+    return _parsed(lines).where(F.col("record").isNotNull())

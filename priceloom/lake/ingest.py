@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from priceloom.functions.money import to_cents, total
 from priceloom.functions.times import iso_instant, month_key
 from priceloom.lake import dumps
+from priceloom.operators.parsing import evaluate_once
 from priceloom.sources.formats import CSV, parquet
-from priceloom.sources.layout import data_files, few_files_per, sorted_across_files
+from priceloom.sources.layout import data_files, sorted_across_files
 from priceloom.sources.lines import read_lines
 from priceloom.sources.schemas import TABLE_SCHEMAS
-from priceloom.sources.tables import literal_rows
-from priceloom.sources.versioned import VersionedTable, replace_tables
+from priceloom.sources.stored import StoredTable
+
+# A month is deduplicated in as many tasks, and so written as as many files, as the dumps have multiples of this.
+DUMP_BYTES_PER_BUCKET = 4 << 30
 
 
 def convert_dumps(spark: SparkSession, dump_dir: str, root: str) -> DataFrame:
-    """Write typed ``records``, the verbatim ``broken_lines`` and a ``report`` under ``root``; return the records."""
-    lines = read_lines(spark, dump_dir)
-    stored = replace_tables(root, {"records": _timed(dumps.records(lines)), "broken_lines": dumps.broken_lines(lines)})
-    written, set_aside = (rows.count() for rows in stored.values())
-    schema = "lines_read bigint, rows_written bigint, lines_broken bigint"
-    report = literal_rows(spark, [(written + set_aside, written, set_aside)], schema)
-    VersionedTable(spark, f"{root}/report").replace(report)
-    return stored["records"]
+    """Parse each line once and split on writing; return the typed records.
+
+    They lie in ``root/lines/outcome=record``, the verbatim broken lines in ``outcome=broken`` beside them, and the
+    counts in ``root/report``.
+    """
+    outcomes = _timed(dumps.line_outcomes(read_lines(spark, dump_dir)))
+    stored = StoredTable(spark, f"{root}/lines", "outcome").replace(outcomes)
+    is_record = F.col("outcome") == "record"
+    counts = stored.agg(F.count("*"), F.count_if(is_record), F.count_if(~is_record))
+    StoredTable(spark, f"{root}/report").replace(counts.toDF("lines_read", "rows_written", "lines_broken"))
+    return stored.where(is_record).select(*dumps.RECORD_FIELDS)
 
 
 def build_silver_lake(
@@ -35,16 +41,20 @@ def build_silver_lake(
     """
     sources = CSV.read(spark, sources_csv, TABLE_SCHEMAS["scrape_sources"]).select("source_id", "region", "tier")
     categories = CSV.read(spark, categories_csv, TABLE_SCHEMAS["categories"]).select("category_id", "vertical")
+    lines = read_lines(spark, dump_dir)
     enriched = (
-        dumps.records(read_lines(spark, dump_dir))
-        .distinct()
+        dumps.records(lines)
         .join(sources, "source_id")
         .join(categories, "category_id")
         .select(F.substring("captured_at", 1, 7).alias("month"), *dumps.RECORD_FIELDS, "region", "tier", "vertical")
     )
-    lake = VersionedTable(spark, f"{root}/lake", "month").replace(few_files_per(enriched, "month"))
+    # Equal records have the same month and bucket, so one shuffle both brings them together and arranges the files.
+    buckets = 1 + (data_files(spark, [dump_dir]).agg(F.sum("length")).first()[0] or 0) // DUMP_BYTES_PER_BUCKET
+    bucketed = evaluate_once(enriched, bucket=F.pmod(F.hash(*dumps.RECORD_FIELDS), F.lit(buckets)))
+    distinct = bucketed.repartition("month", "bucket").distinct().drop("bucket")
+    lake = StoredTable(spark, f"{root}/lake", "month").replace(distinct)
     report = lake.rollup("month").agg((F.grouping("month") == 1).alias("is_total"), F.count("*").alias("rows"))
-    VersionedTable(spark, f"{root}/report").replace(report)
+    StoredTable(spark, f"{root}/report").replace(report)
     return lake
 
 
@@ -70,9 +80,9 @@ class Zones:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.bronze = VersionedTable(spark, f"{root}/bronze", file_format=parquet("zstd"))
-        self.silver = VersionedTable(spark, f"{root}/silver", "month", parquet("zstd"))
-        self.manifest = VersionedTable(spark, f"{root}/manifest")
+        self.bronze = StoredTable(spark, f"{root}/bronze", file_format=parquet("zstd"))
+        self.silver = StoredTable(spark, f"{root}/silver", "month", parquet("zstd"))
+        self.manifest = StoredTable(spark, f"{root}/manifest")
 
     def build(self, dump_dir: str) -> None:
         self.bronze.replace(read_lines(self.spark, dump_dir).withColumn("line_id", F.monotonically_increasing_id()))
@@ -84,7 +94,7 @@ class Zones:
         arranged = sorted_across_files(typed, "month", "source_id", "captured_at", "line_id")
         self.silver.replace(arranged.drop("line_id"))
         entries = [
-            data_files(self.spark, zone.folders())
+            data_files(self.spark, [zone.root])
             .agg(F.count("*").alias("files"))
             .select(
                 F.lit(name).alias("zone"),

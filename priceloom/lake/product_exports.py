@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from priceloom.functions.rules import first_broken
 from priceloom.functions.text import PLAIN_DECIMAL, matches
 from priceloom.functions.times import ISO_INSTANT
-from priceloom.operators.joins import union_all
 from priceloom.operators.parsing import evaluate_once
-from priceloom.sources.versioned import replace_tables
+from priceloom.sources.stored import StoredTable, replace_tables
 
 # The columns of an export, in file order.
 EXPORT_COLUMNS = {
@@ -42,13 +41,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def convert_exports(lines: DataFrame, root: str) -> DataFrame:
-    """Write typed ``products``, ``rejected`` lines and a ``report`` under ``root``; return each line's outcome."""
-    checked = check_lines(lines)
-    typed = [F.col(name).try_cast(data_type) for name, data_type in EXPORT_COLUMNS.items()]
-    valid = checked.where(F.col("reason").isNull()).select(*LINE_KEY, *typed)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "line")
-    stored = replace_tables(root, {"products": valid, "rejected": rejected})
-    outcomes = union_all(stored.values()).select(*LINE_KEY, "reason", *EXPORT_COLUMNS)
+    """Check each line once and split on writing; return each line's outcome.
+
+    The typed rows lie in ``root/lines/outcome=valid``, the others with their reason in ``outcome=rejected``, and the
+    counts in ``root/report``.
+    """
+    is_valid = F.col("reason").isNull()
+    judged = check_lines(lines).select(
+        *LINE_KEY,
+        "reason",
+        *(F.when(is_valid, F.col(name).try_cast(data_type)).alias(name) for name, data_type in EXPORT_COLUMNS.items()),
+        F.when(~is_valid, F.col("line")).alias("line"),
+        F.when(is_valid, "valid").otherwise("rejected").alias("outcome"),
+    )
+    outcomes = StoredTable(lines.sparkSession, f"{root}/lines", "outcome").replace(judged).drop("line", "outcome")
     report = outcomes.agg(
         F.count("*").alias("rows_read"), F.count("id").alias("rows_valid"), F.count("reason").alias("rows_rejected")
     )

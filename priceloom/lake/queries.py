@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.times import moment
 from priceloom.lake import dumps, ingest, trials
+from priceloom.lake.commits import CommitLake, snapshot_history
 from priceloom.lake.product_exports import convert_exports
-from priceloom.lake.upkeep import SnapshotLake, retention_report
+from priceloom.lake.upkeep import SnapshotLake, expire_with_report, with_month
 from priceloom.session import concurrently
 from priceloom.sources.formats import CSV
 from priceloom.sources.lines import unpack_lines
-from priceloom.sources.scratch import output_folder, scratch_folder
-from priceloom.sources.tables import read_for_parsing, read_table
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.scratch import output_folder, scratch_folder, stage
+from priceloom.sources.stored import StoredTable
+from priceloom.sources.tables import read_table
 
 # The days of the month that each append covers.
 WEEKLY_APPENDS = ((1, 7), (8, 14), (15, 21), (22, 28), (29, 31))
@@ -64,8 +65,8 @@ def dump_latest_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_price_buckets_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price bucket and weight of each successful scrape, stored with totals per bucket."""
     root = output_folder(spark, "buckets")
-    offers = VersionedTable(spark, f"{root}/offers").replace(dumps.buckets_and_weights(_dump_lines(spark, data_dir)))
-    VersionedTable(spark, f"{root}/report").replace(dumps.bucket_totals(offers))
+    offers = StoredTable(spark, f"{root}/offers").replace(dumps.buckets_and_weights(_dump_lines(spark, data_dir)))
+    StoredTable(spark, f"{root}/report").replace(dumps.bucket_totals(offers))
     return offers
 
 
@@ -91,15 +92,15 @@ def lake_sorted_layout_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_versioned_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a lake that gets its history at once, its last month week by week, and then a column."""
-    snapshots = read_table(spark, data_dir, "price_snapshots")
+    snapshots = with_month(read_table(spark, data_dir, "price_snapshots"))
     newest = snapshots.agg(F.max("captured_at")).first()[0] or datetime.now()
     in_last_month = F.col("captured_at") >= moment(newest.date().replace(day=1))
-    lake = SnapshotLake(spark, output_folder(spark, "versioned-lake"))
-    lake.append(snapshots.where(~in_last_month))
+    lake = CommitLake(spark, output_folder(spark, "versioned-lake"), "month")
+    lake.commit(snapshots.where(~in_last_month))
     for days in WEEKLY_APPENDS:
-        lake.append(snapshots.where(in_last_month & F.dayofmonth("captured_at").between(*days)))
-    lake.table.add_column("price_bucket", "string")
-    return lake.history("price_bucket")
+        lake.commit(snapshots.where(in_last_month & F.dayofmonth("captured_at").between(*days)))
+    lake.add_column("price_bucket", "string")
+    return snapshot_history(lake, "price_bucket")
 
 
 def lake_compact_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def lake_compact_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_folder(spark, "compaction")
     lake = SnapshotLake(spark, f"{root}/lake")
     lake.append_by_day(read_table(spark, data_dir, "price_snapshots"))
-    before = lake.files().select("month", F.col("files").alias("files_before"))
+    before = stage(lake.files().select("month", F.col("files").alias("files_before")))
     lake.compact()
-    report = VersionedTable(spark, f"{root}/report").replace(lake.publish(f"{root}/copy").join(before, "month"))
+    report = StoredTable(spark, f"{root}/report").replace(lake.publish(f"{root}/copy").join(before, "month"))
     return report.withColumn("files_after", F.col("files")).drop("files", "bytes")
 
 
@@ -117,14 +118,11 @@ def lake_retention_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: what is left of the lake after expiring snapshots older than 15 months."""
     lake = SnapshotLake(spark, output_folder(spark, "retention"))
     lake.append(read_table(spark, data_dir, "price_snapshots"))
-    before = lake.table.read()
-    now = lake.newest() or datetime.now()
-    lake.expire(now, keep_months=15)
-    return retention_report(before, lake.table.read(), now, recent=timedelta(days=14))
+    return expire_with_report(lake, lake.newest() or datetime.now(), keep_months=15, recent=timedelta(days=14))
 
 
 def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "scrape_dump")
+    return read_table(spark, data_dir, "scrape_dump")
 
 
 def _silver_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 import math
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.money import total
 from priceloom.functions.times import moment, month_key, months_before
-from priceloom.operators.joins import union_all
-from priceloom.sources.formats import PARQUET
+from priceloom.sources.formats import MAX_ROWS_PER_FILE, PARQUET
 from priceloom.sources.layout import few_files_per, file_inventory
-from priceloom.sources.versioned import Batch, VersionedTable
+from priceloom.sources.scratch import stage
+from priceloom.sources.stored import StoredTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_DAYS_PER_MONTH = 31
@@ -29,40 +30,30 @@ def captured_between(stored: DataFrame, first: datetime, last: datetime) -> Data
 
 
 class SnapshotLake:
-    """Every change is one commit, so a job that stops midway loses and doubles no row."""
+    """Every change is written beside the lake and swapped in, so a job that stops midway loses and doubles no row."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root, "month")
+        self.table = StoredTable(spark, root, "month")
 
-    def append(self, snapshots: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, snapshots: DataFrame, batch: str | None = None) -> None:
         """Add snapshots, unless they are a ``batch`` that the lake already holds."""
         self.table.append(few_files_per(with_month(snapshots), "month"), batch)
 
     def append_by_day(self, snapshots: DataFrame) -> None:
-        """Append with separate files for each capture date, the layout that daily flushes leave behind."""
-        lanes = math.ceil(self.spark.sparkContext.defaultParallelism / MAX_DAYS_PER_MONTH)
-        writer = (F.dayofmonth("captured_at") - 1) * lanes + F.pmod(F.hash("snapshot_id"), F.lit(lanes))
-        self.table.append(with_month(snapshots).repartitionById(MAX_DAYS_PER_MONTH * lanes, writer))
-
-    def history(self, column: str) -> DataFrame:
-        """What each version holds, read as of that version, and whether it has ``column``."""
-
-        def summary(version: int) -> DataFrame:
-            rows = self.table.read(version)
-            return rows.agg(
-                F.lit(version).alias("version"),
-                F.count("*").alias("row_count"),
-                total("price").alias("price_sum"),
-                F.max("captured_at").alias("max_captured_at"),
-                F.lit(column in rows.columns).alias(f"has_{column}"),
-            )
+        """Append with separate files for each capture date, the layout that daily flushes leave behind.
 
-        return union_all(map(summary, self.table.versions()))
+        Each day of the month has tasks of its own, as many as its rows need.
+        """
+        day = F.dayofmonth("captured_at")
+        sizes = dict(snapshots.groupBy(day).count().collect())
+        lanes = [math.ceil(sizes.get(n, 0) / MAX_ROWS_PER_FILE) for n in range(MAX_DAYS_PER_MONTH + 1)]
+        writer = F.lit([0, *accumulate(lanes)])[day] + F.pmod(F.hash("snapshot_id"), F.lit(lanes)[day])
+        self.table.append(with_month(snapshots).repartitionById(max(sum(lanes), 1), writer))
 
     def files(self) -> DataFrame:
         """The ``files`` and ``bytes`` that each month has now."""
-        return file_inventory(self.spark, self.table.folders(), "month")
+        return file_inventory(self.spark, [self.table.root] if self.table.exists() else [], "month")
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the months whose number of files can be at least halved, and return those months."""
@@ -74,7 +65,7 @@ class SnapshotLake:
         if wanted_files:
             files_of_month = F.create_map(*(F.lit(part) for entry in wanted_files.items() for part in entry))
             new_file = F.pmod(F.hash("snapshot_id"), files_of_month[F.col("month")])
-            rows = self.table.read().where(F.col("month").isin(*wanted_files))
+            rows = self.table.read(wanted_files)
             self.table.replace_partitions(
                 rows.repartition(sum(wanted_files.values()), "month", new_file), wanted_files, rebalance=False
             )
@@ -100,26 +91,23 @@ class SnapshotLake:
 
     def newest(self) -> datetime | None:
         """The greatest capture time, from the last month alone."""
-        last_month = self.table.read().where(F.col("month").isin(self.table.partitions()[-1:]))
+        last_month = self.table.read(self.table.partitions()[-1:])
         return last_month.agg(F.max("captured_at")).first()[0]
 
     def expire(self, now: datetime, keep_months: int) -> None:
         """Drop what is older than ``keep_months``. Only the month of the cutoff is read or rewritten."""
         cutoff = months_before(now, keep_months)
         affected = [month for month in self.table.partitions() if month <= f"{cutoff:%Y-%m}"]
-        old = self.table.read().where(F.col("month").isin(affected))
+        old = self.table.read(affected)
         if not old.where(F.col("captured_at") < moment(cutoff)).isEmpty():
             self.table.replace_partitions(captured_between(old, cutoff, datetime.max), affected)
 
 
-def retention_report(before: DataFrame, after: DataFrame, now: datetime, recent: timedelta) -> DataFrame:
+def expire_with_report(lake: SnapshotLake, now: datetime, keep_months: int, recent: timedelta) -> DataFrame:
     """Per month: the rows before and after expiry, the oldest one kept, and those within ``recent`` of ``now``."""
+    before = stage(lake.table.read().groupBy("month").agg(F.count("*").alias("rows_before")))
+    lake.expire(now, keep_months)
+    after = lake.table.read()
     kept = after.groupBy("month").agg(F.count("*").alias("rows_after"), F.min("captured_at").alias("oldest_kept"))
     fresh = captured_between(after, now - recent, now).groupBy("month").agg(F.count("*").alias("recent_rows"))
-    return (
-        before.groupBy("month")
-        .agg(F.count("*").alias("rows_before"))
-        .join(kept, "month", "left")
-        .join(fresh, "month", "left")
-        .fillna(0)
-    )
+    return before.join(kept, "month", "left").join(fresh, "month", "left").fillna(0)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.logs.access import traffic_report
-from priceloom.logs.scans import find_secrets, pattern_census
+from priceloom.logs.scans import find_secrets, pattern_census, secret_history
 from priceloom.sources.lines import read_lines, unpack_lines
-from priceloom.sources.tables import read_for_parsing, read_table
+from priceloom.sources.tables import read_table
 
 # The field name "price" where it has not yet been replaced by "price_usd".
 OLD_FIELD_NAME = "price(?!_usd)"
@@ -14,7 +14,7 @@ OLD_FIELD_NAME = "price(?!_usd)"
 
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, errors, ranked paths and response-time percentiles of all access logs."""
-    logs = read_for_parsing(spark, data_dir, "landing_lines").where(F.col("file_name").endswith(".log"))
+    logs = read_table(spark, data_dir, "landing_lines").where(F.col("file_name").endswith(".log"))
     return traffic_report(read_lines(spark, unpack_lines(logs)))
 
 
@@ -25,4 +25,9 @@ def text_file_pattern_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials that have leaked into documents."""
-    return find_secrets(read_for_parsing(spark, data_dir, "documents"))
+    return find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def secret_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every version of the repositories' files, also those that have since been edited out."""
+    return secret_history(read_table(spark, data_dir, "file_versions"))

@@ -39,18 +39,19 @@ def find_secrets(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
 
 
 def secret_history(versions: DataFrame) -> DataFrame:
-    """For rows of ``doc_id``, ``version`` and ``text``: the first and last version that holds each credential.
+    """For the ``text`` of each ``repo_id``, ``path`` and ``version``: the first and last version with each credential.
 
-    One that ``is_current`` no longer was edited out, but anyone with the history can still read it.
+    One that ``is_current`` no longer was edited out or its file deleted, but anyone with the history can still read it.
     """
+    file = ["repo_id", "path"]
     spans = (
-        find_secrets(versions, ["doc_id", "version"])
-        .groupBy("doc_id", "secret_type", "value")
+        find_secrets(versions, [*file, "version"])
+        .groupBy(*file, "secret_type", "value")
         .agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))
     )
-    newest = versions.groupBy("doc_id").agg(F.max("version").alias("newest"))
+    newest = versions.groupBy(*file).agg(F.max("version").alias("newest"))
     is_current = F.col("last_version") == F.col("newest")
-    return lookup(spans, newest, ["doc_id"]).select(*spans.columns, is_current.alias("is_current"))
+    return lookup(spans, newest, file).select(*spans.columns, is_current.alias("is_current"))
 
 
 def pattern_census(lines: DataFrame, pattern: str) -> DataFrame:

@@ -58,3 +58,13 @@ SELECT *, count(*) AS occurrences FROM found WHERE NOT regexp_matches(value, '(?
 
 
 SECRET_SCAN_SQL = secrets_in("documents")
+
+_VERSIONS = "(SELECT struct_pack(repo_id, path, version) AS doc_id, text FROM file_versions)"
+
+SECRET_HISTORY_SCAN_SQL = f"""
+SELECT repo_id, path, secret_type, value, min(version) AS first_version, max(version) AS last_version,
+       max(version) = max(newest) AS is_current
+FROM (SELECT doc_id.*, secret_type, value FROM ({secrets_in(_VERSIONS)}))
+JOIN (SELECT repo_id, path, max(version) AS newest FROM file_versions GROUP BY ALL) USING (repo_id, path)
+GROUP BY ALL
+"""

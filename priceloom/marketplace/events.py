@@ -25,10 +25,15 @@ def price_events(events: DataFrame) -> DataFrame:
     return events.where(is_event("price_observed")).dropna(subset=LISTING)
 
 
-def observations(events: DataFrame) -> DataFrame:
-    """One price per listing and instant, with ``price_usd``. Of several copies the first to arrive counts."""
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One price event per listing and instant. Of several copies the first to arrive counts."""
     copies = price_events(events).select(*LISTING, "event_time", "ingested_at", "event_id", "price", "currency")
-    first = earliest_per_key(copies, [*LISTING, "event_time"], ["ingested_at", "event_id"]).drop("event_id")
+    return earliest_per_key(copies, [*LISTING, "event_time"], ["ingested_at", "event_id"])
+
+
+def observations(events: DataFrame) -> DataFrame:
+    """The ``first_arrivals`` with ``price_usd``."""
+    first = first_arrivals(events).drop("event_id")
     rate = F.coalesce(*(F.when(F.col("currency") == code, rate) for code, rate in USD_RATES.items()))
     return first.withColumn("price_usd", (F.col("price") * rate).cast("decimal(18,4)"))
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.marketplace import clients, reports
+from priceloom.marketplace.delivery import ClientFeeds, monthly_availability
 from priceloom.marketplace.events import listing_history, product_history, shop_history
 from priceloom.marketplace.warehouse import StarSchema, load_relational
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_table
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
+from priceloom.sources.tables import read_table, read_tables
 
 REPORT_YEAR = 2025
 
@@ -23,13 +24,13 @@ def shop_log_relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every shop's name, country and tier, each with its span of validity."""
-    table = VersionedTable(spark, output_folder(spark, "shop-history"))
+    table = StoredTable(spark, output_folder(spark, "shop-history"))
     return table.replace(shop_history(_events(spark, data_dir)))
 
 
 def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every product's title, brand and category, each with its span of validity."""
-    table = VersionedTable(spark, output_folder(spark, "product-history"))
+    table = StoredTable(spark, output_folder(spark, "product-history"))
     return table.replace(product_history(_events(spark, data_dir)))
 
 
@@ -50,6 +51,11 @@ def active_and_lost_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.listing_status_by_shop(_events(spark, data_dir), lost_in=REPORT_YEAR)
 
 
+def lost_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing that was delisted in the report year and never relisted."""
+    return reports.lost_listings(_events(spark, data_dir), REPORT_YEAR)
+
+
 def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known USD price of every product at every shop."""
     return reports.price_board(_events(spark, data_dir))
@@ -105,5 +111,17 @@ def client_delivery_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.delivery_levels(_events(spark, data_dir), timedelta(hours=24), target=Decimal("0.97"))
 
 
+def client_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every client's daily feed in batches of its contracted size; the result is the manifest of the batches."""
+    feeds = ClientFeeds(spark, output_folder(spark, "client-feeds"))
+    feeds.deliver(_events(spark, data_dir), read_table(spark, data_dir, "delivery_terms"))
+    return feeds.manifest()
+
+
+def client_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and month with an outage: the feed's availability against its target, and the penalty owed."""
+    return monthly_availability(*read_tables(spark, data_dir, "delivery_outages", "delivery_terms"))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_events")

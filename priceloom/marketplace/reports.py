@@ -27,6 +27,12 @@ def listing_status_by_shop(events: DataFrame, lost_in: int) -> DataFrame:
     )
 
 
+def lost_listings(events: DataFrame, lost_in: int) -> DataFrame:
+    """The lost listings of ``listing_status_by_shop`` with a row each, so that no value grows with a shop."""
+    lost = log.current_listings(events).where(~F.col("is_active") & (F.year("event_time") == lost_in))
+    return lost.select(*LISTING, F.to_date("event_time").alias("delisted_date"))
+
+
 def price_board(events: DataFrame) -> DataFrame:
     """The latest USD price of every listing; an older observation that arrives later never wins."""
     prices = log.observations(events).select("product_code", "shop_code", "event_time", "price_usd")

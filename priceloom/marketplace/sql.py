@@ -217,3 +217,26 @@ SELECT *, (observations - late) / observations AS on_time_share, late / (0.03 *
        100 * late > 3 * observations AS is_breach
 FROM counts
 """
+
+LOST_LISTINGS_SQL = f"SELECT shop_code, unnest(lost_listings, max_depth := 2) FROM ({ACTIVE_AND_LOST_LISTINGS_SQL})"
+
+CLIENT_FEED_DELIVERY_SQL = """
+WITH arrivals AS (
+    SELECT product_code, event_time, ingested_at, event_id, CAST(ingested_at AS DATE) AS delivery_day FROM shop_events
+    WHERE event_type = 'price_observed' AND shop_code IS NOT NULL AND product_code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY shop_code, product_code, event_time ORDER BY ingested_at, event_id) = 1
+),
+due AS (
+    SELECT DISTINCT client_id, delivery_batch_size, a.* FROM arrivals a
+    JOIN shop_events t
+      ON t.event_type = 'product_tracked' AND t.product_code = a.product_code AND t.event_time <= a.event_time
+    JOIN delivery_terms USING (client_code)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY client_id, delivery_day ORDER BY ingested_at, event_id) AS n FROM due
+)
+SELECT client_id, delivery_day, (n - 1) // greatest(delivery_batch_size, 1) + 1 AS batch_no, count(*) AS record_count,
+       count(DISTINCT product_code) AS product_count, arg_min(event_id, n) AS first_event_id,
+       arg_max(event_id, n) AS last_event_id, max(ingested_at) AS ready_at
+FROM numbered GROUP BY ALL
+"""

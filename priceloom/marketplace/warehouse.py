@@ -7,7 +7,7 @@ from priceloom.functions.times import epoch_micros, month_key, quarter_key
 from priceloom.marketplace import events as log
 from priceloom.operators.history import asof_join
 from priceloom.session import concurrently
-from priceloom.sources.versioned import VersionedTable, replace_tables
+from priceloom.sources.stored import StoredTable, replace_tables
 
 
 def load_relational(events: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -31,10 +31,10 @@ class StarSchema:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.dim_shop = VersionedTable(spark, f"{root}/dim_shop")
-        self.dim_product = VersionedTable(spark, f"{root}/dim_product")
-        self.dim_date = VersionedTable(spark, f"{root}/dim_date")
-        self.facts = VersionedTable(spark, f"{root}/fact_price_observation")
+        self.dim_shop = StoredTable(spark, f"{root}/dim_shop")
+        self.dim_product = StoredTable(spark, f"{root}/dim_product")
+        self.dim_date = StoredTable(spark, f"{root}/dim_date")
+        self.facts = StoredTable(spark, f"{root}/fact_price_observation")
 
     def rebuild(self, events: DataFrame) -> None:
         shops, products, _ = concurrently(
@@ -46,8 +46,10 @@ class StarSchema:
             ],
         )
         facts = log.observations(events).withColumn("date_key", _date_key(F.col("event_time")))
-        facts = asof_join(facts, shops, ["shop_code"], "event_time", ["shop_key"])
-        self.facts.replace(asof_join(facts, products, ["product_code"], "event_time", ["product_key"]))
+        like = log.price_events(events).select(*log.LISTING, "event_time")
+        for history, code, key in [(shops, "shop_code", "shop_key"), (products, "product_code", "product_key")]:
+            facts = asof_join(facts, history, [code], "event_time", [key], like, is_stored=True)
+        self.facts.replace(facts)
 
     def observations(self) -> DataFrame:
         """Every fact with the attributes of its dimensions, joined by surrogate key alone."""

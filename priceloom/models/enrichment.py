@@ -15,14 +15,14 @@ from priceloom.crawl.extraction import with_page_fields
 from priceloom.crawl.fetches import FETCH_ORDER, successful
 from priceloom.crawl.quality import CURRENCIES
 from priceloom.functions.rules import first_broken, is_true
-from priceloom.functions.text import non_blank
+from priceloom.functions.text import non_blank, squeeze
 from priceloom.models.titles import TitleClassifier, brand_dictionary, dictionary_labels
 from priceloom.operators.parsing import with_record
 from priceloom.operators.ranking import latest_per_key
 from priceloom.search.duplicates import duplicate_clusters
 from priceloom.session import concurrently
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 Labeller = Callable[[DataFrame], DataFrame]
 
@@ -70,7 +70,7 @@ def enrich(fetches: DataFrame, embeddings: DataFrame, labeller: Labeller, root:
         reason.alias("reason"),
         F.when(reason.isNull(), "catalog").otherwise("quarantine").alias("destination"),
     )
-    return VersionedTable(fetches.sparkSession, root, "destination").replace(routed)
+    return StoredTable(fetches.sparkSession, root, "destination").replace(routed)
 
 
 def routing_report(routed: DataFrame, products: DataFrame) -> DataFrame:
@@ -88,6 +88,23 @@ def routing_report(routed: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def gate_scores(routed: DataFrame, products: DataFrame) -> DataFrame:
+    """One row on the records of ``products`` that the labeller has not seen: does the gate keep the right ones?
+
+    A record is right if it has a positive price and the title, category and brand that are known for its product.
+    ``catalog_precision`` is the share of right ones in the catalog, ``quarantine_recall`` that of wrong ones caught.
+    """
+    found, truth = F.array(squeeze(F.col("title")), "category", "brand"), F.col("truth")
+    known = products.select("product_id", found.alias("truth"))
+    agrees = F.array_min(F.zip_with(truth, found, lambda wanted, value: wanted.isNull() | wanted.eqNullSafe(value)))
+    is_right, is_kept = is_true(F.col("price") > 0) & agrees, F.col("destination") == "catalog"
+    return routed.join(known, "product_id").agg(
+        F.count("*").alias("records"),
+        F.avg(F.when(is_kept, is_right.cast("int"))).alias("catalog_precision"),
+        F.avg(F.when(~is_right, (~is_kept).cast("int"))).alias("quarantine_recall"),
+    )
+
+
 def catalog_labeller(products: DataFrame) -> Labeller:
     """Labels from a language model of the catalog's own titles and from its list of brands."""
 

@@ -12,8 +12,8 @@ from priceloom.models import enrichment, prices, titles
 from priceloom.models.descent import descend
 from priceloom.models.evaluation import class_scores, is_held_out, r_squared
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing, read_table, read_tables
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable, replace_tables
+from priceloom.sources.tables import read_table, read_tables
 
 
 def title_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,17 @@ def gradient_descent_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def catalog_model_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scraped product extracted, labelled by a model of the catalog's titles, deduplicated and routed."""
-    products = read_table(spark, data_dir, "products")
-    fetches = read_for_parsing(spark, data_dir, "page_fetches")
-    labeller = enrichment.catalog_labeller(products)
+    """Every scraped product extracted, labelled by a model of the catalog's titles, deduplicated and routed.
+
+    The model never sees the held-out products, and the stored reports score only those.
+    """
+    products, fetches = read_tables(spark, data_dir, "products", "page_fetches")
+    labeller = enrichment.catalog_labeller(products.where(~is_held_out("product_id")))
     root = output_folder(spark, "enrichment")
     routed = enrichment.enrich(fetches, products, labeller, f"{root}/records")
-    VersionedTable(spark, f"{root}/report").replace(enrichment.routing_report(routed, products))
+    unseen = products.where(is_held_out("product_id"))
+    reports = {"report": enrichment.routing_report(routed, unseen), "gate": enrichment.gate_scores(routed, unseen)}
+    replace_tables(root, reports)
     return routed
 
 
@@ -78,6 +82,6 @@ def _fit_scores(predictions: DataFrame, first: str, second: str) -> DataFrame:
 def _stored_with_report(predictions: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spark = predictions.sparkSession
     root = output_folder(spark, "model")
-    stored = VersionedTable(spark, f"{root}/predictions").replace(predictions)
-    VersionedTable(spark, f"{root}/report").replace(report(stored))
+    stored = StoredTable(spark, f"{root}/predictions").replace(predictions)
+    StoredTable(spark, f"{root}/report").replace(report(stored))
     return stored

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloom.operators.joins import union_all
 from priceloom.operators.ranking import earliest_per_key
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 WORD_BITS = 64
 WORDS = [f"word_{n}" for n in range(8)]
@@ -21,7 +22,7 @@ WORDS = [f"word_{n}" for n in range(8)]
 class BloomFilter:
     """Holds no keys, only bits. Open it with the same ``capacity`` and ``error_rate`` every time."""
 
-    def __init__(self, table: VersionedTable, capacity: int, error_rate: float):
+    def __init__(self, table: StoredTable, capacity: int, error_rate: float):
         self.table = table
         self.blocks = max(1, math.ceil(capacity / _keys_per_block(error_rate)))
 
@@ -36,9 +37,9 @@ class BloomFilter:
         """
         bits = {word: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(word), key)) for word in WORDS}
         firsts = earliest_per_key(rows.select(key, *order), [key], order)
-        probes = stage(firsts.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(self.blocks)), **bits}).drop(key))
+        probes = firsts.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(self.blocks)), **bits}).drop(key)
         # Stored blocks have a null order, so they come before the probes of their block.
-        entries = probes.unionByName(self.table.read(), allowMissingColumns=True) if self.table.exists() else probes
+        entries = stage(union_all([probes, self.table.read()]) if self.table.exists() else probes)
         self.table.replace(entries.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in WORDS)))
 
         earlier = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

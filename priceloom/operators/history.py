@@ -42,20 +42,32 @@ def version_history(
     return versions.rows.select(*keys, F.col(time).alias("valid_from"), "valid_to", *attributes)
 
 
-def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def asof_join(
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Sequence[str],
+    like: DataFrame | None = None,
+    is_stored: bool = False,
+) -> DataFrame:
     """Give each row the ``values`` of its key's latest version with ``valid_from`` at or before ``time``.
 
     ``history`` has one row per key and ``valid_from``. No row is lost or doubled: without such a version the
     values are null. A row is never paired with all versions of its key. A history of small measured size is
     broadcast and searched; a larger one is merged with the rows in time order.
+
+    Both inputs are needed more than once and so are written out first, unless the history ``is_stored`` already, or
+    ``like`` is a cheap frame with the keys and times of ``rows`` in which hot keys can be found.
     """
     known = history.dropna(subset=[*keys, "valid_from"])
-    versions = stage(known.select(*keys, F.col("valid_from").alias("_at"), F.struct(*values).alias("_version")))
+    versions = known.select(*keys, F.col("valid_from").alias("_at"), F.struct(*values).alias("_version"))
+    versions = versions if is_stored else stage(versions)
     longest, size = _measure(versions, keys, len(values))
     if size <= int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))):
         matched = _search_timelines(rows, versions, keys, time, longest)
     else:
-        matched = _merge_timelines(rows, versions, keys, time)
+        matched = _merge_timelines(rows, versions, keys, time, like)
     return matched.select(*rows.columns, "_version.*")
 
 
@@ -76,8 +88,13 @@ def _search_timelines(rows: DataFrame, versions: DataFrame, keys: Sequence[str],
     return placed.withColumn("_version", F.get("_versions", F.col("_begun") - 1))
 
 
-def _merge_timelines(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    # Versions have a null _spread and so precede the rows of their instant; the hash lets a crowded instant split.
-    probes = rows.withColumns({"_at": F.col(time), "_spread": F.hash(*rows.columns)})
-    merged = Series.of(stage(union_all([probes, versions])), keys, ["_at", "_spread"])
+def _merge_timelines(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, like: DataFrame | None
+) -> DataFrame:
+    def with_versions(probes: DataFrame) -> DataFrame:
+        # Versions have a null _spread and so precede the rows of their instant; the hash lets a crowded instant split.
+        return union_all([probes.withColumns({"_at": F.col(time), "_spread": F.hash(*probes.columns)}), versions])
+
+    timeline = with_versions(rows) if like else stage(with_versions(rows))
+    merged = Series.of(timeline, keys, ["_at", "_spread"], like=like and with_versions(like))
     return merged.with_last_known(_version=F.col("_version")).rows.where(F.col("_spread").isNotNull())

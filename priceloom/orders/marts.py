@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.money import total_or_zero
-from priceloom.sources.versioned import Batch, VersionedTable
+from priceloom.sources.stored import StoredTable
 
 PENDING = "P"
 
@@ -36,7 +36,11 @@ class OrderFacts:
     """A fact table with one row per order, extended run by run."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
+        self.table = StoredTable(spark, root)
+
+    def last_run(self) -> int:
+        """The number of the last run that added an order, or 0."""
+        return (self.table.exists() and self.table.read().agg(F.max("loaded_in_run")).first()[0]) or 0
 
     def load(self, orders: DataFrame, lines: DataFrame, run: int) -> int:
         """Add the orders that are newer than the newest stored one, and return how many this run has added.
@@ -51,5 +55,5 @@ class OrderFacts:
                 newer = fresh.where(F.col("created_at") > F.lit(watermark).cast("timestamp_ntz"))
                 fresh = newer.join(stored, "order_id", "left_anti")
                 lines = lines.join(newer, "order_id", "left_semi")
-        self.table.append(with_line_totals(fresh, lines).withColumn("loaded_in_run", F.lit(run)), Batch("load", run))
+        self.table.append(with_line_totals(fresh, lines).withColumn("loaded_in_run", F.lit(run)))
         return self.table.read().where(F.col("loaded_in_run") == run).count()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from priceloom.operators import checks
 from priceloom.session import concurrently
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import literal_rows
-from priceloom.sources.versioned import VersionedTable
 
 ORDER_STATUSES = ("P", "F", "O")
 
@@ -33,7 +33,7 @@ def run_model_tests(
     }
 
     def run(name: str, violations: DataFrame, rows_checked: int) -> tuple:
-        count = VersionedTable(spark, f"{root}/{name}").replace(violations).count()
+        count = StoredTable(spark, f"{root}/{name}").replace(violations).count()
         return name, rows_checked, count, count == 0
 
     suites = ((order_tests, orders.count()), (line_tests, lines.count()))

@@ -12,7 +12,7 @@ from priceloom.orders.marts import OrderFacts, daily_family_value
 from priceloom.orders.quality import run_model_tests
 from priceloom.orders.staging import Staging
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ LEADERBOARD_PERIODS = {"6_hours": timedelta(hours=6), "30_days": timedelta(days=
 def order_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of daily merchandise value per product family."""
     views = Staging(spark, data_dir)
-    mart = VersionedTable(spark, output_folder(spark, "order-mart"))
+    mart = StoredTable(spark, output_folder(spark, "order-mart"))
     return mart.replace(daily_family_value(views.orders, views.lines, views.products))
 
 
@@ -57,6 +57,25 @@ def customer_order_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.support_view(views.orders, views.lines, views.products, limit=30)
 
 
+def customer_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every customer's latest 30 orders, one row each."""
+    views = Staging(spark, data_dir)
+    return reports.support_lines(views.orders, views.lines, views.products, limit=30)
+
+
+def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's latest 25 orders of the past year, and latest 50 that are shipped or delivered."""
+    orders = Staging(spark, data_dir).orders
+    last_year, fulfilled = reports.is_recent(orders, timedelta(days=365)), F.col("status").isin(*reports.FULFILLED)
+    return reports.history_tabs(orders, {"last_year": (last_year, 25), "fulfilled": (fulfilled, 50)})
+
+
+def country_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the 100 newest orders of the past week with the customer's name."""
+    views = Staging(spark, data_dir)
+    return reports.country_feeds(views.orders, views.customers, views.countries, timedelta(days=7), limit=100)
+
+
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend per customer, ever and in the last 90 days."""
     views = Staging(spark, data_dir)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.money import TOTAL, total, total_or_zero
 from priceloom.functions.rules import first_broken, is_finite
-from priceloom.operators.joins import join_null_safe
+from priceloom.operators.joins import join_null_safe, union_all
 from priceloom.operators.ranking import top_overall, top_per_group
 from priceloom.orders.marts import with_line_totals
 from priceloom.sources.scratch import stage
 
 OPEN = "O"
+FULFILLED = ("F", "P")
 RETURNED = "R"
 
 
@@ -36,10 +37,41 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def newest_orders(orders: DataFrame, key: str, limit: int) -> DataFrame:
+    """The latest ``limit`` orders per ``key`` with their ``position``: undated ones last, and ties by falling id."""
+    return top_per_group(orders, [key], [F.desc_nulls_last("created_at"), F.desc("order_id")], limit, "position")
+
+
+def history_tabs(orders: DataFrame, tabs: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """Per customer and named ``tab``, which has a condition and a limit: the latest orders that meet the condition."""
+    known = orders.dropna(subset="customer_id")
+    lists = (
+        newest_orders(known.where(condition), "customer_id", limit).withColumn("tab", F.lit(name))
+        for name, (condition, limit) in tabs.items()
+    )
+    return union_all(lists).select("customer_id", "tab", "position", "order_id", "status", "total_amount", "created_at")
+
+
+def country_feeds(
+    orders: DataFrame, customers: DataFrame, countries: DataFrame, span: timedelta, limit: int
+) -> DataFrame:
+    """Per country: the newest ``limit`` recent orders of any status, with the customer's name."""
+    recent = orders.where(is_recent(orders, span)).join(customers, "customer_id").join(countries, "country_id")
+    feeds = newest_orders(recent, "country", limit)
+    return feeds.select("country", "position", "order_id", "created_at", "total_amount", "customer_name")
+
+
+def support_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """``support_view`` with a row per line, so that no value grows with an order. An order without lines has one."""
+    latest = newest_orders(orders.dropna(subset="customer_id"), "customer_id", limit)
+    titled = latest.join(lines, "order_id", "left").join(products, "product_id", "left")
+    line = ["line_number", "product_title", "quantity", "line_price"]
+    return titled.select("customer_id", "position", "order_id", *line)
+
+
 def support_view(orders: DataFrame, lines: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     """Each customer's latest ``limit`` orders with their lines nested, in one query for all customers."""
-    newest_first = [F.desc_nulls_last("created_at"), F.desc("order_id")]
-    latest = top_per_group(orders.dropna(subset="customer_id"), ["customer_id"], newest_first, limit, "position")
+    latest = newest_orders(orders.dropna(subset="customer_id"), "customer_id", limit)
     line_order = ["line_number", "product_id", "quantity", "line_price"]
     nulls_last = [part for name in line_order for part in (F.isnull(name), F.col(name))]
     sortable = F.struct(*nulls_last, F.struct("product_title", "quantity", "line_price").alias("line"))

@@ -118,3 +118,34 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, product_id) AS INT) AS ra
        (SELECT count(*) FROM returned) AS all_returns, (SELECT coalesce(sum(amount), 0) FROM returned) AS all_refunds
 FROM returned WHERE product_id IS NOT NULL GROUP BY product_id QUALIFY rank <= 50
 """
+
+_NEWEST_FIRST = "ORDER BY o_orderdate DESC NULLS LAST, o_orderkey DESC"
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+WITH tabs AS (
+    SELECT *, 'last_year' AS tab, 25 AS most FROM orders
+    WHERE o_orderdate >= (SELECT max(o_orderdate) FROM orders) - INTERVAL 365 DAYS
+    UNION ALL SELECT *, 'fulfilled', 50 FROM orders WHERE o_orderstatus IN ('F', 'P')
+)
+SELECT o_custkey AS customer_id, tab, CAST(row_number() OVER (PARTITION BY o_custkey, tab {_NEWEST_FIRST}) AS INT)
+       AS position, o_orderkey AS order_id, o_orderstatus AS status, o_totalprice AS total_amount,
+       o_orderdate AS created_at
+FROM tabs WHERE o_custkey IS NOT NULL QUALIFY position <= most
+"""
+
+COUNTRY_ORDER_FEED_SQL = f"""
+SELECT n_name AS country, CAST(row_number() OVER (PARTITION BY n_name {_NEWEST_FIRST}) AS INT) AS position,
+       o_orderkey AS order_id, o_orderdate AS created_at, o_totalprice AS total_amount, c_name AS customer_name
+FROM orders JOIN customer ON c_custkey = o_custkey JOIN nation ON n_nationkey = c_nationkey
+WHERE o_orderdate >= (SELECT max(o_orderdate) FROM orders) - INTERVAL 7 DAYS QUALIFY position <= 100
+"""
+
+CUSTOMER_ORDER_LINES_SQL = f"""
+WITH latest AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY o_custkey {_NEWEST_FIRST}) AS INT) AS position
+    FROM orders WHERE o_custkey IS NOT NULL QUALIFY position <= 30
+)
+SELECT o_custkey AS customer_id, position, o_orderkey AS order_id, l_linenumber AS line_number, p_name AS product_title,
+       l_quantity AS quantity, l_extendedprice AS line_price
+FROM latest LEFT JOIN lineitem ON l_orderkey = o_orderkey LEFT JOIN part ON p_partkey = l_partkey
+"""

@@ -1 +1 @@
-"""Checking how a query will run before it runs at scale: its physical plan and the balance of its shuffles."""
+"""Checking how a query will run before it runs at scale, from its physical plan."""

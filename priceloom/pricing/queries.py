@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.batches import arrival_batches
-from priceloom.plans.balance import shuffle_balance
 from priceloom.pricing import keys, movements, reports
-from priceloom.pricing.snapshots import PAIR, valid_snapshots
+from priceloom.pricing.snapshots import valid_snapshots
 from priceloom.pricing.storage import PriceHistory, SnapshotStore
 from priceloom.sources.scratch import output_folder
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table, read_tables
-from priceloom.sources.versioned import VersionedTable
 
 REPORT_MONTH = (date(2025, 6, 1), date(2025, 7, 1))
 
@@ -109,15 +108,9 @@ def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.heaviest_values(read_table(spark, data_dir, "price_snapshots"), limit=10)
 
 
-def shuffle_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly 64 partitions would be loaded by a shuffle on product or source, plain and salted."""
-    snapshots = read_table(spark, data_dir, "price_snapshots")
-    return shuffle_balance(snapshots, PAIR, "snapshot_id", salts=(1, 8, 64), partitions=64)
-
-
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products and product-source pairs per week and overall, from stored sketches."""
-    sketches = VersionedTable(spark, output_folder(spark, "coverage-sketches"))
+    sketches = StoredTable(spark, output_folder(spark, "coverage-sketches"))
     stored = sketches.replace(keys.weekly_sketches(read_table(spark, data_dir, "price_snapshots")))
     return keys.coverage_estimates(stored)
 

@@ -12,53 +12,41 @@ from priceloom.operators.quantiles import Distribution
 from priceloom.operators.ranking import latest_per_key, top_per_group
 from priceloom.pricing.currency import with_usd_price
 from priceloom.pricing.snapshots import CAPTURE_ORDER, PAIR
+from priceloom.sources.scratch import stage
 
 
 def monthly_pricing(snapshots: DataFrame, products: DataFrame, categories: DataFrame, rates: DataFrame) -> DataFrame:
     """Per month and root category: coverage, stock share, the exact median USD price and its change in percent.
 
-    Coverage is counted without currency conversion and the median with it. The report fails if the two disagree
-    on the number of snapshots, as they do when a rate is listed twice.
+    The snapshots are scanned once, and counted per product and price before they meet the catalog. The report fails
+    if currency conversion changes their number, as it does when a rate is listed twice.
     """
-    group = ["month", "root_name"]
-    roots = category_roots(categories)
-
-    def with_root(rows: DataFrame) -> DataFrame:
-        return rows.join(products.select("product_id", "category_id"), "product_id").join(roots, "category_id")
-
-    dated = snapshots.withColumn("month", month_start(F.col("captured_at")))
-    per_product = dated.groupBy("month", "product_id").agg(
-        F.count("*").alias("snapshots"), F.count_if("in_stock").alias("in_stock")
-    )
-    coverage = (
-        with_root(per_product)
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("distinct_products"),
-            F.sum("snapshots").alias("snapshot_count"),
-            share(F.sum("in_stock"), F.sum("snapshots")).alias("in_stock_share"),
-        )
+    group, month = ["month", "root_name"], month_start(F.col("captured_at")).alias("month")
+    roots = products.select("product_id", "category_id").join(category_roots(categories), "category_id")
+    tallies = stage(
+        with_usd_price(snapshots, rates)
+        .groupBy(month, "product_id", "price_usd")
+        .agg(F.count("*").alias("snapshots"), F.count_if("in_stock").alias("in_stock"))
+        .join(roots, "product_id", "left")
     )
-
-    prices = Distribution(with_root(with_usd_price(dated, rates)), group, "price_usd")
-    converted = prices.counts.groupBy(*group).agg(F.sum("occurrences").alias("converted_count"))
-    checked_count = F.when(F.col("converted_count") == F.col("snapshot_count"), F.col("snapshot_count")).otherwise(
-        F.raise_error(F.lit("currency conversion lost or doubled snapshots"))
+    is_complete = tallies.agg(F.sum("snapshots")).scalar() == snapshots.agg(F.count("*")).scalar()
+    rooted = tallies.where(F.col("category_id").isNotNull())
+    coverage = rooted.groupBy(*group).agg(
+        F.count_distinct("product_id").alias("distinct_products"),
+        F.sum("snapshots").alias("snapshot_count"),
+        share(F.sum("in_stock"), F.sum("snapshots")).alias("in_stock_share"),
     )
-
+    failure = F.raise_error(F.lit("currency conversion lost or doubled snapshots"))
     median = F.col("median").cast(AMOUNT)
     previous = F.lag(median).over(Window.partitionBy("root_name").orderBy("month"))
-    return (
-        coverage.join(converted, group, "left")
-        .join(prices.quantiles({"median": 0.5}), group, "left")
-        .select(
-            *group,
-            "distinct_products",
-            checked_count.alias("snapshot_count"),
-            median.alias("median_price_usd"),
-            rounded_ratio((median - previous) * 100, previous, 18, 2).alias("mom_median_change_pct"),
-            "in_stock_share",
-        )
+    medians = Distribution(rooted, group, "price_usd", weight="snapshots").quantiles({"median": 0.5})
+    return coverage.join(medians, group, "left").select(
+        *group,
+        "distinct_products",
+        F.when(is_complete, F.col("snapshot_count")).otherwise(failure).alias("snapshot_count"),
+        median.alias("median_price_usd"),
+        rounded_ratio((median - previous) * 100, previous, 18, 2).alias("mom_median_change_pct"),
+        "in_stock_share",
     )
 
 

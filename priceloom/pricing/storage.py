@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.pricing.movements import changes_only
 from priceloom.pricing.snapshots import CAPTURE_ORDER, PAIR
 from priceloom.sources.layout import sorted_across_files
-from priceloom.sources.versioned import Batch, MergedTable, VersionedTable
+from priceloom.sources.stored import MergedTable, StoredTable
 
 NATURAL_KEY = [*PAIR, "captured_at"]
 
@@ -16,14 +16,14 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = MergedTable(spark, f"{root}/snapshots", _highest_version)
-        self.report = VersionedTable(spark, f"{root}/report")
+        self.report = StoredTable(spark, f"{root}/report")
 
     def merge(self, snapshots: DataFrame, batch_name: str) -> None:
         """Batches may come in any order; one whose name is known is skipped."""
         versions = snapshots.select(
             *NATURAL_KEY, F.col("snapshot_id").alias("version"), "price", "in_stock", F.lit(1).alias("versions_seen")
         )
-        self.table.merge(versions, Batch(batch_name))
+        self.table.merge(versions, batch_name)
 
     def write_report(self) -> DataFrame:
         """Record how many rows have been merged and how many keys they came to."""
@@ -35,8 +35,8 @@ class PriceHistory:
     """The change-only history, sorted so that looking up one product opens few row groups."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/history")
-        self.report = VersionedTable(spark, f"{root}/report")
+        self.table = StoredTable(spark, f"{root}/history")
+        self.report = StoredTable(spark, f"{root}/report")
 
     def rebuild(self, snapshots: DataFrame) -> DataFrame:
         """Replace the history, record how many rows that saved, and return it as stored."""

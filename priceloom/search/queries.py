@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.search.duplicates import duplicate_clusters, score_title_matching
-from priceloom.search.retrieval import chunk_documents
+from priceloom.search.questions import CatalogIndex
+from priceloom.search.retrieval import PassageIndex, chunk_documents
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing, read_table
-from priceloom.sources.versioned import VersionedTable
+from priceloom.sources.stored import StoredTable
+from priceloom.sources.tables import read_table
 
 
 def embedding_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,5 +22,20 @@ def cluster_pair_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 200-word chunks of all documents, neighbours sharing 40 words."""
-    chunks = chunk_documents(read_for_parsing(spark, data_dir, "documents"), size=200, overlap=40)
-    return VersionedTable(spark, output_folder(spark, "chunks")).replace(chunks)
+    chunks = chunk_documents(read_table(spark, data_dir, "documents"), size=200, overlap=40)
+    return StoredTable(spark, output_folder(spark, "chunks")).replace(chunks)
+
+
+def document_passage_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three chunks most similar to each benchmark text, with the documents that they come from."""
+    index = PassageIndex(spark, output_folder(spark, "passages"))
+    index.rebuild(chunk_documents(read_table(spark, data_dir, "documents")))
+    asked = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return index.search(asked, k=3).withColumnRenamed("query_id", "item_id")
+
+
+def catalog_question_answering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer from the catalog to each shopper's question, with the three products that it cites."""
+    index = CatalogIndex(spark, output_folder(spark, "catalog-index"))
+    index.rebuild(read_table(spark, data_dir, "products"))
+    return index.answer(read_table(spark, data_dir, "product_questions"))

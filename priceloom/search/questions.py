@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.functions.text import squeeze, tokens
+from priceloom.functions.binding import let
+from priceloom.functions.text import squeeze, tokens, unicode_tokens
 from priceloom.operators.parsing import evaluate_once, with_record
-from priceloom.operators.ranking import top_per_group
-from priceloom.session import concurrently
-from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import VersionedTable
+from priceloom.search.terms import TermIndex
+from priceloom.sources.stored import StoredTable
 
 CITATIONS = 3
 
@@ -29,20 +28,16 @@ FILLER_WORDS = ("what", "which", "who", "how", "much", "long", "is", "are", "doe
 
 
 class CatalogIndex:
-    """Products as text documents, with an inverted index over the words and word pairs of their titles.
-
-    A question is matched with the titles that contain its rarest indexed term, so common words never fan out.
-    Products with equally worded titles, and questions with equal terms, are matched only once.
-    """
+    """Products as text documents, with a BM25 index over the words and word pairs of all their facts and their id."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.documents, self._wordings, self._terms = (
-            VersionedTable(spark, f"{root}/{name}") for name in ("documents", "wordings", "terms")
-        )
+        self.documents = StoredTable(spark, f"{root}/documents")
+        self._terms = TermIndex(spark, root, ["product_id"])
 
     def rebuild(self, products: DataFrame) -> None:
-        concurrently(self.spark, [lambda: self.documents.replace(render(products)), lambda: self._index(products)])
+        documents = self.documents.replace(render(products))
+        texts = F.array_append(F.map_values("facts"), F.format_string("product %d", "product_id"))
+        self._terms.rebuild(documents.withColumn("terms", F.flatten(F.transform(texts, _terms))))
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """For each ``question_id`` and ``question``: the ``answer`` and its ``citations``, best product first.
@@ -63,31 +58,10 @@ class CatalogIndex:
             .select(*questions.columns, "fact", answer.alias("answer"), "citations")
         )
 
-    def _index(self, products: DataFrame) -> None:
-        worded = _with_terms(products.select("product_id", "title"), "title")
-        citable = top_per_group(worded, ["terms"], ["product_id"], CITATIONS)
-        wordings = self._wordings.replace(citable.select("product_id", "terms"))
-        self._terms.replace(wordings.select(F.explode("terms").alias("term")).groupBy("term").count())
-
     def _citations(self, questions: DataFrame) -> DataFrame:
-        understood = stage(
-            _with_terms(questions, "question")
-            .select("question_id", F.explode("terms").alias("term"))
-            .join(self._terms.read(), "term")
-            .groupBy("question_id")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("known"))
-        )
-        searches = understood.select("known").distinct().withColumn("term", F.col("known")[0])
-        shared = F.size(F.array_intersect("known", "terms"))
-        candidates = searches.join(self._wordings.read().withColumn("term", F.explode("terms")), "term").withColumn(
-            "overlap", shared / (F.size("known") + F.size("terms") - shared)
-        )
-        results = stage(
-            top_per_group(candidates, ["known"], [F.desc("overlap"), "product_id"], CITATIONS)
-            .groupBy("known")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("citations"))
-        )
-        return understood.join(results, "known").select("question_id", "citations")
+        asked = questions.select(F.col("question_id").alias("query_id"), _terms(F.col("question")).alias("terms"))
+        found = self._terms.search(asked, CITATIONS).groupBy(F.col("query_id").alias("question_id"))
+        return found.agg(F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("citations"))
 
 
 def score_answers(answers: DataFrame, expected: DataFrame) -> DataFrame:
@@ -126,13 +100,11 @@ def render(products: DataFrame) -> DataFrame:
     return documents.withColumn("document", F.array_join(lines, "\n"))
 
 
-def _with_terms(rows: DataFrame, text: str) -> DataFrame:
-    """Add the sorted ``terms`` of a text: digests of its telling words and of their neighbouring pairs."""
-    idle = [*FILLER_WORDS, *(cue for cues in FACT_CUES.values() for cue in cues)]
-    telling = evaluate_once(rows, telling=F.filter(tokens(F.col(text)), lambda word: ~word.isin(idle)))
+def _terms(text: Column) -> Column:
+    """The words of a text other than fillers, and each of its pairs of neighbouring words."""
 
-    def terms_at(word: Column, place: Column) -> Column:
-        return F.array(F.xxhash64(word), F.xxhash64(word, F.get("telling", place + 1)))
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+        return F.concat(F.filter(words, lambda word: ~word.isin(*FILLER_WORDS)), F.array_compact(pairs))
 
-    terms = F.sort_array(F.array_distinct(F.flatten(F.transform("telling", terms_at))))
-    return evaluate_once(telling, terms=terms).drop("telling")
+    return let(unicode_tokens(text), with_pairs)

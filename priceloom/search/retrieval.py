@@ -1,15 +1,17 @@
-"""The two ends of retrieval: cutting documents into chunks, and judging what a search by vector brings back."""
+"""Retrieval: cutting documents into chunks, searching those by text, and judging a search by vector."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.rules import is_true
-from priceloom.functions.text import words
+from priceloom.functions.text import unicode_tokens, words
 from priceloom.operators.nearest import nearest_vectors
 from priceloom.operators.parsing import evaluate_once
+from priceloom.search.terms import TermIndex
+from priceloom.sources.stored import StoredTable
 
 
-def chunk_documents(documents: DataFrame, size: int, overlap: int) -> DataFrame:
+def chunk_documents(documents: DataFrame, size: int = 200, overlap: int = 40) -> DataFrame:
     """Chunks of up to ``size`` words that share ``overlap`` with their neighbour and cover every word of ``text``."""
     if not 0 <= overlap < size:
         raise ValueError("the overlap must be smaller than the chunk size")
@@ -23,6 +25,24 @@ def chunk_documents(documents: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
+class PassageIndex:
+    """The stored chunks of a corpus with a TF-IDF index over them, which any number of query batches can use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.chunks = StoredTable(spark, f"{root}/chunks")
+        self._terms = TermIndex(spark, root, ["doc_id", "chunk_no"], cosine=True)
+
+    def rebuild(self, chunks: DataFrame) -> None:
+        """Index the result of ``chunk_documents``."""
+        self._terms.rebuild(self.chunks.replace(chunks).withColumn("terms", unicode_tokens(F.col("chunk_text"))))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """For each ``query_id`` and ``text``: the ``k`` chunks with the greatest cosine ``similarity``, by ``rank``."""
+        found = self._terms.search(queries.select("query_id", unicode_tokens(F.col("text")).alias("terms")), k)
+        cited = found.join(self.chunks.read(), self._terms.keys)
+        return cited.select("query_id", "rank", *self._terms.keys, F.col("score").alias("similarity"), "chunk_text")
+
+
 def judged_retrieval(queries: DataFrame, corpus: DataFrame, length: int, k: int) -> DataFrame:
     """The ``k`` nearest vectors per query.
 

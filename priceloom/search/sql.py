@@ -35,3 +35,25 @@ SELECT doc_id, first_word // 160 AS chunk_no, first_word, CAST(len(chunk) AS INT
        array_to_string(chunk, ' ') AS chunk_text
 FROM chunks
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\p{L}\p{Nd}]+')) AS term"""
+
+DOCUMENT_PASSAGE_RETRIEVAL_SQL = f"""
+WITH passages AS (SELECT doc_id, chunk_no, chunk_text AS text FROM ({DOCUMENT_CHUNK_INDEX_SQL})),
+held AS (SELECT *, count(*) AS n FROM (SELECT doc_id, chunk_no, {_TERMS} FROM passages) GROUP BY ALL),
+asked AS (SELECT *, count(*) AS n FROM (SELECT item_id, {_TERMS} FROM benchmark) GROUP BY ALL),
+rarities AS (SELECT term, ln(1 + (SELECT count(*) FROM passages) / count(*)) AS idf FROM held GROUP BY term),
+a AS (SELECT *, n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY doc_id, chunk_no)) AS weight
+      FROM held JOIN rarities USING (term)),
+b AS (SELECT *, n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY item_id)) AS weight
+      FROM asked JOIN rarities USING (term)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, doc_id, chunk_no) AS rank
+    FROM (SELECT item_id, doc_id, chunk_no, sum(a.weight * b.weight) AS similarity
+          FROM a JOIN b USING (term) GROUP BY ALL)
+    QUALIFY rank <= 3
+)
+SELECT item_id, CAST(rank AS INT) AS rank, doc_id, chunk_no, similarity, text AS chunk_text
+FROM ranked JOIN passages USING (doc_id, chunk_no)
+"""

@@ -1 +1 @@
-"""Reading and writing: input tables, text files, versioned outputs, file layouts and scratch space."""
+"""Reading and writing: input tables, text files, stored outputs, file layouts and scratch space."""

@@ -1,7 +1,5 @@
 """Small file operations on any file system that Spark can reach (local, HDFS or an object store)."""
 
-import uuid
-
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -26,6 +24,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
         self.location = location
+        self._spark = spark
         self._jvm = context._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
@@ -41,15 +40,20 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self.exists():
+    def split(self) -> tuple["Folder", str]:
+        """The folder that this one lies in, and its name there."""
+        path = self._system.makeQualified(self._path)
+        return Folder(self._spark, path.getParent().toString()), path.getName()
+
+    def names(self, within: str = ".", hidden: bool = False) -> list[str]:
+        """The sorted names of the entries, here or ``within`` a sub-folder; none if that does not exist."""
+        if not self.has(within):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._new_path(self._path, within)))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
-    def size_bytes(self) -> int:
-        return self._system.getContentSummary(self._path).getLength()
+    def size_bytes(self, within: str = ".") -> int:
+        return self._system.getContentSummary(self._new_path(self._path, within)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))
@@ -58,22 +62,29 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is an error."""
-        pending = f"_pending-{uuid.uuid4().hex}"
-        stream = self._system.create(self._new_path(self._path, pending), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file. An existing one is an error."""
+        stream = self._system.create(self._new_path(self._path, name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(pending, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
+        """Give an entry a name that is not taken yet, in a sub-folder if the name has one."""
         source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
+        self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(source, target):
             raise FileExistsError(f"cannot publish {self.location}/{new_name}")
 
+    def merge(self, name: str, new_name: str) -> None:
+        """Rename a folder, or if the new name is taken, those of its entries that the other folder lacks."""
+        if not self.has(new_name):
+            self.rename(name, new_name)
+        elif self._system.getFileStatus(self._new_path(self._path, name)).isDirectory():
+            for entry in self.names(name, hidden=True):
+                self.merge(f"{name}/{entry}", f"{new_name}/{entry}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, for the lifetime of this application."""
         if self.exists():

@@ -15,7 +15,7 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, location: str, partition_by: str | None = None) -> None:
+    def write(self, rows: DataFrame, location: str, partition_by: str | list[str] | None = None) -> None:
         """Write to a location that does not exist yet, in files of bounded length."""
         options = {"maxRecordsPerFile": MAX_ROWS_PER_FILE, **self.write_options}
         rows.write.save(location, self.name, partitionBy=partition_by, **options)

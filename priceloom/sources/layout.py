@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.sources.files import arrow_location
+
 
 def few_files_per(rows: DataFrame, partition: str) -> DataFrame:
     """Arrange a partitioned write: small partitions get one file, large ones several of the advisory size."""
@@ -20,8 +22,9 @@ def sorted_across_files(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The ``path`` and ``length`` of every data file below ``folders``. No file is opened."""
-    return spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True).select("path", "length")
+    """The ``path``, escaped ``uri`` and ``length`` of every data file below ``folders``. No file is opened."""
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", F.col("_metadata.file_path").alias("uri"), "length")
 
 
 def file_inventory(spark: SparkSession, folders: Sequence[str], partition: str) -> DataFrame:
@@ -38,8 +41,8 @@ def row_group_skipping(files: DataFrame, ranges: Mapping[str, tuple[object, obje
 
     def count_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                footer = pq.read_metadata(path.removeprefix("file:"))
+            for system, path in map(arrow_location, batch["uri"].to_pylist()):
+                footer = pq.read_metadata(path, filesystem=system)
                 matches = [_may_match(footer.row_group(n), ranges) for n in range(footer.num_row_groups)]
                 yield pa.record_batch([pa.array(matches, pa.bool_())], ["may_match"])
 

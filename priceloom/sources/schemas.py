@@ -45,6 +45,13 @@ TABLE_SCHEMAS = {
         listings array<struct<
             sku string, title string, url string, category string, price_cents bigint, list_price string,
             quantity string, in_stock boolean>>""",
+    # The paying clients with what each was promised, and reports of spans in which a client's feed was down.
+    "delivery_terms": """
+        client_id bigint, client_code string, plan string, freshness_deadline_minutes int,
+        availability_target_pct decimal(5,2), penalty_usd_per_breach decimal(12,2), delivery_batch_size int""",
+    "delivery_outages": "outage_id bigint, client_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz",
+    # Every committed version of the text files in the code repositories; a null text deletes the file.
+    "file_versions": "repo_id bigint, path string, version bigint, text string",
     # The shop's order database.
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz""",
@@ -60,4 +67,7 @@ TABLE_SCHEMAS = {
     # Texts and vectors to search.
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    # What is searched for: texts to find in the documents, and shoppers' questions about products.
+    "benchmark": "item_id bigint, text string",
+    "product_questions": "question_id bigint, question string",
 }

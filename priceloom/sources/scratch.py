@@ -31,13 +31,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for the tables that one run of a query stores.
+    """An unused location for the tables that one run of a query stores.
 
-    It lies under ``spark.priceloom.outputDir`` and stays. Without that setting it is a scratch folder.
+    It lies under ``spark.priceloom.outputDir`` and stays. Without that setting it lies in a scratch folder.
     """
     parent = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
     if not parent:
-        return scratch_folder(spark, label)
+        return f"{scratch_folder(spark, label)}/output"
     return f"{parent.rstrip('/')}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 

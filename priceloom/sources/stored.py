@@ -1,23 +1,24 @@
-"""Job outputs that can be replaced safely while others read them.
+"""Job outputs as plain folders that any Parquet or JSON reader can open, changed by writing beside and swapping.
 
-Spark writes every change to a new folder, and a small JSON file then names the folders that make up the new
-version. Publishing that file is the commit: a job that stops earlier has changed nothing, and earlier versions
-stay readable. Nothing is ever deleted; ``superseded_folders`` tells housekeeping what may go.
+Spark writes new rows into a hidden folder next to the table. Only when they are complete are the outdated folders
+renamed out of the table and the new ones into it. A job that stops while writing has changed nothing, and a swap that
+was interrupted is finished by whatever opens the table next. Outdated data is set aside and never deleted.
 
-    <root>/versions/0000000001.json
-    <root>/data/write=<id>/<partition column>=<value>/part-*.parquet
+    <parent>/<table>/<partition column>=<value>/part-*.parquet
+    <parent>/.<table>.work/{writing,ready,superseded}/<change>/
 """
 
+import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.session import concurrently
@@ -25,24 +26,13 @@ from priceloom.sources.files import Folder
 from priceloom.sources.formats import PARQUET, FileFormat
 from priceloom.sources.layout import few_files_per
 
+# Neither JSON lines nor a table without rows can tell its columns. The file also marks a folder as a job's output.
+SCHEMA_FILE = "_schema.json"
+BATCH_COLUMN = "batch_id"
 
-class Batch(NamedTuple):
-    """Identifies a write, so that repeating it has no effect. A writer's numbers must increase."""
 
-    writer: str
-    number: int = 0
-
-
-@dataclass
-class _Version:
-    number: int = -1
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-
-class VersionedTable:
-    """A stored table with atomic appends and replacements. One application writes it at a time."""
+class StoredTable:
+    """One job output. Only one application at a time may use it while it is being changed."""
 
     def __init__(
         self, spark: SparkSession, root: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
@@ -51,137 +41,153 @@ class VersionedTable:
         self.root = root
         self.partition_by = partition_by
         self._format = file_format
-        self._data = f"{root}/data"
-        self._versions = Folder(spark, f"{root}/versions")
-        self._commit_lock = threading.Lock()
-        self._last_seen: int | None = None
-
-    def versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._versions.names()]
+        self._parent, self._name = Folder(spark, root).split()
+        self._work = f".{self._name}.work"
+        self._swap_lock = threading.Lock()
 
     def exists(self) -> bool:
-        return self._latest_number() >= 0
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest, with the schema that it had then."""
-        state = self._load(version)
-        if state.number < 0:
-            raise FileNotFoundError(f"nothing has been committed to {self.root}")
-        schema = StructType.fromJson(state.schema)
-        folders = [f"{self._data}/{folder}" for folder in state.folders]
-        return self._format.read(self.spark, folders, schema, basePath=self._data).select(*schema.names)
-
-    def folders(self) -> list[str]:
-        """The plain data folders of the latest version, for tools that read files directly."""
-        return [f"{self._data}/{folder}" for folder in self._load().folders]
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that only earlier versions need."""
-        named = {f"{self._data}/{folder}" for n in self.versions() for folder in self._load(n).folders}
-        return sorted(named.difference(self.folders()))
+        self._finish_swaps()
+        return self._parent.has(f"{self._name}/{SCHEMA_FILE}")
+
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.root}")
+        return StructType.fromJson(json.loads(self._parent.read_text(f"{self._name}/{SCHEMA_FILE}")))
+
+    def read(self, partitions: Iterable[object] | None = None, schema: StructType | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``. The result is valid until they are replaced."""
+        schema = schema or self.schema()
+        folders = [self.root] if partitions is None else [f"{self.root}/{name}" for name in self._folders(partitions)]
+        return self._format.read(self.spark, folders, schema, basePath=self.root).select(*schema.names)
 
     def partitions(self) -> list[str]:
         """The sorted partition values that hold rows, as text."""
-        return sorted({_partition_value(folder) for folder in self._load().folders})
+        return sorted(map(partition_value, self._parent.names(self._name))) if self.exists() else []
 
-    def has_applied(self, batch: Batch) -> bool:
-        return self._load().batches.get(batch.writer, -1) >= batch.number
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless they belong to a ``batch`` that the table already holds."""
-        if batch is None or not self.has_applied(batch):
-            self._commit(rows.schema, self._write(rows), batch=batch)
+    def has_applied(self, batch: str) -> bool:
+        return self.exists() and self._parent.has(f"{self._name}/{_receipt(batch)}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows.schema, self._write(rows), keeps=None)
-        return self.read()
+        self._swap_in(self._write(rows), rows.schema, outdated=[self._name] if self.exists() else [])
+        return self.read(schema=rows.schema)
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows, unless a ``batch`` of that name has been added before."""
+        if batch is None or not self.has_applied(batch):
+            self._require_schema(rows.schema)
+            change = self._write(rows)
+            if batch is not None:
+                self._parent.write_text(f"{change}/new/{_receipt(batch)}", batch)
+            self._swap_in(change, rows.schema, outdated=[])
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], rebalance: bool = True) -> None:
         """Make ``rows`` the content of the named partitions; one that gets no rows ends up empty.
 
         Turn ``rebalance`` off if the rows are already arranged as they should lie in files.
         """
-        keeps = self._outside(values)
-        written = self._write(few_files_per(rows, self.partition_by) if rebalance else rows)
-        if strays := [_partition_value(folder) for folder in written if keeps(folder)]:
-            raise ValueError(f"rows fall outside the partitions being replaced: {strays}")
-        self._commit(rows.schema, written, keeps)
+        folder = self.folder_beside()
+        self._format.write(few_files_per(rows, self.partition_by) if rebalance else rows, folder, self.partition_by)
+        self.adopt_partitions(folder, rows.schema, values)
 
     def drop_partitions(self, values: Iterable[object]) -> None:
-        self._commit(StructType(), [], self._outside(values))
-
-    def add_column(self, name: str, data_type: str) -> None:
-        """Add a nullable column without touching a data file; existing rows read it as null."""
-        self._commit(StructType.fromDDL(f"`{name}` {data_type}"), [])
-
-    def _outside(self, values: Iterable[object]) -> Callable[[str], bool]:
+        if self.exists():
+            self.adopt_partitions(self.folder_beside(), self.schema(), values)
+
+    def folder_beside(self) -> str:
+        """An unused location from which a folder can be renamed into this table or its neighbours."""
+        return f"{self._parent.location}/{self._new_change()}"
+
+    def adopt_partitions(self, folder: str, schema: StructType, values: Iterable[object]) -> None:
+        """Like ``replace_partitions`` for rows that the caller has written below a ``folder_beside``, if any."""
+        self._require_schema(schema)
+        named, written, change = set(map(str, values)), Folder(self.spark, folder), self._new_change()
+        if strays := set(map(partition_value, written.names())) - named:
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        if written.exists():
+            self._parent.rename(folder, f"{change}/new")
+        self._swap_in(change, schema, outdated=[f"{self._name}/{name}" for name in self._folders(named)])
+
+    def _folders(self, values: Iterable[object]) -> list[str]:
         if not self.partition_by:
             raise ValueError(f"{self.root} was opened without a partition column")
-        named = {str(value) for value in values}
-        return lambda folder: _partition_value(folder) not in named
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        location = f"{self._data}/{folder}"
-        self._format.write(rows, location, self.partition_by)
-        if self.partition_by:
-            return [f"{folder}/{name}" for name in Folder(self.spark, location).names()]
-        return [folder]
-
-    def _commit(
-        self,
-        schema: StructType,
-        written: list[str],
-        keeps: Callable[[str], bool] | None = lambda folder: True,
-        batch: Batch | None = None,
-    ) -> None:
-        """Publish ``written`` with the earlier folders that ``keeps`` accepts; None starts the table afresh."""
-        with self._commit_lock:
-            last = self._load()
-            folders = written
-            if keeps and last.schema:
-                folders = [*filter(keeps, last.folders), *written]
-                schema = _widened(StructType.fromJson(last.schema), schema)
-            batches = last.batches | ({batch.writer: batch.number} if batch else {})
-            state = _Version(last.number + 1, schema.jsonValue(), folders, batches)
-            self._versions.publish_text(_file_name(state.number), json.dumps(asdict(state)))
-
-    def _latest_number(self) -> int:
-        """Versions are listed only once, as a stream that has run for months has very many."""
-        number = max(self.versions(), default=-1) if self._last_seen is None else self._last_seen
-        while self._versions.has(_file_name(number + 1)):
-            number += 1
-        self._last_seen = number
-        return number
-
-    def _load(self, version: int | None = None) -> _Version:
-        number = self._latest_number() if version is None else version
-        return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number >= 0 else _Version()
+        named = set(map(str, values))
+        return [name for name in self._parent.names(self._name) if partition_value(name) in named]
+
+    def _require_schema(self, schema: StructType) -> None:
+        if self.exists():
+            stored, given = ({column.simpleString() for column in columns} for columns in (self.schema(), schema))
+            if stored != given:
+                raise TypeError(f"the table has {sorted(stored - given)} where the rows have {sorted(given - stored)}")
+
+    def _new_change(self) -> str:
+        return f"{self._work}/writing/{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame) -> str:
+        change = self._new_change()
+        self._format.write(rows, f"{self._parent.location}/{change}/new", self.partition_by)
+        return change
+
+    def _swap_in(self, change: str, schema: StructType, outdated: Sequence[str]) -> None:
+        """The change takes effect, even if the job stops, from the moment that it is renamed to ``ready``."""
+        has_content = bool(self._parent.names(self._name))
+        if not self.exists() and has_content:
+            raise FileExistsError(f"{self.root} holds files that no job of this library wrote")
+        self._parent.write_text(f"{change}/new/{SCHEMA_FILE}", schema.json())
+        if outdated:
+            self._parent.write_text(f"{change}/outdated", json.dumps(outdated))
+        self._parent.rename(change, f"{self._work}/ready/{change.rpartition('/')[2]}")
+        self._finish_swaps()
+
+    def _finish_swaps(self) -> None:
+        """Every step is a rename that can be seen to have happened, so this can start again after a stop anywhere."""
+        parent = self._parent
+        with self._swap_lock:
+            for name in parent.names(f"{self._work}/ready"):
+                change = f"{self._work}/ready/{name}"
+                if parent.has(f"{change}/outdated"):
+                    for entry in filter(parent.has, json.loads(parent.read_text(f"{change}/outdated"))):
+                        parent.rename(entry, f"{change}/old/{entry}")
+                    parent.rename(f"{change}/outdated", f"{change}/set_aside")
+                if parent.has(f"{change}/new"):
+                    parent.merge(f"{change}/new", self._name)
+                parent.rename(change, f"{self._work}/superseded/{name}")
 
 
 class MergedTable:
     """A keyed table whose upserts cost as much as the batch, not as much as the table.
 
     ``combine`` reduces rows to one per key, keeps their schema, and may be applied in any grouping: a sum, an
-    extreme, the newest row. Each batch is stored reduced, and reading reduces across batches. Once more than
-    ``max_pending`` have piled up, they are folded into one.
+    extreme, the newest row. Each batch is stored reduced in a ``batch_id=`` folder, and reading reduces across folders.
+    Beyond ``max_pending`` folders the small ones are folded into one. A large one is left alone until the others
+    together have its size, so a row is rewritten only as often as the table doubles.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame], max_pending: int = 16
     ):
-        self.stored = VersionedTable(spark, root)
+        self.stored = StoredTable(spark, root, BATCH_COLUMN)
         self._combine = combine
         self._max_pending = max_pending
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.stored.append(self._combine(rows), batch)
-        if len(self.stored.folders()) > self._max_pending:
-            self.stored.replace(self.read())
+    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+        self.stored.append(self._as_batch(rows, batch), batch)
+        if len(self.stored.partitions()) > self._max_pending:
+            self._fold()
 
     def read(self) -> DataFrame:
-        return self._combine(self.stored.read())
+        return self._combine(self.stored.read().drop(BATCH_COLUMN))
+
+    def _as_batch(self, rows: DataFrame, name: str | None) -> DataFrame:
+        return self._combine(rows).withColumn(BATCH_COLUMN, F.lit(name or uuid.uuid4().hex))
+
+    def _fold(self) -> None:
+        folder = Folder(self.stored.spark, self.stored.root)
+        sizes, names = zip(*sorted((folder.size_bytes(name), name) for name in folder.names()))
+        last = max((n for n, total in enumerate(accumulate(sizes)) if total >= 2 * sizes[n]), default=1)
+        small, folded = list(map(partition_value, names[: last + 1])), f"folded-{uuid.uuid4().hex}"
+        rows = self._as_batch(self.stored.read(small).drop(BATCH_COLUMN), folded)
+        self.stored.replace_partitions(rows, [*small, folded], rebalance=False)
 
 
 def replace_tables(
@@ -189,24 +195,14 @@ def replace_tables(
 ) -> dict[str, DataFrame]:
     """Replace the named tables under ``root``, side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    targets = (VersionedTable(spark, f"{root}/{name}", file_format=file_format) for name in tables)
+    targets = (StoredTable(spark, f"{root}/{name}", file_format=file_format) for name in tables)
     writes = [partial(target.replace, rows) for target, rows in zip(targets, tables.values(), strict=True)]
     return dict(zip(tables, concurrently(spark, writes), strict=True))
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored schema plus the new columns of the incoming one. A column cannot change its type."""
-    columns = {column.name: column for column in stored}
-    for column in incoming:
-        known = columns.setdefault(column.name, column)
-        if known.simpleString() != column.simpleString():
-            raise TypeError(f"the table holds {known.simpleString()}, not {column.simpleString()}")
-    return StructType(list(columns.values()))
-
-
-def _file_name(version: int) -> str:
-    return f"{version:010d}.json"
+def partition_value(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
 
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _receipt(batch: str) -> str:
+    return f"_applied/{hashlib.sha256(batch.encode()).hexdigest()}"

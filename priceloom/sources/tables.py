@@ -8,14 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceloom.session import configure
-from priceloom.sources.files import Folder
 from priceloom.sources.schemas import TABLE_SCHEMAS
 
-# Row-by-row parsing pays for a task of its own from about this much compressed input.
-PARSING_BYTES_PER_TASK = 128 * 1024
-# Beyond this much per core, the scan has enough row groups to keep every core busy by itself.
-SELF_SPREADING_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(_location(data_dir, name))
@@ -25,20 +19,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
-    """Read a table whose rows are costly to process, spreading it out if it is too small to split.
-
-    With an ``order`` it is spread in ranges of those columns, so that neighbouring rows stay in one task.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, _location(data_dir, name)).size_bytes()
-    tasks = min(cores, size // PARSING_BYTES_PER_TASK)
-    if tasks <= 1 or size >= cores * SELF_SPREADING_BYTES_PER_CORE:
-        return rows
-    return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few parameter rows as an inline relation, which needs no Python worker and has a known size."""
     struct = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.pricing.snapshots import valid_snapshots
 from priceloom.sources.scratch import output_folder
-from priceloom.sources.tables import read_for_parsing, read_table
+from priceloom.sources.tables import read_table
 from priceloom.stats import comparisons, describe, intervals
 from priceloom.stats.triage import triage_prices
 
@@ -52,7 +52,7 @@ def confidence_width_by_sample_size(spark: SparkSession, data_dir: str) -> DataF
 
 def scrape_strategy_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether crawler setup B gets a price more often than setup A."""
-    attempts = comparisons.extraction_attempts(read_for_parsing(spark, data_dir, "page_fetches"))
+    attempts = comparisons.extraction_attempts(read_table(spark, data_dir, "page_fetches"))
     return comparisons.two_proportion_test(attempts, "A", "B")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.money import AMOUNT, PRICE
 from priceloom.operators.joins import lookup, union_all
 from priceloom.operators.quantiles import Distribution
-from priceloom.sources.versioned import replace_tables
+from priceloom.sources.stored import replace_tables
 
 PEER_GROUP = ["category", "currency"]
 # Beyond this multiple of the median, a hundredth of the price is nearer to the median than the price itself.

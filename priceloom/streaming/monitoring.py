@@ -9,7 +9,7 @@ from priceloom.functions.times import epoch_micros, span_micros
 from priceloom.operators.joins import union_all
 from priceloom.operators.series import Series
 from priceloom.sources.scratch import stage
-from priceloom.sources.versioned import Batch, VersionedTable
+from priceloom.sources.stored import StoredTable
 
 NO_COMMIT = -1
 
@@ -41,12 +41,12 @@ class LagMonitor:
     """Keeps snapshots of how far a reader is behind, and an alert for each whose total exceeds ``max_lag``."""
 
     def __init__(self, spark: SparkSession, root: str, max_lag: int):
-        self.snapshots = VersionedTable(spark, f"{root}/lag")
-        self.alerts = VersionedTable(spark, f"{root}/alerts")
+        self.snapshots = StoredTable(spark, f"{root}/lag")
+        self.alerts = StoredTable(spark, f"{root}/alerts")
         self._max_lag = max_lag
 
     def record(self, snapshot_id: int, high_watermarks: DataFrame, committed_offsets: DataFrame) -> None:
-        """Append one snapshot, whole or not at all. Ids must increase; recording one again changes nothing."""
+        """Append one snapshot, whole or not at all. Recording an id again changes nothing."""
         lags = stage(
             high_watermarks.join(committed_offsets, "log_partition", "left")
             .fillna({"committed_offset": NO_COMMIT})
@@ -55,7 +55,7 @@ class LagMonitor:
         total_lag = lags.agg(F.sum("lag")).first()[0] or 0
         identity, total = F.lit(snapshot_id).alias("snapshot_id"), F.lit(total_lag).cast("bigint").alias("total_lag")
         is_alert = total_lag > self._max_lag
-        batch = Batch("monitor", snapshot_id)
+        batch = str(snapshot_id)
         self.snapshots.append(lags.select(identity, "*", total, F.lit(is_alert).alias("alert")), batch)
         if is_alert:
             self.alerts.append(lags.select(identity, total).limit(1), batch)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.session import concurrently
-from priceloom.sources.versioned import Batch, MergedTable
+from priceloom.sources.stored import MergedTable
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class View:
 class Materializer:
     """Keeps the tables of several views current from one stream.
 
-    Each table commits a batch together with its number, so a batch that is replayed after a crash reaches only
+    Each table stores a batch in a folder named by its number, so a batch that is replayed after a crash reaches only
     the tables that it had not reached yet. Events that agree in ``identity`` count once, however far apart they
     arrive; views that add things up need that, while views that keep an extreme do not.
 
@@ -62,7 +62,7 @@ class Materializer:
         return self._start(stream, processingTime=f"{interval.total_seconds()} seconds")
 
     def apply_batch(self, events: DataFrame, batch_id: int) -> None:
-        batch = Batch("stream", batch_id)
+        batch = str(batch_id)
         merges = [
             partial(table.merge, view.project(events), batch)
             for view, table in self._tables.items()

@@ -10,8 +10,9 @@ from priceloom.catalog.updates import refresh_prices
 from priceloom.pricing import queries, reports
 from priceloom.pricing.movements import changes_only
 from priceloom.pricing.storage import PriceHistory, SnapshotStore
+from priceloom.sources.scratch import stage
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table, read_tables
-from priceloom.sources.versioned import VersionedTable
 from tests.comparison import assert_rows, connect, rows_of
 
 
@@ -43,9 +44,9 @@ def test_export_files_hold_whole_lines_in_order(spark, awkward_dir, tmp_path):
 
 def test_refreshing_prices_twice_changes_nothing_more(spark, data_dir, root):
     products, snapshots = read_tables(spark, data_dir, "products", "price_snapshots")
-    catalog = VersionedTable(spark, root)
+    catalog = StoredTable(spark, root)
     catalog.replace(products)
-    once = refresh_prices(catalog, snapshots)
+    once = stage(refresh_prices(catalog, snapshots))
     assert_rows(refresh_prices(catalog, snapshots), rows_of(once))
     assert_rows(once.drop("price"), rows_of(products.drop("price")))
 

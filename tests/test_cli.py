@@ -9,8 +9,8 @@ from priceloom.cdc.replica import OfferReplica
 from priceloom.cli import available_queries, main
 from priceloom.feed.store import FeedStore
 from priceloom.sources.scratch import OUTPUT_FOLDER_SETTING
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table
-from priceloom.sources.versioned import VersionedTable
 from priceloom.streaming import prices
 from priceloom.streaming.sinks import Materializer
 from tests.awkward_rows import FEED_RECORD
@@ -37,7 +37,7 @@ def test_product_exports_are_converted_from_files(spark, tmp_path):
     header = "id,sku,category,price,in_stock,scraped_at"
     (tmp_path / "a.csv").write_text(f"{header}\n1,a,b,2.5,true,2025-01-01T00:00:00Z\n1,a\n")
     main(["convert-products", str(tmp_path / "*.csv"), str(tmp_path / "out")])
-    assert_rows(VersionedTable(spark, str(tmp_path / "out/report")).read(), [(2, 1, 1)])
+    assert_rows(StoredTable(spark, str(tmp_path / "out/report")).read(), [(2, 1, 1)])
 
 
 @pytest.mark.parametrize(("command", "verb"), [("recover-feed", "recovered"), ("stage-feed", "staged")])
@@ -51,19 +51,29 @@ def test_missing_feed_days_are_loaded_from_files(spark, tmp_path, capsys, comman
     assert_rows(staged.select("dt", "line_no"), [(date(2025, 6, 20), 1)])
 
 
+def test_a_held_feed_day_is_released(spark, tmp_path, capsys):
+    (tmp_path / "raw/dt=2025-06-20").mkdir(parents=True)
+    (tmp_path / "raw/dt=2025-06-20/prices.jsonl").write_text(f"{{}}\n{json.dumps(FEED_RECORD)}\n")
+    arguments = [str(tmp_path / "raw"), str(tmp_path / "out"), "2025-06-20"]
+    main(["load-feed", *arguments, "--hold-drift"])
+    assert capsys.readouterr().out == "held: 2025-06-20\n"
+    main(["release-feed", *arguments])
+    assert spark.read.parquet(str(tmp_path / "out/core")).count() == 1
+
+
 def test_the_side_outputs_of_a_query_can_be_kept(spark, data_dir, tmp_path):
     try:
         main(["run", "csv_products_to_parquet", data_dir, "--keep", str(tmp_path)])
     finally:
         spark.conf.unset(OUTPUT_FOLDER_SETTING)
-    assert sorted(table.name for table in tmp_path.glob("product-exports-*/*")) == ["products", "rejected", "report"]
+    assert sorted(table.name for table in tmp_path.glob("product-exports-*/[!.]*")) == ["lines", "report"]
 
 
 def test_a_delivery_of_snapshots_is_loaded_once(spark, data_dir, root):
     for _ in range(2):
         main(["load-snapshots", f"{data_dir}/price_snapshots.parquet", root])
     main(["maintain-lake", root])
-    assert VersionedTable(spark, root).read().count() == read_table(spark, data_dir, "price_snapshots").count()
+    assert StoredTable(spark, root).read().count() == read_table(spark, data_dir, "price_snapshots").count()
 
 
 def test_a_second_order_load_adds_nothing(spark, data_dir, root, capsys):
@@ -71,19 +81,19 @@ def test_a_second_order_load_adds_nothing(spark, data_dir, root, capsys):
         main(["load-orders", data_dir, root])
     orders = read_table(spark, data_dir, "orders").count()
     assert capsys.readouterr().out == f"orders added: {orders}\norders added: 0\n"
-    assert VersionedTable(spark, f"{root}/tests").read().count() == 9
+    assert StoredTable(spark, f"{root}/tests").read().count() == 9
 
 
 def test_both_marketplace_models_hold_the_same_observations(spark, data_dir, root):
     main(["build-marketplace", data_dir, root])
-    core = VersionedTable(spark, f"{root}/core/observations").read()
-    assert VersionedTable(spark, f"{root}/star/fact_price_observation").read().count() == core.count() > 0
+    core = StoredTable(spark, f"{root}/core/observations").read()
+    assert StoredTable(spark, f"{root}/star/fact_price_observation").read().count() == core.count() > 0
 
 
 def test_a_crawl_day_is_compared_with_the_day_of_an_earlier_run(spark, data_dir, root):
     for day in ("2025-08-01", "2025-08-02"):
         main(["process-crawl", data_dir, root, day])
-    changes = VersionedTable(spark, f"{root}/changes").read().select("crawl_day", "status").distinct()
+    changes = StoredTable(spark, f"{root}/changes").read().select("crawl_day", "status").distinct()
     assert_rows(changes, [(date(2025, 8, 2), status) for status in ("new", "removed", "changed", "unchanged")])
 
 
@@ -106,7 +116,7 @@ def test_traffic_is_reported_from_log_files(spark, tmp_path):
     request = '192.0.2.1 - - [01/Aug/2025:00:00:00 +0000] "GET /a HTTP/1.1" 503 1 "-" "bot" 7'
     (tmp_path / "web.log").write_text(f"{request}\nnoise\n")
     main(["report-traffic", str(tmp_path / "*.log"), str(tmp_path / "out")])
-    figures = dict(VersionedTable(spark, str(tmp_path / "out")).read().select("metric", "value").collect())
+    figures = dict(StoredTable(spark, str(tmp_path / "out")).read().select("metric", "value").collect())
     assert (figures["total_lines"], figures["error_rate_5xx"], figures["p50_ms"]) == (2, 1, 7)
 
 
@@ -115,7 +125,7 @@ def test_questions_are_answered_from_a_stored_index(spark, data_dir, tmp_path):
     (tmp_path / "asked.json").write_text(json.dumps({"question_id": 1, "question": f"Who makes {product.title}?"}))
     main(["index-catalog", data_dir, str(tmp_path / "index")])
     main(["answer-questions", *(str(tmp_path / name) for name in ("index", "asked.json", "out"))])
-    assert_rows(VersionedTable(spark, str(tmp_path / "out")).read().select("answer"), [(product.brand,)])
+    assert_rows(StoredTable(spark, str(tmp_path / "out")).read().select("answer"), [(product.brand,)])
 
 
 def test_a_printed_cursor_leads_to_the_next_page(spark, data_dir, capsys):

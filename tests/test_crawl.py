@@ -15,8 +15,8 @@ from priceloom.crawl.policies import RateAndQuota, RecentlySeen, SlidingLog, rep
 from priceloom.crawl.quality import CrawlRun
 from priceloom.functions.sql import json_object
 from priceloom.operators.bloom import BloomFilter
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table
-from priceloom.sources.versioned import VersionedTable
 from tests.comparison import assert_rows, connect, rows_of
 
 SECOND = timedelta(seconds=1)
@@ -104,6 +104,19 @@ def test_policies_stay_exact_when_a_key_that_never_pauses_is_sliced(frame, as_if
     assert_rows(replay_fetches(fetches, "key", policy), decide(requests))
 
 
+def test_a_key_that_never_pauses_takes_as_many_jobs_with_more_slices(spark, as_if_large):
+    time = F.timestamp_millis(F.col("id") * 70).cast("timestamp_ntz").alias("fetched_at")
+    fetches, jobs = spark.range(6000).select(F.col("id").alias("fetch_id"), F.lit(1).alias("key"), time), []
+    for partitions in (2, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setJobGroup(f"replay-{partitions}", "")
+        # Three requests pass in every 15, which is the first multiple of 70 ms to reach a second.
+        decisions = replay_fetches(fetches, "key", SlidingLog(3, SECOND))
+        assert decisions.where("admitted != (fetch_id % 15 < 3)").count() == 0
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{partitions}")))
+    assert jobs[1] <= jobs[0] + 1
+
+
 def test_the_bloom_filter_never_calls_a_repeat_new(spark, awkward_dir):
     firsts = {entries[0][1] for entries in by_key(logged_requests(awkward_dir, "url")).values()}
     verdicts = queries.bloom_url_filter(spark, awkward_dir).collect()
@@ -114,7 +127,7 @@ def test_the_bloom_filter_never_calls_a_repeat_new(spark, awkward_dir):
 
 
 def test_a_full_bloom_filter_errs_at_its_rate(spark, root):
-    seen = BloomFilter(VersionedTable(spark, root), capacity=200_000, error_rate=0.01)
+    seen = BloomFilter(StoredTable(spark, root), capacity=200_000, error_rate=0.01)
     urls = spark.range(205_000).withColumn("url", F.format_string("/item/%d", "id"))
     seen.add(urls.where("id < 195000"), "url", ["id"])
     new = seen.add(urls, "url", ["id"])

@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from priceloom.feed import core, daily_load, silver, staging
+from priceloom.feed import core, daily_load, drift, silver, staging
 from priceloom.feed.store import FeedStore, MissingDayError, RawFeed
+from priceloom.feed.validation import CONTRACT_VERSIONS, parse_lines
 from priceloom.sources.lines import unpack_lines
 from tests.awkward_rows import FEED_RECORD
 from tests.comparison import assert_rows, rows_of
@@ -48,7 +49,7 @@ def test_the_daily_load_fills_every_table_and_a_rerun_changes_none(store, feed):
     )
     assert_rows(store.read("quarantine_alerts"), [(SECOND, 1, 1, 3, 2 / 3)])
     assert_rows(store.read("drift_alerts"), [(SECOND, "contract_drift", [("price", "wrong_type", 1.0)])])
-    assert_rows(store.read("held_days").select("dt"), [(SECOND,)])
+    assert daily_load.held_days(store) == []
 
     names = ["staging", "quarantine", "quarantine_alerts", "drift_alerts", "core", "lake", "mart"]
     before = [rows_of(store.read(name)) for name in names]
@@ -96,11 +97,11 @@ def test_repair_reloads_lost_days_and_nothing_else(store, feed):
     raw = staging.RawStaging(store)
     raw.load(lines, DAYS)
     store.table("staging").drop_partitions([SECOND])
-    untouched = store.table("staging").folders()
+    untouched = store.read("staging").inputFiles()
 
     assert raw.repair(lines) == [SECOND]
     assert raw.repair(lines) == []
-    assert set(untouched) < set(store.table("staging").folders())
+    assert set(untouched) < set(store.read("staging").inputFiles())
     assert_rows(raw.summary(), [(FIRST, 1, 1, 0, 0, 1), (SECOND, 1, 1, 0, 1, 2), (THIRD, 1, 0, 1, None, 1)])
 
 
@@ -122,8 +123,48 @@ def test_silver_days_keep_their_own_keys_and_types(store, feed):
     for days in ([FIRST, SECOND], [FIRST]):
         silver.build_days(store, raw_dir, days)
     assert_rows(
-        store.read("silver").select("dt", *map(F.to_json, ["price", "new", silver.OTHER_KEYS])),
-        [(FIRST, "1.5", None, "{}"), (SECOND, '"$2"', "null", '{"Odd key":1}')],
+        store.read("silver").select("dt", *map(F.to_json, ["price", silver.value_of("new"), silver.OTHER_KEYS])),
+        [(FIRST, "1.5", None, "{}"), (SECOND, '"$2"', "null", '{"Odd key":1,"new":null}')],
     )
+    assert store.spark.read.parquet(f"{store.root}/silver").count() == 2
     with pytest.raises(MissingDayError):
         silver.build_days(store, raw_dir, [THIRD])
+
+
+def test_a_day_with_hundreds_of_keys_loses_none(store, feed):
+    extras = {f"a{n}": n for n in range(300)}
+    silver.build_days(store, unpack_lines(feed(record(FIRST, price=7, **extras)), folder_by="dt"), [FIRST])
+    price, others = store.read("silver").select(F.to_json("price"), F.to_json(silver.OTHER_KEYS)).first()
+    assert (price, json.loads(others)) == ("7", extras)
+
+
+def test_a_drifting_day_is_held_until_it_is_released(store, feed):
+    # One record in five breaks a rule on the first day, which is just tolerated, and one in four on the second.
+    tolerated = [*[record(FIRST)] * 4, record(FIRST, price="$7")]
+    lines = feed(*tolerated, *[record(SECOND)] * 3, record(SECOND, extra=1), (SECOND, ""))
+    assert daily_load.load_days(store, lines, [FIRST, SECOND], CONTRACT_VERSIONS[1], hold_drift=True) == [SECOND]
+    assert_rows(store.read("hold_alerts"), [(SECOND, "contract_drift", "unknown_key", [("extra", "unknown", 0.25)])])
+    assert daily_load.load_days(FeedStore(store.spark, store.root), lines, [SECOND]) == [SECOND]
+    assert store.read("quarantine", [SECOND]).count() == 5 and daily_load.unfinished_days(store, DAYS) == [THIRD]
+    assert store.table("core").partitions() == store.table("mart").partitions() == [str(FIRST)]
+
+    untouched = store.read("core").inputFiles()
+    for _ in range(2):
+        daily_load.release_days(store, lines, [SECOND])
+        assert_rows(store.read("mart").select("dt", "n_records"), [(FIRST, 1), (SECOND, 1)])
+        assert_rows(store.read("quarantine", [SECOND]).select("reason"), [("malformed",), ("unknown_key",)])
+    assert daily_load.held_days(store) == [] and store.read("core", [FIRST]).inputFiles() == untouched
+
+
+def test_the_schema_watch_holds_drifting_days(store, feed):
+    records = drift.with_deviations(parse_lines(feed(record(FIRST), record(SECOND, price="$7"))))
+    drift.watch_schema(store, records.groupBy("dt", "deviations").count(), [FIRST, SECOND])
+    drift.hold_drifting_days(store, [FIRST, SECOND])
+    assert daily_load.held_days(store) == [SECOND]
+
+
+def test_the_daily_load_reads_its_lines_once(spark, store, feed):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    daily_load.load_days(store, feed(record(FIRST), (FIRST, "")).withColumn("line", counted("line")), [FIRST])
+    assert reads.value == 2

@@ -12,8 +12,8 @@ from priceloom.lake.sql import DUMP_RECORDS
 from priceloom.lake.upkeep import SnapshotLake
 from priceloom.plans.facts import plan_facts
 from priceloom.sources.lines import unpack_lines
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import read_table
-from priceloom.sources.versioned import VersionedTable
 from tests.comparison import assert_matches_sql, assert_rows, connect, rows_of
 
 MONTH = "strftime(captured_at, '%Y-%m') AS month"
@@ -36,8 +36,8 @@ def test_broken_lines_are_kept_verbatim_and_counted(spark, frame, root):
     dump_dir = unpack_lines(frame([(line,) for line in ["{}", "{}", *broken]], "line string"))
     for _ in range(2):
         ingest.convert_dumps(spark, dump_dir, root)
-    assert_rows(VersionedTable(spark, f"{root}/broken_lines").read().select("line"), [(line,) for line in broken])
-    assert_rows(VersionedTable(spark, f"{root}/report").read(), [(5, 2, 3)])
+    assert_rows(spark.read.parquet(f"{root}/lines/outcome=broken").select("line"), [(line,) for line in broken])
+    assert_rows(StoredTable(spark, f"{root}/report").read(), [(5, 2, 3)])
 
 
 def test_records_that_differ_only_in_layout_count_once(frame):
@@ -67,13 +67,14 @@ def test_zone_totals(spark, awkward_dir):
 def test_silver_files_are_sorted_and_compressed(spark, data_dir, root):
     lines = read_table(spark, data_dir, "scrape_dump")
     zones = ingest.Zones(spark, root)
-    zones.build(unpack_lines(lines))
-    for folder in zones.silver.folders():
+    for _ in range(2):
+        zones.build(unpack_lines(lines))
+    for folder in Path(zones.silver.root).glob("month=*"):
         files = [pq.ParquetFile(file) for file in sorted(Path(folder).glob("*.parquet"))]
         keys = [(row["source_id"], row["captured_at"]) for file in files for row in file.read().to_pylist()]
         assert keys == sorted(keys)
         assert files[0].metadata.row_group(0).column(0).compression == "ZSTD"
-    read, typed = lines.count(), zones.silver.read().count()
+    read, typed = lines.count(), spark.read.parquet(zones.silver.root).count()
     assert_rows(zones.manifest.read().drop("files"), [("bronze", read, read), ("silver", read, typed)])
 
 
@@ -151,11 +152,27 @@ def test_retention_keeps_a_row_exactly_at_the_cutoff(spark, awkward_dir):
 def test_expiry_rewrites_one_month_and_only_once(spark, data_dir, root):
     lake = SnapshotLake(spark, root)
     lake.append(read_table(spark, data_dir, "price_snapshots"))
-    before = set(lake.table.folders())
+    before = set(lake.table.read().inputFiles())
     for _ in range(2):
         lake.expire(datetime(2026, 6, 15), keep_months=15)
-    assert [Path(folder).name for folder in set(lake.table.folders()) - before] == ["month=2025-03"]
-    assert (lake.table.partitions()[0], lake.table.versions()) == ("2025-03", [0, 1])
+    assert [Path(file).parent.name for file in set(lake.table.read().inputFiles()) - before] == ["month=2025-03"]
+    assert min(path.name for path in Path(root).glob("month=*")) == "month=2025-03"
+    assert len(list(Path(root).parent.glob(f".{Path(root).name}.work/superseded/*/old"))) == 1
+
+
+def test_dumps_are_parsed_once_and_the_lake_takes_one_shuffle(spark, data_dir, monkeypatch):
+    plans, replace = {}, StoredTable.replace
+
+    def recording(table, rows):
+        plans[table.root.rpartition("/")[2]] = plan_facts(rows)
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    queries.dump_to_parquet(spark, data_dir)
+    assert [name for name, plan in plans.items() if "struct<line:string>" in plan.read_schemas] == ["lines"]
+    assert (len(plans["lines"].read_schemas), plans["lines"].shuffles) == (1, 0)
+    queries.silver_lake_build(spark, data_dir)
+    assert (plans["lake"].read_schemas.count("struct<line:string>"), plans["lake"].shuffles) == (1, 1)
 
 
 def test_a_copy_never_overwrites_its_target(spark, data_dir, tmp_path):

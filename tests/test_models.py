@@ -131,6 +131,35 @@ def test_enrichment_keeps_right_labels_and_quarantines_the_doubtful(spark, data_
     figures = {name: rest for name, *rest in routed.groupBy("destination").agg(F.count("*"), accuracy).collect()}
     assert figures["catalog"][0] > 2 * figures["quarantine"][0] > 0
     assert figures["catalog"][1] > max(0.9, figures["quarantine"][1])
+    assert routed.where(is_held_out("product_id")).where("destination = 'catalog'").agg(accuracy).first()[0] > 0.9
+
+
+def test_the_gate_catches_damaged_pages_of_held_out_products(spark, data_dir, root):
+    products, fetches = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "page_fetches")
+    # A third of the pages are cut off at a random place for the test.
+    length = F.length("body")
+    kept = F.when(F.col("product_id") % 3 == 0, F.pmod(F.hash("fetch_id"), length + 1)).otherwise(length)
+    labeller = enrichment.catalog_labeller(products.where(~is_held_out("product_id")))
+    routed = enrichment.enrich(fetches.withColumn("body", F.left("body", kept)), products, labeller, root)
+    scores = enrichment.gate_scores(routed, products.where(is_held_out("product_id"))).first()
+    assert scores.records >= 20 and scores.catalog_precision >= 0.8 and scores.quarantine_recall >= 0.7
+
+
+def test_a_regression_may_have_thousands_of_features(spark):
+    examples = spark.range(10_000).select(
+        F.col("id").alias("snapshot_id"),
+        (F.col("id") % 5000).alias("source_id"),
+        (F.col("id") % 10 / 1).alias("log_price"),
+        (F.col("id") >= 5000).alias("held_out"),
+    )
+    predictions = prices._held_out_predictions(examples, {"prediction": ["source_id"]}, ["source_id"])
+    assert predictions.agg(r_squared("log_price", "prediction")).first()[0] > 0.99
+
+
+def test_the_classifier_knows_its_rarest_word_among_very_many(spark, frame):
+    common = spark.range(270).selectExpr("array_join(sequence(id * 1000, id * 1000 + 999)::array<string>, ' ')", "'a'")
+    training = common.union(common).union(frame([("rare", "b")], "title string, c string")).toDF("title", "category")
+    assert TitleClassifier(training, smoothing=1e-3).predict(frame([("rare",)], "title string")).first()[1] == "b"
 
 
 def test_the_routing_report_scores_only_what_the_catalog_knows(frame):

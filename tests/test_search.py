@@ -4,13 +4,15 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from priceloom.operators import similarity
 from priceloom.operators.components import connected_components
 from priceloom.operators.nearest import nearest_vectors
 from priceloom.operators.similarity import similarity_links
 from priceloom.search import queries
 from priceloom.search.questions import CatalogIndex, score_answers
-from priceloom.search.retrieval import hit_rate, judged_retrieval
+from priceloom.search.retrieval import PassageIndex, chunk_documents, hit_rate, judged_retrieval
 from priceloom.sources.tables import read_table
 from tests.comparison import assert_rows, connect
 
@@ -83,6 +85,20 @@ def test_crowded_buckets_lose_no_link(frame):
     assert tiled == whole
 
 
+def test_two_large_clusters_in_one_bucket_are_not_compared_in_full(frame, monkeypatch):
+    tile_rows, tile_edges = [], similarity._tile_edges
+
+    def counting(members, *arguments):
+        tile_rows.append(members.count())
+        return tile_edges(members, *arguments)
+
+    monkeypatch.setattr(similarity, "_tile_edges", counting)
+    vectors = np.repeat([[1, 0, 0], [0.8, 0.6, 0]], 1000, 0) + np.random.default_rng(9).normal(0, 0.02, (2000, 3))
+    members = frame([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], f"{VECTORS}, bucket bigint")
+    roots = least_reachable([link for edges in similarity._bucket_edges(members, 0.9, 50) for link in edges.collect()])
+    assert Counter(roots.values()) == {0: 999, 1000: 999} and sum(tile_rows) < len(vectors)
+
+
 @pytest.mark.parametrize("block_rows", [1000, 16])
 def test_nearest_vectors_against_all_pairs(frame, block_rows):
     draw = np.random.default_rng(8)
@@ -118,6 +134,45 @@ def test_questions_are_answered_from_the_cited_product(spark, frame, awkward_dir
     assert all(row.answer == branded[row.citations[0]].brand for row in answers.values() if row.answer)
 
 
+def test_every_fact_is_searched_and_one_rare_word_does_not_decide(spark, frame, root):
+    rows = [(1, "Acme steel kettle", "Acme", 30, "Northwind", []), (3, "Zed new ball", "Zed", 5, "Southpole", [])]
+    rows += [(2, "Acme glass kettle", "Acme", 20, "Northwind", ["eco"])]
+    rows += [(n, "mug", None, n, None, None) for n in range(4, 12)]
+    products = frame(rows, "product_id long, title string, brand string, price int, name string, tags array<string>")
+    absent = {"category": F.lit(None).cast("string"), "in_stock": F.lit(None).cast("boolean"), "attrs": F.lit("{}")}
+    index = CatalogIndex(spark, root)
+    index.rebuild(products.withColumns({"seller": F.struct("name"), **absent}))
+    cases = [
+        ("How much does the new Acme steel kettle cost?", "30 USD"),
+        ("Which brand does Southpole carry?", "Zed"),
+        ("What is the price of the eco one?", "20 USD"),
+        ("What does product 11 cost?", "11 USD"),
+        ("", None),
+        (None, None),
+    ]
+    asked = frame([(n, question) for n, (question, _) in enumerate(cases)], "question_id bigint, question string")
+    assert_rows(index.answer(asked).select("question", "answer"), cases)
+
+
+def test_descriptions_that_quote_no_title_find_their_product(spark, data_dir, root):
+    index = CatalogIndex(spark, root)
+    index.rebuild(read_table(spark, data_dir, "products"))
+    traits = (F.col("facts")[name] for name in ("color", "material", "brand", "category", "seller"))
+    question = F.concat_ws(" ", F.lit("What is the price of the"), *traits, F.lit("thing (maybe ZM203)?"))
+    asked = index.documents.read().select(F.col("product_id").alias("question_id"), question.alias("question"))
+    is_hit = F.array_contains("citations", F.col("question_id"))
+    assert index.answer(asked).agg(F.avg(is_hit.cast("int"))).first()[0] >= 0.8
+
+
+def test_common_words_alone_still_rank_passages(spark, frame, root):
+    documents = frame(enumerate(["the the cat", "The Ünï", *["the dog"] * 20, "?!"]), "doc_id bigint, text string")
+    PassageIndex(spark, root).rebuild(chunk_documents(documents))
+    asked = frame(enumerate(["THE unheard", "ünï", None]), "query_id bigint, text string")
+    found = PassageIndex(spark, root).search(asked, k=3).select("query_id", "rank", "doc_id", "similarity")
+    the, dog = np.log1p(23 / 22), np.log1p(23 / 20)
+    assert_rows(found, [(0, rank, rank + 1, float(the / np.hypot(the, dog))) for rank in (1, 2, 3)])
+
+
 def test_answers_are_scored_by_citation_and_by_content(frame):
     answers = frame(
         [(1, "brand", "Acme", [8, 7]), (2, "brand", None, []), (3, "color", None, [9])],

@@ -1,39 +1,44 @@
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import count
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from priceloom.lake.commits import CommitLake
 from priceloom.session import concurrently, configure
+from priceloom.sources.files import Folder, arrow_uri
 from priceloom.sources.formats import CSV, JSON_LINES
+from priceloom.sources.layout import data_files, row_group_skipping
 from priceloom.sources.lines import number_lines, read_lines
 from priceloom.sources.scratch import shared_folder, stage
-from priceloom.sources.versioned import Batch, MergedTable, VersionedTable
-from tests.comparison import assert_rows
+from priceloom.sources.stored import MergedTable, StoredTable
+from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "part string, value int"
 
 
 def test_every_version_stays_readable_with_its_own_schema(spark, frame, root):
-    table = VersionedTable(spark, root, "part")
-    table.append(frame([("a", 1)], SCHEMA))
-    table.append(frame([], SCHEMA))
+    table = CommitLake(spark, root, "part")
+    table.commit(frame([("a", 1)], SCHEMA))
+    table.commit(frame([], SCHEMA))
     table.add_column("note", "string")
-    table.append(frame([("a/b=c", 2, "x"), (None, 3, None)], f"{SCHEMA}, note string"))
-    table.replace(frame([("z", 9)], SCHEMA))
+    table.commit(frame([("a/b=c", 2, "x"), (None, 3, None)], f"{SCHEMA}, note string"))
+    with pytest.raises(TypeError, match="value"):
+        table.commit(frame([("z", "text")], "part string, value string"))
 
-    assert table.versions() == [0, 1, 2, 3, 4]
+    assert table.versions() == [0, 1, 2, 3]
     assert_rows(table.read(1), [("a", 1)])
     assert_rows(table.read(3), [("a", 1, None), ("a/b=c", 2, "x"), (None, 3, None)])
-    assert_rows(table.read(), [("z", 9)])
-    assert len(table.superseded_folders()) == 3
+    assert_rows(spark.read.parquet(root).select("value", "commit_version"), [(1, 0), (2, 3), (3, 3)])
 
 
 def test_a_failed_write_changes_nothing(spark, frame, root):
-    table = VersionedTable(spark, root)
+    table = StoredTable(spark, root)
     table.replace(frame([(7,)], "id bigint"))
     failing = spark.range(0, 100, 1, 4).select(
         F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
@@ -44,7 +49,7 @@ def test_a_failed_write_changes_nothing(spark, frame, root):
 
 
 def test_replacing_partitions_leaves_none_stale_and_spares_the_rest(spark, frame, root):
-    table = VersionedTable(spark, root, "part")
+    table = StoredTable(spark, root, "part")
     table.append(frame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))
     table.replace_partitions(frame([("a", 10)], SCHEMA), ["a", "b"])
     with pytest.raises(ValueError, match="outside"):
@@ -54,14 +59,60 @@ def test_replacing_partitions_leaves_none_stale_and_spares_the_rest(spark, frame
     assert_rows(table.read(), [("a", 10), ("c", 3)])
 
 
-def test_concurrent_commits_keep_each_others_rows_and_columns(spark, frame, root):
-    table = VersionedTable(spark, root)
-    concurrently(spark, [partial(table.append, frame([(n,)], f"c{n} int")) for n in range(6)])
-    assert (table.read().count(), sorted(table.read().columns)) == (6, [f"c{n}" for n in range(6)])
+def test_concurrent_appends_keep_each_others_rows(spark, frame, root):
+    table = StoredTable(spark, root)
+    concurrently(spark, [partial(table.append, frame([("a", n)], SCHEMA)) for n in range(6)])
+    assert_rows(spark.read.parquet(root), [("a", n) for n in range(6)])
+
+
+def test_a_rerun_leaves_only_current_rows_in_the_folder_and_deletes_nothing(spark, frame, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "part")
+    table.replace(frame([("a", 1), ("b", 2)], SCHEMA))
+    table.replace(frame([("a", 3)], SCHEMA))
+    assert pq.read_table(tmp_path / "table").to_pylist() == [{"value": 3, "part": "a"}]
+    assert len(list(tmp_path.glob(".table.work/superseded/**/*.parquet"))) == 2
+
+
+def test_a_folder_with_other_content_is_left_alone(spark, frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no job"):
+        StoredTable(spark, str(tmp_path)).replace(frame([("a", 1)], SCHEMA))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize("renames_before_stop", range(7))
+def test_a_stop_anywhere_in_a_swap_loses_and_doubles_no_row(spark, frame, root, monkeypatch, renames_before_stop):
+    before, after = [("a", 1), ("b", 2), ("c", 3)], [("a", 10), ("c", 3)]
+    StoredTable(spark, root, "part").replace(frame(before, SCHEMA))
+    rename, calls = Folder.rename, count()
+
+    def failing(folder, name, new_name):
+        if next(calls) >= renames_before_stop:
+            raise ConnectionError
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", failing)
+        StoredTable(spark, root, "part").replace_partitions(frame(after[:1], SCHEMA), ["a", "b"])
+    assert rows_of(StoredTable(spark, root, "part").read()) in (before, after)
+    assert rows_of(spark.read.parquet(root).select("part", "value")) in (before, after)
+
+
+@pytest.mark.parametrize(
+    ("hadoop", "arrow"),
+    [("s3a://bucket/a%20b", "s3://bucket/a%20b"), ("file:/a", "file:///a"), ("hdfs://host/a", "hdfs://host/a")],
+)
+def test_hadoop_locations_are_translated_for_arrow(hadoop, arrow):
+    assert arrow_uri(hadoop) == arrow
+
+
+def test_footers_are_read_under_names_that_need_escaping(spark, frame, root):
+    frame([("a:b", 1), ("100% c", 9)], SCHEMA).write.parquet(f"{root}/a b", partitionBy="part")
+    assert_rows(row_group_skipping(data_files(spark, [f"{root}/a b"]), {"value": (0, 5)}), [(2, 1)])
 
 
 def test_a_reader_sees_what_was_committed_after_it_first_looked(spark, frame, root):
-    reader, writer = VersionedTable(spark, root), VersionedTable(spark, root)
+    reader, writer = StoredTable(spark, root), StoredTable(spark, root)
     assert not reader.exists()
     for value in (1, 2):
         writer.append(frame([("a", value)], SCHEMA))
@@ -73,9 +124,9 @@ def test_a_merged_table_skips_known_batches_also_after_folding(spark, frame, roo
         spark, root, lambda rows: rows.groupBy("part").agg(F.sum("value").alias("value")), max_pending=2
     )
     for number in (0, 1, 1, 2, 3, 2):
-        table.merge(frame([("a", 1), ("a", 1)], SCHEMA), Batch("writer", number))
+        table.merge(frame([("a", 1), ("a", 1)], SCHEMA), str(number))
     assert_rows(table.read(), [("a", 8)])
-    assert len(table.stored.folders()) == 2
+    assert len(table.stored.partitions()) == 2
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES], ids=lambda file_format: file_format.name)
@@ -90,7 +141,7 @@ def test_json_lines_keep_microseconds_and_cents(spark, frame, root):
     rows = frame(
         [(datetime(2025, 7, 1, 1, 2, 3, 456789), Decimal("9999999999.99"))], "t timestamp_ntz, p decimal(12,2)"
     )
-    assert_rows(VersionedTable(spark, root, file_format=JSON_LINES).replace(rows), rows.collect())
+    assert_rows(StoredTable(spark, root, file_format=JSON_LINES).replace(rows), rows.collect())
 
 
 def test_lines_are_numbered_by_their_place_although_files_are_split(spark, tmp_path):

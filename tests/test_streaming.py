@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from priceloom.cdc.envelopes import hundredths
 from priceloom.cdc.replica import OfferReplica, reconcile
-from priceloom.sources.versioned import MergedTable
+from priceloom.sources.stored import MergedTable
 from priceloom.streaming import prices
 from priceloom.streaming.log import EventLog
 from priceloom.streaming.monitoring import LagMonitor, delivery_audit
