@@ -77,7 +77,8 @@ def embedding_duplicates(
     distinct = stage_and_release(distinct)
     findings = stage_and_release(_search(distinct, cosine, recall, max_sample))
     own_copies = distinct.where("copies > 1").select("original", F.col("copies") - 1)
-    counts = findings.select("original", "links").union(own_copies).groupBy("original").agg(F.sum("links").alias("links"))
+    tallies = findings.select("original", "links").union(own_copies)
+    counts = tallies.groupBy("original").agg(F.sum("links").alias("links"))
     roots = components(findings.select("original", "other_id")).toDF("original", "root")
     outcomes = stage_and_release(counts.join(roots, "original", "left"))
 
@@ -150,7 +151,13 @@ def _search(distinct: DataFrame, cosine: float, recall: float, max_sample: int)
     both = residents.union(placed.select(*columns, F.explode(visited), F.lit(False)))
     tiles = grid_tiles(both, ["group", "shard"], F.col("resides"), F.size("embedding"), BLOCK_VALUES, "original")
     schema, partitions = "original bigint, links bigint, other_id bigint", shuffle_partitions(distinct.sparkSession)
-    return map_groups(tiles, ["group", "shard", *TILE], partial(_verify_tiles, cosine), schema, partitions)
+    verified = map_groups(tiles, ["group", "shard", *TILE], partial(_verify_tiles, cosine), schema, partitions)
+    return verified.union(_links_within_hubs(placed.where("hub >= 0"))) if len(index.hubs.groups) else verified
+
+
+def _links_within_hubs(members: DataFrame) -> DataFrame:
+    hubs = members.groupBy("hub").agg(F.sum("copies").alias("total"), F.min("original").alias("first_id"))
+    return members.join(stage_and_release(hubs), "hub").select("original", F.col("total") - F.col("copies"), "first_id")
 
 
 def _fit_index(vectors: DataFrame, groups: DataFrame, cosine: float, recall: float, max_sample: int) -> _Index | None:
@@ -160,7 +167,8 @@ def _fit_index(vectors: DataFrame, groups: DataFrame, cosine: float, recall: flo
     if not commonest:
         return None
     dimensions, total, largest = commonest
-    eligible = vectors.where(F.col("dimensions") == dimensions).withColumn("lot", F.xxhash64("original") / 2.0**64 + 0.5)
+    eligible = vectors.withColumn("lot", F.xxhash64("original") / 2.0**64 + 0.5)
+    eligible = eligible.where(F.col("dimensions") == dimensions)
     size = max(1, min(max_sample, MAX_SAMPLE_VALUES // dimensions))
     drawn = eligible.where(F.col("lot") < (size + 100) / total).orderBy("lot").limit(size).select("embedding", "group")
     drawn = drawn.toArrow()
