@@ -30,7 +30,7 @@ def pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
 
 
 def symbols_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as symbols with an ``END`` after each, and their new bounds. A dot belongs only to the inside of a token."""
+    """Texts as symbols with an ``END`` after each, and their new bounds. A dot counts only inside a token."""
     spaced = np.insert(data, bounds[1:], ord(" "))
     symbols, dots = SYMBOL_OF_BYTE.take(spaced), np.flatnonzero(spaced == ord("."))
     symbols[dots] = END

@@ -42,7 +42,8 @@ def fit_classifier(
     lot = F.xxhash64(F.lit(seed), "doc_id")
     drawn = targets.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(lot).limit(max_documents)
     bags = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    bags = stage(bags.select(lot.alias("lot"), "target", batch_function(_packed_features, "binary")("text").alias("bag")))
+    bag = batch_function(_packed_features, "binary")("text")
+    bags = stage(bags.select(lot.alias("lot"), "target", bag.alias("bag")))
 
     passages = F.sum(F.octet_length("bag") / PASSAGE_BYTES).alias("passages")
     sizes = bags.groupBy("lot").agg(passages).where(F.col("passages") <= max_passages)

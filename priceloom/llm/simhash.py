@@ -75,7 +75,8 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     bounds = run_bounds(codes)
     docs, terms = np.divmod(codes[bounds[:-1]], 2**32)
     # Whole weights keep the sums exact, so that a fingerprint does not depend on the rest of the batch.
-    weights = np.rint(4 + 4 * np.log(np.diff(bounds))) * np.minimum(words.vocabulary_lengths(), MAX_WEIGHTED_LENGTH)[terms]
+    rarities = np.minimum(words.vocabulary_lengths(), MAX_WEIGHTED_LENGTH)
+    weights = np.rint(4 + 4 * np.log(np.diff(bounds))) * rarities[terms]
     signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little") * 2.0 - 1
     votes = [
         np.bincount(docs * 256 + hash_byte, weights, len(texts) * 256).reshape(-1, 256) @ signs

@@ -53,15 +53,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     prefixes = F.array_distinct(F.filter(prefixes, lambda prefix: F.right(prefix, F.lit(1)).isin(endings)))
 
     # URLs with the same host and longest such prefix share their verdict, so a busy site is expanded only once.
-    keyed = parsed.select(F.struct(*map(quoted, parsed.columns)).alias("row"), "host", F.array_max(prefixes).alias("path"))
+    row = F.struct(*map(quoted, parsed.columns))
+    keyed = parsed.select(row.alias("row"), "host", F.array_max(prefixes).alias("path"))
     sites = keyed.select("host", "path").dropna().distinct()
-    expressions = sites.withColumn("suffix", F.explode(F.array_distinct(suffixes))).withColumn("prefix", F.explode(prefixes))
+    expressions = sites.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    expressions = expressions.withColumn("prefix", F.explode(prefixes))
     probes = _with_digest(expressions).select("host", "path", "short_hash", F.col("digest").alias("probe"))
     # Unlike an equality, this form of the check stays out of the join key.
     hits = probes.join(rules, "short_hash").where(F.startswith("digest", "probe"))
     rule = F.concat("suffix", "prefix")
     precedence = F.struct(F.length(rule), F.col("verdict") == "block", F.length("suffix"))
-    decisions = hits.groupBy("host", "path").agg(F.max_by(F.struct(rule.alias("rule"), "verdict"), precedence).alias("won"))
+    winner = F.max_by(F.struct(rule.alias("rule"), "verdict"), precedence)
+    decisions = hits.groupBy("host", "path").agg(winner.alias("won"))
 
     added = {"rule": F.col("won.rule"), "verdict": F.coalesce("won.verdict", F.lit(default))}
     kept = {name: F.col("row").getField(name) for name in parsed.columns if name.lower() not in added}

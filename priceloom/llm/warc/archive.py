@@ -73,7 +73,8 @@ def write_warc(
     # Notes on duplicates are sorted in just before their pages, so payloads go through one shuffle and no join.
     rows = pages.unionByName(_duplicate_notes(index, min_revisit_bytes), allowMissingColumns=True)
     any_shard = F.pmod(F.hash("url", "digest"), F.lit(len(starts) + 1))
-    rows = with_range(rows, "shard", F.col("page_id"), starts).withColumn("shard", F.nvl2("page_id", "shard", any_shard))
+    rows = with_range(rows, "shard", F.col("page_id"), starts)
+    rows = rows.withColumn("shard", F.nvl2("page_id", "shard", any_shard))
     order = ["shard", "page_id", "digest", F.col("payload").isNotNull(), "url"]
     ordered = rows.repartitionById(len(starts) + 1, "shard").sortWithinPartitions(*order)
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -101,7 +102,8 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 def _duplicate_notes(index: DataFrame, min_bytes: int) -> DataFrame:
     """For each page whose payload occurs more than once, the id and url of the ``original``."""
     eligible = index.where(F.col("page_id").isNotNull() & (F.col("size") >= min_bytes))
-    firsts = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.min(F.struct("page_id", "url"))
+    firsts = eligible.groupBy("digest").agg(original.alias("original"), F.count("*").alias("n"))
     return eligible.join(stage(firsts.where("n > 1")), "digest").select("page_id", "digest", "original")
 
 

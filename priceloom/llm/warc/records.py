@@ -73,7 +73,8 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         lines = iter(lambda: stream.readline().rstrip(b"\r\n").decode(), "")
         fields = dict(line.split(": ", 1) for line in lines)
         block = stream.read(int(fields.get("Content-Length", 0)))
-        if version != VERSION_LINE or stream.read(4) != b"\r\n\r\n" or fields.get("WARC-Block-Digest") != _digest(block):
+        is_framed = version == VERSION_LINE and stream.read(4) == b"\r\n\r\n"
+        if not is_framed or fields.get("WARC-Block-Digest") != _digest(block):
             raise ValueError(f"record {fields.get('WARC-Record-ID')} is damaged")
         if fields["WARC-Type"] == "warcinfo":
             continue

@@ -21,7 +21,7 @@ def shingle_set(text, width):
 def brute_force(texts, width):
     sets = [shingle_set(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, left), (b, right) in pairs if left and 9 * len(left & right) >= 4 * (len(left) + len(right))]
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 9 * len(x & y) >= 4 * (len(x) + len(y))]
     return [(n, len(sets[n]), root, n == root) for n, root in least_reachable(range(len(sets)), links).items()]
 
 
@@ -35,7 +35,8 @@ def test_groups_equal_brute_force(frame, width):
     texts += [edited(text, seed, seed % 9) for seed, text in enumerate(texts * 2)]
     texts += [numbered("chain", start, start + 100) for start in range(0, 300, 8)]
     at_threshold = [numbered(f"t{n}x", 0, size + width - 1) for n in range(40) for size in (50, 40 - n % 2)]
-    texts += [*at_threshold, "One", " oNE\t", "one one", "Ärger", "ärger", "a\xa0b", "a b", "a\x0bb", "", " ", None, None]
+    texts += at_threshold
+    texts += ["One", " oNE\t", "one one", "Ärger", "ärger", "a\xa0b", "a b", "a\x0bb", "", " ", None, None]
     texts += [prose(-1, 40_000), edited(prose(-1, 40_000), 1, 300), prose(-1, 20_000)]
     assert_rows(near_duplicates(frame(list(enumerate(texts)), SCHEMA), width), brute_force(texts, width))
 
@@ -50,7 +51,7 @@ def test_crowds_are_whole_and_cost_no_comparison_of_all_pairs(frame, monkeypatch
     monkeypatch.setattr(confirmation, "BLOCK_BYTES", 25 * confirmation.MIN_WEIGHT)
     monkeypatch.setattr(confirmation, "map_groups", counting)
     # Two large groups that are too similar for signatures to tell apart, and an outlier linked to one member only.
-    texts = [edited(numbered("w", start, start + 200), seed + start, 1) for start in (0, 30) for seed in range(0, 40_000, 100)]
+    texts = [edited(numbered("w", seed // 400 * 30, seed // 400 * 30 + 200), seed, 1) for seed in range(800)]
     texts += [numbered("w", -20, 180), numbered("w", -40, 160)]
     expected = brute_force(texts, 2)
     assert_rows(near_duplicates(frame(list(enumerate(texts)), SCHEMA), 2), expected)

@@ -43,7 +43,8 @@ def test_quotas_equal_giving_out_one_block_at_a_time(frame, targets):
 
 def test_the_mix_meets_its_targets_in_every_shard(frame):
     chance = random.Random(0)
-    documents = frame([(n, chance.choice(["a", "b", "hot", "hot", None]), chance.randint(0, 900)) for n in range(3000)], SCHEMA)
+    sources = chance.choices(["a", "b", "hot", "hot", None], k=3000)
+    documents = frame([(n, source, chance.randint(0, 900)) for n, source in enumerate(sources)], SCHEMA)
     weights = cyclic_weights(documents, [5, 2, 1])
     mixed = mix_sources(documents, weights, 1.5, 2, shards=4, block_words=100)
     rows, taken, words = mixed.collect(), Counter(), Counter()

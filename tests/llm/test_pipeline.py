@@ -8,7 +8,7 @@ from tests.llm.corpus import edited
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, data_dir):
     documents = read_corpus(spark, data_dir, "documents")
-    labelled = documents.join(read_corpus(spark, data_dir, "labels"), "doc_id").where("n_chars > 3000").orderBy("doc_id")
+    labelled = documents.where("n_chars > 3000").join(read_corpus(spark, data_dir, "labels"), "doc_id").sort("doc_id")
     good, other = (row.text for row in labelled.where("quality = 1").take(2))
     # The spam and the credential are made up for the test.
     planted = [(-1, "BUY!! NOW!! " * 99), (-3, good), (-2, edited(good, 1, 1)), (-4, f"{other} token=0123456789abcdef")]
@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame, data_dir):
     assert -1 not in filtered and {-2, -3, -4} <= filtered.keys() and len(filtered) > 0.75 * documents.count()
     assert distinct < filtered and (distinct[-2], distinct[-3]) == (0, 1)
     assert redacted == distinct
-    assert [(row.text, row.n_chars) for row in results[2] if row.doc_id == -4] == [(f"{other} token=[SECRET]", len(other) + 15)]
+    leaky = next(row for row in results[2] if row.doc_id == -4)
+    assert (leaky.text, leaky.n_chars) == (f"{other} token=[SECRET]", len(leaky.text))
     assert mixed.keys() <= redacted.keys() and mixed[-3] == max(mixed.values()) == 2
     assert encoded == mixed and all(row.is_lossless and row.n_tokens == len(row.ids) for row in results[4])
 

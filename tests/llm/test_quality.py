@@ -59,12 +59,14 @@ def test_features_cover_whole_texts_and_ignore_their_neighbours():
 
 
 def test_odd_rows(frame):
-    documents = frame([(1, None, 0), (2, "", 0), (2, "", 0), (None, "a", 0), (3, "x" * 10**6, 0)], f"{SCHEMA}, score int")
+    rows = [(1, None, 0), (2, "", 0), (2, "", 0), (None, "a", 0), (3, "x" * 10**6, 0)]
+    documents = frame(rows, f"{SCHEMA}, score int")
     unlabelled = fit_classifier(documents, frame([(9, 1), (1, None), (None, 0)], LABEL_SCHEMA))
     assert_rows(score_documents(documents, unlabelled).select("score", "predicted", "attention"), [(0.5, 1, [1.0])] * 5)
     one_class = fit_classifier(documents, frame([(2, 0), (2, 0), (3, 0)], LABEL_SCHEMA), steps=50)
     assert_rows(score_documents(documents, one_class).select("predicted"), [(0,)] * 5)
-    assert score_documents(frame([], SCHEMA), fit_classifier(frame([], SCHEMA), frame([], LABEL_SCHEMA))).collect() == []
+    empty = frame([], SCHEMA)
+    assert score_documents(empty, fit_classifier(empty, frame([], LABEL_SCHEMA))).collect() == []
 
 
 def test_the_held_out_third(spark):

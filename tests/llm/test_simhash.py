@@ -22,12 +22,13 @@ def voted(text):
     votes = [0] * 64
     for word, count in Counter((text or "").encode().lower().split()).items():
         weight = round(4 + 4 * math.log(count)) * min(len(word), 8)
-        votes = [vote + (weight if xxhash.xxh3_64_intdigest(word) >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        for bit in range(64):
+            votes[bit] += weight if xxhash.xxh3_64_intdigest(word) >> bit & 1 else -weight
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
 def test_fingerprints_equal_a_vote_word_by_word(frame):
-    texts = [None, "", " ", "ab cd", "AB\tcd ", "one", "one", prose(1, 300_000), *(prose(seed, 99) for seed in range(20))]
+    texts = [None, "", " ", "ab cd", "AB\tcd ", "one", "one", prose(1, 300_000), *(prose(n, 99) for n in range(20))]
     result = frame(zip(texts), "text string").select("text", simhash(F.col("text")))
     assert_rows(result, [(text, voted(text)) for text in texts])
 
@@ -43,7 +44,8 @@ def test_likeness_tells_edits_from_other_texts(frame):
 def test_neighbours_equal_brute_force_in_crowded_buckets_too(frame, radius):
     chance = random.Random(0)
     centres = [chance.getrandbits(64) for _ in range(300)]
-    bits = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))) for centre in centres * 3 + centres[:1] * 2500]
+    bits = centres * 3 + centres[:1] * 2500
+    bits = [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 3))) for centre in bits]
     prints = np.array(bits, np.uint64)
     linked = np.bitwise_count(prints[:, None] ^ prints) <= radius
     firsts = np.unique(prints, return_index=True)[1]

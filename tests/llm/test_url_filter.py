@@ -50,13 +50,15 @@ def test_many_rules_equal_brute_force_even_when_short_hashes_collide(frame, monk
         best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), rule[0], len(rule[1])), default=None)
         return (best[1] + best[2], best[0]) if best else (None, "allow")
 
-    judged = judge_urls(frame([(f"x://{host}{path}",) for host, path in places], "url string"), frame(rules, RULE_SCHEMA))
+    pages = frame([(f"x://{host}{path}",) for host, path in places], "url string")
+    judged = judge_urls(pages, frame(rules, RULE_SCHEMA))
     assert_rows(judged.drop("url"), [(*place, *decision(*place)) for place in places])
 
 
 def test_odd_rules_and_empty_tables(frame):
     pages = frame([("x://a.org",)], "url string")
-    rules = frame([("block", "ORG", None)] * 2 + [(None, "a.org", ""), ("allow", None, ""), ("allow", "", "")], RULE_SCHEMA)
+    incomplete = [(None, "a.org", ""), ("allow", None, ""), ("allow", "", "")]
+    rules = frame([("block", "ORG", None)] * 2 + incomplete, RULE_SCHEMA)
     assert_rows(judge_urls(pages, rules).select("rule", "verdict"), [("org", "block")])
     assert_rows(judge_urls(pages, frame([], RULE_SCHEMA)).select("rule", "verdict"), [(None, "allow")])
     assert judge_urls(frame([], "url string"), rules).collect() == []

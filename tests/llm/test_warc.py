@@ -26,7 +26,8 @@ def test_query_agrees_with_sql(spark, data_dir):
 
 def test_round_trip_of_odd_rows(spark, frame, root):
     # A URL and a page that imitate the framing are made up for the test.
-    hostile, enough, short, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", "é" * 50, "x" * 99, prose(1, 300_000)
+    hostile = "\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n"
+    enough, short, long = "é" * 50, "x" * 99, prose(1, 300_000)
     cases = [
         ((1, "a b\r\nWARC-Type: x", hostile), "a%20b%0D%0AWARC-Type:%20x", None),
         ((2, None, None), "about:blank", None),
@@ -48,7 +49,7 @@ def test_round_trip_of_odd_rows(spark, frame, root):
 
 
 def test_files_are_sorted_rolled_listed_and_reproducible(frame, root):
-    manifest = write_warc(frame(PAGES, SCHEMA), f"{root}/a", max_file_bytes=9000, shards=4).orderBy("file_name").collect()
+    manifest = sorted(write_warc(frame(PAGES, SCHEMA), f"{root}/a", max_file_bytes=9000, shards=4).collect())
     write_warc(frame(PAGES[::-1], SCHEMA).repartition(7), f"{root}/b", max_file_bytes=9000, shards=4)
     files = files_of(f"{root}/a")
     assert files == files_of(f"{root}/b") and len({name[:10] for name in files}) > 2 and len(files) > 12
@@ -67,7 +68,8 @@ def test_files_are_sorted_rolled_listed_and_reproducible(frame, root):
     by_id = {record["WARC-Record-ID"]: record for record in records}
     revisits = [record for record in records if record["WARC-Type"] == "revisit"]
     assert len(by_id) == len(PAGES) + len(files) and len(revisits) == 50
-    assert all(by_id[revisit["WARC-Refers-To"]]["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"] for revisit in revisits)
+    for revisit in revisits:
+        assert by_id[revisit["WARC-Refers-To"]]["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
 
 
 def test_only_what_the_manifest_lists_counts_and_damage_is_noticed(spark, frame, root):
