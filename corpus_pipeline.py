@@ -5,6 +5,8 @@ the columns of the documents table and no others. ``run`` writes each result as
 never recomputes its predecessors. No documents in gives no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from priceloom.llm.pieces import PieceModel, tokenize
 from priceloom.llm.quality.classifier import fit_classifier, is_held_out, score_documents
 from priceloom.llm.queries import MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS
 from priceloom.llm.tables import read_corpus, stage_and_release
-from priceloom.session import configure
+from priceloom.session import build_session, configure
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -78,6 +80,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     configure(spark)
     return docs.select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
