@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from priceloom.llm.tables import quoted
 from priceloom.operators.joins import lookup
+from priceloom.operators.parsing import evaluate_once
 from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 
@@ -123,11 +124,17 @@ def mix_sources(
     quotas = shard_quotas(targets, shards, block_words).groupBy("source")
     plans = lookup(targets, quotas.agg(F.sort_array(F.collect_list(stretch)).alias("stretches")), ["source"])
 
+    # A struct is equal to itself even with a null in it, so the join and the window share one shuffle on this key.
+    key = F.struct("source", "slice").alias("key")
     slice_start = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
-    rows = lookup(rows, slices.select("source", "slice", slice_start.alias("slice_start")), ["source", "slice"])
-    so_far = Window.partitionBy("source", "slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("start", F.col("slice_start") + F.sum("size").over(so_far) - F.col("size"))
-    rows = lookup(rows, plans, ["source"]).withColumn("pieces", _pieces(max_epochs))
+    slices = lookup(slices, plans, ["source"]).withColumns({"start": slice_start, "size": F.col("slice_size")})
+    nearby = F.filter("stretches", lambda stretch: F.array_contains("shards", stretch["shard"])).alias("stretches")
+    slices = evaluate_once(slices, shards=_pieces(max_epochs)["shard"])
+    slices = slices.select(key, "start", "source_size", "target", nearby)
+    rows = rows.select("row", "size", "lot", key).join(stage(slices), "key")
+    so_far = Window.partitionBy("key").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("start", F.col("start") + F.sum("size").over(so_far) - F.col("size"))
+    rows = rows.withColumn("pieces", _pieces(max_epochs))
     taken = F.aggregate("pieces.words", F.lit(0).cast("long"), lambda total, words: total + words)
     added = {"source_size": F.col("source_size"), "target": F.col("target"), "taken": taken, "pieces": F.col("pieces")}
     kept = {name: F.col("row").getField(name) for name in documents.columns if name.lower() not in added}
@@ -147,7 +154,7 @@ def mixed_documents(documents: DataFrame, weights: DataFrame, budget: float, max
 
 
 def _pieces(max_epochs: int) -> Column:
-    """Where each epoch's copy of a document overlaps the stretches of its source's words that the shards take."""
+    """Where each epoch's copy of ``size`` words from ``start`` overlaps the ``stretches`` that the shards take."""
 
     def in_epoch(epoch: Column) -> Column:
         start = F.col("start") + epoch * F.col("source_size")
