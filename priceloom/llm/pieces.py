@@ -1,13 +1,11 @@
 """SentencePiece encoding and decoding for vocabularies that were built by merging pairs.
 
-The merges are made here, by an agenda of adjacent symbol pairs in order of score. The sentencepiece library reads the
-model file and checks every Arrow batch. No merge crosses the start of a word, so a task merges each distinct word once.
+The merges follow an agenda of adjacent symbol pairs in order of score. The sentencepiece library only reads the model
+file and checks every Arrow batch. No merge crosses the start of a word, so a task merges each distinct word once.
 """
 
-import heapq
 import os
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from priceloom.llm.agenda import UNLISTED, Merger
 from priceloom.llm.arrays import bounds_of
 from priceloom.llm.batches import batch_function, byte_strings, lists, record, text_bytes
 from priceloom.llm.tables import with_fields
@@ -39,7 +38,7 @@ class PieceModel:
     def __init__(self, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         self._library = library = SentencePieceProcessor(model_proto=file.read_bytes())
-        self._ids, self._priorities, self._words, surfaces = {}, {}, {}, []
+        pieces, surfaces = {}, []
         for piece_id, piece in enumerate(library.id_to_piece(list(range(len(library))))):
             if library.is_byte(piece_id):
                 surfaces.append(bytes.fromhex(piece[3:5]))
@@ -47,46 +46,19 @@ class PieceModel:
                 surfaces.append(library.decode([piece_id]).encode())
             else:
                 piece = piece.replace(SPACE_MARK, " ")
-                self._ids[piece], self._priorities[piece] = piece_id, -library.get_score(piece_id)
+                pieces[piece] = piece_id, library.get_score(piece_id)
                 surfaces.append(piece.encode())
-        self._surfaces = pa.array(surfaces, pa.binary())
+        self._merger, self._surfaces, self._words = Merger(pieces), pa.array(surfaces, pa.binary()), {}
         self._byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         probe = " \N{LATIN SMALL LIGATURE FI}  A\t"
         if (
             library.unk_id() in self._byte_ids
             or min(library.bos_id(), library.eos_id()) < 0
             or library.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
-            or any(" " in piece.lstrip(" ") for piece in self._ids)
+            or any(" " in piece.lstrip(" ") for piece in pieces)
         ):
             raise ValueError(f"{file} is not a word-wise vocabulary with byte fallback and without normalization")
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of a word. The pair with the best score is merged first, and of equal ones the leftmost."""
-        symbols, priorities = [*word, ""], self._priorities
-        before = list(range(-1, len(word)))
-        pairs = enumerate(map(str.__add__, word, word[1:]))
-        agenda = [(priorities[pair], at, pair) for at, pair in pairs if pair in priorities]
-        heapq.heapify(agenda)
-        while agenda:
-            _, at, pair = heapq.heappop(agenda)
-            right = at + len(symbols[at])
-            if symbols[at] + symbols[right] != pair:
-                continue
-            symbols[at], symbols[right] = pair, ""
-            left, after = before[at], at + len(pair)
-            before[after] = at
-            if left >= 0 and (longer := symbols[left] + pair) in priorities:
-                heapq.heappush(agenda, (priorities[longer], left, longer))
-            if symbols[after] and (longer := pair + symbols[after]) in priorities:
-                heapq.heappush(agenda, (priorities[longer], at, longer))
-        ids = []
-        for symbol in filter(None, symbols):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-        return ids
-
     def encode(self, texts: pa.Array, check_every: int) -> pa.Array:
         """The ids of each text between the begin and the end id.
 
@@ -126,13 +98,8 @@ class PieceModel:
         """The ids of each word as 32-bit integers, from the cache or newly merged."""
         packed = list(map(self._words.get, words))
         places = [place for place, ids in enumerate(packed) if ids is None]
-        spelled = [_text_of(word) for word in words[places]]
-        merged = list(map(self.merge, spelled))
-        # The library puts the leading space back by itself; a lone space it would take for an empty text.
-        expected = self._library.encode([word[1:] for word in spelled], num_threads=1)
-        _require_equal([ids if word != " " else [] for word, ids in zip(spelled, merged)], expected)
-        flat = np.fromiter(chain.from_iterable(merged), np.int32)
-        fresh = byte_strings(flat, 4 * bounds_of(list(map(len, merged)))).to_numpy(zero_copy_only=False)
+        ids, bounds = self._checked_ids([_text_of(word) for word in words[places]])
+        fresh = byte_strings(ids, 4 * bounds).to_numpy(zero_copy_only=False)
         if len(self._words) > MAX_CACHED_WORDS:
             self._words.clear()
         for place, word, ids in zip(places, words[places], fresh):
@@ -141,6 +108,22 @@ class PieceModel:
                 self._words[word] = ids
         return packed
 
+    def _checked_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and their bounds. A character that is in no piece gives the ids of its bytes."""
+        symbols, bounds = self._merger.merge(words)
+        spellings = [chr(point).encode() for point in (symbols[symbols >= UNLISTED] - UNLISTED).tolist()]
+        widths = np.ones(len(symbols), np.int64)
+        widths[symbols >= UNLISTED] = list(map(len, spellings))
+        ids, bounds = np.repeat(symbols, widths), bounds_of(widths)[bounds]
+        ids[ids >= UNLISTED] = np.take(self._byte_ids, np.frombuffer(b"".join(spellings), np.uint8))
+
+        # The library puts the leading space back by itself; a lone space it would take for an empty text.
+        expected = self._library.encode([word[1:] for word in words], num_threads=1)
+        expected = pa.array([found or [self._library[SPACE_MARK]] for found in expected], pa.list_(pa.int32()))
+        if not lists(ids, bounds).equals(expected):
+            _require_equal(lists(ids, bounds).to_pylist(), expected.to_pylist())
+        return ids, bounds
+
 
 def tokenize(documents: DataFrame, model: PieceModel, packed: bool = False, check_every: int = 1000) -> DataFrame:
     """Add the ``ids`` of each whole ``text`` between the begin and the end id, ``n_tokens``, and the ``decoded`` text.
@@ -164,7 +147,7 @@ def tokenize(documents: DataFrame, model: PieceModel, packed: bool = False, chec
 
 
 def detokenize(ids: Column, model: PieceModel, check_every: int = 1000) -> Column:
-    """The text that an array of ids spells. Null gives an empty text; null ids are skipped and unknown ones an error."""
+    """The text that an array of ids spells, empty for null. Null ids are skipped, and unknown ones are an error."""
     return batch_function(partial(model.decode, check_every=check_every), "string")(F.array_compact(ids))
 
 

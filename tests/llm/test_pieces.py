@@ -1,6 +1,7 @@
 import os
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,14 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from priceloom.llm import pieces
+from priceloom.llm import agenda, pieces
 from priceloom.llm.pieces import DEFAULT_MODEL, PieceModel, detokenize, tokenize
 from tests.comparison import assert_rows
 from tests.llm.corpus import prose
 
 LIBRARY = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 MODEL = PieceModel()
-TEXTS = st.one_of(st.text(), st.text("ab  ▁\r\n;=-", max_size=80), st.none())
+TEXTS = st.one_of(st.text(), st.text("ab ▁\r\n;=-", max_size=80), st.text("aeth", min_size=40), st.none())
 IDS = st.lists(st.one_of(st.integers(0, 31_999), st.sampled_from([0, 1, 2, 35, 229, 153, 132, 198, 259, 28_705])))
 
 
@@ -58,6 +59,6 @@ def test_a_full_cache_changes_no_result(monkeypatch):
 
 
 def test_a_difference_from_the_library_is_an_error(monkeypatch):
-    monkeypatch.setattr(PieceModel, "merge", lambda model, word: [264])
+    monkeypatch.setattr(agenda.Merger, "merge", lambda merger, words: (np.int32([264, 264]), np.arange(3)))
     with pytest.raises(RuntimeError, match="sentencepiece library"):
         PieceModel().encode(pa.array(["a", "b"]), 1000)
