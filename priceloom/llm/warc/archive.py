@@ -55,12 +55,11 @@ def write_warc(
 
     A null html is empty, and a null or empty url is written as ``about:blank``. Repeated rows each get a record. A page
     without an id is always a response that nothing revisits, in any shard. Other columns are ignored, and an empty
-    table gives an archive without files. A ``location`` that already has a manifest is a ``FileExistsError``; one that
-    an interrupted run left behind can be written again.
+    table gives an archive without files. A ``location`` that already has content is a ``FileExistsError``.
     """
     spark, folder = pages.sparkSession, Folder(pages.sparkSession, location)
-    if folder.has(MANIFEST):
-        raise FileExistsError(f"{location} already holds an archive")
+    if folder.names():
+        raise FileExistsError(f"{location} is not empty")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
