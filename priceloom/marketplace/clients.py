@@ -5,7 +5,6 @@ are instead counted backwards in time, and each tracking reads that count off at
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -29,51 +28,57 @@ def tracked_price_drops(events: DataFrame, at_most: Decimal) -> DataFrame:
         .agg(F.count("*").alias("drops"))
     )
     return (
-        _since_tracking_began(log.trackings(events), drops, ["product_code"], ["drops"])
+        _since_tracking_began(log.trackings(events), drops, ["product_code"], ["drops"], "client_code")
         .groupBy("client_code")
         .agg(F.count("*").alias("tracked_products"), F.sum("drops").alias("price_drop_count"))
     )
 
 
-def delivery_levels(events: DataFrame, deadline: timedelta, target: Decimal) -> DataFrame:
-    """Per client and month: the observations of tracked products, and how many arrived after ``deadline``.
+def delivery_levels(events: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per client with ``terms`` and month: the observations of tracked products, and how many missed its deadline.
 
-    ``target`` is the promised share on time. ``error_budget_used`` compares the late ones with the number that the
-    promise allows, so above 1 it is broken. A month without observations for the client has no row.
+    The client's target is the promised share on time. ``error_budget_used`` compares the late ones with the number that
+    it allows, so above 1 the promise is broken and the penalty due. A month without observations has no row.
     """
-    product_month = ["product_code", "month"]
-    is_late = F.col("ingested_at") > F.col("event_time") + deadline
+    promise = ["product_code", "freshness_deadline_minutes"]
+    trackings = stage(log.trackings(events).join(terms, "client_code").select("client_id", *promise, "tracked_since"))
+    is_late = F.col("ingested_at") > F.col("event_time") + F.make_dt_interval(mins=F.col("freshness_deadline_minutes"))
+    # An observation is judged once for each deadline that is promised for its product, not once for each client.
     arrivals = stage(
-        log.observations(events)
-        .groupBy("product_code", month_key(F.col("event_time")).alias("month"), "event_time")
+        stage(log.observations(events).select("product_code", "event_time", "ingested_at"))
+        .join(stage(trackings.select(promise).distinct()), "product_code")
+        .groupBy(*promise, month_key(F.col("event_time")).alias("month"), "event_time")
         .agg(F.count("*").alias("observations"), F.count_if(is_late).alias("late"))
     )
-    tracked_months = (
-        log.trackings(events)
-        .join(stage(arrivals.select(*product_month).distinct()), "product_code")
-        .where(F.col("month") >= month_key(F.col("tracked_since")))
-    )
+    months = trackings.join(stage(arrivals.select(*promise, "month").distinct()), promise)
+    tracked_months = months.where(F.col("month") >= month_key(F.col("tracked_since")))
     owed, late = F.col("observations"), F.col("late")
+    allowed = owed * (100 - F.col("availability_target_pct")) / 100
     return (
-        _since_tracking_began(tracked_months, arrivals, product_month, ["observations", "late"])
-        .groupBy("client_code", "month")
+        _since_tracking_began(tracked_months, arrivals, [*promise, "month"], ["observations", "late"], "client_id")
+        .groupBy("client_id", "month")
         .agg(F.sum(owed).alias("observations"), F.sum(late).alias("late"))
         .where(owed > 0)
-        .withColumns(
-            {
-                "on_time_share": ratio(owed - late, owed),
-                "error_budget_used": ratio(late, owed * (1 - target)),
-                "is_breach": late > owed * (1 - target),
-            }
+        .join(terms, "client_id")
+        .select(
+            "client_id",
+            "client_code",
+            "month",
+            owed,
+            late,
+            ratio(owed - late, owed).alias("on_time_share"),
+            ratio(late, allowed).alias("error_budget_used"),
+            (late > allowed).alias("is_breach"),
+            F.when(late > allowed, F.col("penalty_usd_per_breach")).otherwise(0).alias("penalty_usd"),
         )
     )
 
 
 def _since_tracking_began(
-    trackings: DataFrame, tallies: DataFrame, keys: Sequence[str], counts: Sequence[str]
+    trackings: DataFrame, tallies: DataFrame, keys: Sequence[str], counts: Sequence[str], client: str
 ) -> DataFrame:
     """Give each tracking the sums of ``counts`` over the ``tallies`` of its key at or after ``tracked_since``."""
     starts = trackings.withColumnRenamed("tracked_since", "event_time").withColumns(dict.fromkeys(counts, F.lit(0)))
     timeline = stage(union_all([tallies.withColumn("is_tally", F.lit(True)), starts]))
-    backwards = Series.of(timeline, keys, ["event_time", "is_tally", "client_code"], descending=True)
-    return backwards.with_running_sum(**{name: F.col(name) for name in counts}).rows.dropna(subset="client_code")
+    backwards = Series.of(timeline, keys, ["event_time", "is_tally", client], descending=True)
+    return backwards.with_running_sum(**{name: F.col(name) for name in counts}).rows.dropna(subset=client)

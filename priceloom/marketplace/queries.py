@@ -107,8 +107,8 @@ def client_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_delivery_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per client and month: whether 97% of the prices of their tracked products arrived within a day."""
-    return clients.delivery_levels(_events(spark, data_dir), timedelta(hours=24), target=Decimal("0.97"))
+    """Per client and month: whether the prices of their tracked products arrived as promptly as promised."""
+    return clients.delivery_levels(*read_tables(spark, data_dir, "shop_events", "delivery_terms"))
 
 
 def client_feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

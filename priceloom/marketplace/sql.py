@@ -209,13 +209,16 @@ trackings AS (
     WHERE event_type = 'product_tracked' AND client_code IS NOT NULL GROUP BY ALL
 ),
 counts AS (
-    SELECT client_code, strftime(event_time, '%Y-%m') AS month, count(*) AS observations,
-           count(*) FILTER (ingested_at > event_time + INTERVAL 24 HOURS) AS late
-    FROM trackings JOIN observations USING (product_code) WHERE event_time >= since GROUP BY ALL
+    SELECT client_id, strftime(event_time, '%Y-%m') AS month, count(*) AS observations,
+           count(*) FILTER (ingested_at > event_time + to_minutes(freshness_deadline_minutes)) AS late
+    FROM trackings JOIN observations USING (product_code) JOIN delivery_terms USING (client_code)
+    WHERE event_time >= since GROUP BY ALL
 )
-SELECT *, (observations - late) / observations AS on_time_share, late / (0.03 * observations) AS error_budget_used,
-       100 * late > 3 * observations AS is_breach
-FROM counts
+SELECT client_id, client_code, month, observations, late, (observations - late) / observations AS on_time_share,
+       100 * late / nullif((100 - availability_target_pct) * observations, 0) AS error_budget_used,
+       100 * late > (100 - availability_target_pct) * observations AS is_breach,
+       if(is_breach, penalty_usd_per_breach, 0) AS penalty_usd
+FROM counts JOIN delivery_terms USING (client_id)
 """
 
 LOST_LISTINGS_SQL = f"SELECT shop_code, unnest(lost_listings, max_depth := 2) FROM ({ACTIVE_AND_LOST_LISTINGS_SQL})"

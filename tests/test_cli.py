@@ -128,6 +128,22 @@ def test_questions_are_answered_from_a_stored_index(spark, data_dir, tmp_path):
     assert_rows(StoredTable(spark, str(tmp_path / "out")).read().select("answer"), [(product.brand,)])
 
 
+def test_passages_are_found_in_a_stored_index(spark, frame, tmp_path):
+    documents = frame([(1, "steel kettle"), (2, "red ball")], "doc_id bigint, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "asked.json").write_text(json.dumps({"query_id": 5, "text": "Ball, red"}))
+    main(["index-passages", str(tmp_path), str(tmp_path / "index")])
+    main(["find-passages", *(str(tmp_path / name) for name in ("index", "asked.json", "out"))])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(5, 1, 2, 0, 1.0, "red ball")])
+
+
+def test_delivering_a_period_again_doubles_no_record(spark, data_dir, root):
+    for _ in range(2):
+        main(["deliver-feeds", data_dir, root, "2025-12-01", "--last", "2025-12-09"])
+    records = spark.read.parquet(root).select("client_id", "event_id")
+    assert records.count() == records.distinct().count() > 0
+
+
 def test_a_printed_cursor_leads_to_the_next_page(spark, data_dir, capsys):
     def shown(*options: str) -> list[str]:
         main(["show-page", data_dir, *options])

@@ -108,7 +108,7 @@ def test_only_the_last_event_of_a_listing_counts(log):
     assert_rows(reports.lost_listings(events, 2025), [("s", "twice", JUNE.date())])
 
 
-def test_tracking_covers_its_first_instant(log):
+def test_tracking_covers_its_first_instant(frame, log):
     events = log(
         event("product_tracked", NOON, client_code="c"),
         price(NOON - DAY, "999"),
@@ -117,7 +117,9 @@ def test_tracking_covers_its_first_instant(log):
         price(NOON + TICK, "64.01", delay=HOUR + TICK),
     )
     assert_rows(clients.tracked_price_drops(events, Decimal("0.8")), [("c", 1, 1)])
-    assert_rows(clients.delivery_levels(events, HOUR, Decimal("0.5")), [("c", "2025-04", 2, 1, 0.5, 1.0, False)])
+    terms = [(minutes, "c", "gold", minutes, Decimal(50), Decimal(7), 1) for minutes in (60, 59)]
+    expected = [(60, "c", "2025-04", 2, 1, 0.5, 1.0, False, 0), (59, "c", "2025-04", 2, 2, 0.0, 2.0, True, 7)]
+    assert_rows(clients.delivery_levels(events, frame(terms, TABLE_SCHEMAS["delivery_terms"])), expected)
 
 
 def test_client_batches_can_be_replayed_and_a_day_rerun(spark, frame, log, root):
