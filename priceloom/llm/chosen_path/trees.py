@@ -49,27 +49,27 @@ def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> D
     compare = partial(_compare_small_nodes, least_agreement(similarity, risk))
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees_needed(similarity, risk))))
     members = signatures.select("doc_id", "signature", roots.alias("node"), F.lit(math.inf).alias("size"))
-    small_nodes, crowds = [], []
-    for passes in range(1, MAX_PASSES + 1):
+    is_small, levels = F.col("size") <= SMALL_NODE, []
+    while not levels or members.count():
+        members = members.join(signatures, "doc_id") if levels else members
         children = _branch(members.withColumnRenamed("size", "parent_size"), similarity)
-        is_stuck = (F.count("*") > F.max("parent_size") * similarity**LEVELS_PER_PASS) | F.lit(passes == MAX_PASSES)
-        facts = [F.count("*").alias("size"), F.min("doc_id").alias("first_id"), is_stuck.alias("is_stuck")]
+        has_shrunk = F.count("*") <= F.max("parent_size") * similarity**LEVELS_PER_PASS
+        goes_on = has_shrunk & F.lit(len(levels) + 1 < MAX_PASSES)
+        facts = [F.count("*").alias("size"), F.min("doc_id").alias("first_id"), goes_on.alias("goes_on")]
         nodes = stage_and_release(children.groupBy("node").agg(*facts).where("size > 1"))
-        small, large = nodes.where(F.col("size") <= SMALL_NODE), nodes.where(F.col("size") > SMALL_NODE)
-        small_nodes.append(children.join(small, "node").select("node", "doc_id", "signature"))
-        if large.count() == 0:
-            break
-        in_large = stage_and_release(children.select("node", "doc_id").join(large, "node"))
-        crowds.append(in_large.where("is_stuck").select("doc_id", "first_id"))
-        members = in_large.where("not is_stuck").select("doc_id", "node", "size")
-        if members.count() == 0:
-            break
-        members = members.join(signatures, "doc_id")
+        levels.append(stage_and_release(children.select("node", "doc_id").join(nodes, "node")))
+        members = levels[-1].where(~is_small & F.col("goes_on")).select("doc_id", "node", "size")
 
-    edges = map_groups(union_all(small_nodes), ["node"], compare, "doc_id bigint, first_id bigint")
-    grouped = components(union_all([edges, *crowds])).toDF("doc_id", "neighbourhood")
-    tallies = union_all([grouped, *crowds]).groupBy("doc_id")
-    return tallies.agg(F.max("neighbourhood").alias("neighbourhood"), (F.count("*") - 1).alias("crowds"))
+    placed = union_all(levels)
+    # Near copies meet in most trees, but a set of documents needs comparing only once.
+    sets = placed.where(is_small).groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    leaves = sets.select("ids").distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+    edges = map_groups(leaves.join(signatures, "doc_id"), ["node"], compare, "doc_id bigint, first_id bigint")
+    crowds = placed.where(~is_small & ~F.col("goes_on")).select("doc_id", "first_id")
+    stars = components(edges.union(crowds))
+    grouped = stars.select(F.explode(F.array("node", "root")).alias("doc_id"), "root")
+    tallies = union_all([grouped, crowds]).groupBy("doc_id")
+    return tallies.agg(F.max("root").alias("neighbourhood"), F.count("first_id").alias("crowds"))
 
 
 def _branch(members: DataFrame, similarity: float) -> DataFrame:
