@@ -45,8 +45,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     members = stage_and_release(members)
     texts = stage_and_release(documents.join(members, "doc_id", "left_semi"))
     links = confirmed_links(members, texts, width, Fraction(similarity).limit_denominator(10**6))
-    roots = components(links.union(copies)).toDF("doc_id", "root")
-    labelled = sketches.join(roots, "doc_id", "left").withColumn("component_id", F.coalesce("root", "doc_id"))
+    roots = components(links).toDF("original", "root")
+    merged = sketches.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    labelled = merged.join(roots, "original", "left").withColumn("component_id", F.coalesce("root", "original"))
     return labelled.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
 

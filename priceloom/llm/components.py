@@ -1,6 +1,8 @@
 """Connected components of graphs whose edges mostly repeat each other."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,26 +10,29 @@ from pyspark.sql import DataFrame
 
 from priceloom.llm.arrays import Forest
 from priceloom.llm.batches import map_batches
+from priceloom.llm.tables import stage_and_release
 from priceloom.operators.components import connected_components
 
 TASK_EDGES = 1_000_000
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """For two columns of linked integer ids: every ``node`` that has a link, with the least id it reaches as ``root``.
+    """For two columns of linked integer ids: every ``node`` with the least id that it reaches as ``root``.
 
-    Each task first reduces its edges to stars, which leaves the distributed contraction fewer passes to make.
+    The roots themselves get no row. Tasks first reduce about ``TASK_EDGES`` edges each to stars. Where there are
+    several such portions, their stars are then contracted across the cluster, in fewer passes than the edges would be.
     """
-    stars = map_batches(edges.toDF("node", "root"), _local_stars, "node bigint, root bigint")
-    members = connected_components(stars)
-    return members.union(members.select("root", "root").distinct())
+    edges = stage_and_release(edges.toDF("node", "root"))
+    portions = max(1, math.ceil(edges.count() / TASK_EDGES))
+    stars = map_batches(edges.coalesce(portions), partial(_local_stars, TASK_EDGES), "node bigint, root bigint")
+    return connected_components(stars) if portions > 1 else stage_and_release(stars)
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _local_stars(portion: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     held = []
     for batch in batches:
         held.append(np.array([column.to_numpy() for column in batch.columns], np.int64))
-        if sum(part.shape[1] for part in held) >= TASK_EDGES:
+        if sum(part.shape[1] for part in held) >= portion:
             yield _stars(np.hstack(held))
             held = []
     if held:

@@ -61,7 +61,7 @@ def hamming_neighbours(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
     findings = stage_and_release(map_groups(_buckets(distinct, radius), ["table", "key"], kernel, schema))
     counts = findings.groupBy("original").agg(F.sum("links").alias("links"))
     roots = components(findings.select("original", "other_id")).toDF("original", "root")
-    outcomes = stage_and_release(distinct.join(counts.join(roots, "original"), "original", "left"))
+    outcomes = stage_and_release(distinct.join(counts.join(roots, "original", "left"), "original", "left"))
     return rows.join(outcomes, "fingerprint", "left").select(
         "doc_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_near"),
@@ -101,19 +101,20 @@ def _layout(table: int, radius: int) -> tuple[int, list[int]]:
 
 def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
     """The fingerprints with the ``table`` and ``key`` of each bucket that they share with others."""
-    crowd, tables, settled = distinct.withColumn("parent", F.lit(0)), [0], []
+    crowd, tables, settled = distinct.withColumn("table", F.lit(0).cast("long")), [0], []
+    first_child = F.col("table") * (radius + 1) + 1
     while tables:
-        children = [(parent, parent * (radius + 1) + 1 + choice) for parent in tables for choice in range(radius + 1)]
-        masks = [(parent, table, np.uint64(_layout(table, radius)[0]).view(np.int64)) for parent, table in children]
-        masks = literal_rows(distinct.sparkSession, masks, "parent bigint, table bigint, mask bigint")
+        children = [table * (radius + 1) + 1 + choice for table in tables for choice in range(radius + 1)]
+        masks = [(table, np.uint64(_layout(table, radius)[0]).view(np.int64)) for table in children]
+        masks = literal_rows(distinct.sparkSession, masks, "table bigint, mask bigint")
+        copied = crowd.withColumn("table", F.explode(F.sequence(first_child, first_child + radius)))
         key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-        keyed = crowd.join(masks, "parent").select(*distinct.columns, "table", key)
+        keyed = copied.join(masks, "table").select(*distinct.columns, "table", key)
         sizes = stage_and_release(keyed.groupBy("table", "key").count().where("count > 1"))
         small, large = sizes.where(F.col("count") <= MAX_BUCKET), sizes.where(F.col("count") > MAX_BUCKET)
         settled.append(keyed.join(small, ["table", "key"], "left_semi"))
         if tables := [table for (table,) in large.select("table").distinct().collect()]:
             crowd = stage_and_release(keyed.join(large, ["table", "key"], "left_semi"))
-            crowd = crowd.withColumnRenamed("table", "parent")
     return union_all(settled)
 
 
