@@ -3,8 +3,9 @@
 A neighbourhood that fits a block is compared in one task. A larger one is first compared with one pivot. The
 documents linked to the pivot are connected already and need not meet each other, so a group of near copies costs
 time in proportion to its size. Jaccard distance is a metric: they must meet only those other documents whose
-distance from the pivot is close enough to their own. The others are then treated as a neighbourhood of their own,
-and once a pivot no longer takes a good share of it, they are compared block against block.
+distance from the pivot is close enough to their own. The others are then treated as a neighbourhood of their own.
+Once a pivot no longer takes a good share of it, they are compared block against block or, where that moves fewer
+texts, leaf by leaf of the trees. A long chain of revisions thus costs time in proportion to its length too.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.arrays import Forest, owners, run_bounds
-from priceloom.llm.batches import map_groups
+from priceloom.llm.arrays import Forest, bounds_of, owners, run_bounds
+from priceloom.llm.batches import map_groups, pairs_within
 from priceloom.llm.tables import stage_and_release
 from priceloom.llm.tiles import TILE, block_count, grid_tiles, triangle_tiles
 from priceloom.llm.words import Shingles, Words
@@ -28,31 +29,35 @@ BLOCK_BYTES = 2 << 20
 # A document weighs at least this much, which bounds the documents in a block.
 MIN_WEIGHT = 2048
 MIN_PIVOT_SHARE = 0.125
+# With no more blocks than this, a document is in fewer tiles than leaves.
+FEW_BLOCKS = 16
 # Documents linked to a pivot are sorted into this many rings by their distance from it.
 RINGS = 4
 MATRIX_CELLS = 1 << 22
 ROUNDING_MARGIN = 1e-9
 
 
-def confirmed_links(members: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+def confirmed_links(
+    members: DataFrame, leaves: DataFrame, texts: DataFrame, width: int, similarity: Fraction
+) -> DataFrame:
     """Pairs of ids that connect exactly what the links within each neighbourhood connect.
 
-    ``members`` has ``doc_id``, ``neighbourhood``, ``crowds`` and ``n_bytes``; ``texts`` has ``doc_id`` and ``text``.
+    Beside ``doc_id``, ``members`` has ``neighbourhood``, ``crowds`` and ``n_bytes``, ``leaves`` has ``node``, and
+    ``texts`` has ``text``.
     """
     members = members.withColumns({"weight": F.greatest("n_bytes", F.lit(MIN_WEIGHT)), "is_linked": F.lit(False)})
     links, tiles = [], []
     while True:
         groups = _remaining_groups(members, is_first_pass=not links)
         remaining = members.where("not is_linked").select("doc_id", "neighbourhood", "crowds", "weight")
-        compared = remaining.join(groups.where("not needs_pivot"), "neighbourhood")
-        tiles.append(triangle_tiles(compared.withColumn("ring", F.lit(-1)), F.col("blocks"), "doc_id"))
+        tiles.append(_exhaustive_tiles(remaining, groups.where("not needs_pivot"), leaves))
         if groups.where("needs_pivot").count() == 0:
             break
         members = _pivot_distances(remaining, groups.where("needs_pivot"), texts, width, similarity)
         links.append(members.where("is_linked").select("doc_id", F.col("pivot").alias("other_id")))
         tiles.append(_ring_tiles(members, float(1 - similarity)))
 
-    keys = ["pivot", "ring", *TILE]
+    keys = ["pivot", "part", *TILE]
     placed = union_all(part.select("doc_id", *keys) for part in tiles).join(texts, "doc_id")
     kernel, partitions = partial(_link_tiles, width, similarity), shuffle_partitions(texts.sparkSession)
     return union_all([map_groups(placed, keys, kernel, "doc_id bigint, other_id bigint", partitions), *links])
@@ -82,17 +87,34 @@ def _pivot_distances(
     placed = placed.select(*members.columns, "pivot", F.explode(blocks).alias("block"), "text")
     schema = ", ".join(f"{name} bigint" for name in placed.columns[:-1]) + ", distance double, is_linked boolean"
     kernel, partitions = partial(_measure_blocks, width, similarity), shuffle_partitions(texts.sparkSession)
-    return stage_and_release(map_groups(placed, ["pivot", "block"], kernel, schema, partitions))
+    measured = map_groups(placed, ["pivot", "block"], kernel, schema, partitions)
+    return stage_and_release(measured.where("doc_id != pivot or block = 0"))
+
+
+def _exhaustive_tiles(members: DataFrame, groups: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Tiles that cover each of ``groups`` as a whole or, if that takes fewer rows, cover each of its leaves."""
+    parts = members.join(groups, "neighbourhood").withColumn("part", F.lit(-1))
+    large = groups.where(F.col("blocks") > FEW_BLOCKS)
+    if large.count():
+        in_leaves = members.join(large.select("neighbourhood", "pivot"), "neighbourhood")
+        in_leaves = in_leaves.join(leaves.withColumnRenamed("node", "part"), "doc_id")
+        sizes = [block_count(F.col("weight"), BLOCK_BYTES).alias("blocks"), F.count("*").alias("size")]
+        per_leaf = stage_and_release(in_leaves.groupBy("pivot", "part").agg(*sizes).where("size > 1"))
+        costs = per_leaf.groupBy("pivot").agg(F.sum(F.col("blocks") * F.col("size")).alias("leaf_rows"))
+        sparse = stage_and_release(costs.join(large, "pivot").where("leaf_rows < blocks * size").select("pivot"))
+        by_leaf = in_leaves.join(per_leaf.join(sparse, "pivot"), ["pivot", "part"])
+        parts = union_all([parts.join(sparse, "pivot", "left_anti"), by_leaf])
+    return triangle_tiles(parts, F.col("blocks"), "doc_id")
 
 
 def _ring_tiles(members: DataFrame, radius: float) -> DataFrame:
     """Tiles in which each ring of documents linked to a pivot meets the unlinked ones that it could be linked to."""
     ring = F.floor(F.col("distance") * RINGS / (radius + ROUNDING_MARGIN))
-    inner = members.where("is_linked").withColumn("ring", ring)
-    rings = inner.groupBy("pivot", "ring").agg((F.max("distance") + radius + ROUNDING_MARGIN).alias("reach"))
+    inner = members.where("is_linked").withColumn("part", ring)
+    rings = inner.groupBy("pivot", "part").agg((F.max("distance") + radius + ROUNDING_MARGIN).alias("reach"))
     outer = members.where("not is_linked").join(stage_and_release(rings), "pivot").where("distance <= reach")
     both = union_all([inner, outer])
-    return grid_tiles(both, ["pivot", "ring"], F.col("is_linked"), F.col("weight"), BLOCK_BYTES, "doc_id")
+    return grid_tiles(both, ["pivot", "part"], F.col("is_linked"), F.col("weight"), BLOCK_BYTES, "doc_id")
 
 
 def _measure_blocks(width: int, similarity: Fraction, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
@@ -121,10 +143,18 @@ def _link_tiles(width: int, similarity: Fraction, batch: pa.RecordBatch, bounds:
 
 
 def _intersection_sizes(shingles: np.ndarray, docs: np.ndarray, n_docs: int) -> np.ndarray:
-    """The shingles common to every two different documents, as a product of incidence matrices built in strips."""
-    holders = np.diff(run_bounds(shingles))
-    docs, bounds = docs[np.repeat(holders > 1, holders)], np.append(0, np.cumsum(holders[holders > 1]))
-    common, strip = np.zeros((n_docs, n_docs), np.int32), max(1, MATRIX_CELLS // n_docs)
+    """The shingles common to every two documents, valid above the diagonal.
+
+    Those with few holders are counted pair by pair, the others by a product of incidence matrices built in strips.
+    """
+    holders, common = np.diff(run_bounds(shingles)), np.zeros((n_docs, n_docs), np.int32)
+    is_frequent = holders > max(1, n_docs // 32)
+    if (is_rare := (holders > 1) & ~is_frequent).any():
+        rare_docs = docs[np.repeat(is_rare, holders)]
+        for left, right in pairs_within(bounds_of(holders[is_rare])):
+            np.add.at(common.ravel(), rare_docs[left] * n_docs + rare_docs[right], np.int32(1))
+    docs, bounds = docs[np.repeat(is_frequent, holders)], bounds_of(holders[is_frequent])
+    strip = max(1, MATRIX_CELLS // n_docs)
     for first in range(0, len(bounds) - 1, strip):
         part = bounds[first : first + strip + 1]
         incidence = np.zeros((len(part) - 1, n_docs), np.float32)

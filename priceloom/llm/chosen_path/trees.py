@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.llm.arrays import Forest
-from priceloom.llm.batches import map_groups, pairs_within
+from priceloom.llm.batches import batch_function, map_groups, pairs_within
 from priceloom.llm.chosen_path.signatures import TOKEN_TYPE, TOKENS, least_agreement, token_matrix
 from priceloom.llm.components import components
 from priceloom.llm.tables import stage_and_release
@@ -37,39 +37,60 @@ def trees_needed(similarity: float, risk: float) -> int:
     return math.ceil(math.log(risk) / math.log1p(-survival)) if survival < 1 else 1
 
 
-def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """For rows of ``doc_id`` and ``signature``: the ``neighbourhood`` of every document that has a candidate.
+def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """From ``doc_id`` and ``signature``: the ``neighbourhood`` of each document with a candidate, and all leaf nodes.
 
     Candidates are never listed in pairs; only enough edges to connect them leave a task. In a small node, documents
-    are candidates if their signatures agree well enough. A large node is a *crowd* if branching no longer shrinks it
-    as it would shrink documents below the similarity, or if it is at the greatest depth; all its documents are
-    candidates. ``crowds`` counts those that a document is in, which is highest for the most typical ones.
+    are candidates if their signatures agree well enough. Branching cannot part near copies, so in a large node those
+    of its first document leave the tree. They form a *crowd*, all candidates, with every document of the node that
+    could agree well enough with one of them. A whole node is a crowd if it no longer shrinks as documents below the
+    similarity would, or is at the greatest depth. ``crowds`` counts those of a document; typical ones have the most.
     """
     risk = (1 - recall) / 2
-    compare = partial(_compare_small_nodes, least_agreement(similarity, risk))
+    reach = TOKENS - least_agreement(similarity, risk)
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees_needed(similarity, risk))))
     members = signatures.select("doc_id", "signature", roots.alias("node"), F.lit(math.inf).alias("size"))
-    is_small, levels = F.col("size") <= SMALL_NODE, []
-    while not levels or members.count():
-        members = members.join(signatures, "doc_id") if levels else members
-        children = _branch(members.withColumnRenamed("size", "parent_size"), similarity)
-        has_shrunk = F.count("*") <= F.max("parent_size") * similarity**LEVELS_PER_PASS
-        goes_on = has_shrunk & F.lit(len(levels) + 1 < MAX_PASSES)
-        facts = [F.count("*").alias("size"), F.min("doc_id").alias("first_id"), goes_on.alias("goes_on")]
-        nodes = stage_and_release(children.groupBy("node").agg(*facts).where("size > 1"))
-        levels.append(stage_and_release(children.select("node", "doc_id").join(nodes, "node")))
-        members = levels[-1].where(~is_small & F.col("goes_on")).select("doc_id", "node", "size")
-
-    placed = union_all(levels)
+    small_nodes, crowds = [], []
+    for passes in range(1, MAX_PASSES + 1):
+        placed = _descend(members, similarity, is_last=passes == MAX_PASSES)
+        small_nodes.append(placed.where(F.col("size") <= SMALL_NODE))
+        large = placed.where(F.col("size") > SMALL_NODE)
+        if large.count() == 0:
+            break
+        large = _with_distance_from_first(large, signatures)
+        crowds.append(large.where(F.col("is_stuck") | (F.col("distance") <= reach // 2 + reach)))
+        members = large.where(~F.col("is_stuck") & (F.col("distance") > reach // 2)).select("doc_id", "node", "size")
+        if members.count() == 0:
+            break
+        members = members.join(signatures, "doc_id")
+
     # Near copies meet in most trees, but a set of documents needs comparing only once.
-    sets = placed.where(is_small).groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
-    leaves = sets.select("ids").distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
-    edges = map_groups(leaves.join(signatures, "doc_id"), ["node"], compare, "doc_id bigint, first_id bigint")
-    crowds = placed.where(~is_small & ~F.col("goes_on")).select("doc_id", "first_id")
-    stars = components(edges.union(crowds))
-    grouped = stars.select(F.explode(F.array("node", "root")).alias("doc_id"), "root")
-    tallies = union_all([grouped, crowds]).groupBy("doc_id")
-    return tallies.agg(F.max("root").alias("neighbourhood"), F.count("first_id").alias("crowds"))
+    sets = union_all(small_nodes).groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    sets = sets.select("ids").distinct().select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+    compare = partial(_compare_small_nodes, reach)
+    edges = map_groups(sets.join(signatures, "doc_id"), ["node"], compare, "doc_id bigint, first_id bigint")
+    stars = components(union_all([edges, *crowds]).select("doc_id", "first_id"))
+    tallies = union_all([stars.withColumn("doc_id", F.explode(F.array("node", "root"))), *crowds]).groupBy("doc_id")
+    found = tallies.agg(F.max("root").alias("neighbourhood"), F.count_if(F.isnull("root")).alias("crowds"))
+    return found, union_all([sets, *crowds]).select("node", "doc_id")
+
+
+def _descend(members: DataFrame, similarity: float, is_last: bool) -> DataFrame:
+    """Each document's shared nodes one pass further down, with their ``size``, ``first_id`` and ``is_stuck``."""
+    children = _branch(members.withColumnRenamed("size", "parent_size"), similarity)
+    is_stuck = (F.count("*") > F.max("parent_size") * similarity**LEVELS_PER_PASS) | F.lit(is_last)
+    facts = [F.count("*").alias("size"), F.min("doc_id").alias("first_id"), is_stuck.alias("is_stuck")]
+    nodes = stage_and_release(children.groupBy("node").agg(*facts).where("size > 1"))
+    return stage_and_release(children.select("node", "doc_id").join(nodes, "node"))
+
+
+def _with_distance_from_first(placed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add the number of tokens in which each document differs from the first of its node."""
+    firsts = signatures.select(F.col("doc_id").alias("first_id"), F.col("signature").alias("first"))
+    pairs = placed.select("doc_id", "first_id").distinct().join(signatures, "doc_id").join(firsts, "first_id")
+    differences = batch_function(lambda a, b: pa.array((token_matrix(a) != token_matrix(b)).sum(1)), "bigint")
+    distances = pairs.select("doc_id", "first_id", differences("signature", "first").alias("distance"))
+    return stage_and_release(placed.join(distances, ["doc_id", "first_id"]))
 
 
 def _branch(members: DataFrame, similarity: float) -> DataFrame:
@@ -84,13 +105,13 @@ def _branch(members: DataFrame, similarity: float) -> DataFrame:
     return members
 
 
-def _compare_small_nodes(agreement: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
+def _compare_small_nodes(reach: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
     tokens = token_matrix(batch["signature"])
     doc_ids, docs = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
     forest = Forest(len(doc_ids))
     for left, right in pairs_within(bounds):
         is_open = forest.roots[docs[left]] != forest.roots[docs[right]]
         left, right = left[is_open], right[is_open]
-        is_close = (tokens[left] == tokens[right]).sum(1) >= agreement
+        is_close = (tokens[left] != tokens[right]).sum(1) <= reach
         forest.link(docs[left[is_close]], docs[right[is_close]])
     yield forest.edges(doc_ids)

@@ -41,15 +41,28 @@ def test_groups_equal_brute_force(frame, width):
     assert_rows(near_duplicates(frame(list(enumerate(texts)), SCHEMA), width), brute_force(texts, width))
 
 
-def test_crowds_are_whole_and_cost_no_comparison_of_all_pairs(frame, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The numbers of texts that are sent to be compared."""
     tile_rows, map_groups = [], confirmation.map_groups
 
     def counting(rows, *arguments):
         tile_rows.append(rows.count())
         return map_groups(rows, *arguments)
 
-    monkeypatch.setattr(confirmation, "BLOCK_BYTES", 25 * confirmation.MIN_WEIGHT)
     monkeypatch.setattr(confirmation, "map_groups", counting)
+    return tile_rows
+
+
+def test_a_long_chain_of_revisions_is_compared_leaf_by_leaf(frame, monkeypatch, tile_rows):
+    monkeypatch.setattr(confirmation, "BLOCK_BYTES", 4 * confirmation.MIN_WEIGHT)
+    texts = [numbered("w", start, start + 100) for start in range(0, 3000, 6) if start != 1500]
+    assert_rows(near_duplicates(frame(list(enumerate(texts)), SCHEMA), 2), brute_force(texts, 2))
+    assert sum(tile_rows) < 50 * len(texts)
+
+
+def test_crowds_are_whole_and_cost_no_comparison_of_all_pairs(frame, monkeypatch, tile_rows):
+    monkeypatch.setattr(confirmation, "BLOCK_BYTES", 25 * confirmation.MIN_WEIGHT)
     # Two large groups that are too similar for signatures to tell apart, and an outlier linked to one member only.
     texts = [edited(numbered("w", seed // 400 * 30, seed // 400 * 30 + 200), seed, 1) for seed in range(800)]
     texts += [numbered("w", -20, 180), numbered("w", -40, 160)]
