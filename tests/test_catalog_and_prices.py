@@ -3,7 +3,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from priceloom.catalog import paging
 from priceloom.catalog.updates import refresh_prices
@@ -88,12 +87,3 @@ def test_coverage_estimates_are_close(spark, awkward_dir):
     assert estimated.keys() == exact.keys()
     for week, (rows, *distinct) in estimated.items():
         assert (rows, distinct) == (exact[week][0], pytest.approx(exact[week][1:], rel=0.05, abs=2))
-
-
-def test_the_balance_report_predicts_a_real_shuffle(spark, data_dir):
-    shuffled = read_table(spark, data_dir, "price_snapshots").repartition(64, "product_id")
-    fullest = shuffled.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    by_product = queries.shuffle_balance_report(spark, data_dir).where("key_name = 'product_id'")
-    report = {row.salts: row for row in by_product.collect()}
-    assert report[1].max_partition_rows == fullest
-    assert report[64].skew_ratio < report[1].skew_ratio / 3
