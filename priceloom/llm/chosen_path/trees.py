@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.arrays import Forest
-from priceloom.llm.batches import batch_function, map_groups, pairs_within
-from priceloom.llm.chosen_path.signatures import TOKEN_TYPE, TOKENS, least_agreement, token_matrix
+from priceloom.llm.arrays import Forest, bounds_of, owners, ranges, scramble
+from priceloom.llm.batches import batch_function, map_batches, map_groups, pairs_within
+from priceloom.llm.chosen_path.signatures import TOKENS, least_agreement, token_matrix
 from priceloom.llm.components import components
 from priceloom.llm.tables import stage_and_release
 from priceloom.operators.joins import union_all
@@ -48,8 +48,9 @@ def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> t
     """
     risk = (1 - recall) / 2
     reach = TOKENS - least_agreement(similarity, risk)
-    roots = F.explode(F.sequence(F.lit(1), F.lit(trees_needed(similarity, risk))))
-    members = signatures.select("doc_id", "signature", roots.alias("node"), F.lit(math.inf).alias("size"))
+    trees = range(trees_needed(similarity, risk))
+    roots = F.array(*(F.struct(F.lit(tree).cast("long").alias("node"), F.lit(2**62).alias("size")) for tree in trees))
+    members = signatures.withColumn("parents", roots)
     small_nodes, crowds = [], []
     for passes in range(1, MAX_PASSES + 1):
         placed = _descend(members, similarity, is_last=passes == MAX_PASSES)
@@ -59,10 +60,11 @@ def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> t
             break
         large = _with_distance_from_first(large, signatures)
         crowds.append(large.where(F.col("is_stuck") | (F.col("distance") <= reach // 2 + reach)))
-        members = large.where(~F.col("is_stuck") & (F.col("distance") > reach // 2)).select("doc_id", "node", "size")
+        members = large.where(~F.col("is_stuck") & (F.col("distance") > reach // 2))
         if members.count() == 0:
             break
-        members = members.join(signatures, "doc_id")
+        parents = F.collect_list(F.struct("node", "size")).alias("parents")
+        members = stage_and_release(members.groupBy("doc_id").agg(parents).join(signatures, "doc_id"))
 
     # Near copies meet in most trees, but a set of documents needs comparing only once.
     sets = union_all(small_nodes).groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
@@ -77,7 +79,8 @@ def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> t
 
 def _descend(members: DataFrame, similarity: float, is_last: bool) -> DataFrame:
     """Each document's shared nodes one pass further down, with their ``size``, ``first_id`` and ``is_stuck``."""
-    children = _branch(members.withColumnRenamed("size", "parent_size"), similarity)
+    schema = "doc_id bigint, node bigint, parent_size bigint"
+    children = map_batches(members.select("doc_id", "signature", "parents"), partial(_branch, similarity), schema)
     is_stuck = (F.count("*") > F.max("parent_size") * similarity**LEVELS_PER_PASS) | F.lit(is_last)
     facts = [F.count("*").alias("size"), F.min("doc_id").alias("first_id"), is_stuck.alias("is_stuck")]
     nodes = stage_and_release(children.groupBy("node").agg(*facts).where("size > 1"))
@@ -93,16 +96,20 @@ def _with_distance_from_first(placed: DataFrame, signatures: DataFrame) -> DataF
     return stage_and_release(placed.join(distances, ["doc_id", "first_id"]))
 
 
-def _branch(members: DataFrame, similarity: float) -> DataFrame:
+def _branch(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Move documents ``LEVELS_PER_PASS`` levels down. A node is a hash of its path, and seeds its own choices."""
-    for _ in range(LEVELS_PER_PASS):
-        lot = F.pmod(F.xxhash64("node", F.lit(0)), F.lit(2**32)) / 2**32
-        members = members.withColumn("choice", F.explode(F.sequence(F.lit(1), F.floor(1 / similarity + lot))))
-        # An odd stride makes the positions that one node selects differ from each other.
-        position = F.pmod(F.hash("node") + F.col("choice") * F.hash("node", F.lit(1)).bitwiseOR(1), F.lit(TOKENS))
-        token = F.substring("signature", position * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
-        members = members.withColumn("node", F.xxhash64("node", "choice", token)).drop("choice")
-    return members
+    for batch in batches:
+        tokens, docs = token_matrix(batch["signature"]), owners(bounds_of(batch["parents"].value_lengths()))
+        nodes, sizes = (field.to_numpy() for field in batch["parents"].flatten().flatten())
+        for _ in range(LEVELS_PER_PASS):
+            lots = scramble(nodes)
+            counts = (1 / similarity + (lots >> 32) / 2**32).astype(np.int64)
+            docs, sizes, lots = (np.repeat(column, counts) for column in (docs, sizes, lots))
+            choices = ranges(np.zeros_like(counts), counts).astype(np.uint64)
+            # An odd stride makes the positions that one node selects differ from each other.
+            positions = (lots + choices * (lots >> 16 | 1)) % TOKENS
+            nodes = scramble(lots ^ (choices << 32 | tokens[docs, positions]))
+        yield [batch["doc_id"].to_numpy()[docs], nodes.view(np.int64), sizes]
 
 
 def _compare_small_nodes(reach: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
