@@ -12,10 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.arrays import Forest, bounds_of, run_bounds
+from priceloom.llm.arrays import Forest, bounds_of, owners, run_bounds
 from priceloom.llm.batches import batch_function, lists, map_groups, record
 from priceloom.llm.components import components
 from priceloom.llm.multi_index.grid import Grid, close_pairs, fit_grid, unit_rows
@@ -141,14 +141,17 @@ def _search(distinct: DataFrame, cosine: float, recall: float, max_sample: int)
     placed = stage_and_release(with_fields(vectors, place("embedding", "group")))
 
     # A shard is a stretch of cells that fills half a block on average. Each hub is a shard with a negative number.
-    n_shards = F.ceil(2 * F.col("size") * F.col("dimensions") / BLOCK_VALUES)
-    cell_shards = F.transform("cells", lambda cell: F.floor(cell * n_shards / index.grid.side**2))
+    def shard_of(cell: Column) -> Column:
+        return F.floor(cell * F.ceil(2 * F.col("size") * F.col("dimensions") / BLOCK_VALUES) / index.grid.side**2)
+
     hub_shards = F.transform("near_hubs", lambda hub: -1 - hub)
-    home = F.when(F.col("hub") < 0, cell_shards[0]).otherwise(-1 - F.col("hub"))
-    visited = F.when(F.col("hub") < 0, F.array_union(cell_shards, hub_shards)).otherwise(hub_shards)
-    columns = ["group", "original", "copies", "embedding", "cells"]
-    residents = placed.select(*columns, home.alias("shard"), F.lit(True).alias("resides"))
-    both = residents.union(placed.select(*columns, F.explode(visited), F.lit(False)))
+    home = F.when(F.col("hub") < 0, shard_of(F.col("cells")[0])).otherwise(-1 - F.col("hub"))
+    visited = F.when(F.col("hub") < 0, F.array_union(F.transform("cells", shard_of), hub_shards)).otherwise(hub_shards)
+    # A visitor names only its own cell and those that it has come to this shard for.
+    errands = F.filter("cells", lambda cell, place: (place == 0) | (shard_of(cell) == F.col("shard")))
+    columns = ["group", "shard", "original", "copies", "embedding"]
+    residents = placed.withColumn("shard", home).select(*columns, "cells", F.lit(True).alias("resides"))
+    both = residents.union(placed.withColumn("shard", F.explode(visited)).select(*columns, errands, F.lit(False)))
     tiles = grid_tiles(both, ["group", "shard"], F.col("resides"), F.size("embedding"), BLOCK_VALUES, "original")
     schema, partitions = "original bigint, links bigint, other_id bigint", shuffle_partitions(distinct.sparkSession)
     verified = map_groups(tiles, ["group", "shard", *TILE], partial(_verify_tiles, cosine), schema, partitions)
@@ -185,15 +188,15 @@ def _verify_tiles(cosine: float, batch: pa.RecordBatch, bounds: np.ndarray) -> I
     for tile in (batch[a:b] for a, b in zip(bounds, bounds[1:])):
         vectors, ids, copies = unit_rows(tile["embedding"]), tile["original"].to_numpy(), tile["copies"].to_numpy()
         resides, is_hub = tile["resides"].to_numpy(zero_copy_only=False), tile["shard"][0].as_py() < 0
-        cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1)
-        cells = np.zeros_like(cells[:, :1]) if is_hub else cells
-        all_visits = np.sort(np.arange(len(tile))[:, None] << 32 | cells, None)
+        cell_lists = lists(np.zeros(len(tile), np.int32), np.arange(len(tile) + 1)) if is_hub else tile["cells"]
+        cells, cell_bounds = cell_lists.flatten().to_numpy().astype(np.int64), bounds_of(cell_lists.value_lengths())
+        homes, all_visits = cells[cell_bounds[:-1]], np.sort(cells << 32 | owners(cell_bounds))
         links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
-        for guests, hosts in _meetings(cells, resides):
+        for guests, hosts in _meetings(all_visits, homes, resides):
             for left, right in close_pairs(vectors[guests], vectors[hosts], cosine):
                 are_distinct = ids[guests[left]] != ids[hosts[right]]
                 guest, host = guests[left[are_distinct]], hosts[right[are_distinct]]
-                return_visit = host << 32 | cells[guest, 0]
+                return_visit = homes[guest] << 32 | host
                 is_returned = all_visits.take(np.searchsorted(all_visits, return_visit), mode="clip") == return_visit
                 np.add.at(links, guest, copies[host])
                 np.add.at(links, host, copies[guest] * (is_hub | ~is_returned))
@@ -202,13 +205,12 @@ def _verify_tiles(cosine: float, batch: pa.RecordBatch, bounds: np.ndarray) -> I
         yield [ids[is_linked], links[is_linked], ids[forest.roots[is_linked]]]
 
 
-def _meetings(cells: np.ndarray, resides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each inhabited cell, the rows that visit it and the rows that reside in it."""
-    hosts, guests = np.flatnonzero(resides), np.flatnonzero(~resides)
-    hosts, by_cell = hosts[np.argsort(cells[hosts, 0])], np.argsort(cells[guests], None)
-    guests, wanted = guests[by_cell // cells.shape[1]], cells[guests].ravel()[by_cell]
-    bounds = run_bounds(cells[hosts, 0])
-    inhabited = cells[hosts[bounds[:-1]], 0]
+def _meetings(visits: np.ndarray, homes: np.ndarray, resides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From sorted ``cell << 32 | row``: for each inhabited cell, the rows that visit it and those that reside in it."""
+    wanted, guests = np.divmod(visits[~resides[visits % 2**32]], 2**32)
+    hosts = np.flatnonzero(resides)[np.argsort(homes[resides])]
+    bounds = run_bounds(homes[hosts])
+    inhabited = homes[hosts[bounds[:-1]]]
     arrivals = zip(np.searchsorted(wanted, inhabited), np.searchsorted(wanted, inhabited, "right"))
     for (first, last), a, b in zip(arrivals, bounds, bounds[1:]):
         yield guests[first:last], hosts[a:b]
