@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from priceloom.llm.arrays import bounds_of, run_bounds
 
+GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]]
+
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
@@ -65,16 +67,18 @@ def map_batches(rows: DataFrame, kernel: Callable[[Iterator], Iterable[Sequence]
 
 
 def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    kernel: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
-    schema: str,
-    partitions: int | None = None,
+    rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str, partitions: int | None = None
 ) -> DataFrame:
     """Call ``kernel(batch, bounds)`` on batches of whole groups, which spares small groups a call each.
 
     The keys must be integers without nulls, and the caller must have bounded the size of every group.
     """
+    dealt = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    return map_dealt_groups(dealt, keys, kernel, schema)
+
+
+def map_dealt_groups(dealt: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str) -> DataFrame:
+    """``map_groups`` for rows whose groups each lie in one partition already."""
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         unfinished = []
@@ -87,7 +91,6 @@ def map_groups(
         for batch in unfinished:
             yield from kernel(batch, np.array([0, len(batch)]))
 
-    dealt = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
     return map_batches(dealt.sortWithinPartitions(*keys), by_group, schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.llm.arrays import bounds_of, owners, run_bounds
-from priceloom.llm.batches import batch_function, byte_strings, lists, map_batches, map_groups, record, text_bytes
+from priceloom.llm.batches import batch_function, byte_strings, lists, map_batches, map_dealt_groups, record, text_bytes
 from priceloom.llm.suffixes.anchors import Shape, Suffixes, one_per_window
 from priceloom.llm.suffixes.merge import merge_runs
 from priceloom.llm.suffixes.repeats import repeated_spans
@@ -46,8 +46,10 @@ def remove_repeats(documents: DataFrame, min_length: int = 50, task_suffixes: in
     shape = Shape(min_length)
     splitters = choose_splitters(identified, shape, task_suffixes)
     runs = map_batches(identified, partial(_send_runs, splitters, task_suffixes), EXCHANGE_SCHEMA)
-    partitions = shuffle_partitions(documents.sparkSession)
-    spans = map_groups(runs, ["bucket"], partial(_merge_buckets, shape), "doc_id bigint, span bigint", partitions)
+    # Buckets are of equal size, so dealing them out in turn loads the tasks more evenly than hashing would.
+    tasks = min(shuffle_partitions(documents.sparkSession), len(splitters.keys) * splitters.folds)
+    dealt = runs.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+    spans = map_dealt_groups(dealt, ["bucket"], partial(_merge_buckets, shape), "doc_id bigint, span bigint")
     per_document = stage_and_release(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
     cut = batch_function(_cut, "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
     joined = documents.join(per_document, "doc_id", "left")
