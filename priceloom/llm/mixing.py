@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.llm.tables import quoted
+from priceloom.llm.tables import content_hash, quoted
 from priceloom.operators.joins import lookup
 from priceloom.operators.parsing import evaluate_once
 from priceloom.session import shuffle_partitions
@@ -105,11 +105,13 @@ def mix_sources(
     """
     # Each source is cut into slices of its random order, so that no task has to number a whole source.
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(documents.sparkSession)).bit_length()
+    content = content_hash(documents)
     rows = documents.select(
         F.struct(*map(quoted, documents.columns)).alias("row"),
         "source",
         F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "size").alias("lot"),
+        F.xxhash64(F.lit(seed), "doc_id", "size", F.when(F.isnull("doc_id"), content)).alias("lot"),
+        content.alias("content"),
     ).withColumn("slice", F.shiftright("lot", 64 - slice_bits))
     slices = stage(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
 
@@ -131,8 +133,8 @@ def mix_sources(
     nearby = F.filter("stretches", lambda stretch: F.array_contains("shards", stretch["shard"])).alias("stretches")
     slices = evaluate_once(slices, shards=_pieces(max_epochs)["shard"])
     slices = slices.select(key, "start", "source_size", "target", nearby)
-    rows = rows.select("row", "size", "lot", key).join(stage(slices), "key")
-    so_far = Window.partitionBy("key").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("row", "size", "lot", "content", key).join(stage(slices), "key")
+    so_far = Window.partitionBy("key").orderBy("lot", "content").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("start", F.col("start") + F.sum("size").over(so_far) - F.col("size"))
     rows = rows.withColumn("pieces", _pieces(max_epochs))
     taken = F.aggregate("pieces.words", F.lit(0).cast("long"), lambda total, words: total + words)

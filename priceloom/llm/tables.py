@@ -37,6 +37,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that settles ties whatever the partitioning. Taken as text, even maps can be hashed."""
+    return F.xxhash64(F.struct(*map(quoted, rows.columns)).cast("string"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have their names."""
     carrier = "_" * (1 + max(map(len, rows.columns)))
@@ -45,14 +50,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """Of rows that share a ``key``, the greatest by ``order`` stays. Rows without a key all stay.
+    """Of rows that share a ``key``, the greatest by ``order``, then by ``content_hash``, stays.
 
-    Only the keys are shuffled unless one does repeat.
+    Rows without a key all stay. Only the keys are shuffled unless one does repeat.
     """
     repeated = rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key)
     if repeated.count() == 0:
         return rows
     repeated = stage(repeated)
-    greatest = F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*order)).alias("row")
+    greatest = F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*order, content_hash(rows))).alias("row")
     survivors = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
     return survivors.unionByName(rows.join(repeated, key, "left_anti"))

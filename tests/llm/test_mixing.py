@@ -74,3 +74,14 @@ def test_whole_documents_are_repeated_or_left_out(frame):
     rows = [(1, "a", "x y", 1), (2, "a", None, 2), (3, "b", "x y", 3)]
     documents = frame(rows, "doc_id long, source string, text string, size int")
     assert_rows(mixed_documents(documents, frame([("a", 1.0)], WEIGHT_SCHEMA), 1, 2), rows[:1] * 2)
+
+
+def test_rows_with_the_same_id_and_size_are_chosen_whatever_their_order(frame):
+    rows = [(doc_id, source, f"text {n}", {"n": n}) for doc_id, source in [(None, "a"), (1, "b")] for n in range(40)]
+    weights = frame([("a", 1.0), ("b", 1.0)], WEIGHT_SCHEMA)
+    schema = "doc_id long, source string, text string, content map<string, int>"
+    forward, backward = (
+        sorted(mixed_documents(frame(ordered, schema), weights, 0.5, 1).select("source", "text").collect())
+        for ordered in (rows, rows[::-1])
+    )
+    assert forward == backward and Counter(source for source, _ in forward) == {"a": 20, "b": 20}
