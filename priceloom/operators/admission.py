@@ -6,7 +6,7 @@ its past is the state in which the one before it ends. A pause as long as the sp
 stretches between pauses are followed across slices, all in one job, by jumping from admission to admission.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.functions.binding import let
 from priceloom.operators.joins import lookup
 from priceloom.operators.series import Series
 from priceloom.operators.slicing import SLICE
@@ -35,32 +34,25 @@ def admit(events: DataFrame, keys: Sequence[str], time: str, event_id: str, limi
     series = Series.of(events.select(*keys, time, event_id), keys, [time, event_id])
     # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
     dealt = series.sliced_rows.repartition(shuffle_partitions(events.sparkSession), *series.slice_keys)
-    in_order = F.sort_array(F.collect_list(F.struct(time, event_id)))
+    in_order = F.sort_array(F.collect_list(F.struct(F.col(time).alias("moment"), F.col(event_id).alias("id"))))
     rows = dealt.groupBy(*series.slice_keys).agg(in_order.alias("_events"))
-    state = _state(F.array().cast("array<bigint>"), F.lit(None))
+    state = F.expr("named_struct('recent', cast(array() AS array<bigint>), 'refused', cast(NULL AS bigint))")
     if series.is_sliced:
         rows = stage(rows)
-        hot = rows.where(F.col(SLICE).isNotNull()).select(*series.slice_keys, F.col("_events")[time].alias("times"))
+        hot = rows.where(F.col(SLICE).isNotNull()).select(*series.slice_keys, F.col("_events.moment").alias("times"))
         rows = lookup(rows, _entry_states(hot, keys, limit, span), series.slice_keys)
         state = F.coalesce("_entry", state)
 
-    def live(before: Column, event: Column) -> Column:
-        return F.filter(before["recent"], lambda admitted: admitted > event[time] - span)
-
-    def step(before: Column, event: Column) -> Column:
-        def after(recent: Column) -> Column:
-            admitted = _state(F.array_append(recent, event[time]), F.lit(0))
-            refused = _state(recent, before["refused"] + 1)
-            return F.when(F.size(recent) < limit, admitted).otherwise(refused)
-
-        return let(live(before, event), after)
-
     rows = rows.withColumn("_state", state)
     for size in BLOCK_SIZES:
-        rows = rows.select(*keys, F.inline(_blocks(size, step)).alias("_events", "_state"))
-    event, state = F.col("_events")[0], F.col("_state")
-    found = {time: event[time], event_id: event[event_id], "recent": live(state, event), "refused": state["refused"]}
-    return rows.withColumns(found).drop("_events", "_state")
+        rows = rows.select(*keys, F.inline(_blocks(size, limit, span)).alias("_events", "_state"))
+    return rows.select(
+        *keys,
+        F.expr("_events[0].moment").alias(time),
+        F.expr("_events[0].id").alias(event_id),
+        F.expr(_unexpired("_state", "_events[0]", span)).alias("recent"),
+        F.col("_state.refused").alias("refused"),
+    )
 
 
 def fixed_windows(events: DataFrame, keys: Sequence[str], time: str, event_id: str, span: int) -> DataFrame:
@@ -80,25 +72,31 @@ def fixed_windows(events: DataFrame, keys: Sequence[str], time: str, event_id: s
     )
 
 
-def _state(recent: Column, refused: Column) -> Column:
-    return F.struct(recent.alias("recent"), refused.cast("bigint").alias("refused"))
+def _unexpired(state: str, event: str, span: int) -> str:
+    return f"filter({state}.recent, admitted -> admitted > {event}.moment - {span:d})"
 
 
-def _blocks(size: int, step: Callable[[Column, Column], Column]) -> Column:
-    """Cut ``_events`` into blocks of ``size``, each with the state that folding those before it leads to."""
-    events, last = F.col("_events"), F.size("_events") - 1
+def _blocks(size: int, limit: int, span: int) -> Column:
+    """Cut ``_events`` into blocks of ``size``, each with the state that folding those before it leads to.
 
-    def block_from(first: Column) -> Column:
-        return F.transform(F.sequence(first, F.least(first + size - 1, last)), lambda place: events[place])
-
-    def with_next_state(states: Column, block: Column) -> Column:
-        return F.array_append(states, F.aggregate(block, F.element_at(states, -1), step))
-
-    def with_states(blocks: Column) -> Column:
-        all_but_last = F.slice(blocks, 1, F.size(blocks) - 1)
-        return F.arrays_zip(blocks, F.aggregate(all_but_last, F.array("_state"), with_next_state))
-
-    return let(F.transform(F.sequence(F.lit(0), last, F.lit(size)), block_from), with_states)
+    This is SQL because nested Python lambdas take thousands of calls to the JVM to build. A ``transform`` of an array
+    of one names a value, so that it is computed once.
+    """
+    step = f"""(before, event) -> transform(array({_unexpired("before", "event", span)}), recent -> if(
+        size(recent) < {limit:d},
+        named_struct('recent', array_append(recent, event.moment), 'refused', 0L),
+        named_struct('recent', recent, 'refused', before.refused + 1)
+    ))[0]"""
+    blocks = f"""transform(
+        sequence(0, size(_events) - 1, {size}),
+        head -> transform(sequence(head, least(head + {size}, size(_events)) - 1), place -> _events[place])
+    )"""
+    states = f"""aggregate(
+        slice(blocks, 1, size(blocks) - 1),
+        array(_state),
+        (states, block) -> array_append(states, aggregate(block, element_at(states, -1), {step}))
+    )"""
+    return F.expr(f"transform(array({blocks}), blocks -> arrays_zip(blocks, {states}))[0]")
 
 
 def _entry_states(slices: DataFrame, keys: Sequence[str], limit: int, span: int) -> DataFrame:
