@@ -18,15 +18,18 @@ PATTERNS = {
 MIN_CANDIDATE_LENGTH = 12
 
 
-def pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
-    """The row, kind, start and end of the leftmost non-overlapping matches of each kind that are long enough."""
+def pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int, int]]:
+    """The leftmost non-overlapping matches of each kind whose credential is long enough.
+
+    Each is its row, kind, start, the start of its credential, and the end of both.
+    """
     texts = texts.cast(pa.binary()).fill_null(b"")
     for kind, (pattern, least_length) in PATTERNS.items():
         # Arrow's matcher finds the few texts worth a closer look many times faster, but gives no positions.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern.encode(), texts[row].as_py()):
                 if len(match[1]) >= least_length:
-                    yield row, kind, *match.span(1)
+                    yield row, kind, match.start(), *match.span(1)
 
 
 def symbols_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
