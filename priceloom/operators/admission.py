@@ -102,7 +102,9 @@ def _blocks(size: int, limit: int, span: int) -> Column:
 def _entry_states(slices: DataFrame, keys: Sequence[str], limit: int, span: int) -> DataFrame:
     """For slices with their sorted ``times``: the ``_entry`` state of each, null for the first of a key."""
     times, in_order = F.col("times"), Window.partitionBy(*keys).orderBy(SLICE)
-    resumed = F.array_max(F.filter(times, lambda now, place: now - F.get(times, place - 1) >= span))
+    # No lambda may mention ``times``: Spark would inline its definition and rebuild the array for every element.
+    following = F.slice(times, 2, F.size(times))
+    resumed = F.array_max(F.zip_with(times, following, lambda before, now: F.when(now - before >= span, now)))
     paused = slices.select(*keys, SLICE, resumed.alias("resumed"), F.monotonically_increasing_id().alias("slice_id"))
     opens_stretch = F.col("resumed").isNotNull() | (F.row_number().over(in_order) == 1)
     paused = paused.withColumn("stretch", F.when(opens_stretch, F.col("slice_id")))
