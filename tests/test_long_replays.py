@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.crawl.policies import SlidingLog, replay_fetches
+from priceloom.crawl.policies import RateAndQuota, SlidingLog, replay_fetches
 from priceloom.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tests.comparison import assert_rows
 
@@ -36,3 +36,10 @@ def test_a_sliding_log_over_long_slices(bursts):
     decisions = replay_fetches(bursts, "key", SlidingLog(3, SECOND))
     outcomes = decisions.groupBy(F.col("fetch_id") % 40, "admitted").count()
     assert_rows(outcomes, [(place, place % 10 < 3, REQUESTS // 40) for place in range(40)])
+
+
+def test_a_rate_and_quota_over_long_slices(bursts):
+    decisions = replay_fetches(bursts, "key", RateAndQuota(10, 2 * SECOND, 15, 20 * SECOND))
+    burst = ["allowed"] * 10 + ["rate_limited"] * 10 + ["allowed"] * 5 + ["quota_exceeded"] * 5 + ["rate_limited"] * 10
+    outcomes = decisions.groupBy(F.col("fetch_id") % 40, "decision").count()
+    assert_rows(outcomes, [(place, decision, REQUESTS // 40) for place, decision in enumerate(burst)])
