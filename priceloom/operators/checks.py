@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.functions.rules import is_true
-from priceloom.operators.joins import lookup
+from priceloom.sources.scratch import stage
+
+# A key with some ten thousand copies is all but sure to come twice in a sample of this share of the rows.
+HOT_KEY_SAMPLE = 0.001
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
@@ -14,14 +17,26 @@ def not_null(rows: DataFrame, column: str) -> DataFrame:
 
 
 def unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every copy of a key that occurs more than once. A key with a null part is not compared."""
-    repeated = rows.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > 1)
-    return lookup(rows, repeated.drop("count"), key, "inner")
+    """Every copy of a key that occurs more than once. A key with a null part is not compared.
+
+    The rows are shuffled once, to count their copies. Keys that repeat even in a sample need no counting, so a hot key
+    never gathers in one task. The sample decides only which way a row takes, never the result.
+    """
+    key = list(key)
+    keyed = rows.dropna(subset=key)
+    hot = stage(keyed.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*key).count().where("count > 1"))
+    counted = keyed.join(hot, key, "left_anti").withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    repeated = counted.where(F.col("_copies") > 1).drop("_copies")
+    return repeated.unionByName(keyed.join(hot, key, "left_semi")).select(*rows.columns)
 
 
 def relationship(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Rows whose non-null ``column`` has no match in the column of the same name of ``parents``."""
-    return rows.dropna(subset=column).join(parents, column, "left_anti").select(*rows.columns)
+    """Rows whose non-null ``column`` has no match in the column of the same name of ``parents``.
+
+    Only distinct values are compared. Whole rows are shuffled only if the missing values are too many to broadcast.
+    """
+    missing = stage(rows.select(column).dropna().distinct().join(parents, column, "left_anti"))
+    return rows.join(missing, column, "left_semi").select(*rows.columns)
 
 
 def accepted_values(rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:

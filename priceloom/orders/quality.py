@@ -1,5 +1,6 @@
 """The data tests of the order models."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,24 +20,24 @@ def run_model_tests(
     """Run all tests, keep each one's violating rows under ``root/<test_name>``, and return one row per test."""
     spark = orders.sparkSession
     order_tests = {
-        "order_customer_not_null": checks.not_null(orders, "customer_id"),
-        "order_key_unique": checks.unique(orders, ["order_id"]),
-        "order_customer_exists": checks.relationship(orders, "customer_id", customers),
-        "order_status_accepted": checks.accepted_values(orders, "status", ORDER_STATUSES),
+        "order_customer_not_null": partial(checks.not_null, orders, "customer_id"),
+        "order_key_unique": partial(checks.unique, orders, ["order_id"]),
+        "order_customer_exists": partial(checks.relationship, orders, "customer_id", customers),
+        "order_status_accepted": partial(checks.accepted_values, orders, "status", ORDER_STATUSES),
     }
     line_tests = {
-        "line_product_not_null": checks.not_null(lines, "product_id"),
-        "line_key_unique": checks.unique(lines, ["order_id", "line_number"]),
-        "line_order_exists": checks.relationship(lines, "order_id", orders),
-        "line_product_exists": checks.relationship(lines, "product_id", products),
-        "line_quantity_positive": checks.satisfies(lines, (F.col("quantity") > 0) & ~F.isnan("quantity")),
+        "line_product_not_null": partial(checks.not_null, lines, "product_id"),
+        "line_key_unique": partial(checks.unique, lines, ["order_id", "line_number"]),
+        "line_order_exists": partial(checks.relationship, lines, "order_id", orders),
+        "line_product_exists": partial(checks.relationship, lines, "product_id", products),
+        "line_quantity_positive": partial(checks.satisfies, lines, (F.col("quantity") > 0) & ~F.isnan("quantity")),
     }
 
-    def run(name: str, violations: DataFrame, rows_checked: int) -> tuple:
-        count = StoredTable(spark, f"{root}/{name}").replace(violations).count()
+    def run(name: str, violations: Callable[[], DataFrame], rows_checked: int) -> tuple:
+        count = StoredTable(spark, f"{root}/{name}").replace(violations()).count()
         return name, rows_checked, count, count == 0
 
     suites = ((order_tests, orders.count()), (line_tests, lines.count()))
-    runs = [partial(run, name, rows, size) for tests, size in suites for name, rows in tests.items()]
+    runs = [partial(run, name, test, size) for tests, size in suites for name, test in tests.items()]
     schema = "test_name string, rows_checked bigint, violations bigint, passed boolean"
     return literal_rows(spark, concurrently(spark, runs), schema)
