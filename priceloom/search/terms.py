@@ -1,25 +1,37 @@
 """A stored inverted index, and exact top-k search over all terms of a query.
 
-Joining every query term with all its postings would pair most queries with most texts. As in MaxScore (Turtle and
-Flood, 1995), a few best postings per term first give each query a score that its k-th result is sure to reach. Terms
-that together cannot add that much only complete the scores of texts found through the others, so common words do not
-fan out. The result is that of scoring every text.
+Joining every query term with all its postings would pair most queries with most texts, and even one row per term and
+text is many times the size of the corpus. So texts are inverted where they are read, in shards of bounded size with one
+row per term. Blocks of queries meet the shards in tiles, and only each tile's best ``k`` per query leave its task. The
+result is that of scoring every text.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from priceloom.operators.joins import join_null_safe, union_all
 from priceloom.operators.ranking import top_per_group
+from priceloom.search.shards import SCORE_DECIMALS, best_texts, invert, norms
+from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 from priceloom.sources.stored import StoredTable
 
-BEST_POSTINGS = 8
-# Scores are ranked by this many decimals, so that the order of their sums cannot break a tie.
-SCORE_DECIMALS = 9
+# A shard is closed once it has this many occurrences of terms; a tile is one shard and about this many queries.
+SHARD_SIZE = 3_000_000
+BLOCK_QUERIES = 100_000
+# Shards and tiles are hashed to partitions; with several partitions for each, few have to share a task.
+PARTITIONS_PER_GROUP = 4
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
+# A shard's terms and its texts are written in one pass, as rows of one table. Only texts have a length and keys.
+_SHARD_DDL = "shard bigint, number int, term string, holders int, places array<int>, counts array<int>, length int"
 
 
 class TermIndex:
@@ -29,50 +41,76 @@ class TermIndex:
         self.keys = list(keys)
         self._cosine = cosine
         self._postings = StoredTable(spark, f"{root}/postings")
-        self._best = StoredTable(spark, f"{root}/best_postings")
-
-    def rebuild(self, texts: DataFrame) -> None:
-        """Index every row's array of ``terms``."""
-        occurrences = texts.select(*self.keys, F.explode("terms").alias("term"))
-        counts = stage(occurrences.groupBy(*self.keys, "term").count())
-        total, holders, count, own = texts.count(), F.count("*"), F.col("count"), Window.partitionBy(*self.keys)
+        self._rarities = StoredTable(spark, f"{root}/rarities")
+        self._scales = StoredTable(spark, f"{root}/scales")
+
+    def rebuild(self, texts: DataFrame, shard_size: int = SHARD_SIZE) -> None:
+        """Index every row's array of ``terms``, which must not hold nulls. Rows with equal keys are one text."""
+        total, texts = texts.count(), _merge_repeated(texts.select(*self.keys, "terms"), self.keys)
+        schema = StructType([*StructType.fromDDL(_SHARD_DDL), *texts.drop("terms").schema]).toNullable()
+        shards = self._postings.replace(texts.mapInArrow(partial(invert, to_arrow_schema(schema), shard_size), schema))
+        postings, members = shards.dropna(subset="term"), shards.dropna(subset="length")
+        holders = F.sum("holders")
+        rarity = F.log1p(total / holders) if self._cosine else F.log((total + 1) / (holders + 0.5))
+        rarities = self._rarities.replace(postings.groupBy("term").agg(rarity.alias("rarity")))
         if self._cosine:
-            rarity, weight = F.log1p(total / holders), _normalized(self.keys)
+            sides = (
+                postings.select("shard", "number", "places", "counts"),
+                self._postings.read().join(rarities, "term").select("shard", "number", "rarity"),
+            )
+            groups = members.select("shard").distinct().count()
+            counted, rated = (_dealt(side, groups, "shard").groupBy("shard") for side in sides)
+            scales = counted.cogroup(rated).applyInArrow(norms, "shard bigint, number int, scale double")
+            members = members.join(scales, ["shard", "number"], "left")
         else:
-            length = F.sum(count).over(own) * total / counts.agg(F.sum(count)).scalar()
+            length = F.try_divide(F.col("length") * float(total), members.agg(F.sum("length")).scalar())
             damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * length)
-            rarity = F.log((total + 1) / (holders + 0.5))
-            weight = F.col("rarity") * count * (BM25_SATURATION + 1) / (count + damping)
-        weighted = counts.join(stage(counts.groupBy("term").agg(rarity.alias("rarity"))), "term")
-        postings = self._postings.replace(weighted.select("term", *self.keys, "rarity", weight.alias("weight")))
-        self._best.replace(top_per_group(postings, ["term"], [F.desc("weight"), *self.keys], BEST_POSTINGS))
+            members = members.withColumn("scale", damping)
+        self._scales.replace(members.select("shard", "number", *self.keys, "scale"))
 
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
         """For each ``query_id`` and its ``terms``: the keys, ``score`` and ``rank`` of the ``k`` best texts.
 
         Only texts that share a term qualify, unknown terms are dropped, and ties go to the smaller keys.
         """
-        pair, postings, best = ["query_id", *self.keys], self._postings.read(), self._best.read()
-        counts = queries.select("query_id", F.explode("terms").alias("term")).groupBy("query_id", "term").count()
-        known = counts.join(best.where("rank = 1"), "term")
-        known = known.withColumn("factor", _normalized(["query_id"]) if self._cosine else F.lit(1.0))
-        known = known.withColumn("bound", F.col("factor") * F.col("weight"))
-        # With the weakest terms first, this is the most that a term and those before it can add to any score.
-        reach = F.sum("bound").over(Window.partitionBy("query_id").orderBy("bound", "term"))
-        asked = stage(known.select("query_id", "term", "factor", reach.alias("reach")))
-
-        def scores(matches: DataFrame) -> DataFrame:
-            return matches.groupBy(*pair).agg(F.sum(F.col("factor") * F.col("weight")).alias("score"))
-
-        asked = asked.join(_sure_scores(scores(asked.join(best, "term")), k), "query_id")
-        leading, completing = asked.where("reach >= sure"), asked.where("reach < sure")
-        partial = stage(scores(leading.join(postings, "term")))
-        slack = completing.groupBy("query_id").agg(F.max("reach").alias("slack"))
-        limits = stage(_sure_scores(partial, k).join(slack, "query_id", "left").fillna({"slack": 0.0}))
-        hopeful = stage(partial.join(limits, "query_id").where("score + slack >= sure").select(*pair, "score"))
-        rest = scores(hopeful.join(completing, "query_id").join(postings, ["term", *self.keys]))
-        totals = hopeful.unionByName(rest).groupBy(*pair).agg(F.sum("score").alias("score"))
-        return top_per_group(totals, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), *self.keys], k)
+        keys, weighting = self.keys, np.divide if self._cosine else _saturated
+        asked, texts = stage(self._weighted(queries)), self._scales.read()
+        wanted = stage(asked.select(F.explode("terms").alias("term")).distinct())
+        postings = self._postings.read().select("shard", "term", "places", "counts").join(wanted, "term", "left_semi")
+        shards, blocks = stage(texts.select("shard").distinct()), max(1, math.ceil(asked.count() / block_queries))
+        sides = (
+            asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks))).crossJoin(F.broadcast(shards)),
+            union_all([texts, postings]).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        )
+        tile, tiles = ["shard", "block"], shards.count() * blocks
+        asking, offered = (_dealt(side, tiles, *tile).groupBy(*tile) for side in sides)
+        schema = StructType([asked.schema["query_id"], *texts.select(*keys).schema]).add("score", "double")
+        hits = asking.cogroup(offered).applyInArrow(lambda a, b: best_texts(keys, weighting, k, a, b), schema)
+        return top_per_group(hits, ["query_id"], [F.round("score", SCORE_DECIMALS).desc(), *keys], k)
+
+    def _weighted(self, queries: DataFrame) -> DataFrame:
+        """Each query's distinct known ``terms``, and the ``factors`` by which their weights in a text count."""
+        occurrences = queries.dropna(subset="query_id").select("query_id", F.explode("terms").alias("term"))
+        known = stage(occurrences.groupBy("query_id", "term").count()).join(self._rarities.read(), "term")
+        factor = F.col("rarity") * (_normalized(["query_id"]) if self._cosine else 1.0)
+        pairs = F.sort_array(F.collect_list(F.struct("term", "factor")))
+        by_query = known.withColumn("factor", factor).groupBy("query_id")
+        return by_query.agg(pairs["term"].alias("terms"), pairs["factor"].alias("factors"))
+
+
+def _merge_repeated(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with all its ``terms``. Only the terms of keys that do repeat are shuffled."""
+    repeated = stage(texts.groupBy(*keys).count().where("count > 1"))
+    if repeated.isEmpty():
+        return texts
+    marked = join_null_safe(texts, repeated, keys, "left")
+    merged = marked.dropna(subset="count").groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    return marked.where(F.col("count").isNull()).drop("count").unionByName(merged)
+
+
+def _dealt(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Partition by the number of groups, since their bytes, which adaptive execution goes by, understate the work."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), PARTITIONS_PER_GROUP * groups), *keys)
 
 
 def _normalized(keys: Sequence[str]) -> Column:
@@ -80,8 +118,5 @@ def _normalized(keys: Sequence[str]) -> Column:
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
 
 
-def _sure_scores(lower_bounds: DataFrame, k: int) -> DataFrame:
-    """Per query, a score below which no text can be among the best ``k``, even after rounding."""
-    best = top_per_group(lower_bounds, ["query_id"], [F.desc("score")], k).groupBy("query_id")
-    sure = F.when(F.count("*") == k, F.min("score") - 10.0 ** (1 - SCORE_DECIMALS)).otherwise(0.0)
-    return stage(best.agg(sure.alias("sure")))
+def _saturated(counts: np.ndarray, dampings: np.ndarray) -> np.ndarray:
+    return counts * (BM25_SATURATION + 1) / (counts + dampings)
