@@ -8,6 +8,7 @@ from priceloom.functions.text import unicode_tokens, words
 from priceloom.operators.nearest import nearest_vectors
 from priceloom.operators.parsing import evaluate_once
 from priceloom.search.terms import TermIndex
+from priceloom.sources.scratch import stage
 from priceloom.sources.stored import StoredTable
 
 
@@ -39,7 +40,8 @@ class PassageIndex:
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each ``query_id`` and ``text``: the ``k`` chunks with the greatest cosine ``similarity``, by ``rank``."""
         found = self._terms.search(queries.select("query_id", unicode_tokens(F.col("text")).alias("terms")), k)
-        cited = found.join(self.chunks.read(), self._terms.keys)
+        # With its size known, a small result is broadcast, and the texts of all chunks stay where they are.
+        cited = stage(found).join(self.chunks.read(), self._terms.keys)
         return cited.select("query_id", "rank", *self._terms.keys, F.col("score").alias("similarity"), "chunk_text")
 
 

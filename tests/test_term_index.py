@@ -8,6 +8,8 @@ from collections.abc import Callable
 import pyarrow.parquet as pq
 import pytest
 
+from priceloom.plans.facts import plan_facts
+from priceloom.search.retrieval import PassageIndex, chunk_documents
 from priceloom.search.terms import TermIndex
 from priceloom.sources import scratch
 from tests.comparison import assert_rows
@@ -71,3 +73,13 @@ def test_queries_that_fit_every_text_are_not_written_out_in_pairs(spark, frame,
     found = index.search(frame([(n, ["kettle", "steel"]) for n in range(200)], QUERIES), 3)
     assert_rows(found.drop("score"), [(n, rank - 1, rank) for n in range(200) for rank in (1, 2, 3)])
     assert rows_written() < 5 * (1000 + 200)
+
+
+def test_passages_need_no_row_per_word_and_no_shuffle_of_their_texts(spark, frame, root, rows_written):
+    text = " ".join(f"w{n}" for n in range(100))
+    index = PassageIndex(spark, root)
+    index.rebuild(chunk_documents(frame([(n, text) for n in range(500)], "doc_id bigint, text string")))
+    found = index.search(frame([(1, text)], "query_id bigint, text string"), k=3)
+    assert rows_written() < 10 * 500
+    assert plan_facts(found).shuffles == 0
+    assert_rows(found, [(1, rank, rank - 1, 0, 1.0, text) for rank in (1, 2, 3)])
