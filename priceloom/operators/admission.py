@@ -6,6 +6,7 @@ its past is the state in which the one before it ends. A pause as long as the sp
 stretches between pauses are followed across slices, all in one job, by jumping from admission to admission.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -14,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.operators.joins import lookup
+from priceloom.operators.joins import join_null_safe, lookup
 from priceloom.operators.series import Series
-from priceloom.operators.slicing import SLICE
+from priceloom.operators.slicing import SLICE, Spread
 from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 
 # A fold that kept the state of every event would copy ever longer arrays, so slices are unpacked in these steps.
 BLOCK_SIZES = (4096, 64, 1)
+# The most that a folding task gets on average: a longer log takes more tasks and more slices, not longer ones.
+EVENTS_PER_TASK = 100_000
 
 
 def admit(events: DataFrame, keys: Sequence[str], time: str, event_id: str, limit: int, span: int) -> DataFrame:
@@ -31,16 +34,17 @@ def admit(events: DataFrame, keys: Sequence[str], time: str, event_id: str, limi
     event finds: the times of the ``recent`` admissions, oldest first, and the number ``refused`` since the last
     admission, which is null for a key's first event.
     """
-    series = Series.of(events.select(*keys, time, event_id), keys, [time, event_id])
-    # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
-    dealt = series.sliced_rows.repartition(shuffle_partitions(events.sparkSession), *series.slice_keys)
-    in_order = F.sort_array(F.collect_list(F.struct(F.col(time).alias("moment"), F.col(event_id).alias("id"))))
-    rows = dealt.groupBy(*series.slice_keys).agg(in_order.alias("_events"))
+    count = events.count()
+    tasks = max(shuffle_partitions(events.sparkSession), math.ceil(count / EVENTS_PER_TASK))
+    series = Series.of(events.select(*keys, time, event_id), keys, [time, event_id], spread=Spread(count, tasks))
+    event = F.struct(F.col(time).alias("moment"), F.col(event_id).alias("id"))
+    rows = _sorted_lists(series.sliced_rows, series.slice_keys, "_events", event, tasks)
     state = F.expr("named_struct('recent', cast(array() AS array<bigint>), 'refused', cast(NULL AS bigint))")
     if series.is_sliced:
-        rows = stage(rows)
-        hot = rows.where(F.col(SLICE).isNotNull()).select(*series.slice_keys, F.col("_events.moment").alias("times"))
-        rows = lookup(rows, _entry_states(hot, keys, limit, span), series.slice_keys)
+        hot = stage(_sorted_lists(series.hot_rows, series.slice_keys, "times", F.col(time), tasks))
+        # One row per slice. Staging or shuffling the events to meet it would regroup them into a few long tasks.
+        entries = F.broadcast(stage(_entry_states(hot, keys, limit, span)))
+        rows = join_null_safe(rows, entries, series.slice_keys, "left")
         state = F.coalesce("_entry", state)
 
     rows = rows.withColumn("_state", state)
@@ -72,6 +76,11 @@ def fixed_windows(events: DataFrame, keys: Sequence[str], time: str, event_id: s
     )
 
 
+def _sorted_lists(rows: DataFrame, keys: Sequence[str], name: str, value: Column, tasks: int) -> DataFrame:
+    # These rows are narrow but costly, so adaptive execution, which goes by bytes, would give them too few tasks.
+    return rows.repartition(tasks, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias(name))
+
+
 def _unexpired(state: str, event: str, span: int) -> str:
     return f"filter({state}.recent, admitted -> admitted > {event}.moment - {span:d})"
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_null_safe
 from priceloom.operators.ranking import top_per_group
-from priceloom.operators.slicing import SLICE, slice_hot_keys
+from priceloom.operators.slicing import SLICE, Spread, slice_hot_keys
+from priceloom.session import shuffle_partitions
 from priceloom.sources.scratch import stage
 
 
@@ -37,13 +38,17 @@ class Series:
         order: Sequence[str],
         descending: bool = False,
         like: DataFrame | None = None,
+        spread: Spread | None = None,
     ) -> Series:
         """Find the hot keys, which takes a count and a sample of the key and order columns.
 
         If ``rows`` are costly to compute, stage them first or pass a cheaper frame of similar shape as ``like``.
-        Without ``keys`` the whole table is one series.
+        Without ``keys`` the whole table is one series. Slices are sized for the session's shuffle partitions, unless
+        a caller that deals them out itself passes its ``spread``.
         """
-        sliced = slice_hot_keys(rows, keys, order, descending, like or rows)
+        like = like or rows
+        spread = spread or Spread(like.count(), shuffle_partitions(like.sparkSession))
+        sliced = slice_hot_keys(rows, keys, order, descending, like, spread)
         return cls(sliced or rows, keys, order, descending, sliced is not None)
 
     @property

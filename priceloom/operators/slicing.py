@@ -1,6 +1,7 @@
 """Cutting the rows of hot keys into ordered slices that each fit a task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,20 +20,27 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 
+class Spread(NamedTuple):
+    """How many rows there are, and over how many shuffle partitions they will be dealt."""
+
+    row_count: int
+    partitions: int
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows that any task is trusted to sort."""
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
 def slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, like: DataFrame
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, like: DataFrame, spread: Spread
 ) -> DataFrame | None:
     """Add ``SLICE``: numbers that rise along ``order`` within a hot key, and null within other keys.
 
     A key is hot if it would fill more than an average shuffle partition. Its cut points come from a sample of
     ``like``; they decide only the balance of the work, never a result. Gives None without hot keys.
     """
-    cuts = _cut_points(like, keys, order, descending)
+    cuts = _cut_points(like, keys, order, descending, spread)
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0] if cuts else None
     if not longest:
         return None
@@ -63,13 +71,13 @@ def with_sorted_position(
     return evaluate_once(rows, **{name: F.col(name)})
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool) -> DataFrame | None:
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool, spread: Spread
+) -> DataFrame | None:
     """The sorted ``_cuts`` of each hot key, stored so that every task and every retry sees the same ones."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    partition_rows = row_count // shuffle_partitions(spark)
-    slice_rows = max(min_slice_rows(spark), partition_rows // SLICES_PER_PARTITION)
-    if row_count <= 2 * slice_rows:
+    partition_rows = spread.row_count // spread.partitions
+    slice_rows = max(min_slice_rows(rows.sparkSession), partition_rows // SLICES_PER_PARTITION)
+    if spread.row_count <= 2 * slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(stride / slice_rows, seed=0)

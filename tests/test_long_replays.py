@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from priceloom.crawl.policies import RateAndQuota, SlidingLog, replay_fetches
 from priceloom.operators.slicing import MIN_SLICE_ROWS_SETTING
+from priceloom.session import shuffle_partitions
 from tests.comparison import assert_rows
 
 SECOND = timedelta(seconds=1)
@@ -32,6 +33,15 @@ def bursts(spark, request) -> Iterator[DataFrame]:
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def one_shuffle_partition(spark) -> Iterator[None]:
+    """Stands for a log that has outgrown the session's shuffle partitions."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_a_sliding_log_over_long_slices(bursts):
     decisions = replay_fetches(bursts, "key", SlidingLog(3, SECOND))
     outcomes = decisions.groupBy(F.col("fetch_id") % 40, "admitted").count()
@@ -43,3 +53,17 @@ def test_a_rate_and_quota_over_long_slices(bursts):
     burst = ["allowed"] * 10 + ["rate_limited"] * 10 + ["allowed"] * 5 + ["quota_exceeded"] * 5 + ["rate_limited"] * 10
     outcomes = decisions.groupBy(F.col("fetch_id") % 40, "decision").count()
     assert_rows(outcomes, [(place, decision, REQUESTS // 40) for place, decision in enumerate(burst)])
+
+
+@pytest.mark.parametrize("keys", [1, 100])
+def test_a_long_log_is_shared_among_tasks_by_its_length(spark, one_shuffle_partition, keys):
+    # Each key sends one request a second, so all of them reach the quota, which allows 15 of every 20.
+    key, time = F.col("id") % keys, F.timestamp_seconds(F.expr(f"id div {keys}")).cast("timestamp_ntz")
+    fetches = spark.range(REQUESTS, numPartitions=4).withColumns({"key": key, "fetched_at": time})
+    policy = RateAndQuota(10, 2 * SECOND, 15, 20 * SECOND)
+    decisions = replay_fetches(fetches.withColumnRenamed("id", "fetch_id"), "key", policy)
+    is_right = F.expr(f"decision = if(fetch_id div {keys} % 20 < 15, 'allowed', 'quota_exceeded')")
+    by_task = decisions.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = by_task.agg(F.count("*").alias("decided"), F.count_if(is_right).alias("right")).collect()
+    assert sum(task.decided for task in tasks) == sum(task.right for task in tasks) == REQUESTS
+    assert max(task.decided for task in tasks) <= 0.6 * REQUESTS
