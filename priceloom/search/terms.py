@@ -46,10 +46,11 @@ class TermIndex:
 
     def rebuild(self, texts: DataFrame, shard_size: int = SHARD_SIZE) -> None:
         """Index every row's array of ``terms``, which must not hold nulls. Rows with equal keys are one text."""
-        total, texts = texts.count(), _merge_repeated(texts.select(*self.keys, "terms"), self.keys)
+        texts, total = _merge_repeated(texts.select(*self.keys, "terms"), self.keys)
         schema = StructType([*StructType.fromDDL(_SHARD_DDL), *texts.drop("terms").schema]).toNullable()
         shards = self._postings.replace(texts.mapInArrow(partial(invert, to_arrow_schema(schema), shard_size), schema))
-        postings, members = shards.dropna(subset="term"), shards.dropna(subset="length")
+        # Unlike dropna, these filters reach Parquet, which then skips the pages that hold only the other kind of row.
+        postings, members = shards.where("term is not null"), shards.where("length is not null")
         holders = F.sum("holders")
         rarity = F.log1p(total / holders) if self._cosine else F.log((total + 1) / (holders + 0.5))
         rarities = self._rarities.replace(postings.groupBy("term").agg(rarity.alias("rarity")))
@@ -58,7 +59,7 @@ class TermIndex:
                 postings.select("shard", "number", "places", "counts"),
                 self._postings.read().join(rarities, "term").select("shard", "number", "rarity"),
             )
-            groups = members.select("shard").distinct().count()
+            groups = _shard_ids(members).count()
             counted, rated = (_dealt(side, groups, "shard").groupBy("shard") for side in sides)
             scales = counted.cogroup(rated).applyInArrow(norms, "shard bigint, number int, scale double")
             members = members.join(scales, ["shard", "number"], "left")
@@ -77,7 +78,7 @@ class TermIndex:
         asked, texts = stage(self._weighted(queries)), self._scales.read()
         wanted = stage(asked.select(F.explode("terms").alias("term")).distinct())
         postings = self._postings.read().select("shard", "term", "places", "counts").join(wanted, "term", "left_semi")
-        shards, blocks = stage(texts.select("shard").distinct()), max(1, math.ceil(asked.count() / block_queries))
+        shards, blocks = stage(_shard_ids(texts)), max(1, math.ceil(asked.count() / block_queries))
         sides = (
             asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks))).crossJoin(F.broadcast(shards)),
             union_all([texts, postings]).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
@@ -98,14 +99,23 @@ class TermIndex:
         return by_query.agg(pairs["term"].alias("terms"), pairs["factor"].alias("factors"))
 
 
-def _merge_repeated(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with all its ``terms``. Only the terms of keys that do repeat are shuffled."""
-    repeated = stage(texts.groupBy(*keys).count().where("count > 1"))
-    if repeated.isEmpty():
-        return texts
-    marked = join_null_safe(texts, repeated, keys, "left")
+def _merge_repeated(texts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """One row per key with all its ``terms``, and the number of rows before merging.
+
+    Only the terms of keys that do repeat are shuffled.
+    """
+    copies = texts.groupBy(*keys).count()
+    total, distinct = copies.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    if total == distinct:
+        return texts, total
+    marked = join_null_safe(texts, stage(copies.where("count > 1")), keys, "left")
     merged = marked.dropna(subset="count").groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
-    return marked.where(F.col("count").isNull()).drop("count").unionByName(merged)
+    return marked.where(F.col("count").isNull()).drop("count").unionByName(merged), total
+
+
+def _shard_ids(texts: DataFrame) -> DataFrame:
+    """Every ``shard`` once, taken from its first text."""
+    return texts.where("number = 0").select("shard")
 
 
 def _dealt(rows: DataFrame, groups: int, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.history import MAX_BROADCAST_BYTES_SETTING
@@ -39,6 +40,23 @@ def frame(spark) -> Callable[[list, str], DataFrame]:
     return partial(literal_rows, spark)
 
 
+@pytest.fixture
+def metered(spark) -> Callable[[DataFrame], tuple[DataFrame, Accumulator]]:
+    """Gives the same rows, and a counter of how many of them have been read."""
+
+    def meter(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+        read = spark.sparkContext.accumulator(0)
+
+        def counting(batches: Iterator) -> Iterator:
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(counting, rows.schema), read
+
+    return meter
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     return str(tmp_path)

@@ -12,6 +12,7 @@ from priceloom.plans.facts import plan_facts
 from priceloom.search.retrieval import PassageIndex, chunk_documents
 from priceloom.search.terms import TermIndex
 from priceloom.sources import scratch
+from priceloom.sources.stored import StoredTable
 from tests.comparison import assert_rows
 
 TEXTS = "id bigint, terms array<string>"
@@ -83,3 +84,29 @@ def test_passages_need_no_row_per_word_and_no_shuffle_of_their_texts(spark, fram
     assert rows_written() < 10 * 500
     assert plan_facts(found).shuffles == 0
     assert_rows(found, [(1, rank, rank - 1, 0, 1.0, text) for rank in (1, 2, 3)])
+
+
+def test_texts_are_read_once_for_their_keys_and_once_for_their_terms(spark, frame, root, metered):
+    texts, read = metered(frame([(n, ["steel", f"w{n}"]) for n in range(50)], TEXTS))
+    TermIndex(spark, root, ["id"], cosine=True).rebuild(texts)
+    assert read.value == 2 * 50
+
+
+def test_the_scan_for_the_texts_of_shards_can_skip_their_postings(spark, frame, root, monkeypatch):
+    pushed, replace = [], StoredTable.replace
+
+    def inspecting(table, rows):
+        pushed.extend(plan_facts(rows).pushed_filters)
+        return replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", inspecting)
+    TermIndex(spark, root, ["id"], cosine=True).rebuild(frame([(1, ["steel", "kettle"])], TEXTS))
+    assert "[IsNotNull(length)]" in pushed
+
+
+def test_null_and_repeated_keys_and_texts_without_terms_all_count_towards_rarity(spark, frame, root):
+    texts = [(1, None), (2, []), (None, ["steel"]), (None, ["pan"]), (3, ["lid"]), (3, ["lid"]), (4, ["pan", "lid"])]
+    queries = [(1, ["steel", "lid"]), (2, ["pan"])]
+    index = TermIndex(spark, root, ["id"], cosine=True)
+    index.rebuild(frame(texts, TEXTS))
+    assert_rows(index.search(frame(queries, QUERIES), 3), score_all(texts, queries, True, 3))
