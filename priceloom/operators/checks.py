Share one screening scan per table in order_model_tests

Symptom: Orders and lines were read again for the row count, for each row rule and for the search for hot keys.
Evidence: With 600,000 lines, the lines were read whole seven times and the orders six. One read served a key of three copies that had been taken for hot, and nine separate jobs counted the stored violations.
Fix: One narrow scan per table counts the rows, tries the row rules and finds hot keys, now those with 5 copies in a 0.2% sample instead of 2 in 0.1%. The row tests read only the suspects, and a table's stored violations are counted together. Counts and stored rows stay the same.
Effect: at 1 GB of input CPU 337 -> 302 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.88 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1416 -> 1361 s, shuffle 13.13 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 22.07 -> 12.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 352 -> 374 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.43 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,9 @@
 """Data tests. Each returns the rows that violate it, so a test passes when it returns nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,23 +11,53 @@ from pyspark.sql import functions as F
 from priceloom.functions.rules import is_true
 from priceloom.sources.scratch import stage
 
-# A key with some ten thousand copies is all but sure to come twice in a sample of this share of the rows.
-HOT_KEY_SAMPLE = 0.001
+# A key with some ten thousand copies is all but sure to come this often in a sample of this share of the rows. One with
+# a few copies all but never does, which matters because any hot key costs another scan.
+HOT_KEY_SAMPLE = 0.002
+HOT_KEY_COPIES = 5
+
+
+@dataclass(frozen=True)
+class Screening:
+    """What the tests of a table can share: its ``size``, the rows that break a rule, and its very frequent keys."""
+
+    size: int
+    suspects: DataFrame
+    hot_keys: DataFrame
+
+
+def screen(rows: DataFrame, key: Sequence[str], condition: Column) -> Screening:
+    """Count the rows, try ``condition`` on each and look for hot keys, all in one scan of the columns concerned.
+
+    Whole rows are read only if there are suspects, for which ``condition`` is false or null.
+    """
+    marked = rows.select(*key, (F.rand(seed=0) < HOT_KEY_SAMPLE).alias("_drawn"), is_true(condition).alias("_holds"))
+    # The rows outside the sample are counted under the null key.
+    by_key = marked.groupBy(*(F.when(F.col("_drawn"), F.col(part)).alias(part) for part in key))
+    tallies = stage(by_key.agg(F.count("*").alias("_rows"), F.count_if(~F.col("_holds")).alias("_suspects")))
+    is_hot = reduce(and_, map(F.isnotnull, key)) & (F.col("_rows") >= HOT_KEY_COPIES)
+    size, suspects, hot_keys = tallies.agg(F.sum("_rows"), F.sum("_suspects"), F.count_if(is_hot)).first()
+    return Screening(
+        size or 0,
+        stage(satisfies(rows, condition)) if suspects else rows.limit(0),
+        stage(tallies.where(is_hot).select(*key)) if hot_keys else tallies.select(*key).limit(0),
+    )
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNull())
 
 
-def unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def unique(rows: DataFrame, key: Sequence[str], hot_keys: DataFrame | None = None) -> DataFrame:
     """Every copy of a key that occurs more than once. A key with a null part is not compared.
 
     The rows are shuffled once, to count their copies. Keys that repeat even in a sample need no counting, so a hot key
-    never gathers in one task. The sample decides only which way a row takes, never the result.
+    never gathers in one task. The sample decides only which way a row takes, never the result. Give the
+    ``hot_keys`` if these rows have been screened by this key already.
     """
     key = list(key)
     keyed = rows.dropna(subset=key)
-    hot = stage(keyed.select(*key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*key).count().where("count > 1"))
+    hot = screen(rows, key, F.lit(True)).hot_keys if hot_keys is None else hot_keys
     counted = keyed.join(hot, key, "left_anti").withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
     repeated = counted.where(F.col("_copies") > 1).drop("_copies")
     return repeated.unionByName(keyed.join(hot, key, "left_semi")).select(*rows.columns)

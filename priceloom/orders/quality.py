@@ -7,37 +7,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators import checks
+from priceloom.operators.joins import union_all
 from priceloom.session import concurrently
 from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import literal_rows
 
 ORDER_STATUSES = ("P", "F", "O")
 
+# The number of rows in a table, and its tests by name.
+Suite = tuple[int, dict[str, Callable[[], DataFrame]]]
+
 
 def run_model_tests(
     orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame, root: str
 ) -> DataFrame:
     """Run all tests, keep each one's violating rows under ``root/<test_name>``, and return one row per test."""
     spark = orders.sparkSession
-    order_tests = {
-        "order_customer_not_null": partial(checks.not_null, orders, "customer_id"),
-        "order_key_unique": partial(checks.unique, orders, ["order_id"]),
+
+    def keep(name: str, violations: Callable[[], DataFrame]) -> DataFrame:
+        return StoredTable(spark, f"{root}/{name}").replace(violations()).select(F.lit(True).alias(name))
+
+    def run(prepare: Callable[[], Suite]) -> list[tuple]:
+        rows_checked, tests = prepare()
+        kept = concurrently(spark, [partial(keep, name, test) for name, test in tests.items()])
+        counts = union_all(kept).agg(*map(F.count, tests)).first()
+        return [(name, rows_checked, count, count == 0) for name, count in zip(tests, counts, strict=True)]
+
+    suites = (partial(_order_tests, orders, customers), partial(_line_tests, lines, orders, products))
+    of_orders, of_lines = concurrently(spark, [partial(run, suite) for suite in suites])
+    schema = "test_name string, rows_checked bigint, violations bigint, passed boolean"
+    return literal_rows(spark, of_orders + of_lines, schema)
+
+
+def _order_tests(orders: DataFrame, customers: DataFrame) -> Suite:
+    key, is_accepted = ["order_id"], F.isnull("status") | F.col("status").isin(*ORDER_STATUSES)
+    screened = checks.screen(orders, key, F.isnotnull("customer_id") & is_accepted)
+    return screened.size, {
+        "order_customer_not_null": partial(checks.not_null, screened.suspects, "customer_id"),
+        "order_key_unique": partial(checks.unique, orders, key, screened.hot_keys),
         "order_customer_exists": partial(checks.relationship, orders, "customer_id", customers),
-        "order_status_accepted": partial(checks.accepted_values, orders, "status", ORDER_STATUSES),
+        "order_status_accepted": partial(checks.accepted_values, screened.suspects, "status", ORDER_STATUSES),
     }
-    line_tests = {
-        "line_product_not_null": partial(checks.not_null, lines, "product_id"),
-        "line_key_unique": partial(checks.unique, lines, ["order_id", "line_number"]),
+
+
+def _line_tests(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Suite:
+    key, is_positive = ["order_id", "line_number"], (F.col("quantity") > 0) & ~F.isnan("quantity")
+    screened = checks.screen(lines, key, F.isnotnull("product_id") & is_positive)
+    return screened.size, {
+        "line_product_not_null": partial(checks.not_null, screened.suspects, "product_id"),
+        "line_key_unique": partial(checks.unique, lines, key, screened.hot_keys),
         "line_order_exists": partial(checks.relationship, lines, "order_id", orders),
         "line_product_exists": partial(checks.relationship, lines, "product_id", products),
-        "line_quantity_positive": partial(checks.satisfies, lines, (F.col("quantity") > 0) & ~F.isnan("quantity")),
+        "line_quantity_positive": partial(checks.satisfies, screened.suspects, is_positive),
     }
-
-    def run(name: str, violations: Callable[[], DataFrame], rows_checked: int) -> tuple:
-        count = StoredTable(spark, f"{root}/{name}").replace(violations()).count()
-        return name, rows_checked, count, count == 0
-
-    suites = ((order_tests, orders.count()), (line_tests, lines.count()))
-    runs = [partial(run, name, test, size) for tests, size in suites for name, test in tests.items()]
-    schema = "test_name string, rows_checked bigint, violations bigint, passed boolean"
-    return literal_rows(spark, concurrently(spark, runs), schema)

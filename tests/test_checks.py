@@ -28,3 +28,10 @@ def test_every_copy_of_a_key_is_reported_whatever_the_sample(frame, monkeypatch,
 def test_the_copies_of_a_hot_key_stay_spread_over_tasks(spark):
     copies = checks.unique(spark.range(0, 80_000, numPartitions=4).withColumn("key", F.col("id") % 2), ["key"])
     assert_rows(copies.groupBy(F.spark_partition_id()).count().select("count"), [(20_000,)] * 4)
+
+
+def test_keys_with_only_a_few_copies_cost_no_further_scan(spark, metered, monkeypatch):
+    monkeypatch.setattr(checks, "HOT_KEY_SAMPLE", 1.0)
+    rows, read = metered(spark.range(100).withColumn("key", F.col("id") % 50))
+    assert checks.unique(rows, ["key"]).count() == 100
+    assert read.value == 2 * 100

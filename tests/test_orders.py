@@ -5,7 +5,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from priceloom.orders import queries
+from priceloom.orders.quality import run_model_tests
 from priceloom.sources.schemas import TABLE_SCHEMAS
+from priceloom.sources.stored import StoredTable
 from priceloom.sources.tables import literal_rows
 from tests.comparison import assert_rows
 
@@ -33,6 +35,8 @@ TABLES = {
     "part": [(1, "kettle", "kitchen")],
     "supplier": [(1, "North"), (2, "South")],
 }
+ORDERS = "order_id bigint, customer_id bigint, status string"
+LINES = "order_id bigint, line_number int, product_id bigint, quantity double"
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +84,42 @@ def test_sellers_and_returns_tie_by_id(shop):
     board = queries.seller_revenue_leaderboard(*shop).where("rank = 1").select("period", "seller_id", "revenue")
     assert_rows(board, [("6_hours", 1, 10), ("30_days", 1, 10), ("all", 2, 15)])
     assert_rows(queries.returns_audit(*shop), [(1, 1, 1, 4, 2, 10), (2, 9, 1, 6, 2, 10)])
+
+
+@pytest.fixture
+def parents(frame):
+    return frame([(1,)], "customer_id bigint"), frame([(1,)], "product_id bigint")
+
+
+def test_counting_row_rules_and_the_search_for_hot_keys_share_one_scan(frame, parents, metered, root):
+    orders, orders_read = metered(frame([(n, 1, "O") for n in range(10)], ORDERS))
+    lines, lines_read = metered(frame([(n % 10, n, 1, 2.0) for n in range(30)], LINES))
+    assert_rows(run_model_tests(orders, lines, *parents, root).select("passed"), [(True,)] * 9)
+    assert (orders_read.value, lines_read.value) == (4 * 10, 4 * 30)
+
+
+def test_each_model_test_keeps_exactly_its_own_violations(spark, frame, parents, root, at_any_size):
+    # Broken rows, made up for the test.
+    orders = [(1, 1, "O"), (2, None, "o"), (2, None, "o"), (3, 9, None), (None, 1, ""), (None, None, "F")]
+    lines = [(1, 1, 1, 1.0), (1, 1, None, 0.0), (1, None, 9, float("nan")), (1, None, 1, None)]
+    lines += [(7, 1, None, 1.0), (7, 1, None, 1.0), (None, 1, 1, -1.0), (None, 1, 1, 1.0)]
+    violations = {
+        "order_customer_not_null": (orders, [1, 2, 5]),
+        "order_key_unique": (orders, [1, 2]),
+        "order_customer_exists": (orders, [3]),
+        "order_status_accepted": (orders, [1, 2, 4]),
+        "line_product_not_null": (lines, [1, 4, 5]),
+        "line_key_unique": (lines, [0, 1, 4, 5]),
+        "line_order_exists": (lines, [4, 5]),
+        "line_product_exists": (lines, [2]),
+        "line_quantity_positive": (lines, [1, 2, 3, 6]),
+    }
+    outcomes = run_model_tests(frame(orders, ORDERS), frame(lines, LINES), *parents, root)
+    assert_rows(outcomes, [(name, len(rows), len(places), False) for name, (rows, places) in violations.items()])
+    for name, (rows, places) in violations.items():
+        assert_rows(StoredTable(spark, f"{root}/{name}").read(), [rows[place] for place in places])
+
+
+def test_empty_tables_pass_every_model_test(frame, parents, root):
+    outcomes = run_model_tests(frame([], ORDERS), frame([], LINES), *parents, root)
+    assert_rows(outcomes.drop("test_name"), [(0, 0, True)] * 9)
