@@ -38,24 +38,26 @@ ROUNDING_MARGIN = 1e-9
 
 
 def confirmed_links(
-    members: DataFrame, leaves: DataFrame, texts: DataFrame, width: int, similarity: Fraction
+    members: DataFrame, leaves: DataFrame, documents: DataFrame, width: int, similarity: Fraction
 ) -> DataFrame:
     """Pairs of ids that connect exactly what the links within each neighbourhood connect.
 
     Beside ``doc_id``, ``members`` has ``neighbourhood``, ``crowds`` and ``n_bytes``, ``leaves`` has ``node``, and
-    ``texts`` has ``text``.
+    ``documents`` has ``text``.
     """
     members = members.withColumns({"weight": F.greatest("n_bytes", F.lit(MIN_WEIGHT)), "is_linked": F.lit(False)})
+    groups = _remaining_groups(members, is_first_pass=True)
+    texts, crowded_texts = _candidate_texts(members, groups, documents)
     links, tiles = [], []
     while True:
-        groups = _remaining_groups(members, is_first_pass=not links)
         remaining = members.where("not is_linked").select("doc_id", "neighbourhood", "crowds", "weight")
         tiles.append(_exhaustive_tiles(remaining, groups.where("not needs_pivot"), leaves))
         if groups.where("needs_pivot").count() == 0:
             break
-        members = _pivot_distances(remaining, groups.where("needs_pivot"), texts, width, similarity)
+        members = _pivot_distances(remaining, groups.where("needs_pivot"), crowded_texts, width, similarity)
         links.append(members.where("is_linked").select("doc_id", F.col("pivot").alias("other_id")))
         tiles.append(_ring_tiles(members, float(1 - similarity)))
+        groups = _remaining_groups(members, is_first_pass=False)
 
     keys = ["pivot", "part", *TILE]
     placed = union_all(part.select("doc_id", *keys) for part in tiles).join(texts, "doc_id")
@@ -77,6 +79,13 @@ def _remaining_groups(members: DataFrame, is_first_pass: bool) -> DataFrame:
     return stage_and_release(groups.where("size > 1"))
 
 
+def _candidate_texts(members: DataFrame, groups: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts in all ``groups``, and in those that need a pivot. Only the latter move again for every pivot."""
+    wanted = stage_and_release(members.join(groups, "neighbourhood").select("doc_id", "needs_pivot"))
+    texts = stage_and_release(documents.join(wanted, "doc_id"))
+    return texts.drop("needs_pivot"), texts.where("needs_pivot").drop("needs_pivot")
+
+
 def _pivot_distances(
     members: DataFrame, groups: DataFrame, texts: DataFrame, width: int, similarity: Fraction
 ) -> DataFrame:

@@ -43,8 +43,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
     members, leaves = neighbourhoods(distinct, similarity, recall)
     members = stage_and_release(members.join(distinct.drop("signature"), "doc_id"))
-    texts = stage_and_release(documents.join(members, "doc_id", "left_semi"))
-    links = confirmed_links(members, leaves, texts, width, Fraction(similarity).limit_denominator(10**6))
+    links = confirmed_links(members, leaves, documents, width, Fraction(similarity).limit_denominator(10**6))
     roots = components(links).toDF("original", "root")
     merged = sketches.join(copies, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     labelled = merged.join(roots, "original", "left").withColumn("component_id", F.coalesce("root", "original"))

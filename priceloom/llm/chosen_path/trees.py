@@ -58,13 +58,15 @@ def neighbourhoods(signatures: DataFrame, similarity: float, recall: float) -> t
         large = placed.where(F.col("size") > SMALL_NODE)
         if large.count() == 0:
             break
-        large = _with_distance_from_first(large, signatures)
+        signed = _signed_pairs(large, members)
+        large = _with_distance_from_first(large, signed)
         crowds.append(large.where(F.col("is_stuck") | (F.col("distance") <= reach // 2 + reach)))
         members = large.where(~F.col("is_stuck") & (F.col("distance") > reach // 2))
         if members.count() == 0:
             break
         parents = F.collect_list(F.struct("node", "size")).alias("parents")
-        members = stage_and_release(members.groupBy("doc_id").agg(parents).join(signatures, "doc_id"))
+        carried = signed.select("doc_id", "signature").dropDuplicates(["doc_id"])
+        members = stage_and_release(members.groupBy("doc_id").agg(parents).join(carried, "doc_id"))
 
     # Near copies meet in most trees, but a set of documents needs comparing only once.
     sets = union_all(small_nodes).groupBy("node").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
@@ -87,10 +89,19 @@ def _descend(members: DataFrame, similarity: float, is_last: bool) -> DataFrame:
     return stage_and_release(children.select("node", "doc_id").join(nodes, "node"))
 
 
-def _with_distance_from_first(placed: DataFrame, signatures: DataFrame) -> DataFrame:
+def _signed_pairs(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``signature``, once for every ``first_id`` among its nodes.
+
+    Larger corpora take more passes. Each hands only these signatures on, so no later one moves those of all documents.
+    """
+    pairs = stage_and_release(placed.select("doc_id", "first_id").distinct())
+    return stage_and_release(pairs.join(members.select("doc_id", "signature"), "doc_id"))
+
+
+def _with_distance_from_first(placed: DataFrame, signed: DataFrame) -> DataFrame:
     """Add the number of tokens in which each document differs from the first of its node."""
-    firsts = signatures.select(F.col("doc_id").alias("first_id"), F.col("signature").alias("first"))
-    pairs = placed.select("doc_id", "first_id").distinct().join(signatures, "doc_id").join(firsts, "first_id")
+    firsts = signed.where("doc_id = first_id").select("first_id", F.col("signature").alias("first"))
+    pairs = signed.join(firsts, "first_id")
     differences = batch_function(lambda a, b: pa.array((token_matrix(a) != token_matrix(b)).sum(1)), "bigint")
     distances = pairs.select("doc_id", "first_id", differences("signature", "first").alias("distance"))
     return stage_and_release(placed.join(distances, ["doc_id", "first_id"]))

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from priceloom.llm.chosen_path import confirmation
+from priceloom.llm.chosen_path import confirmation, trees
 from priceloom.llm.chosen_path.dedup import drop_near_duplicates, near_duplicates
 from priceloom.llm.chosen_path.signatures import TOKENS, least_agreement
 from priceloom.llm.chosen_path.trees import trees_needed
@@ -72,6 +72,31 @@ def test_crowds_are_whole_and_cost_no_comparison_of_all_pairs(frame, monkeypatch
     assert sum(tile_rows) < 4 * len(texts)
 
 
+def rows_given(monkeypatch, module, name, position):
+    """The number of rows in one argument of every call of a function."""
+    sizes, function = [], getattr(module, name)
+
+    def counting(*arguments):
+        sizes.append(arguments[position].count())
+        return function(*arguments)
+
+    monkeypatch.setattr(module, name, counting)
+    return sizes
+
+
+def test_passes_over_a_crowd_leave_other_documents_and_odd_rows_alone(frame, monkeypatch, as_if_large):
+    monkeypatch.setattr(confirmation, "BLOCK_BYTES", 25 * confirmation.MIN_WEIGHT)
+    signatures = rows_given(monkeypatch, trees, "_with_distance_from_first", 1)
+    pivot_texts = rows_given(monkeypatch, confirmation, "_pivot_distances", 2)
+    crowd = [edited(numbered("w", 0, 200), seed, 1) for seed in range(100)]
+    couples = [edited(prose(seed // 2, 60), seed, 1) for seed in range(800)]
+    texts = [*crowd, *couples, crowd[0], "", None]
+    rows = [*enumerate(texts), (1, crowd[1]), (2, None), (None, crowd[3])]
+    assert_rows(near_duplicates(frame(rows, SCHEMA), 2), [*brute_force(texts, 2), (None, 199, None, True)])
+    assert max(signatures) < len(couples)
+    assert max(pivot_texts) == len(crowd)
+
+
 def test_odd_rows(frame):
     text = prose(1, 30)
     rows = [(None, text, 1), (2, text, 2), (2, text, 2), (2, "a", 3), (3, text, None), (4, None, 5), (5, None, 6)]
